@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import is_open
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup, natural_lookup
 
 
@@ -20,7 +21,7 @@ def edition_records(library: Mapping[str, DataFrame]) -> DataFrame:
     """One row per book with its genre, publisher, author names and loan counts."""
     links = library["book_author"].select("book_id", "author_id")
     authors = (
-        lookup(links, library["author"].dropna(subset="author_name"), "author_id")
+        lookup(links, library["author"].filter(present("author_name")), "author_id")
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_set(F.struct("author_id", "author_name"))).alias("credited"))
     )

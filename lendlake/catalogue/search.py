@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present, select_present
 from lendlake.operators.joins import lookup, natural_lookup
 
 
@@ -37,8 +38,8 @@ def search_hit_counts(book: DataFrame, genre: DataFrame, publisher: DataFrame) -
     Books are counted once per genre and year; the counts are then summed over later years. Genres
     are a short code list, so the grid of names and years does not grow with the catalogue.
     """
-    named = genre.dropna(subset="genre_name")
-    dated = book.withColumnRenamed("year_publication", "after_year").dropna(subset="after_year")
+    named = genre.filter(present("genre_name"))
+    dated = book.withColumnRenamed("year_publication", "after_year").filter(present("after_year"))
     per_year = (
         natural_lookup(dated, named, publisher)
         .groupBy("genre_name", "after_year")
@@ -67,9 +68,9 @@ def substitute_editions(book: DataFrame, book_author: DataFrame) -> DataFrame:
     The best edition is chosen per title and author first, so editions are never paired up.
     """
     stock = F.col("available_numbers")
-    titled = book.filter(F.col("title").isNotNull() & (stock >= 0))
+    titled = book.filter(present("title") & (stock >= 0))
     links = lookup(
-        book_author.select("book_id", "author_id").dropna(),
+        select_present(book_author, "book_id", "author_id"),
         titled.select("book_id", "title", "year_publication", stock),
         "book_id",
     )

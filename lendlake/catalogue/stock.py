@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import wording
+from lendlake.functions.nulls import present
 from lendlake.functions.numbers import plain_decimal, rounded_mean
 from lendlake.operators.grouping import with_aggregates
 from lendlake.operators.joins import lookup, natural_lookup
+from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_row_number
 
 STOCK = "available_numbers"
@@ -59,7 +61,7 @@ def stock_vs_mean_by_title(book: DataFrame, genre: DataFrame, publisher: DataFra
     The gap shown is the average over the editions of the title on the same side of the mean.
     """
     gaps = (
-        with_aggregates(book.dropna(subset=STOCK), mean=rounded_mean(STOCK))
+        with_aggregates(book.filter(present(STOCK)), mean=rounded_mean(STOCK))
         .withColumn("gap", F.col(STOCK) - F.col("mean"))
         .withColumn("side", F.signum("gap").cast("int"))
     )
@@ -68,7 +70,9 @@ def stock_vs_mean_by_title(book: DataFrame, genre: DataFrame, publisher: DataFra
         .groupBy("title", "side", "genre_name", "publisher_name")
         .agg(F.sum(F.abs("gap")).alias("gaps"), F.count("*").alias("books"))
     )
-    lines = with_aggregates(lines, ["title", "side"], mean_gap=F.sum("gaps") / F.sum("books"))
+    # However many editions a title has, it now has at most one row per genre and publisher.
+    editions = Window.partitionBy("title", "side")
+    lines = lines.withColumn("mean_gap", F.sum("gaps").over(editions) / F.sum("books").over(editions))
     deviation = _deviation(F.col("side"), plain_decimal(F.col("mean_gap")))
     return lines.select("title", "genre_name", "publisher_name", deviation.alias("deviation"))
 
@@ -127,7 +131,7 @@ def reorder_list(book: DataFrame, loans: DataFrame, delivery: DataFrame, since:
         .select("book_id", "title", "publisher_id", "recent_loans")
     )
     order = [F.desc("recent_loans"), "book_id"]
-    return with_row_number(wanted, "priority", order, group=["publisher_id"])
+    return with_row_number(materialize(wanted), "priority", order, group=["publisher_id"])
 
 
 def _deviation(side: Column, distance: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import is_open, parse_date
+from lendlake.functions.nulls import present, select_present
 from lendlake.operators.changes import upsert
-from lendlake.operators.lineage import materialize
 from lendlake.sources.store import Append, Store
 
 _PRECEDENCE = ("changed_at", "message_id")
@@ -19,7 +19,7 @@ _STATE = ("book_id", "reader_id", "borrow_date", "return_date")
 def winning_messages(feed: DataFrame) -> DataFrame:
     """The message that decides the state of each loan. Works on batches and on streams."""
     return (
-        feed.dropna(subset="book_reader_id")
+        feed.filter(present("book_reader_id"))
         .groupBy("book_reader_id")
         .agg(F.max(F.struct(*_PRECEDENCE, *_STATE)).alias("winner"))
         .select("book_reader_id", "winner.*")
@@ -63,7 +63,7 @@ def refresh_counts(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str
     if "loan_count" not in store:
         store.commit({"loan_count": _total(_tally(loans, +1, before=1))})
 
-    named = feed.select("book_reader_id").dropna().distinct()
+    named = select_present(feed, "book_reader_id").distinct()
     if "counted_message" in store:
         loans = upsert(loans, with_dates(store.read("counted_message")), "book_reader_id")
     winners = _winners_so_far(store, "counted_message", feed)
@@ -78,11 +78,11 @@ def refresh_counts(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str
 
 def _winners_so_far(store: Store, table: str, feed: DataFrame) -> DataFrame:
     known = feed.unionByName(store.read(table)) if table in store else feed
-    return materialize(winning_messages(known))
+    return store.prepare(table, winning_messages(known))
 
 
 def _tally(loans: DataFrame, sign: int, before: int = 0) -> DataFrame:
-    return loans.dropna(subset="book_id").select(
+    return loans.filter(present("book_id")).select(
         "book_id",
         F.lit(before).alias("loans_before"),
         F.lit(sign).alias("loans"),

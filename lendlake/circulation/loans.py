@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import days_inclusive, has_usable_dates, is_open, loan_days
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup, natural_lookup
-from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_running
 
 
@@ -63,32 +63,25 @@ def overlapping_loans(loans: DataFrame) -> DataFrame:
     """Loans taken while the reader held other copies of the book, and how many they held.
 
     A copy returned on the day of the new loan is a renewal and does not count. Loans are never
-    paired: copies kept from earlier days come from a daily balance, and those taken earlier on
-    the same day from a running count.
+    paired: the count is a running balance of copies taken and brought back.
     """
-    holder, day = ["reader_id", "book_id"], "borrow_date"
-    usable = loans.dropna(subset=holder).filter(has_usable_dates())
-    usable = usable.withColumn("kept", (is_open() | (loan_days() > 1)).cast("long"))
-
-    taken = usable.select(*holder, day, F.lit(1).alias("taken"), "kept", F.lit(0).alias("back"))
-    returned = usable.filter(loan_days() > 1).select(
-        *holder, "return_date", F.lit(0), F.lit(0), F.lit(1)
+    holder = ["reader_id", "book_id"]
+    # A copy that comes back on the day it left is never held against another loan.
+    kept = (is_open() | (loan_days() > 1)).cast("int")
+    movements = F.array(
+        F.struct(F.col("borrow_date").alias("day"), kept.alias("change")),
+        F.when(loan_days() > 1, F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("change"))),
     )
-    # One row per day, so even the busiest holder's window is no longer than the calendar.
-    so_far = Window.partitionBy(holder).orderBy(day)
-    crowded_days = materialize(
-        taken.union(returned)
-        .groupBy(*holder, day)
-        .agg(*(F.sum(name).alias(name) for name in ("taken", "kept", "back")))
-        .withColumn("overnight", F.sum(F.col("kept") - F.col("back")).over(so_far) - F.col("kept"))
-        .filter("taken > 1 OR (taken = 1 AND overnight > 0)")
-        .select(*holder, day, "overnight")
+    is_loan = F.col("change") >= 0
+    balances = with_running(
+        loans.filter(present(*holder) & has_usable_dates())
+        .select("book_reader_id", *holder, F.inline(movements))
+        .filter(present("day")),
+        {"balance": (F.sum, F.col("change"))},
+        order=["day", is_loan, "book_reader_id"],
+        group=holder,
     )
-    counted = with_running(
-        lookup(usable, crowded_days, [*holder, day]),
-        {"kept_today": (F.sum, F.col("kept"))},
-        order=["book_reader_id"],
-        group=[*holder, day],
+    held = F.col("balance") - F.col("change")
+    return balances.filter(is_loan & (held > 0)).select(
+        "book_reader_id", *holder, F.col("day").alias("borrow_date"), held.alias("copies_held")
     )
-    held = F.col("overnight") + F.col("kept_today") - F.col("kept")
-    return counted.filter(held > 0).select("book_reader_id", *holder, day, held.alias("copies_held"))

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.catalogue.records import valid_credits
+from lendlake.functions.nulls import present, select_present
 from lendlake.operators.cooccurrence import reach
 from lendlake.operators.grouping import top_with_ties
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
-from lendlake.operators.running import with_running
-
-_COUNTS_PER_BLOCK = 4096
+from lendlake.operators.running import with_cumulative_sum
 
 
 def loans_per_book(loans: DataFrame) -> DataFrame:
     """The number of ``loans`` of every book that has any, whether it is catalogued or not."""
-    return loans.dropna(subset="book_id").groupBy("book_id").agg(F.count("*").alias("loans"))
+    return loans.filter(present("book_id")).groupBy("book_id").agg(F.count("*").alias("loans"))
 
 
 def most_borrowed(loans: DataFrame, book: DataFrame, publisher: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def most_borrowed(loans: DataFrame, book: DataFrame, publisher: DataFrame) -> Da
 def most_borrowed_by_genre_year(loans: DataFrame, book: DataFrame, genre: DataFrame) -> DataFrame:
     """The editions tied for the most loans in each genre and calendar year."""
     yearly = (
-        loans.dropna(subset=["book_id", "borrow_date"])
+        loans.filter(present("book_id", "borrow_date"))
         .groupBy("book_id", F.year("borrow_date").alias("borrow_year"))
         .agg(F.count("*").alias("loans"))
     )
@@ -58,7 +57,7 @@ def author_loan_ranking(
         .groupBy("author_id")
         .agg(F.count("*").alias("books"), F.sum("loans").alias("loans"))
     )
-    readership = materialize(loans.select("book_id", "reader_id").dropna().distinct())
+    readership = materialize(select_present(loans, "book_id", "reader_id").distinct())
     audience = reach(links.select("book_id", "author_id"), readership).toDF("author_id", "readers")
     totals = materialize(
         author.join(volume, "author_id", "left")
@@ -67,10 +66,6 @@ def author_loan_ranking(
     )
 
     # Authors with equal loans share a rank, so only the distinct counts need ordering.
-    ranks = with_running(
-        totals.groupBy("loans").agg(F.count("*").alias("tied")),
-        {"at_or_above": (F.sum, F.col("tied"))},
-        order=[F.desc("loans")],
-        block=-F.floor(F.col("loans") / _COUNTS_PER_BLOCK),
-    ).select("loans", (F.col("at_or_above") - F.col("tied") + 1).alias("loan_rank"))
-    return lookup(totals, ranks, "loans")
+    tied = totals.groupBy("loans").agg(F.count("*").alias("tied"))
+    ranks = with_cumulative_sum(tied, "at_or_above", F.col("tied"), [F.desc("loans")])
+    return lookup(totals, ranks.selectExpr("loans", "at_or_above - tied + 1 AS loan_rank"), "loans")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import is_open, loan_days
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
 
 
@@ -22,7 +23,7 @@ def reader_loan_summary(
     """
     length = F.when(loan_days() >= 1, loan_days())
     per_book = (
-        loans.dropna(subset="reader_id")
+        loans.filter(present("reader_id"))
         .groupBy("reader_id", "book_id")
         .agg(
             F.count("*").alias("loans"),
@@ -32,7 +33,7 @@ def reader_loan_summary(
             F.count(length).alias("measured"),
             F.max("borrow_date").alias("last_borrowed"),
         )
-        .withColumn("books", F.col("book_id").isNotNull().cast("long"))
+        .withColumn("books", present("book_id").cast("long"))
     )
     counts = ["loans", "books", "open_loans", "long_loans"]
     roll_up = [
@@ -40,7 +41,7 @@ def reader_loan_summary(
         F.max("last_borrowed").alias("last_borrowed"),
     ]
     classified = lookup(book.select("book_id", "genre_id"), genre, "genre_id", "semi")
-    standing = F.when(F.col("genre_id").isNotNull(), F.struct(-F.col("loans"), "genre_id"))
+    standing = F.when(present("genre_id"), F.struct(-F.col("loans"), "genre_id"))
     per_reader = (
         lookup(per_book, classified, "book_id", "left", keys_from=loans)
         .groupBy("reader_id", "genre_id")
@@ -60,7 +61,7 @@ def reader_cohort_retention(loans: DataFrame, reader: DataFrame) -> DataFrame:
     """For readers who first borrowed in the same month, the share active in each later month."""
     # A reader's set of months is bounded by the calendar, however many loans they have.
     active_months = (
-        loans.dropna(subset=["reader_id", "borrow_date"])
+        loans.filter(present("reader_id", "borrow_date"))
         .groupBy("reader_id")
         .agg(F.collect_set(F.trunc("borrow_date", "month")).alias("months"))
         .join(reader.select("reader_id"), "reader_id")

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from lendlake.circulation.loans import with_genre, with_listed_genre
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import days_inclusive, has_usable_dates, loan_days
+from lendlake.functions.nulls import present
 from lendlake.operators.lineage import materialize
-from lendlake.operators.running import with_running
+from lendlake.operators.running import with_cumulative_sum
 
 
 def monthly_genre_circulation(
     loans: DataFrame, book: DataFrame, limit: int = LOAN_LIMIT_DAYS
 ) -> DataFrame:
     """Loans, distinct readers and long loans per genre and month, and the change in loans."""
-    dated = loans.dropna(subset="borrow_date").select(
+    dated = loans.filter(present("borrow_date")).select(
         "book_id",
         "reader_id",
         F.trunc("borrow_date", "month").alias("borrow_month"),
@@ -52,12 +53,8 @@ def daily_loans_outstanding(loans: DataFrame) -> DataFrame:
         .agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
         .select(F.explode("days").alias("day"))
     )
-    days = with_running(
-        calendar.join(movements, "day", "left").fillna(0),
-        {"overnight": (F.sum, F.col("borrowed") - F.col("returned"))},
-        order=["day"],
-        block=F.year("day"),
-    )
+    days = calendar.join(movements, "day", "left").fillna(0)
+    days = with_cumulative_sum(days, "overnight", F.col("borrowed") - F.col("returned"), ["day"])
     on_loan = (F.col("overnight") + F.col("returned")).alias("on_loan")
     return days.select(F.col("day").alias("calendar_day"), "borrowed", "returned", on_loan)
 
@@ -67,7 +64,7 @@ def peak_copies_on_loan(book: DataFrame, loans: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("book_id").orderBy("day")
     overnight = F.sum(F.col("borrowed") - F.col("returned")).over(so_far)
     peaks = (
-        _daily_movements(loans.dropna(subset="book_id"), "book_id")
+        _daily_movements(loans.filter(present("book_id")), "book_id")
         .withColumn("copies", overnight + F.col("returned"))
         .groupBy("book_id")
         .agg(
@@ -114,7 +111,7 @@ def _daily_movements(loans: DataFrame, *group: str) -> DataFrame:
     return (
         loans.filter(has_usable_dates())
         .select(*group, F.inline(both))
-        .dropna(subset="day")
+        .filter(present("day"))
         .groupBy(*group, "day")
         .agg(F.count_if("is_out").alias("borrowed"), F.count_if(~F.col("is_out")).alias("returned"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.circulation.loans import with_genre, with_listed_genre
 from lendlake.functions.dates import loan_days
+from lendlake.functions.nulls import present, select_present
 from lendlake.session import shuffle_partitions
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
@@ -22,7 +23,7 @@ def distinct_readers(loans: DataFrame, book: DataFrame) -> DataFrame:
     Loans are sketched once, by month. Longer periods are unions of those sketches.
     """
     monthly = (
-        with_genre(loans.dropna(subset=["reader_id", "borrow_date"]), book)
+        with_genre(loans.filter(present("reader_id", "borrow_date")), book)
         .groupBy("genre_id", F.trunc("borrow_date", "month").alias("month"))
         .agg(F.count("*").alias("loans"), F.hll_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"))
     )
@@ -59,8 +60,8 @@ def popular_books(loans: DataFrame, share: float = 0.001) -> DataFrame:
     most = int(2 / share)
     top = F.expr(f"approx_top_k(book_id, {most}, {int(_COUNTERS_PER_FREQUENT_ITEM / share)})")
     return (
-        loans.select("book_id")
-        .dropna()
+        loans.filter(present("book_id"))
+        .select("book_id")
         .coalesce(shuffle_partitions(loans.sparkSession))
         .agg(top.alias("top"), F.count("*").alias("total_loans"))
         .select(F.inline("top").alias("book_id", "loans"), "total_loans")
@@ -75,7 +76,7 @@ def genre_overlap(loans: DataFrame, book: DataFrame, genre: DataFrame) -> DataFr
     same at any number of loans.
     """
     audiences = (
-        with_listed_genre(loans.select("book_id", "reader_id").dropna(), book, genre)
+        with_listed_genre(select_present(loans, "book_id", "reader_id"), book, genre)
         .groupBy("genre_id")
         .agg(F.theta_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"))
         .agg(F.collect_list(F.struct("genre_id", "seen")).alias("all"))

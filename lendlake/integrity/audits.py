@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present, select_present
+from lendlake.functions.nulls import present, select_present
 from lendlake.operators.grouping import union_all
 from lendlake.operators.joins import lookup
 from lendlake.schema import FOREIGN_KEYS, TEXT_LIMITS, primary_key
@@ -28,12 +30,11 @@ def orphans(tables: Tables) -> DataFrame:
     """Every non-null reference to a parent row that does not exist."""
     found = []
     for key in FOREIGN_KEYS:
-        references = tables[key.child].select(*row_address(key.child), key.column).dropna()
+        references = select_present(tables[key.child], primary_key(key.child), key.column)
         missing = lookup(references, tables[key.parent].select(key.column), key.column, "anti")
         found.append(
             missing.select(
-                "table_name",
-                "row_id",
+                *row_address(key.child),
                 F.lit(key.column).alias("key_column"),
                 F.col(key.column).alias("missing_id"),
             )
@@ -57,7 +58,7 @@ def value_violations(tables: Tables) -> DataFrame:
     for name, rules in _value_rules().items():
         broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
         found.append(tables[name].select(*row_address(name), F.explode(broken).alias("rule")))
-    return union_all(found).dropna(subset="rule")
+    return union_all(found).filter(present("rule"))
 
 
 def row_address(table: str) -> list[Column]:

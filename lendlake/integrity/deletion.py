@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present, select_present
 from lendlake.integrity.audits import row_address
 from lendlake.operators.grouping import union_all
-from lendlake.operators.joins import natural_lookup
+from lendlake.operators.joins import is_small, natural_lookup
 from lendlake.operators.lineage import materialize
 from lendlake.schema import FOREIGN_KEYS, STORED_TABLES, primary_key
 
@@ -32,12 +33,15 @@ def cascade_delete(tables: Mapping[str, DataFrame], requests: DataFrame) -> Dele
         parents = [link.parent for link in FOREIGN_KEYS if link.child == name]
         causes = {f"lost_{parent}": deleted_ids[parent] for parent in parents}
         if key in requests.columns:
-            causes["requested"] = requests.select(key).dropna().distinct()
+            causes["requested"] = select_present(requests, key).distinct()
 
         marks = (ids.withColumn(cause, F.lit(True)) for cause, ids in causes.items())
         marked = natural_lookup(table, *marks, how="left")
+        if not all(map(is_small, causes.values())):
+            # The log and the remaining rows would each repeat the shuffles.
+            marked = materialize(marked)
         is_deleted = F.coalesce(*causes, F.lit(False))
-        requested = F.col("requested").isNotNull() if "requested" in causes else F.lit(False)
+        requested = present("requested") if "requested" in causes else F.lit(False)
         log = marked.filter(is_deleted).select(*row_address(name), requested.alias("requested"))
         if any(link.parent == name for link in FOREIGN_KEYS):
             log = materialize(log)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.circulation.popularity import loans_per_book
+from lendlake.functions.nulls import present
 from lendlake.functions.text import clean_title
 from lendlake.operators.changes import update_from
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
 
+_LOAN_CONTENT = ["book_id", "reader_id", "borrow_date", "return_date"]
+
 
 class EditionMerge(NamedTuple):
     """The three tables after a merge, and the ``surviving_id`` of every former ``book_id``."""
@@ -21,13 +24,6 @@ class EditionMerge(NamedTuple):
     book_id_mapping: DataFrame
 
 
-class LoanCleanup(NamedTuple):
-    """The loans ``kept`` with their number of ``entries``, and the ``removed`` with ``kept_id``."""
-
-    kept: DataFrame
-    removed: DataFrame
-
-
 def merge_editions(book: DataFrame, book_author: DataFrame, loans: DataFrame) -> EditionMerge:
     """Merge books with the same publisher, year and cleaned title into the one with the lowest id.
 
@@ -38,7 +34,7 @@ def merge_editions(book: DataFrame, book_author: DataFrame, loans: DataFrame) ->
     comparable = materialize(
         book.withColumn("title", F.nullif(clean_title(F.col("title")), F.lit("")))
         .select("book_id", *edition, "available_numbers")
-        .dropna(subset=edition)
+        .filter(present(*edition))
     )
     groups = (
         comparable.groupBy(edition)
@@ -81,23 +77,22 @@ def describe_merge(merge: EditionMerge) -> DataFrame:
     )
 
 
-def remove_repeated_loans(loans: DataFrame) -> LoanCleanup:
-    """Keep the first entry of loans that agree in book, reader and both dates.
+def distinct_loans(loans: DataFrame) -> DataFrame:
+    """The first entry of loans that agree in book, reader and dates, and their number of ``entries``.
 
     Two open loans agree in their return date. A loan without a book, reader or borrow date cannot
-    be recognised again and is always kept.
+    be recognised again and always stands alone.
     """
-    required = ["book_id", "reader_id", "borrow_date"]
-    content = [*required, "return_date"]
-    repeated = materialize(
-        loans.dropna(subset=required)
-        .groupBy(content)
-        .agg(F.min("book_reader_id").alias("kept_id"), F.count("*").alias("entries"))
-        .filter("entries > 1")
-    )
-    marked = lookup(loans, repeated, content, "left", null_safe=True)
-    is_repeat = F.coalesce(F.col("book_reader_id") != F.col("kept_id"), F.lit(False))
-    return LoanCleanup(
-        marked.filter(~is_repeat).drop("kept_id").fillna(1, "entries"),
-        marked.filter(is_repeat).drop("entries"),
+    alone = F.when(~present("book_id", "reader_id", "borrow_date"), F.col("book_reader_id"))
+    return (
+        loans.groupBy(*_LOAN_CONTENT, alone.alias("alone"))
+        .agg(F.min("book_reader_id").alias("book_reader_id"), F.count("*").alias("entries"))
+        .select("book_reader_id", *_LOAN_CONTENT, "entries")
     )
+
+
+def repeated_loans(loans: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The loans that ``distinct_loans`` left out, each with the ``kept_id`` that stands for it."""
+    kept = distinct.filter("entries > 1").withColumnRenamed("book_reader_id", "kept_id")
+    entries = lookup(loans, materialize(kept.drop("entries")), _LOAN_CONTENT, null_safe=True)
+    return entries.filter("book_reader_id <> kept_id")

@@ -58,7 +58,7 @@ def remove_repeated_loans(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save a loan history in which each loan counts once, and set the repeats aside."""
-    store = open_store(spark, out_dir)
-    kept, removed = duplicates.remove_repeated_loans(read_table(spark, data_dir, "book_reader"))
-    store.commit({"distinct_loan": kept, "repeated_loan": removed})
+    store, loans = open_store(spark, out_dir), read_table(spark, data_dir, "book_reader")
+    kept = store.prepare("distinct_loan", duplicates.distinct_loans(loans))
+    store.commit({"distinct_loan": kept, "repeated_loan": duplicates.repeated_loans(loans, kept)})
     return store.read("distinct_loan")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import select_present
 from lendlake.operators.joins import lookup, not_in
 from lendlake.restocking.delivery import TITLE_AND_YEAR
 from lendlake.sources.tables import read_table, read_tables
@@ -33,7 +34,7 @@ def editions_of_delivered_titles(spark: SparkSession, data_dir: str) -> DataFram
 def lines_with_unknown_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivery lines whose title is certainly not among the catalogued titles."""
     book, lines = read_tables(spark, data_dir, "book", "new_book")
-    return not_in(lines, "title", book.select("title").dropna())
+    return not_in(lines, "title", select_present(book, "title"))
 
 
 def titles_held_or_delivered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.circulation.popularity import loans_per_book
 from lendlake.functions.dates import is_open, loan_days
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import natural_lookup
 from lendlake.sources.tables import read_table, read_tables
 
@@ -19,7 +20,7 @@ def loan_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loans that have a borrow date and have not been returned."""
     loans = read_table(spark, data_dir, "book_reader")
-    return loans.filter(F.col("borrow_date").isNotNull() & is_open()).drop("return_date")
+    return loans.filter(present("borrow_date") & is_open()).drop("return_date")
 
 
 def loan_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.circulation.loans import with_listed_genre
+from lendlake.functions.nulls import present
 from lendlake.models.outcome import Outcome
 from lendlake.operators.lineage import materialize
 
@@ -23,7 +24,7 @@ _MAX_GROWTH = 2.0
 def forecast_demand(loans: DataFrame, book: DataFrame, genre: DataFrame, year: int) -> Outcome:
     """Forecast every genre and month of ``year`` from earlier loans, beside the actual loans.
 
-    ``quality`` sets the total absolute error beside that of a twelfth of the year before.
+    The assessment sets the total absolute error beside that of a twelfth of the year before.
     """
     dated = loans.filter(F.year("borrow_date") <= year).select(
         "book_id", (year - F.year("borrow_date")).alias("age"), F.month("borrow_date").alias("month")
@@ -34,44 +35,44 @@ def forecast_demand(loans: DataFrame, book: DataFrame, genre: DataFrame, year: i
     age, count = F.col("age"), F.col("count")
     cells = monthly.groupBy("genre_id", "month").agg(
         F.sum(F.when(age == 0, count)).alias("actual_loans"),
-        F.sum(F.when(age == 1, count)).alias("last_year"),
         F.sum(F.when(age > 0, count * F.pow(_DECAY, age - 1))).alias("weight"),
     )
     grid = genre.select("genre_id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
 
-    by_genre = Window.partitionBy("genre_id")
     all_weight = cells.agg(F.sum("weight")).scalar()
     library_season = F.try_divide("month_weight", all_weight)
     season = (F.col("weight") + _SEASON_SMOOTHING * library_season) / (
         F.col("genre_weight") + _SEASON_SMOOTHING
     )
     forecast = _expected_total(monthly).scalar() * F.try_divide("genre_weight", all_weight) * season
-    table = materialize(
+    forecasts = (
         grid.join(cells, ["genre_id", "month"], "left")
         .fillna(0)
         .withColumn("month_weight", F.sum("weight").over(Window.partitionBy("month")))
-        .withColumn("genre_weight", F.sum("weight").over(by_genre))
-        .withColumn("baseline", F.avg("last_year").over(by_genre))
+        .withColumn("genre_weight", F.sum("weight").over(Window.partitionBy("genre_id")))
         .select(
             "genre_id",
             F.make_date(F.lit(year), "month", F.lit(1)).alias("borrow_month"),
             "actual_loans",
             F.coalesce(forecast, F.lit(0.0)).alias("forecast_loans"),
-            "baseline",
         )
     )
-    quality = table.selectExpr(
-        "sum(abs(forecast_loans - actual_loans)) AS absolute_error",
-        "sum(abs(baseline - actual_loans)) AS baseline_absolute_error",
-    )
-    return Outcome(table.drop("baseline"), quality)
+
+    def assess(table: DataFrame) -> DataFrame:
+        flat = monthly.filter(age == 1).groupBy("genre_id").agg((F.sum(count) / 12).alias("flat"))
+        return table.join(flat, "genre_id", "left").selectExpr(
+            "sum(abs(forecast_loans - actual_loans)) AS absolute_error",
+            "sum(abs(coalesce(flat, 0) - actual_loans)) AS baseline_absolute_error",
+        )
+
+    return Outcome(forecasts, assess)
 
 
 def _expected_total(monthly: DataFrame) -> DataFrame:
     """The latest year's loans, times their growth over the same months of the year before."""
     totals = monthly.filter("age > 0").groupBy("age", "month").agg(F.sum("count").alias("loans"))
     year_before = F.sum("loans").over(Window.partitionBy("month").orderBy("age").rangeBetween(1, 1))
-    comparable = F.when(F.col("before").isNotNull(), F.col("loans"))
+    comparable = F.when(present("before"), F.col("loans"))
     growth = F.coalesce(F.sum(comparable) / F.sum("before"), F.lit(1.0))
     bounded = F.least(F.greatest(growth, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
     return (

@@ -7,6 +7,7 @@ to the books, so it can grow with the catalogue and is never held by one machine
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present
 from lendlake.functions.text import clean_title
 from lendlake.models.outcome import Outcome
 from lendlake.operators.grouping import union_all, with_aggregates
@@ -22,12 +23,12 @@ def predict_genres(
 ) -> Outcome:
     """Predict the books without an existing genre, and as a test those from ``hold_out_from`` on.
 
-    ``quality`` sets the accuracy on the test books beside that of the commonest genre.
+    The assessment sets the accuracy on the test books beside that of the commonest genre.
     """
     labels = genre.select("genre_id", F.col("genre_id").alias("label"))
     is_recent = F.coalesce(F.col("year_publication") >= hold_out_from, F.lit(False))
     books = lookup(book, labels, "genre_id", "left").withColumn(
-        "is_example", F.col("label").isNotNull() & ~is_recent
+        "is_example", present("label") & ~is_recent
     )
     features = materialize(_features(books, book_author))
     sizes = books.filter("is_example").groupBy("label").count()
@@ -36,7 +37,7 @@ def predict_genres(
     )
     commonest = priors.agg(F.max(F.struct(F.log("prior").alias("score"), "label"))).scalar()
 
-    predictions = materialize(
+    predictions = (
         books.filter("NOT is_example")
         .join(_scores(features, priors), "book_id", "left")
         .withColumn("best", F.greatest(F.array_max("scores"), commonest))
@@ -47,14 +48,17 @@ def predict_genres(
             _confidence().alias("confidence"),
         )
     )
-    actual = F.col("actual_genre_id")
-    tested = predictions.filter(actual.isNotNull()).withColumn("commonest", commonest["label"])
-    quality = tested.agg(
-        F.count("*").alias("held_out_books"),
-        F.avg((actual == F.col("predicted_genre_id")).cast("int")).alias("accuracy"),
-        F.avg((actual == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
-    )
-    return Outcome(predictions, quality)
+
+    def assess(predicted: DataFrame) -> DataFrame:
+        actual = F.col("actual_genre_id")
+        tested = predicted.filter(actual.isNotNull()).withColumn("commonest", commonest["label"])
+        return tested.agg(
+            F.count("*").alias("held_out_books"),
+            F.avg((actual == F.col("predicted_genre_id")).cast("int")).alias("accuracy"),
+            F.avg((actual == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
+        )
+
+    return Outcome(predictions, assess)
 
 
 def _features(books: DataFrame, book_author: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def _features(books: DataFrame, book_author: DataFrame) -> DataFrame:
         "author_id": lookup(links, books.select(about), "book_id"),
     }
     return union_all(
-        rows.dropna(subset=name).select(*about, F.xxhash64(F.lit(name), name).alias("feature"))
+        rows.filter(present(name)).select(*about, F.xxhash64(F.lit(name), name).alias("feature"))
         for name, rows in sources.items()
     )
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from lendlake.circulation.loans import with_genre
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import loan_days
+from lendlake.functions.nulls import present
 from lendlake.functions.numbers import sum_or_zero
 from lendlake.models.outcome import Outcome
 from lendlake.operators.joins import natural_lookup
 from lendlake.operators.lineage import materialize
-from lendlake.operators.running import with_running
+from lendlake.operators.running import with_cumulative_sum
 
 # The effects in the order fitted, each with the precision of its normal prior.
 _PENALTIES = {"genre_id": 4.0, "reader_id": 1.0, "book_id": 25.0}
@@ -46,10 +47,8 @@ def predict_long_loans(
         effects[f"{key}_effect"] = materialize(fitted)
 
     scored = with_probability(with_genre(loans.filter(F.col("borrow_date") >= cutoff), book))
-    predictions = materialize(
-        scored.select("book_reader_id", _is_long(limit).alias("is_long"), "probability")
-    )
-    return Outcome(predictions, _quality(predictions))
+    predictions = scored.select("book_reader_id", _is_long(limit).alias("is_long"), "probability")
+    return Outcome(predictions, _assess)
 
 
 def _is_long(limit: int) -> Column:
@@ -62,15 +61,15 @@ def _examples(loans: DataFrame, cutoff: date, limit: int) -> DataFrame:
         loans.filter(F.col("borrow_date") <= cutoff - timedelta(days=limit))
         .withColumn("return_date", F.least("return_date", F.lit(cutoff)))
         .select("book_id", "reader_id", _is_long(limit).cast("int").alias("was_long"))
-        .dropna(subset="was_long")
+        .filter(present("was_long"))
     )
 
 
-def _quality(predictions: DataFrame) -> DataFrame:
+def _assess(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve and the Brier score, from a histogram of the probabilities."""
     error = F.col("probability") - F.col("is_long").cast("int")
     histogram = (
-        predictions.dropna(subset="is_long")
+        predictions.filter(present("is_long"))
         .groupBy(F.floor(F.col("probability") * _PROBABILITY_BINS).alias("bin"))
         .agg(
             F.count_if("is_long").cast("double").alias("longs"),
@@ -78,8 +77,7 @@ def _quality(predictions: DataFrame) -> DataFrame:
             F.sum(error**2).alias("error"),
         )
     )
-    totals = {"others_so_far": (F.sum, F.col("others"))}
-    ranked = with_running(histogram, totals, order=["bin"], block=F.floor(F.col("bin") / 100))
+    ranked = with_cumulative_sum(histogram, "others_so_far", F.col("others"), ["bin"])
     return ranked.selectExpr(
         "CAST(coalesce(sum(longs + others), 0) AS BIGINT) AS scored_loans",
         "try_divide(sum(longs * (others_so_far - others / 2)), sum(longs) * sum(others)) AS auc",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import is_open, loan_days
 from lendlake.models.outcome import Outcome
-from lendlake.operators.lineage import materialize
+from lendlake.operators.joins import lookup
+from lendlake.operators.lineage import materialize, materialize_counted
+from lendlake.operators.running import with_row_number
 
 _HABITS = ["loans", "long_share", "open_share"]
 _SEED = 1
@@ -19,7 +21,7 @@ def segment_readers(
 ) -> Outcome:
     """Cluster readers by k-means on their log loans and their shares of long and open loans.
 
-    The three are standardised first. ``quality`` has the size and the means of each segment.
+    The three are standardised first. The assessment has the size and the means of each segment.
     """
     habits = materialize(
         loans.groupBy("reader_id")
@@ -30,20 +32,25 @@ def segment_readers(
         )
         .join(reader.select("reader_id"), "reader_id")
     )
-    assigned = habits.withColumn("segment", F.lit(0)) if habits.isEmpty() else _cluster(habits, segments)
-    quality = assigned.groupBy("segment").agg(
-        F.count("*").alias("readers"), *(F.avg(name).alias(f"mean_{name}") for name in _HABITS)
-    )
-    return Outcome(assigned, quality)
+    return Outcome(_cluster(habits, segments), _describe)
+
+
+def _describe(assigned: DataFrame) -> DataFrame:
+    means = (F.avg(name).alias(f"mean_{name}") for name in _HABITS)
+    return assigned.groupBy("segment").agg(F.count("*").alias("readers"), *means)
 
 
 def _cluster(habits: DataFrame, segments: int) -> DataFrame:
+    # Most readers share their three figures with many others, so each point is fitted once.
+    points, count = materialize_counted(habits.groupBy(_HABITS).count())
+    if count <= segments:
+        numbered = with_row_number(points.drop("count"), "segment", _HABITS)
+        return lookup(habits, numbered, _HABITS).withColumn("segment", F.expr("int(segment - 1)"))
+
     axes = [F.log("loans"), F.col("long_share"), F.col("open_share")]
     moments = habits.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     scaled = [(axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, moments)]
     features = array_to_vector(F.array(scaled))
-
-    # Most readers share their three figures with many others, so each point is fitted once.
-    points = habits.groupBy(_HABITS).count().withColumn("features", features)
     kmeans = KMeans(k=segments, seed=_SEED, weightCol="count", predictionCol="segment", tol=0.01)
-    return kmeans.fit(points).transform(habits.withColumn("features", features)).drop("features")
+    model = kmeans.fit(points.withColumn("features", features))
+    return model.transform(habits.withColumn("features", features)).drop("features")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.catalogue.records import valid_credits
 from lendlake.circulation.popularity import loans_per_book
+from lendlake.functions.nulls import select_present
 from lendlake.functions.numbers import sum_or_zero
 from lendlake.functions.text import clean_title
 from lendlake.operators.bipartite import distances
@@ -73,7 +74,7 @@ def group_editions_into_works(book: DataFrame, book_author: DataFrame) -> DataFr
     Editions are linked when they have the same cleaned title and an author in common.
     """
     titles = book.select("book_id", clean_title(F.col("title")).alias("title")).filter("title <> ''")
-    links = materialize(lookup(book_author.select("book_id", "author_id").dropna(), titles, "book_id"))
+    links = materialize(lookup(select_present(book_author, "book_id", "author_id"), titles, "book_id"))
     stock = book.select("book_id", "available_numbers")
     works = with_aggregates(
         linked_members(links, ["title", "author_id"], "book_id").join(stock, "book_id"),

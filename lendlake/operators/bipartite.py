@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import union_all, with_aggregates
 from lendlake.operators.joins import RepeatedLookup, lookup, natural_lookup
-from lendlake.operators.lineage import discard, materialize
+from lendlake.operators.lineage import discard, materialize, materialize_counted
 
 _SIDES = ("group", "member")
 _LEVELS_PER_TABLE = 32
@@ -30,11 +30,12 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     for distance in count(1):
         levels.append(frontier)
         groups = lookup(memberships, frontier, "member", "semi").select("group").distinct()
-        reached = lookup(memberships, groups, "group", "semi").select("member").distinct()
+        reached = lookup(memberships, groups, "group", "semi").select("member", F.lit(distance))
         # Neighbours of a level lie in it or next to it, so older levels need not be checked.
-        unseen = reached.join(frontier.union(previous), "member", "anti")
-        previous, frontier = frontier, materialize(unseen.withColumn("distance", F.lit(distance)))
-        if frontier.isEmpty():
+        nearest = frontier.union(previous).union(reached).groupBy("member").min("distance")
+        unseen = nearest.toDF("member", "distance").filter(F.col("distance") == distance)
+        previous, (frontier, size) = frontier, materialize_counted(unseen)
+        if not size:
             break
         if len(levels) == _LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels))]

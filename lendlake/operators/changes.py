@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators.joins import lookup
-from lendlake.operators.running import with_row_number
+from lendlake.operators.running import Order, with_row_number
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -16,9 +16,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return filled.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
-def with_new_ids(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def with_new_ids(rows: DataFrame, table: DataFrame, key: str, order: Order) -> DataFrame:
     """Give ``rows`` consecutive values of ``key`` above the highest in ``table``, in ``order``."""
-    highest = table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    highest = table.agg(F.max(key)).first()[0] or 0
     return with_row_number(rows, key, order).withColumn(key, highest + F.col(key))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import union_all
+from lendlake.operators.hot_keys import estimate_sizes
 from lendlake.operators.joins import lookup, tiled_join
-from lendlake.operators.lineage import materialize
+from lendlake.operators.lineage import materialize, materialize_counted
 
 MAX_EDITS = 2
 COMMON_FROM = 256
@@ -25,18 +26,17 @@ def within_two_edits(
 ) -> DataFrame:
     """Pair each probe with all targets of its block that are within two edits of it.
 
-    Both inputs have the columns ``block`` and ``text``, without nulls or repeats. The result has
-    the probe's columns, the target's text as ``match``, its other columns, and ``edits``: the
-    Levenshtein distance in code points.
+    Both inputs have the columns ``block`` and ``text``, without nulls or repeats, and should be
+    materialized. The result has the probe's columns, the target's text as ``match``, its other
+    columns, and ``edits``: the Levenshtein distance in code points.
     """
-    probes, targets = materialize(probes), materialize(targets)
     compared = []
     for segments in _SEGMENT_COUNTS:
-        ours = _signatures(probes, segments, MAX_EDITS)
-        theirs = _signatures(targets, segments, 0)
+        ours = _signatures(probes, segments, growth=1)
+        theirs = _signatures(targets, segments, growth=0)
         is_finest = segments == _SEGMENT_COUNTS[-1]
-        common = None if is_finest else materialize(_common(ours, theirs, common_from))
-        if is_finest or common.isEmpty():
+        common, count = (None, 0) if is_finest else _common(ours, theirs, common_from)
+        if not count:
             compared.append(_compare(ours, theirs))
             break
         compared.append(_compare(ours, lookup(theirs, common, "signature", "anti")))
@@ -47,10 +47,11 @@ def within_two_edits(
     return union_all(compared).distinct()
 
 
-def _signatures(texts: DataFrame, segments: int, slack: int) -> DataFrame:
+def _signatures(texts: DataFrame, segments: int, growth: int) -> DataFrame:
     """One row per text, pair of left-out segments ``i < j``, and growth of those two segments.
 
-    Segment bounds are those of the target, so a probe tries every growth that ``slack`` allows.
+    Segment bounds are those of the target, so a probe has to try each ``growth`` that one edit
+    can cause in a segment. Adjacent segments act as one, which may hold both edits.
     """
 
     def each(first: Column | int, last: Column | int) -> Column:
@@ -67,22 +68,23 @@ def _signatures(texts: DataFrame, segments: int, slack: int) -> DataFrame:
     middle = kept(i + 1, j, grow_i)
     tail = kept(j + 1, F.lit(segments), grow_i + grow_j)
     signature = F.xxhash64("block", target_length, i, j, head, middle, tail)
+    most_i = F.when(j == i + 1, 0).otherwise(growth)
     return (
         texts.withColumn("length", F.length("text"))
         .withColumn("i", each(0, segments - 2))
         .withColumn("j", each(i + 1, segments - 1))
-        .withColumn("grow_i", each(-slack, slack))
-        .withColumn("grow_j", each(F.abs(grow_i) - slack, slack - F.abs(grow_i)))
+        .withColumn("grow_i", each(-most_i, most_i))
+        .withColumn("grow_j", each(most_i - 2 * growth, 2 * growth - most_i))
         .select(*texts.columns, signature.alias("signature"))
     )
 
 
-def _common(ours: DataFrame, theirs: DataFrame, common_from: int) -> DataFrame:
+def _common(ours: DataFrame, theirs: DataFrame, common_from: int) -> tuple[DataFrame, int]:
     frequent = [
-        side.groupBy("signature").count().filter(F.col("count") >= common_from).drop("count")
+        estimate_sizes(side, "signature").filter(F.col("size") >= common_from).drop("size")
         for side in (ours, theirs)
     ]
-    return frequent[0].join(frequent[1], "signature")
+    return materialize_counted(frequent[0].join(frequent[1], "signature"))
 
 
 def _compare(ours: DataFrame, theirs: DataFrame) -> DataFrame:

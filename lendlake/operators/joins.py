@@ -2,16 +2,14 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.lineage import materialize
+from lendlake.operators.hot_keys import SALT, HotKeys, estimate_sizes
+from lendlake.operators.lineage import materialize_counted
 from lendlake.session import shuffle_partitions
 
-SALT = "_salt"
-MAX_HOT_KEYS = 500
 TILE_ROWS = 2048
 
 
@@ -21,38 +19,6 @@ def is_small(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-@dataclass(frozen=True)
-class Salting:
-    """The hot values of a join key, and how to spread them over all shuffle partitions."""
-
-    key_types: dict[str, str]
-    hot_hashes: list[int]
-    ways: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> "Salting":
-        """Find, with one sketching pass, the keys that would fill over half a partition."""
-        ways = shuffle_partitions(rows.sparkSession)
-        hashes = rows.select(F.xxhash64(*on).alias("key")).coalesce(ways)
-        total, top = hashes.agg(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})")).first()
-        hot = [key for key, count in top if 2 * count * ways > total]
-        return cls(dict(rows.select(*on).dtypes), hot, ways)
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt. It is not random, so a retried task sends rows the same way."""
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.ways))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each row under every salt that its key can get."""
-        last = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
-
-    def _is_hot(self) -> Column:
-        key = [F.col(name).try_cast(kind) for name, kind in self.key_types.items()]
-        return F.xxhash64(*key).isin(self.hot_hashes)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -69,10 +35,8 @@ def lookup(
     ``keys_from`` is a cheaper place to look for hot keys, such as the table behind ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(table):
-        salting = Salting.measure(rows if keys_from is None else keys_from, keys)
-        if salting.hot_hashes:
-            rows, table, keys = salting.spread(rows), salting.replicate(table), [*keys, SALT]
+    if not is_small(table) and (hot := HotKeys.of(rows if keys_from is None else keys_from, keys)):
+        rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SALT]
     theirs = {key: f"_their_{key}" for key in keys}
     equal = F.equal_null if null_safe else operator.eq
     condition = [equal(F.col(key), F.col(theirs[key])) for key in keys]
@@ -88,7 +52,7 @@ class RepeatedLookup:
 
     def __init__(self, rows: DataFrame, on: str):
         self._rows, self._on = rows, on
-        self._salting = self._spread = None
+        self._hot = self._spread = None
 
     def __enter__(self) -> "RepeatedLookup":
         return self
@@ -103,10 +67,13 @@ class RepeatedLookup:
             return self._rows.join(table, self._on)
         keys = [self._on, SALT]
         if self._spread is None:
-            self._salting = Salting.measure(self._rows, [self._on])
-            spread = self._salting.spread(self._rows).repartition(self._salting.ways, *keys)
+            self._hot = HotKeys.of(self._rows, [self._on])
+            ways = shuffle_partitions(table.sparkSession)
+            spread = self._hot.spread(self._rows).repartition(ways, *keys)
             self._spread = spread.sortWithinPartitions(keys).persist()
-        return self._spread.join(self._salting.replicate(table).hint("merge"), keys).drop(SALT)
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            self._spread.count()
+        return self._spread.join(self._hot.replicate(table).hint("merge"), keys).drop(SALT)
 
 
 def natural_lookup(rows: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
@@ -140,17 +107,17 @@ def tiled_join(
     The rows of a large key are cut into a grid of tiles of about ``tile_rows`` a side, and the
     tiles go to different tasks. Both inputs are read twice, so they should be cheap to read.
     """
-    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    grids = materialize(
-        sides.groupBy(on)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_width"),
-        )
-        .filter(F.greatest("_height", "_width") > 1)
+    tiles, one = F.ceil(F.col("size") / tile_rows), F.lit(1)
+    grids, large_keys = materialize_counted(
+        estimate_sizes(left, on)
+        .select(on, tiles.alias("_height"), one.alias("_width"))
+        .union(estimate_sizes(right, on).select(on, one, tiles))
+        .filter("_height > 1 OR _width > 1")
+        .groupBy(on)
+        .agg(F.max("_height").alias("_height"), F.max("_width").alias("_width"))
     )
     keys = [on]
-    if not grids.isEmpty():
+    if large_keys:
         left = _place(left, grids, on, pick=("_y", "_height"), span=("_x", "_width"))
         right = _place(right, grids, on, pick=("_x", "_width"), span=("_y", "_height"))
         keys += ["_x", "_y"]

@@ -7,7 +7,8 @@ size for the planner to check before a broadcast, and lets later steps prune col
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lendlake import files
 from lendlake.session import shared_dir
@@ -32,6 +33,13 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     return table
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, counted on their way out."""
+    seen = Observation()
+    table = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return table, seen.get["rows"]
+
+
 def discard(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:

@@ -1,74 +1,99 @@
-"""Running totals and row numbers that never send a whole group to one task.
+"""Running totals and row numbers that never send a large group to one task.
 
-An ordered window reads each of its partitions in a single task. Here a group is cut into
+An ordered window reads each of its partitions in a single task. Here a large group is cut into
 consecutive blocks instead: blocks are scanned in parallel, each starting from a summary of the
 blocks before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from lendlake.operators.hot_keys import HotKeys
 from lendlake.operators.lineage import materialize
 
-# An aggregate that can be applied to its own results (F.sum, F.min or F.max), and its input.
-Total = tuple[Callable[[str], Column], Column]
+Order = Sequence[Column | str]
+# By name: an aggregate that can be applied to its own results (F.sum, F.min, F.max), and its input.
+Totals = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _BLOCK = "_block"
 _CARRIED = "_carried"
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 1 << 33
 
 
 def with_running(
-    rows: DataFrame,
-    totals: Mapping[str, Total],
-    order: Sequence[Column | str],
-    group: Sequence[str] = (),
-    block: Column | None = None,
+    rows: DataFrame, totals: Totals, order: Order, group: Sequence[str], block: Column | None = None
 ) -> DataFrame:
     """Add each total over the rows of the group up to and including the current one.
 
     ``block`` must rise with ``order`` and bound the rows that share a value, as a line number
-    divided by a constant does; ``rows`` is then read twice. Without it, blocks come from range
-    partitioning, which suits any order.
+    divided by a constant does. Without it, the hot groups alone are cut by range partitioning,
+    which suits any order. ``rows`` is read more than once, so it should be cheap to read.
     """
-    blocked = _by_range(rows, [*group, *order]) if block is None else rows.withColumn(_BLOCK, block)
-    blocked = blocked.withColumns({name: value for name, (_, value) in totals.items()})
-
-    earlier = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*group, _BLOCK)
-        .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
-        .withColumns({name: combine(name).over(earlier) for name, (combine, _) in totals.items()})
-        .dropna(how="all", subset=list(totals))
-        .withColumn(_CARRIED, F.lit(True))
-    )
-    # The summary enters each block as an extra first row, which saves a join.
-    so_far = (
-        Window.partitionBy(*group, _BLOCK)
-        .orderBy(F.desc_nulls_last(_CARRIED), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, (combine, _) in totals.items()})
-        .filter(F.col(_CARRIED).isNull())
-        .drop(_BLOCK, _CARRIED)
-    )
+    rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    if block is not None:
+        return _by_block(rows.withColumn(_BLOCK, block), totals, order, group)
 
+    whole_group = _so_far(group, order)
+    if not (hot := HotKeys.of(rows, group)):
+        return _scan(rows, totals, whole_group)
+    blocked = materialize(_in_ranges(rows.filter(hot.is_hot()), [*group, *order]))
+    ordinary = _scan(rows.filter(~hot.is_hot()), totals, whole_group)
+    return ordinary.unionByName(_by_block(blocked, totals, order, group))
+
+
+def with_row_number(rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group, or of the whole table, consecutively from 1."""
+    if group:
+        return with_running(rows, {name: (F.sum, F.lit(1).cast("long"))}, order, group)
+    position = F.monotonically_increasing_id() % _ROWS_PER_PARTITION + 1
+    ordered = _in_ranges(rows, order).sortWithinPartitions(*order)
+    blocked = materialize(ordered.withColumn(name, position))
+    return blocked.withColumn(name, _before_block(blocked, F.count("*")) + F.col(name)).drop(_BLOCK)
+
+
+def with_cumulative_sum(rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
+    """Add the sum of a non-null ``value`` over the whole table up to and including each row."""
+    blocked = materialize(_in_ranges(rows, order))
+    within_block = F.sum(value).over(_so_far([_BLOCK], order))
+    return blocked.withColumn(name, _before_block(blocked, F.sum(value)) + within_block).drop(_BLOCK)
 
-def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column | str], group: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group consecutively from 1, as 64-bit integers."""
-    return with_running(rows, {name: (F.sum, F.lit(1).cast("long"))}, order, group)
+
+def _by_block(blocked: DataFrame, totals: Totals, order: Order, group: Sequence[str]) -> DataFrame:
+    summaries = blocked.groupBy(*group, _BLOCK).agg(
+        *(combine(name).alias(name) for name, (combine, _) in totals.items())
+    )
+    carried = _scan(summaries, totals, _so_far(group, [_BLOCK], through=-1))
+    # What a block inherits enters it as an extra first row, which saves a join.
+    both = blocked.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    scanned = _scan(both, totals, _so_far([*group, _BLOCK], [F.desc_nulls_last(_CARRIED), *order]))
+    return scanned.filter(F.isnull(_CARRIED)).drop(_BLOCK, _CARRIED)
 
 
-def _by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # The source partition breaks ties, so a run of equal rows can span several blocks. Range
-    # bounds are sampled anew on every evaluation, so the outcome has to be written down.
-    return materialize(
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Number the range partitions. Their bounds are sampled, so the result must be materialized."""
+    # The source partition breaks ties, so that a run of equal rows can span several blocks.
+    return (
         rows.withColumn(_BLOCK, F.spark_partition_id())
         .repartitionByRange(*order, _BLOCK)
         .withColumn(_BLOCK, F.spark_partition_id())
     )
+
+
+def _before_block(blocked: DataFrame, amount: Column) -> Column:
+    """The ``amount`` in all blocks before a row's own. One number per partition is collected."""
+    amounts = dict(blocked.groupBy(_BLOCK).agg(amount).collect())
+    in_order = (amounts.get(block, 0) for block in range(max(amounts, default=0)))
+    return F.get(F.lit(list(accumulate(in_order, initial=0))), _BLOCK)
+
+
+def _so_far(group: Sequence[str], order: Order, through: int = Window.currentRow) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
+
+
+def _scan(rows: DataFrame, totals: Totals, window: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: combine(name).over(window) for name, (combine, _) in totals.items()})

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present, select_present
 from lendlake.functions.numbers import sum_or_zero
 from lendlake.operators.edit_distance import within_two_edits
-from lendlake.operators.joins import lookup, natural_lookup
+from lendlake.operators.joins import lookup
+from lendlake.operators.lineage import materialize
 
 TITLE_AND_YEAR = ["title", "year_publication"]
 EDITION = ["title", "publisher_name", "year_publication"]
@@ -33,7 +35,7 @@ def uncatalogued_editions(delivery: DataFrame, book: DataFrame, publisher: DataF
 
 def new_titles(delivery: DataFrame, book: DataFrame, publisher: DataFrame) -> DataFrame:
     """The titles that were delivered in at least one edition that the catalogue lacks."""
-    return uncatalogued_editions(delivery, book, publisher).select("title").dropna().distinct()
+    return select_present(uncatalogued_editions(delivery, book, publisher), "title").distinct()
 
 
 def new_lines(delivery: DataFrame, book: DataFrame, publisher: DataFrame) -> DataFrame:
@@ -53,32 +55,34 @@ def unmatched_lines(delivery: DataFrame, book: DataFrame, on: list[str]) -> Data
 
 def reconciliation(delivery: DataFrame, book: DataFrame, publisher: DataFrame) -> DataFrame:
     """Lines and copies per supplier, by what adding on title and year would do with them."""
-    lines = delivery.groupBy(EDITION).agg(
-        F.count("*").alias("line_count"), F.sum("amount").alias("copies")
+    # A set of publishers is bounded by the publisher list, however many books share the title.
+    held = (
+        lookup(book.select(*TITLE_AND_YEAR, "publisher_id"), publisher, "publisher_id", "left")
+        .groupBy(TITLE_AND_YEAR)
+        .agg(F.collect_set("publisher_name").alias("publishers"))
+    )
+    outcome = (
+        F.when(F.array_contains("publishers", F.col("publisher_name")), "same_edition")
+        .when(present("publishers"), "other_publisher")
+        .when(present("publisher_id"), "inserted")
+        .otherwise("rejected")
     )
-    editions = lookup(book, publisher, "publisher_id").select(EDITION)
-    evidence = {
-        "same_edition": editions,
-        "other_publisher": book.select(TITLE_AND_YEAR),
-        "inserted": publisher.select("publisher_name"),
-    }
-    marks = (keys.distinct().withColumn(name, F.lit(name)) for name, keys in evidence.items())
     return (
-        natural_lookup(lines, *marks, how="left")
-        .groupBy("publisher_name", F.coalesce(*evidence, F.lit("rejected")).alias("outcome"))
-        .agg(F.sum("line_count").alias("line_count"), sum_or_zero("copies").alias("copies"))
+        lookup(with_publisher_id(delivery, publisher), held, TITLE_AND_YEAR, "left", keys_from=delivery)
+        .groupBy("publisher_name", outcome.alias("outcome"))
+        .agg(F.count("*").alias("line_count"), sum_or_zero("amount").alias("copies"))
     )
 
 
 def near_matches(delivery: DataFrame, book: DataFrame) -> DataFrame:
     """For each unmatched title and year, the closest title of that year within two edits."""
-    catalogued = (
-        book.dropna(subset=TITLE_AND_YEAR)
+    catalogued = materialize(
+        book.filter(present(*TITLE_AND_YEAR))
         .groupBy(TITLE_AND_YEAR)
         .agg(F.min("book_id").alias("book_id"))
     )
-    delivered = delivery.select(TITLE_AND_YEAR).dropna()
-    unmatched = lookup(delivered, catalogued, TITLE_AND_YEAR, "anti").distinct()
+    delivered = select_present(delivery, *TITLE_AND_YEAR).distinct()
+    unmatched = materialize(delivered.join(catalogued, TITLE_AND_YEAR, "anti"))
     close = within_two_edits(
         unmatched.toDF("text", "block"), catalogued.toDF("text", "block", "book_id")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.functions.nulls import select_present
 from lendlake.operators.changes import before_after, insert, with_new_ids
 from lendlake.restocking import delivery, restock, rules
 from lendlake.sources.store import Store, open_store
@@ -81,7 +82,7 @@ def number_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_new_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the publishers with the delivery's unknown names added under new ids."""
     lines, publisher = read_tables(spark, data_dir, "new_book", "publisher")
-    names = lines.select("publisher_name").dropna().distinct()
+    names = select_present(lines, "publisher_name").distinct()
     unknown = delivery.unmatched_lines(names, publisher, ["publisher_name"])
     return insert(publisher, with_new_ids(unknown, publisher, "publisher_id", ["publisher_name"]))
 

@@ -3,10 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendlake.operators.changes import conform, insert, with_new_ids
-from lendlake.restocking.delivery import with_publisher_id
-from lendlake.restocking.rules import Decision, Rule
+from lendlake.restocking.delivery import unmatched_lines, with_publisher_id
+from lendlake.restocking.rules import Rule
 from lendlake.schema import SCHEMAS
 from lendlake.sources.store import Store
 
@@ -28,11 +29,13 @@ class Restock(NamedTuple):
 
 def restock(book: DataFrame, delivery: DataFrame, publisher: DataFrame, rule: Rule) -> Restock:
     """Apply a rule. New books get no genre; lines with an unknown publisher are rejected."""
-    decision = rule(book, delivery, publisher)
-    accepted = with_publisher_id(decision.lines, publisher).dropna(subset="publisher_id")
-    numbered = with_new_ids(accepted, book, "book_id", LINE_ORDER)
-    added = conform(numbered.withColumnRenamed("amount", "available_numbers"), book.schema)
-    return Restock(insert(decision.books, added), added, _rejected(decision, publisher))
+    books, lines = rule(book, delivery, publisher)
+    # Rejected lines sort last, so they use up no ids and the lines are matched only once.
+    is_rejected = F.isnull("publisher_id")
+    lines = with_new_ids(with_publisher_id(lines, publisher), book, "book_id", [is_rejected, *LINE_ORDER])
+    accepted = lines.filter(~is_rejected).withColumnRenamed("amount", "available_numbers")
+    added = conform(accepted, book.schema)
+    return Restock(insert(books, added), added, lines.filter(is_rejected).select(delivery.columns))
 
 
 def stage_delivery(store: Store, delivery: DataFrame) -> DataFrame:
@@ -59,8 +62,10 @@ def apply_delivery(
     if store.has_run(run_id(delivery_id)):
         return
     book = store.read_or("book", book)
-    if strict and (line := _rejected(rule(book, delivery, publisher), publisher).first()):
-        raise UnknownPublisherError(f"unknown publisher in delivery line {line.asDict()}")
+    if strict:
+        lines = rule(book, delivery, publisher).lines
+        if line := unmatched_lines(lines, publisher, ["publisher_name"]).first():
+            raise UnknownPublisherError(f"unknown publisher in delivery line {line.asDict()}")
     catalogue, added, rejected = restock(book, stage_delivery(store, delivery), publisher, rule)
     tables = {"book": catalogue, "added_book": added, "rejected_line": rejected}
     store.commit(tables, run_id(delivery_id))
@@ -69,8 +74,3 @@ def apply_delivery(
 def run_id(delivery_id: str) -> str:
     """The name under which a store remembers that a delivery was applied, by whichever rule."""
     return f"restock {delivery_id}"
-
-
-def _rejected(decision: Decision, publisher: DataFrame) -> DataFrame:
-    resolved = with_publisher_id(decision.lines, publisher)
-    return resolved.filter("publisher_id IS NULL").drop("publisher_id")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.nulls import present
 from lendlake.operators.changes import update_from
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
@@ -70,7 +71,7 @@ def compare_rules(book: DataFrame, delivery: DataFrame, publisher: DataFrame) ->
 
 
 def _add(book: DataFrame, delivery: DataFrame, on: list[str]) -> Decision:
-    totals = delivery.dropna(subset=on).groupBy(on).agg(F.sum("amount").alias("delivered"))
+    totals = delivery.filter(present(*on)).groupBy(on).agg(F.sum("amount").alias("delivered"))
     topped_up = F.col("available_numbers") + F.col("delivered")
     return Decision(
         update_from(book, totals, on, available_numbers=topped_up),

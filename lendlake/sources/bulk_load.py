@@ -25,17 +25,20 @@ def load(store: Store, tables: Mapping[str, DataFrame]) -> None:
 
 
 def profile(store: Store, names: Iterable[str]) -> DataFrame:
-    """The rows, nulls and exact distinct values of every column, from one scan of each table."""
+    """The rows, nulls and exact distinct values of every column, from one scan of each table.
+
+    ``load`` has proved the primary keys unique, which spares the largest shuffle here.
+    """
     profiles = []
     for name in names:
-        table = store.read(name)
+        table, key = store.read(name), primary_key(name)
         columns = [
             F.struct(
                 F.lit(name).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.col(column).isNull()).alias("null_count"),
-                F.count_distinct(column).alias("distinct_count"),
+                (F.count if column == key else F.count_distinct)(column).alias("distinct_count"),
             )
             for column in table.columns
         ]

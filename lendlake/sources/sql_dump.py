@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField
 
 from lendlake.functions.dates import parse_date
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_running
@@ -40,7 +41,7 @@ _WHOLE_ROW = rf"{_ROW_START}{_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\){_G
 
 
 def read_rows(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Every row line with its ``table_name``, ``row_id``, ``columns`` and ``values``.
+    """Every row line with its ``table_name``, ``row_id``, ``columns`` and SQL ``literals``.
 
     ``fault`` says why a line is rejected. ``row_id`` is null for rejected lines and for rows
     discarded by a later DROP.
@@ -51,43 +52,44 @@ def read_rows(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         _statements(scanned, block_lines),
         ["dump_id", "header_no"],
         "left",
-    ).withColumn("values", F.regexp_extract_all("line_text", F.lit(_VALUE), 0))
+    ).withColumn("literals", F.regexp_extract_all("line_text", F.lit(_VALUE), 0))
     fault = (
         F.when(F.col("table_name").isNull(), "no_header")
         .when(~F.col("line_text").rlike(_WHOLE_ROW), "malformed")
-        .when(F.size("values") != F.size("columns"), "wrong_value_count")
+        .when(F.size("literals") != F.size("columns"), "wrong_value_count")
     )
     is_loaded = F.col("fault").isNull() & (F.col("ordinal") > F.col("dropped_through"))
-    return materialize(
-        rows.withColumn("fault", fault).select(
-            "dump_id",
-            "line_no",
-            "table_name",
-            F.when(is_loaded, F.col("ordinal") + F.col("id_shift")).alias("row_id"),
-            "columns",
-            F.transform("values", _unquote).alias("values"),
-            "fault",
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-        )
+    rows = rows.withColumn("fault", fault).select(
+        "dump_id",
+        "line_no",
+        "table_name",
+        F.when(is_loaded, F.col("ordinal") + F.col("id_shift")).alias("row_id"),
+        "columns",
+        "literals",
+        "fault",
+        F.when(present("fault"), F.col("line_text")).alias("line_text"),
     )
+    # Sorted files let the reader of one table skip the rows of the others.
+    return materialize(rows.sortWithinPartitions("table_name"))
 
 
 def loaded_values(rows: DataFrame) -> DataFrame:
     """One row for each value of the loaded rows, as text."""
-    pairs = F.inline(F.arrays_zip("columns", "values")).alias("column_name", "value_text")
-    return rows.dropna(subset="row_id").select("dump_id", "table_name", "row_id", pairs)
+    pairs = F.inline(F.arrays_zip("columns", "literals")).alias("column_name", "value_text")
+    values = rows.filter(present("row_id")).select("dump_id", "table_name", "row_id", pairs)
+    return values.withColumn("value_text", _unquote(F.col("value_text")))
 
 
 def typed_table(rows: DataFrame, name: str) -> DataFrame:
     """One table of all the scripts, with ``dump_id``. Omitted and unreadable values are null."""
 
     def typed(field: StructField) -> Column:
-        text = F.get("values", F.array_position("columns", field.name).cast("int") - 1)
+        text = _unquote(F.get("literals", F.array_position("columns", field.name).cast("int") - 1))
         is_date = isinstance(field.dataType, DateType)
         return (parse_date(text) if is_date else text.try_cast(field.dataType)).alias(field.name)
 
     key = primary_key(name)
-    return rows.filter((F.col("table_name") == name) & F.col("row_id").isNotNull()).select(
+    return rows.filter((F.col("table_name") == name) & present("row_id")).select(
         "dump_id",
         F.col("row_id").alias(key),
         *(typed(field) for field in SCHEMAS[name] if field.name != key),
@@ -96,7 +98,7 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
 
 def save_tables(store: Store, rows: DataFrame, run_id: str | None = None) -> None:
     """Replace the seven tables and the quarantine table ``rejected_line`` in one commit."""
-    rejected = rows.dropna(subset="fault").select("dump_id", "line_no", "line_text", "fault")
+    rejected = rows.filter(present("fault")).select("dump_id", "line_no", "line_text", "fault")
     tables = {name: typed_table(rows, name) for name in STORED_TABLES}
     store.commit({**tables, "rejected_line": rejected}, run_id)
 

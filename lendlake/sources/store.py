@@ -45,7 +45,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.version = self._latest_version() if version is None else version
-        self._tables, self._runs = {}, {}
+        self._tables, self._runs, self._prepared = {}, {}, {}
         if self.version:
             listing = json.loads(files.read_text(spark, self._version_path(self.version)))
             self._tables, self._runs = listing["tables"], listing["runs"]
@@ -87,6 +87,16 @@ class Store:
         """A saved table, or ``default`` if none of that name has been saved yet."""
         return self.read(name) if name in self else default
 
+    def prepare(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table ahead of its commit and read it back, so that others can be derived from it.
+
+        Committing the returned DataFrame publishes these files without writing them again.
+        """
+        folder = self._new_folder(name, rows)
+        table = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        self._prepared[table] = folder
+        return table
+
     def commit(
         self,
         tables: Mapping[str, DataFrame | Append | StructType],
@@ -119,11 +129,16 @@ class Store:
             folders = earlier[: len(earlier) - content.in_place_of]
             content, partition_by = content.rows, content.partition_by
         if isinstance(content, DataFrame):
-            folders.append(f"tables/{name}/{uuid4().hex}")
-            content.write.parquet(f"{self.root}/{folders[-1]}", partitionBy=partition_by)
+            prepared = self._prepared.get(content)
+            folders.append(prepared or self._new_folder(name, content, partition_by))
             content = content.schema
         return {"folders": folders, "schema": content.jsonValue(), "partition_by": partition_by}
 
+    def _new_folder(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"tables/{name}/{uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        return folder
+
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake.circulation.loans import find_long_loans
 from lendlake.defaults import LOAN_LIMIT_DAYS
+from lendlake.functions.nulls import present
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import LiveTable, save_batches
 
@@ -25,7 +26,7 @@ def report_long_loans(
 def count_loans(loans: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each book's number of loans and latest borrow date in ``LOAN_COUNTS``."""
     counts = (
-        loans.dropna(subset="book_id")
+        loans.filter(present("book_id"))
         .groupBy("book_id")
         .agg(F.count("*").alias("loans"), F.max("borrow_date").alias("last_borrowed"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import floor_time, is_open, shift_time
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import Changes, LiveTable, save_batches
@@ -40,7 +41,7 @@ def settle(events: DataFrame, now: Column, limit: int = LOAN_LIMIT_DAYS) -> Data
         .agg(F.min("changed_at").alias("returned_at"))
     )
     status = (
-        F.when(F.col("returned_at").isNotNull(), "returned")
+        F.when(present("returned_at"), "returned")
         .when(now >= F.col("deadline"), "overdue")
         .otherwise("pending")
     )
@@ -54,7 +55,7 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
 
     def changes_of(batch: DataFrame, saved: Store) -> Changes:
         arrived = (
-            batch.dropna(subset="book_reader_id")
+            batch.filter(present("book_reader_id"))
             .select("book_reader_id", "changed_at", is_open().alias("is_lending"))
             .distinct()
         )

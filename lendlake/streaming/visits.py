@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake.functions.dates import floor_time, is_open, shift_time
+from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
 from lendlake.sources.store import Store
 from lendlake.streaming.desk import first_arrivals
@@ -58,7 +59,7 @@ def track_visits(feed: DataFrame, store: Store, gap: timedelta) -> DataStreamWri
         absorbed = nearby.join(united, list(VISITS.key), "anti").withColumn("messages", F.lit(0))
         return {VISITS: united.unionByName(absorbed)}
 
-    messages = feed.dropna(subset="reader_id").select(
+    messages = feed.filter(present("reader_id")).select(
         "message_id", "reader_id", "changed_at", (~is_open()).alias("is_return")
     )
     return save_batches(first_arrivals(messages), store, changes_of)

@@ -2,9 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
+from lendlake.operators import hot_keys
 from lendlake.session import build_session
-from tests.support import settings
+from tests.messy_library import messy_library
+from tests.small_library import TABLES
+from tests.support import write_tables
+
+# Every example runs Spark jobs, so examples are few and large, and are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=3,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +29,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny stages, which never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -23,18 +40,42 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session that treats tiny tables as a cluster treats huge ones, far from UTC.
+
+    Nothing is broadcast, partitions are not merged, and hot keys are seen however few the rows.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+        yield session
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Sample tables with 60,000 loans."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan as for tables too large to broadcast or to fit in one partition."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield
+def small_dir(tmp_path_factory):
+    """A function that writes the small library, with any tables replaced, to a new folder."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("small"), TABLES | tables)
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "store")
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def any_dir(request, tmp_path) -> str:
+    """Each kind of input in turn, for jobs whose rules must hold on all of them."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_tables(tmp_path / "data", messy_library(2) if request.param == "messy" else {})

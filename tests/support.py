@@ -1,32 +1,59 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendlake import files
 from lendlake.registry import sql_definition
 from lendlake.schema import SCHEMAS
 
 
+class Interrupted(Exception):
+    """Stands in for the loss of the application."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def interrupted(commit_no: int, after_publishing: bool = False):
+    """Expect the block to be stopped at its n-th commit, when the data has been written."""
+    publish, calls = files.publish_text, count(1)
+
+    def failing(*args):
+        is_fatal = next(calls) == commit_no
+        if after_publishing or not is_fatal:
+            publish(*args)
+        if is_fatal:
+            raise Interrupted("interrupted")
+
+    with patch.object(files, "publish_text", failing), pytest.raises(Exception, match="interrupted"):
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that lie in the fullest partition."""
+    sizes = Counter(row[0] for row in in_order(result.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
 
 
 def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
@@ -40,11 +67,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(struct, rows), struct)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
-    """Write a folder of tables. Those not given are empty."""
+def dump_lines(dump_id: int, script: str) -> list[tuple]:
+    """A script as rows of ``dump_line``."""
+    return [(dump_id, number, line) for number, line in enumerate(script.split("\n"), start=1)]
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple] | None]) -> str:
+    """Write a folder of tables. One not given is empty; None makes a folder for files to come."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        if (records := tables.get(name, [])) is None:
+            (folder / f"{name}.parquet").mkdir()
+        else:
+            pq.write_table(arrow_table(schema, records), folder / f"{name}.parquet")
     return str(folder)
 
 
