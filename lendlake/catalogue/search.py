@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.nulls import present, select_present
 from lendlake.operators.joins import lookup, natural_lookup
+from lendlake.operators.lineage import materialize
 
 
 def genre_hits(
@@ -69,11 +70,9 @@ def substitute_editions(book: DataFrame, book_author: DataFrame) -> DataFrame:
     """
     stock = F.col("available_numbers")
     titled = book.filter(present("title") & (stock >= 0))
-    links = lookup(
-        select_present(book_author, "book_id", "author_id"),
-        titled.select("book_id", "title", "year_publication", stock),
-        "book_id",
-    )
+    titled = titled.select("book_id", "title", "year_publication", stock)
+    links = select_present(book_author, "book_id", "author_id")
+    links = materialize(lookup(links, titled, "book_id"))
     # Greater is better: most stock, then the latest year, then the lowest id.
     offer = F.struct(stock, "year_publication", F.bitwise_not("book_id").alias("rank"), "book_id")
     offers = links.filter(stock > 0).groupBy("title", "author_id").agg(F.max(offer).alias("best"))

@@ -72,7 +72,8 @@ def stock_vs_mean_by_title(book: DataFrame, genre: DataFrame, publisher: DataFra
     )
     # However many editions a title has, it now has at most one row per genre and publisher.
     editions = Window.partitionBy("title", "side")
-    lines = lines.withColumn("mean_gap", F.sum("gaps").over(editions) / F.sum("books").over(editions))
+    total, books = (F.sum(name).over(editions) for name in ("gaps", "books"))
+    lines = lines.withColumn("mean_gap", total / books)
     deviation = _deviation(F.col("side"), plain_decimal(F.col("mean_gap")))
     return lines.select("title", "genre_name", "publisher_name", deviation.alias("deviation"))
 

@@ -36,7 +36,7 @@ def merge_feed(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str) ->
 
     ``loans`` is the starting point if the store has no loans yet. The winners are kept in
     ``merged_message``, so that a stale message in a later feed cannot undo them. Messages without
-    a loan id go to ``quarantined_message``.
+    a loan id go to ``message_without_loan``.
     """
     run_id = f"merge feed {feed_id}"
     if store.has_run(run_id):
@@ -46,7 +46,7 @@ def merge_feed(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str) ->
     tables = {
         "book_reader": upsert(loans, with_dates(winners), "book_reader_id"),
         "merged_message": winners,
-        "quarantined_message": Append(feed.filter("book_reader_id IS NULL").distinct()),
+        "message_without_loan": Append(feed.filter("book_reader_id IS NULL").distinct()),
     }
     store.commit(tables, run_id)
 

@@ -68,10 +68,9 @@ def overlapping_loans(loans: DataFrame) -> DataFrame:
     holder = ["reader_id", "book_id"]
     # A copy that comes back on the day it left is never held against another loan.
     kept = (is_open() | (loan_days() > 1)).cast("int")
-    movements = F.array(
-        F.struct(F.col("borrow_date").alias("day"), kept.alias("change")),
-        F.when(loan_days() > 1, F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("change"))),
-    )
+    taken = F.struct(F.col("borrow_date").alias("day"), kept.alias("change"))
+    brought_back = F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("change"))
+    movements = F.array(taken, F.when(loan_days() > 1, brought_back))
     is_loan = F.col("change") >= 0
     balances = with_running(
         loans.filter(present(*holder) & has_usable_dates())

@@ -15,7 +15,7 @@ _SUMMARY = "Catalogue, loan and restocking jobs for lending libraries."
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then show its first rows or save them all."""
     options = vars(_parser().parse_args(argv))
-    job, master, result_dir, show = (options.pop(key) for key in ("job", "master", "result", "show"))
+    job, master, result_dir, show = map(options.pop, ("job", "master", "result", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)
 

@@ -25,9 +25,12 @@ def distinct_readers(loans: DataFrame, book: DataFrame) -> DataFrame:
     monthly = (
         with_genre(loans.filter(present("reader_id", "borrow_date")), book)
         .groupBy("genre_id", F.trunc("borrow_date", "month").alias("month"))
-        .agg(F.count("*").alias("loans"), F.hll_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.hll_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"),
+        )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         monthly.withColumn("period", F.explode(periods))
         .groupBy("genre_id", "period")
@@ -81,6 +84,8 @@ def genre_overlap(loans: DataFrame, book: DataFrame, genre: DataFrame) -> DataFr
         .agg(F.theta_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"))
         .agg(F.collect_list(F.struct("genre_id", "seen")).alias("all"))
     )
+    shared = F.theta_sketch_estimate(F.theta_intersection("seen", "other_seen"))
+    either = F.theta_sketch_estimate(F.theta_union("seen", "other_seen", _REGISTER_BITS))
     return (
         audiences.select(F.inline("all"), "all")
         .select("genre_id", "seen", F.inline("all").alias("other_genre_id", "other_seen"))
@@ -88,8 +93,7 @@ def genre_overlap(loans: DataFrame, book: DataFrame, genre: DataFrame) -> DataFr
         .select(
             "genre_id",
             "other_genre_id",
-            F.theta_sketch_estimate(F.theta_intersection("seen", "other_seen")).alias("shared_readers"),
-            F.theta_sketch_estimate(F.theta_union("seen", "other_seen", _REGISTER_BITS)).alias("either_readers"),
+            F.least(shared, either).alias("shared_readers"),
+            either.alias("either_readers"),
         )
-        .withColumn("shared_readers", F.least("shared_readers", "either_readers"))
     )

@@ -78,7 +78,7 @@ def describe_merge(merge: EditionMerge) -> DataFrame:
 
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
-    """The first entry of loans that agree in book, reader and dates, and their number of ``entries``.
+    """The first of the loans that agree in book, reader and dates, with the count of ``entries``.
 
     Two open loans agree in their return date. A loan without a book, reader or borrow date cannot
     be recognised again and always stands alone.

@@ -27,7 +27,9 @@ def forecast_demand(loans: DataFrame, book: DataFrame, genre: DataFrame, year: i
     The assessment sets the total absolute error beside that of a twelfth of the year before.
     """
     dated = loans.filter(F.year("borrow_date") <= year).select(
-        "book_id", (year - F.year("borrow_date")).alias("age"), F.month("borrow_date").alias("month")
+        "book_id",
+        (year - F.year("borrow_date")).alias("age"),
+        F.month("borrow_date").alias("month"),
     )
     monthly = materialize(
         with_listed_genre(dated, book, genre).groupBy("genre_id", "age", "month").count()

@@ -65,9 +65,10 @@ def _features(books: DataFrame, book_author: DataFrame) -> DataFrame:
     """One row for each book and distinct word, publisher and author, hashed to a ``feature``."""
     about = ["book_id", "label", "is_example"]
     words = F.regexp_extract_all(clean_title(F.col("title")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    worded = books.withColumn("words", F.array_distinct(words))
     links = book_author.select("book_id", "author_id").distinct()
     sources = {
-        "word": books.withColumn("words", words).withColumn("word", F.explode(F.array_distinct("words"))),
+        "word": worded.withColumn("word", F.explode("words")),
         "publisher_id": books,
         "author_id": lookup(links, books.select(about), "book_id"),
     }
@@ -99,9 +100,9 @@ def _scores(features: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def _confidence() -> Column:
-    """The posterior of the best genre, summed relative to it so that long titles cannot overflow."""
+    """The posterior of the best genre. Odds are taken against it, so they cannot overflow."""
     best = F.col("best.score")
-    listed = F.aggregate("scores", F.lit(0.0), lambda total, genre: total + F.exp(genre.score - best))
+    listed = F.aggregate("scores", F.lit(0.0), lambda odds, genre: odds + F.exp(genre.score - best))
     others = F.greatest(1 - F.coalesce("covered", F.lit(0.0)), F.lit(0.0)) * F.exp(-best)
     odds = F.greatest(F.coalesce(listed, F.lit(0.0)) + others, F.lit(1.0))
     return F.when(best.isNotNull(), 1 / odds).otherwise(0.0)

@@ -5,23 +5,23 @@ effect is a penalised Newton step on what the earlier ones leave unexplained, so
 by one aggregation, and a reader or book with little history stays near zero.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.circulation.loans import with_genre
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import loan_days
 from lendlake.functions.nulls import present
 from lendlake.functions.numbers import sum_or_zero
 from lendlake.models.outcome import Outcome
-from lendlake.operators.joins import natural_lookup
+from lendlake.operators.joins import lookup, natural_lookup
 from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_cumulative_sum
 
-# The effects in the order fitted, each with the precision of its normal prior.
-_PENALTIES = {"genre_id": 4.0, "reader_id": 1.0, "book_id": 25.0}
+# The precision of each effect's normal prior: the higher, the more evidence an effect needs.
+_GENRE_PENALTY, _BOOK_PENALTY, _READER_PENALTY = 4.0, 100.0, 1.0
 _PROBABILITY_BINS = 10_000
 
 
@@ -29,26 +29,48 @@ def predict_long_loans(
     loans: DataFrame, book: DataFrame, cutoff: date, limit: int = LOAN_LIMIT_DAYS
 ) -> Outcome:
     """Score the loans begun on or after ``cutoff``, using only what was known before that day."""
-    examples = materialize(with_genre(_examples(loans, cutoff, limit), book))
-    longs = sum_or_zero("was_long")
-    overall = examples.agg(F.log((longs + 1) / (F.count("*") - longs + 1))).first()[0]
+    examples = _examples(loans, cutoff, limit)
+    tallies = [sum_or_zero(name).alias(name) for name in ("loans", "longs")]
+    books = materialize(
+        book.select("book_id", "genre_id")
+        .join(examples.groupBy("book_id").agg(*tallies), "book_id", "left")
+        .fillna(0, ["loans", "longs"])
+    )
+    total, longs = books.agg(*tallies).first()
+    overall = F.lit(math.log((longs + 1) / (total - longs + 1)))
+
+    def log_odds(*effects: str) -> Column:
+        return sum((F.coalesce(name, F.lit(0.0)) for name in effects), overall)
+
+    genres = books.groupBy("genre_id").agg(_step(overall, _GENRE_PENALTY).alias("of_genre"))
+    own_step = _step(log_odds("of_genre"), _BOOK_PENALTY)
+    book_effects = materialize(
+        lookup(books, genres, "genre_id", null_safe=True)
+        .groupBy("book_id")
+        .agg((F.first("of_genre") + own_step).alias("of_book"))
+    )
+    reader_effects = materialize(
+        lookup(examples, book_effects, "book_id", "left")
+        .groupBy("reader_id")
+        .agg(_step(log_odds("of_book"), _READER_PENALTY).alias("of_reader"))
+    )
+    recent = loans.filter(F.col("borrow_date") >= cutoff)
+    predictions = natural_lookup(recent, book_effects, reader_effects, how="left").select(
+        "book_reader_id",
+        _is_long(limit).alias("is_long"),
+        _chance(log_odds("of_book", "of_reader")).alias("probability"),
+    )
+    return Outcome(predictions, _assess)
 
-    effects: dict[str, DataFrame] = {}
 
-    def with_probability(rows: DataFrame) -> DataFrame:
-        log_odds = sum((F.coalesce(name, F.lit(0.0)) for name in effects), F.lit(overall))
-        joined = natural_lookup(rows, *effects.values(), how="left")
-        return joined.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
-    chance = F.col("probability")
-    for key, penalty in _PENALTIES.items():
-        step = F.sum(F.col("was_long") - chance) / (F.sum(chance * (1 - chance)) + penalty)
-        fitted = with_probability(examples).groupBy(key).agg(step.alias(f"{key}_effect"))
-        effects[f"{key}_effect"] = materialize(fitted)
 
-    scored = with_probability(with_genre(loans.filter(F.col("borrow_date") >= cutoff), book))
-    predictions = scored.select("book_reader_id", _is_long(limit).alias("is_long"), "probability")
-    return Outcome(predictions, _assess)
+def _step(log_odds: Column, penalty: float) -> Column:
+    """Aggregate: the change in log odds that brings the expected ``longs`` nearer the observed."""
+    expected = F.col("loans") * _chance(log_odds)
+    return F.sum(F.col("longs") - expected) / (F.sum(expected * _chance(-log_odds)) + penalty)
 
 
 def _is_long(limit: int) -> Column:
@@ -60,8 +82,9 @@ def _examples(loans: DataFrame, cutoff: date, limit: int) -> DataFrame:
     return (
         loans.filter(F.col("borrow_date") <= cutoff - timedelta(days=limit))
         .withColumn("return_date", F.least("return_date", F.lit(cutoff)))
-        .select("book_id", "reader_id", _is_long(limit).cast("int").alias("was_long"))
-        .filter(present("was_long"))
+        .select("book_id", "reader_id", _is_long(limit).cast("int").alias("longs"))
+        .filter(present("longs"))
+        .withColumn("loans", F.lit(1))
     )
 
 

@@ -41,7 +41,7 @@ def coauthor_pairs(
 
 
 def coauthor_groups(author: DataFrame, book_author: DataFrame, book: DataFrame) -> DataFrame:
-    """For every author, the lowest id and the size of the group that joint books connect them to."""
+    """For every author, the lowest id and the size of the group that joint books tie them to."""
     links = materialize(valid_credits(book_author, author, book))
     components = linked_members(links, ["book_id"], "author_id")
     groups = with_aggregates(components, ["component"], first=F.min("author_id"), size=F.count("*"))
@@ -73,11 +73,13 @@ def group_editions_into_works(book: DataFrame, book_author: DataFrame) -> DataFr
 
     Editions are linked when they have the same cleaned title and an author in common.
     """
-    titles = book.select("book_id", clean_title(F.col("title")).alias("title")).filter("title <> ''")
-    links = materialize(lookup(select_present(book_author, "book_id", "author_id"), titles, "book_id"))
+    titles = book.select("book_id", clean_title(F.col("title")).alias("title"))
+    links = select_present(book_author, "book_id", "author_id")
+    links = materialize(lookup(links, titles.filter("title <> ''"), "book_id"))
     stock = book.select("book_id", "available_numbers")
+    components = linked_members(links, ["title", "author_id"], "book_id")
     works = with_aggregates(
-        linked_members(links, ["title", "author_id"], "book_id").join(stock, "book_id"),
+        materialize(components.join(stock, "book_id")),
         ["component"],
         first=F.min("book_id"),
         size=F.count("*"),

@@ -6,7 +6,8 @@ WITH RECURSIVE cleaned AS (
 ),
 links AS (SELECT DISTINCT book_id, clean, author_id FROM cleaned JOIN book_author USING (book_id)),
 edges AS (
-  SELECT DISTINCT a.book_id, b.book_id AS other_id FROM links a JOIN links b USING (clean, author_id)
+  SELECT DISTINCT a.book_id, b.book_id AS other_id
+  FROM links a JOIN links b USING (clean, author_id)
 ),
 labels (book_id, work_id) USING KEY (book_id) AS (
   SELECT book_id, book_id FROM book

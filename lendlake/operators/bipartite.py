@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendlake.operators.grouping import union_all, with_aggregates
+from lendlake.operators.grouping import union_all
 from lendlake.operators.joins import RepeatedLookup, lookup, natural_lookup
 from lendlake.operators.lineage import discard, materialize, materialize_counted
 
@@ -43,9 +43,10 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def core(memberships: DataFrame, k: int) -> DataFrame:
-    """The largest subgraph in which every node has ``k`` neighbours: ``side``, ``node``, ``degree``.
+    """The largest subgraph in which every node has at least ``k`` neighbours.
 
     Nodes below ``k`` are peeled off and their neighbours' degrees lowered, until none is left.
+    Columns: ``side``, ``node``, ``degree``.
     """
     memberships = memberships.toDF(*_SIDES)
 
@@ -120,15 +121,16 @@ def communities(
     less than ``min_gain``.
     """
     memberships = memberships.toDF(*_SIDES)
-    degrees = [memberships.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in _SIDES]
+    degrees = [memberships.groupBy(side).count().toDF(side, f"{side}_degree") for side in _SIDES]
     edges = materialize(natural_lookup(memberships, *degrees))
     total = max(edges.count(), 1)
 
     def choose(labels: DataFrame, neighbours: RepeatedLookup, side: str) -> DataFrame:
-        sized = with_aggregates(labels, ["community"], volume=F.sum("degree"))
+        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+        sized = lookup(labels.drop("degree", "surplus"), volumes, "community")
         degree = F.col(f"{side}_degree")
         options = (
-            neighbours.join(sized.drop("degree", "surplus"))
+            neighbours.join(sized)
             .groupBy(side, degree, "community", "volume")
             .agg((F.count("*") - degree / total * F.col("volume")).alias("surplus"))
         )

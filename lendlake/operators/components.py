@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     labels = merges(passes.pop())
     for stars in reversed(passes):
         later = labels.toDF("component", "final")
-        labels = materialize(update_from(merges(stars), later, "component", component=F.col("final")))
+        labels = update_from(merges(stars), later, "component", component=F.col("final"))
+        labels = materialize(labels)
         discard(stars)
     return labels
 

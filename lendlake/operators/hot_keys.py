@@ -66,7 +66,8 @@ class HotKeys:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
     def _salts(self) -> Column:
-        key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in self.key_types.items()))
+        key = (F.col(name).try_cast(kind) for name, kind in self.key_types.items())
+        key_hash = F.xxhash64(*key)
         salts = F.lit(1)
         for count, hashes in self.hashes_by_salts.items():
             salts = F.when(key_hash.isin(hashes), count).otherwise(salts)

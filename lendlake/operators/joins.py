@@ -30,12 +30,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
-    A small table is left for Spark to broadcast, which makes skew harmless. Beyond that size the
+    A table within the broadcast threshold is broadcast, which makes skew harmless. Beyond it the
     hot keys of ``rows`` are salted. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     ``keys_from`` is a cheaper place to look for hot keys, such as the table behind ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(table) and (hot := HotKeys.of(rows if keys_from is None else keys_from, keys)):
+    if is_small(table):
+        table = F.broadcast(table)
+    elif hot := HotKeys.of(rows if keys_from is None else keys_from, keys):
         rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SALT]
     theirs = {key: f"_their_{key}" for key in keys}
     equal = F.equal_null if null_safe else operator.eq
@@ -64,7 +66,7 @@ class RepeatedLookup:
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join of the rows with a table that has one row per key."""
         if is_small(table):
-            return self._rows.join(table, self._on)
+            return self._rows.join(F.broadcast(table), self._on)
         keys = [self._on, SALT]
         if self._spread is None:
             self._hot = HotKeys.of(self._rows, [self._on])

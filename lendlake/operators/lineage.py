@@ -4,6 +4,9 @@ A written table survives the loss of any executor. Unlike an RDD checkpoint it a
 size for the planner to check before a broadcast, and lets later steps prune columns.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +17,7 @@ from lendlake import files
 from lendlake.session import shared_dir
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
@@ -28,6 +32,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     system.deleteOnExit(location)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
+    _scope.get([]).append(table)
     if replacing is not None:
         discard(replacing)
     return table
@@ -47,3 +52,15 @@ def discard(*tables: DataFrame) -> None:
             system, location = files.locate(table.sparkSession, folder)
             system.delete(location, True)
             system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard on exit all that was materialized within, as a long-running application must."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        discard(*tables)

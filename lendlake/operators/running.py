@@ -46,7 +46,9 @@ def with_running(
     return ordinary.unionByName(_by_block(blocked, totals, order, group))
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()
+) -> DataFrame:
     """Number the rows of each group, or of the whole table, consecutively from 1."""
     if group:
         return with_running(rows, {name: (F.sum, F.lit(1).cast("long"))}, order, group)
@@ -60,7 +62,8 @@ def with_cumulative_sum(rows: DataFrame, name: str, value: Column, order: Order)
     """Add the sum of a non-null ``value`` over the whole table up to and including each row."""
     blocked = materialize(_in_ranges(rows, order))
     within_block = F.sum(value).over(_so_far([_BLOCK], order))
-    return blocked.withColumn(name, _before_block(blocked, F.sum(value)) + within_block).drop(_BLOCK)
+    before_block = _before_block(blocked, F.sum(value))
+    return blocked.withColumn(name, before_block + within_block).drop(_BLOCK)
 
 
 def _by_block(blocked: DataFrame, totals: Totals, order: Order, group: Sequence[str]) -> DataFrame:
@@ -92,8 +95,10 @@ def _before_block(blocked: DataFrame, amount: Column) -> Column:
 
 
 def _so_far(group: Sequence[str], order: Order, through: int = Window.currentRow) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, through)
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, through)
 
 
 def _scan(rows: DataFrame, totals: Totals, window: WindowSpec) -> DataFrame:
-    return rows.withColumns({name: combine(name).over(window) for name, (combine, _) in totals.items()})
+    scans = {name: combine(name).over(window) for name, (combine, _) in totals.items()}
+    return rows.withColumns(scans)

@@ -17,8 +17,9 @@ numbered AS (
          regexp_extract_all(regexp_extract(header, '\(.*\)'), '\w+') AS names,
          $$[+-]?\d+|(?i:NULL)|'(?:[^']|'')*'|"(?:[^"]|"")*"$$ AS pattern,
          regexp_extract_all(line, pattern) AS literals,
-         regexp_full_match(line, '\(\s*(' || pattern || ')(\s*,\s*(' || pattern || '))*\s*\)\s*[,;]')
-           AS is_whole
+         regexp_full_match(
+           line, '\(\s*(' || pattern || ')(\s*,\s*(' || pattern || '))*\s*\)\s*[,;]'
+         ) AS is_whole
   FROM governed g
   WHERE NOT EXISTS (
     FROM lines l WHERE l.dump_id = g.dump_id AND l.dropped = g.table_name AND l.line_no > g.line_no

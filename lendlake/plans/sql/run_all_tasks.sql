@@ -43,7 +43,8 @@ restocked AS (
            ORDER BY title NULLS FIRST, publisher_name NULLS FIRST, year_publication NULLS FIRST,
                     amount NULLS FIRST
          ) AS book_id,
-         title, NULL::BIGINT AS genre_id, publisher_id, year_publication, amount AS available_numbers
+         title, NULL::BIGINT AS genre_id, publisher_id, year_publication,
+         amount AS available_numbers
   FROM new_book ANTI JOIN book USING (title, year_publication)
   JOIN publisher_ids USING (publisher_name)
 ),

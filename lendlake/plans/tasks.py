@@ -30,7 +30,9 @@ class Task(NamedTuple):
 
 TASKS = {
     1: Task("long_loans", long_loans, ("book_reader", "book", "reader"), "`Количество_дней`"),
-    2: Task("author_stockouts", author_stockouts, ("author", "book_author", "book"), "`Количество`"),
+    2: Task(
+        "author_stockouts", author_stockouts, ("author", "book_author", "book"), "`Количество`"
+    ),
     3: Task("most_borrowed", most_borrowed, ("book_reader", "book", "publisher"), "`Количество`"),
     4: Task("restock_add", None, ("book", "new_book", "publisher"), "available_numbers"),
     5: Task(

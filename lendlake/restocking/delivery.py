@@ -61,6 +61,7 @@ def reconciliation(delivery: DataFrame, book: DataFrame, publisher: DataFrame) -
         .groupBy(TITLE_AND_YEAR)
         .agg(F.collect_set("publisher_name").alias("publishers"))
     )
+    lines = with_publisher_id(delivery, publisher)
     outcome = (
         F.when(F.array_contains("publishers", F.col("publisher_name")), "same_edition")
         .when(present("publishers"), "other_publisher")
@@ -68,7 +69,7 @@ def reconciliation(delivery: DataFrame, book: DataFrame, publisher: DataFrame) -
         .otherwise("rejected")
     )
     return (
-        lookup(with_publisher_id(delivery, publisher), held, TITLE_AND_YEAR, "left", keys_from=delivery)
+        lookup(lines, held, TITLE_AND_YEAR, "left", keys_from=delivery)
         .groupBy("publisher_name", outcome.alias("outcome"))
         .agg(F.count("*").alias("line_count"), sum_or_zero("amount").alias("copies"))
     )

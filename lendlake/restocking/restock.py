@@ -32,7 +32,8 @@ def restock(book: DataFrame, delivery: DataFrame, publisher: DataFrame, rule: Ru
     books, lines = rule(book, delivery, publisher)
     # Rejected lines sort last, so they use up no ids and the lines are matched only once.
     is_rejected = F.isnull("publisher_id")
-    lines = with_new_ids(with_publisher_id(lines, publisher), book, "book_id", [is_rejected, *LINE_ORDER])
+    lines = with_publisher_id(lines, publisher)
+    lines = with_new_ids(lines, book, "book_id", [is_rejected, *LINE_ORDER])
     accepted = lines.filter(~is_rejected).withColumnRenamed("amount", "available_numbers")
     added = conform(accepted, book.schema)
     return Restock(insert(books, added), added, lines.filter(is_rejected).select(delivery.columns))

@@ -44,3 +44,8 @@ def load_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = sql_dump.read_rows(read_table(spark, data_dir, "dump_line"))
     sql_dump.save_tables(open_store(spark, out_dir), rows)
     return sql_dump.loaded_values(rows)
+
+
+def check_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per branch and table what a load would take and lose, without saving anything."""
+    return sql_dump.load_summary(sql_dump.read_rows(read_table(spark, data_dir, "dump_line")))

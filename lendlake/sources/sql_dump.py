@@ -21,12 +21,13 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_running
 from lendlake.schema import SCHEMAS, STORED_TABLES, primary_key
+from lendlake.session import shuffle_partitions
 from lendlake.sources.store import Store
 
-BLOCK_LINES = 1 << 17
+_BLOCKS_PER_PARTITION = 16
 
 # Repeats are possessive: backtracking would overflow the stack on long quoted text.
-_SPACE = r"[\p{IsWhite_Space}﻿]"
+_SPACE = r"[\p{IsWhite_Space}\x{FEFF}]"
 _GAP = f"{_SPACE}*+"
 _NAME = r"[\p{L}\p{N}_]++"
 _VALUE = r"""(?:[+-]?[0-9]++|(?i:NULL)|'(?:[^']++|'')*+'|"(?:[^"]++|"")*+")"""
@@ -40,12 +41,14 @@ _ROW_START = rf"^{_GAP}\("
 _WHOLE_ROW = rf"{_ROW_START}{_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\){_GAP}[,;]{_GAP}$"
 
 
-def read_rows(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def read_rows(lines: DataFrame) -> DataFrame:
     """Every row line with its ``table_name``, ``row_id``, ``columns`` and SQL ``literals``.
 
     ``fault`` says why a line is rejected. ``row_id`` is null for rejected lines and for rows
     discarded by a later DROP.
     """
+    blocks = shuffle_partitions(lines.sparkSession) * _BLOCKS_PER_PARTITION
+    block_lines = lines.count() // blocks + 1
     scanned = _scan(lines, block_lines)
     rows = lookup(
         scanned.filter("is_row").select("dump_id", "line_no", "line_text", "header_no", "ordinal"),
@@ -80,6 +83,16 @@ def loaded_values(rows: DataFrame) -> DataFrame:
     return values.withColumn("value_text", _unquote(F.col("value_text")))
 
 
+def load_summary(rows: DataFrame) -> DataFrame:
+    """Per script and table, how many row lines were loaded, discarded by a DROP, or rejected."""
+    return rows.groupBy("dump_id", "table_name").agg(
+        F.count("row_id").alias("loaded"),
+        F.count_if(F.isnull("row_id") & F.isnull("fault")).alias("discarded"),
+        F.count("fault").alias("rejected"),
+        F.min(F.when(present("fault"), F.col("line_no"))).alias("first_rejected_line"),
+    )
+
+
 def typed_table(rows: DataFrame, name: str) -> DataFrame:
     """One table of all the scripts, with ``dump_id``. Omitted and unreadable values are null."""
 
@@ -97,10 +110,10 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
 
 
 def save_tables(store: Store, rows: DataFrame, run_id: str | None = None) -> None:
-    """Replace the seven tables and the quarantine table ``rejected_line`` in one commit."""
+    """Replace the seven tables and the quarantine table ``rejected_dump_line`` in one commit."""
     rejected = rows.filter(present("fault")).select("dump_id", "line_no", "line_text", "fault")
     tables = {name: typed_table(rows, name) for name in STORED_TABLES}
-    store.commit({**tables, "rejected_line": rejected}, run_id)
+    store.commit({**tables, "rejected_dump_line": rejected}, run_id)
 
 
 def _scan(lines: DataFrame, block_lines: int) -> DataFrame:

@@ -72,14 +72,13 @@ class Store:
 
     def read(self, name: str, newest: int | None = None) -> DataFrame:
         """A saved table, or only the rows in its ``newest`` folders."""
-        table, folders = self._tables[name], self.folders(name)
+        schema, folders = self._schema(name), self.folders(name)
         if newest:
             folders = folders[-newest:]
-        schema = StructType.fromJson(table["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema)
-        if table["partition_by"]:
+        if self._tables[name]["partition_by"]:
             return union_all(reader.parquet(folder) for folder in folders)
         return reader.parquet(*folders)
 
@@ -88,7 +87,7 @@ class Store:
         return self.read(name) if name in self else default
 
     def prepare(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table ahead of its commit and read it back, so that others can be derived from it.
+        """Write a table ahead of its commit and read it back, to derive other tables from it.
 
         Committing the returned DataFrame publishes these files without writing them again.
         """
@@ -126,6 +125,8 @@ class Store:
         folders, partition_by = [], None
         if isinstance(content, Append):
             earlier = self._tables[name]["folders"] if name in self else []
+            if earlier and content.rows.schema.toNullable() != self._schema(name).toNullable():
+                raise ValueError(f"cannot append {content.rows.dtypes} to table {name}")
             folders = earlier[: len(earlier) - content.in_place_of]
             content, partition_by = content.rows, content.partition_by
         if isinstance(content, DataFrame):
@@ -134,6 +135,9 @@ class Store:
             content = content.schema
         return {"folders": folders, "schema": content.jsonValue(), "partition_by": partition_by}
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def _new_folder(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)

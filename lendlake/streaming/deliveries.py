@@ -28,7 +28,7 @@ def add_deliveries(lines: DataFrame, book: DataFrame, store: Store) -> DataStrea
         }
 
     opening = _entries(book, F.col("available_numbers"), unknown, F.lit(0).cast("long"))
-    return save_batches(lines, store, changes_of, initial={STOCK_LEDGER: opening})
+    return save_batches("restock", lines, store, changes_of, initial={STOCK_LEDGER: opening})
 
 
 def current_stock(store: Store) -> DataFrame:

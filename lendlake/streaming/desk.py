@@ -67,7 +67,7 @@ def take_in(feed: DataFrame, book: DataFrame, reader: DataFrame, store: Store) -
             QUARANTINED: checked.filter("status <> 'ok'"),
         }
 
-    return save_batches(first_arrivals(feed), store, changes_of)
+    return save_batches("intake", first_arrivals(feed), store, changes_of)
 
 
 def intake_log(store: Store) -> DataFrame:
@@ -89,6 +89,7 @@ def track_loans(feed: DataFrame, loans: DataFrame, store: Store) -> DataStreamWr
         return {LOAN_STATES: state}
 
     return save_batches(
+        "loan_states",
         winning_messages(feed),
         store,
         lambda winners, _: states(winners),
@@ -119,4 +120,4 @@ def count_hourly(feed: DataFrame, book: DataFrame, store: Store) -> DataStreamWr
             )
         }
 
-    return save_batches(first_arrivals(feed), store, changes_of)
+    return save_batches("hourly_activity", first_arrivals(feed), store, changes_of)

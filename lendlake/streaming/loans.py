@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake.circulation.loans import find_long_loans
 from lendlake.defaults import LOAN_LIMIT_DAYS
+from lendlake.functions.dates import loan_days
 from lendlake.functions.nulls import present
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import LiveTable, save_batches
@@ -19,7 +20,10 @@ def report_long_loans(
 ) -> DataStreamWriter:
     """Append each arriving loan that was held beyond the limit to ``LONG_LOANS``."""
     return save_batches(
-        loans, store, lambda batch, _: {LONG_LOANS: find_long_loans(batch, book, reader, limit)}
+        "long_loans",
+        loans.filter(loan_days() > limit),
+        store,
+        lambda batch, _: {LONG_LOANS: find_long_loans(batch, book, reader, limit)},
     )
 
 
@@ -30,7 +34,7 @@ def count_loans(loans: DataFrame, store: Store) -> DataStreamWriter:
         .groupBy("book_id")
         .agg(F.count("*").alias("loans"), F.max("borrow_date").alias("last_borrowed"))
     )
-    return save_batches(counts, store, lambda changed, _: {LOAN_COUNTS: changed})
+    return save_batches("loan_counts", counts, store, lambda changed, _: {LOAN_COUNTS: changed})
 
 
 def standings(store: Store) -> DataFrame:

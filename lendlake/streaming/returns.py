@@ -15,6 +15,7 @@ from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import floor_time, is_open, shift_time
 from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
+from lendlake.operators.lineage import materialize
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import Changes, LiveTable, save_batches
 
@@ -73,10 +74,11 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
                 (happened >= due_then) & (happened < due_now)
             )
             unsettled = arrived.union(newly_due).select("book_reader_id").distinct()
-            events = arrived.union(lookup(earlier, unsettled, "book_reader_id", "semi"))
+            their_past = lookup(earlier, materialize(unsettled), "book_reader_id", "semi")
+            events = materialize(arrived.union(their_past))
         return {EVENTS: arrived, CLOCK: tick, STATUSES: settle(events, now, limit)}
 
-    return save_batches(feed, store, changes_of)
+    return save_batches("returns", feed, store, changes_of)
 
 
 def _latest(ticks: DataFrame) -> Column:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake import files
-from lendlake.operators.lineage import discard, materialize
+from lendlake.operators.lineage import materialize, scratch_scope
 from lendlake.schema import SCHEMAS
 from lendlake.sources.store import Append, Store
 from lendlake.sources.tables import table_path
 
 COMPACT_FROM_FOLDERS = 16
-_RUN_ID = "stream"
 _BEFORE_FIRST_BATCH = -1
 _VERSION = "saved_in_version"
 
@@ -87,6 +86,7 @@ def read_stream(
 
 
 def save_batches(
+    name: str,
     stream: DataFrame,
     store: Store,
     changes_of: Callable[[DataFrame, Store], Changes],
@@ -97,25 +97,26 @@ def save_batches(
     A batch that Spark replays after a failure is recognised and skipped. The tables exist from the
     start, holding their ``initial`` rows if any. The caller picks a trigger and starts the writer.
     """
+    run_id = f"stream {name}"
 
     def to_commit(changes: Changes, saved: Store) -> dict[str, Append]:
         return {table.name: table.updated(saved, rows) for table, rows in changes.items()}
 
     def save(batch: DataFrame, batch_no: int) -> None:
-        # Even a replayed batch is read in full, because that is what saves its operators' state.
-        batch = materialize(batch)
-        saved = Store(batch.sparkSession, store.root)
-        if not saved.has_run(_RUN_ID, batch_no):
-            saved.commit(to_commit(changes_of(batch, saved), saved), _RUN_ID, batch_no)
-        discard(batch)
-
-    if not store.has_run(_RUN_ID, _BEFORE_FIRST_BATCH):
+        with scratch_scope():
+            # Even a replayed batch is read in full, because that saves its operators' state.
+            batch = materialize(batch)
+            saved = Store(batch.sparkSession, store.root)
+            if not saved.has_run(run_id, batch_no):
+                saved.commit(to_commit(changes_of(batch, saved), saved), run_id, batch_no)
+
+    if not store.has_run(run_id, _BEFORE_FIRST_BATCH):
         no_rows = store.spark.createDataFrame([], stream.schema).limit(0)
         shapes = to_commit(changes_of(no_rows, store), store)
-        empty = {name: append.rows.schema for name, append in shapes.items()}
-        store.commit(empty | to_commit(initial or {}, store), _RUN_ID, _BEFORE_FIRST_BATCH)
+        empty = {table: append.rows.schema for table, append in shapes.items()}
+        store.commit(empty | to_commit(initial or {}, store), run_id, _BEFORE_FIRST_BATCH)
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
-    return writer.option("checkpointLocation", f"{store.root}/checkpoint")
+    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
 
 
 def catch_up(writer: DataStreamWriter, store: Store) -> Store:

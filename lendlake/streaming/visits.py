@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lendlake.functions.dates import floor_time, is_open, shift_time
 from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
+from lendlake.operators.lineage import materialize
 from lendlake.sources.store import Store
 from lendlake.streaming.desk import first_arrivals
 from lendlake.streaming.runtime import Changes, LiveTable, save_batches
@@ -54,15 +55,16 @@ def track_visits(feed: DataFrame, store: Store, gap: timedelta) -> DataStreamWri
         horizon = shift_time(messages.agg(F.min("changed_at")).scalar(), -gap)
         recent = VISITS.history(saved).filter(F.col("last_at") >= horizon)
         readers = messages.select("reader_id").distinct()
-        nearby = VISITS.resolve(lookup(recent, readers, "reader_id", "semi")).filter("messages > 0")
-        united = unite(arrived.unionByName(nearby), gap)
+        nearby = VISITS.resolve(lookup(recent, readers, "reader_id", "semi"))
+        nearby = materialize(nearby.filter("messages > 0"))
+        united = materialize(unite(arrived.unionByName(nearby), gap))
         absorbed = nearby.join(united, list(VISITS.key), "anti").withColumn("messages", F.lit(0))
         return {VISITS: united.unionByName(absorbed)}
 
     messages = feed.filter(present("reader_id")).select(
         "message_id", "reader_id", "changed_at", (~is_open()).alias("is_return")
     )
-    return save_batches(first_arrivals(messages), store, changes_of)
+    return save_batches("visits", first_arrivals(messages), store, changes_of)
 
 
 def current_visits(store: Store) -> DataFrame:

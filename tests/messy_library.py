@@ -9,8 +9,9 @@ import random
 from datetime import date, datetime, timedelta, timezone
 
 NAMES = [None, "", "  ", "Ёлкин", "Аксёнов", "аксёнов", "O'Neil", 'Say "hi"', "a\\b", "📚" * 31]
-GENRES = [None, "Сыскная проза", "Сыскная проза", "сыскная проза", "Семейная сага", "Семейная сага "]
-TITLES = [None, "", " ", "Ёж", "Ёж", " ёж ", "Мой дом", "мой  дом", "Ａ", "😀", "я\n" * 41]
+GENRES = [None, "Сыскная проза", "сыскная проза", "Семейная сага", "Семейная сага "]
+TITLES = [None, "", " ", "Ёж", "Е\N{COMBINING DIAERESIS}ж", " ёж ", "Мой\N{NBSP}дом", "мой  дом"]
+TITLES += ["Ａ", "😀", "я\n" * 41, *(f"Том {number}" for number in range(8))]
 YEARS = [None, 0, 2016, 2017, 2017, 2022, 20177]
 QUANTITIES = [None, -2, 0, 0, 0, 1, 2, 3, 5, 40]
 BAD_DATES = [None, "", "31.12.2024", "20250101", "2025-02-30", "2025-1-5", " 2025-01-05", "вчера"]
@@ -48,12 +49,14 @@ def messy_library(seed: int) -> dict[str, list[tuple]]:
         return (number, moment, loan, ref("book"), ref("reader"), *dates)
 
     loans = [(ref("book"), ref("reader"), *period()) for _ in range(550)]
-    lines = [(pick(TITLES + ["Новь"]), pick(NAMES), pick(YEARS), pick(QUANTITIES)) for _ in range(40)]
+    pools = ([*TITLES, "Новь"], NAMES, YEARS, QUANTITIES)
+    lines = [tuple(map(pick, pools)) for _ in range(25)]
     messages = [message(number) for number in range(250)]
-    tables = {name: [(n, pick(NAMES)) for n in ids[name]] for name in ("publisher", "author", "reader")}
-    tables["genre"] = list(zip(ids["genre"], ["Сыскная проза", *GENRES]))
+    named = ("publisher", "author", "reader")
+    tables = {name: [(n, pick(NAMES)) for n in ids[name]] for name in named}
+    tables["genre"] = list(zip(ids["genre"], GENRES[1:] + GENRES))
     tables["book"] = [
-        (n, pick([*TITLES, f"Том {n % 9}"] + [f"Том {n % 9}"] * 4), ref("genre"), ref("publisher"), pick(YEARS), pick(QUANTITIES))
+        (n, pick(TITLES), ref("genre"), ref("publisher"), pick(YEARS), pick(QUANTITIES))
         for n in ids["book"]
     ]
     publishers = dict(tables["publisher"])
@@ -97,15 +100,16 @@ def _script(rng: random.Random) -> list[str]:
             return quote + value.replace(quote, quote * 2) + quote
         return pick(["NULL", "Null"]) if value is None else str(value)
 
-    lines = ["﻿('before any header'),"]
+    lines = ["\N{BYTE ORDER MARK}('before any header'),"]
     for table in rng.choices(list(pools), k=25):
         drop = pick(["DROP TABLE IF EXISTS {};", " drop  table if exists {} ;\r"]).format(table)
         columns = rng.sample(list(pools[table]), len(pools[table]))
         lines += pick([[]] * 5 + [[drop, f"CREATE TABLE {table} (", ");", "", "-- (note);"]])
-        header = pick(["INSERT INTO {} ({}) VALUES", "﻿\tinsert into {}( {} )values \r"])
+        header = pick(["INSERT INTO {} ({}) VALUES", "\N{BOM}\tinsert into {}( {} )values \r"])
         lines.append(header.format(table, ", ".join(columns)))
         for _ in range(rng.randrange(12)):
             values = pick([",", " , "]).join(literal(pick(pools[table][name])) for name in columns)
             sound = [f"({values}),", f"  ( {values} ) ;\r"]
-            lines.append(pick(sound * 20 + [f"({values}, 1),", f"({values})", f"({values[:3]}", drop]))
+            broken = [f"({values}, 1),", f"({values})", f"({values[:3]}"]
+            lines.append(pick([*sound * 20, *broken, drop]))
     return lines

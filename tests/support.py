@@ -39,7 +39,8 @@ def interrupted(commit_no: int, after_publishing: bool = False):
         if is_fatal:
             raise Interrupted("interrupted")
 
-    with patch.object(files, "publish_text", failing), pytest.raises(Exception, match="interrupted"):
+    stopped = pytest.raises(Exception, match="interrupted")
+    with patch.object(files, "publish_text", failing), stopped:
         yield
 
 
@@ -100,7 +101,8 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).to_view(name)
         return pa.table(connection.sql(sql))
 
 

@@ -21,14 +21,16 @@ def evaluate(spark, function, kind: str, values) -> list:
 def test_only_real_iso_dates_are_read(spark):
     # Made-up date text, most of it deliberately broken.
     good = ["2024-02-29", "2024-02-29 14:30:00", "2024-02-29T09:05", "2024-02-299"]
-    bad = [None, "", "2023-02-29", "2024-13-01", "2024-2-9", " 2024-02-29", "0000-01-01", "٢٠٢٤-02-29"]
+    bad = [None, "", "2023-02-29", "2024-13-01", "0000-01-01"]
+    bad += ["2024-2-9", " 2024-02-29", "２０２４-02-29"]
     expected = [date(2024, 2, 29)] * len(good) + [None] * len(bad)
     assert evaluate(spark, parse_date, "string", good + bad) == expected
 
 
 def test_clean_title_agrees_with_python(spark):
     rng = random.Random(0)
-    alphabet = "АаЁёЕеИиİΣß😀 \t\n  　̈̆​"
+    alphabet = "АаЁёЕеИиİΣß😀 \t\n\N{NBSP}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\N{NEXT LINE}"
+    alphabet += "\N{COMBINING DIAERESIS}\N{COMBINING BREVE}\N{ZERO WIDTH SPACE}"
     titles = ["".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(500)]
     expected = [" ".join(unicodedata.normalize("NFC", title).lower().split()) for title in titles]
     assert evaluate(spark, clean_title, "string", [*titles, None]) == [*expected, None]
@@ -37,13 +39,15 @@ def test_clean_title_agrees_with_python(spark):
 def test_plain_decimal_is_the_shortest_spelling(spark):
     rng = random.Random(0)
     values = [1.0, 4 / 3, 9_999_999.5, 1e7, 2.0**53, 2.82879384806159e17]
-    values += [1 + rng.randrange(10 ** rng.randint(1, 13)) / rng.randint(1, 99) for _ in range(2000)]
+    totals = [rng.randrange(10 ** rng.randint(1, 13)) for _ in range(2000)]
+    values += [1 + total / rng.randint(1, 99) for total in totals]
     expected = [np.format_float_positional(value, trim="0") for value in values]
     assert evaluate(spark, plain_decimal, "double", values) == expected
 
 
 def test_rounded_mean_is_exact_and_rounds_halves_away_from_zero(spark):
-    cases = {3: [2, 3], -3: [-2, -3], 0: [0, 0, 1, None], 2**60 + 1: [2**60, 2**60 + 1], None: [None]}
+    cases = {3: [2, 3], -3: [-2, -3], 0: [0, 0, 1, None], None: [None]}
+    cases[2**60 + 1] = [2**60, 2**60 + 1]
     values = [(mean, value) for mean, group in cases.items() for value in group]
     means = frame(spark, "mean long, value long", values).groupBy("mean").agg(rounded_mean("value"))
     assert dict(in_order(means)) == {mean: mean for mean in cases}

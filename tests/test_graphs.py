@@ -59,7 +59,8 @@ def assert_ranks_solve_the_system(scores, pairs):
     readers, books = (np.unique(side, return_inverse=True)[1] for side in zip(*pairs))
     exact = np.ones(books.max() + 1)
     for _ in range(200):
-        per_reader = np.bincount(readers, (exact / np.bincount(books))[books]) / np.bincount(readers)
+        shares = exact / np.bincount(books)
+        per_reader = np.bincount(readers, shares[books]) / np.bincount(readers)
         exact = 0.15 + 0.85 * np.bincount(books, per_reader[readers])
     assert [book for book, _ in scores] == sorted({book for _, book in pairs})
     np.testing.assert_allclose([score for _, score in scores], exact, rtol=0.001)
@@ -72,7 +73,7 @@ def test_influence_rank_on_the_sample_tables(spark, sample_dir):
 
 def test_influence_rank_with_hubs_chains_and_lone_books(cluster):
     loans = messy_library(1)["book_reader"]
-    loans += [(0, book, reader, None, None) for reader in range(10, 60) for book in (reader, reader + 1)]
+    loans += [(0, book, card, None, None) for card in range(10, 60) for book in (card, card + 1)]
     loans += [(0, 100, 100, None, None)]
     pairs = {(reader, book) for _, book, reader, *_ in loans if None not in (reader, book)}
     scores = readership.book_influence_rank(frame(cluster, "book_reader", loans))
@@ -82,10 +83,15 @@ def test_influence_rank_with_hubs_chains_and_lone_books(cluster):
 def test_communities_recover_planted_circles_despite_a_guest_card_and_a_bestseller(spark):
     rng = random.Random(0)
     circles = [range(start, start + 30) for start in (100, 200, 300, 400)]
-    pairs = [(reader, book) for circle in circles for reader in circle for book in rng.sample(circle[:12], 8)]
+    pairs = [
+        (reader, book)
+        for circle in circles
+        for reader in circle
+        for book in rng.sample(circle[:12], 8)
+    ]
     pairs += [(1, book) for circle in circles for book in circle[:12]]
     pairs += [(reader, 1) for circle in circles for reader in circle[::2]] + [(None, 1), (2, None)]
-    loans = frame(spark, "book_reader", [(0, book, reader, None, None) for reader, book in pairs * 2])
+    loans = frame(spark, "book_reader", [(0, book, card, None, None) for card, book in pairs * 2])
 
     found = rows(readership.reader_communities(loans))
     regulars = [row for row in found if row[0] != 1]

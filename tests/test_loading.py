@@ -10,14 +10,14 @@ from lendlake.schema import SCHEMAS, STORED_TABLES
 from lendlake.sources import jobs, sql_dump
 from lendlake.sources.bulk_load import PrimaryKeyError
 from lendlake.sources.store import Store
-from lendlake.sources.tables import SchemaMismatchError, read_table
+from lendlake.sources.tables import SchemaMismatchError
 from tests.messy_library import messy_library
 from tests.small_library import TABLES
 from tests.support import assert_matches_definition, dump_lines, frame, interrupted, rows
 
 SCRIPT = """\
 ('ungoverned'),
-﻿INSERT INTO book (title) VALUES
+\N{BYTE ORDER MARK}INSERT INTO book (title) VALUES
 ('discarded'),
 drop table if exists book;
 insert into book (year_publication, title) values\r
@@ -39,7 +39,7 @@ def test_script_fills_typed_tables_and_the_quarantine(spark, small_dir, out_dir)
         (7, 4, "NULL", None, None, None, None),
     ]
     assert rows(store.read("book_reader")) == [(7, 1, 4, None, date(2023, 2, 1), None)]
-    assert rows(store.read("rejected_line")) == [
+    assert rows(store.read("rejected_dump_line")) == [
         (7, 1, "('ungoverned'),", "no_header"),
         (7, 7, "(2002, 'cut off", "malformed"),
         (7, 8, "(2003, 'one', 'too many'),", "wrong_value_count"),
@@ -49,10 +49,19 @@ def test_script_fills_typed_tables_and_the_quarantine(spark, small_dir, out_dir)
     assert Store(spark, out_dir).read("book").isEmpty()
 
 
-def test_ids_do_not_depend_on_how_a_script_is_cut_into_blocks(cluster, small_dir):
-    data_dir = small_dir(**messy_library(seed=3))
-    parsed = sql_dump.read_rows(read_table(cluster, data_dir, "dump_line"), block_lines=4)
-    assert_matches_definition(sql_dump.loaded_values(parsed), jobs.load_sql_dump, data_dir)
+def test_check_accounts_for_every_row_line(spark, small_dir):
+    summary = jobs.check_sql_dump(spark, small_dir(dump_line=dump_lines(7, SCRIPT)))
+    assert rows(summary) == [
+        (7, None, 0, 0, 1, 1),
+        (7, "book", 2, 1, 2, 7),
+        (7, "book_reader", 1, 0, 0, None),
+    ]
+
+
+def test_ids_hold_when_lines_are_stored_backwards_and_each_is_a_block(cluster, small_dir):
+    lines = [(dump, number**4, text) for dump, number, text in messy_library(seed=3)["dump_line"]]
+    data_dir = small_dir(dump_line=lines[::-1])
+    assert_matches_definition(jobs.load_sql_dump(cluster, data_dir), jobs.load_sql_dump, data_dir)
 
 
 def test_very_long_text_is_loaded_whole(spark):

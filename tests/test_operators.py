@@ -56,7 +56,8 @@ def test_even_keys_are_not_hot(cluster):
 
 
 def test_repeated_lookup_shuffles_its_rows_once(cluster):
-    with RepeatedLookup(skewed(cluster).withColumn("key", F.col("key").cast("long")), "key") as by_key:
+    edges = skewed(cluster).withColumn("key", F.col("key").cast("long"))
+    with RepeatedLookup(edges, "key") as by_key:
         joined = by_key.join(names(cluster))
         above_cache = plan_of(joined).partition("InMemoryTableScan")[0]
         assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
@@ -87,7 +88,8 @@ def test_tiled_join_spreads_a_key_that_is_large_on_both_sides(cluster):
 
 @pytest.mark.parametrize("with_blocks", [False, True])
 def test_running_totals_equal_a_window(cluster, with_blocks):
-    totals = {"total": (F.sum, F.col("id")), "mark": (F.max, F.when(F.col("id") % 700 == 9, F.col("id")))}
+    rare_mark = F.when(F.col("id") % 700 == 9, F.col("id"))
+    totals = {"total": (F.sum, F.col("id")), "mark": (F.max, rare_mark)}
     block = F.floor(F.col("id") / 100) if with_blocks else None
     result = with_running(skewed(cluster), totals, ["id"], ["key"], block)
     window = Window.partitionBy("key").orderBy("id")

@@ -100,7 +100,8 @@ def test_restock_changes_only_stock_and_ignores_how_the_delivery_is_split(spark,
     whole = frame(spark, "new_book", lines).coalesce(1)
     scattered = frame(spark, "new_book", lines[::-1]).repartition(5)
     first, second = (
-        rows(restock.restock(book, split, publisher, rule).catalogue) for split in (whole, scattered)
+        rows(restock.restock(book, split, publisher, rule).catalogue)
+        for split in (whole, scattered)
     )
     assert first == second
     assert [row[:-1] for row in first[:5]] == [row[:-1] for row in TABLES["book"]]

@@ -19,7 +19,8 @@ def memberships(seed: int, crowds: int) -> list[tuple[int, int]]:
     """Many small groups, and some that hold about half of the members."""
     rng = random.Random(seed)
     sizes = [rng.randint(1, 6) for _ in range(120)] + [rng.randint(20, 40) for _ in range(crowds)]
-    return [(group, member) for group, n in enumerate(sizes) for member in rng.sample(range(-30, 30), n)]
+    everyone = range(-30, 30)
+    return [(group, member) for group, n in enumerate(sizes) for member in rng.sample(everyone, n)]
 
 
 def by_second(pairs) -> dict[int, set[int]]:
@@ -35,7 +36,8 @@ def test_top_partners_are_exact_with_any_number_of_crowds(cluster, crowds):
     groups, expected = by_second(pairs), []
     for member, own in groups.items():
         ranked = sorted((-len(own & groups[other]), other) for other in groups if other != member)
-        expected += [(member, n + 1, other, -s) for n, (s, other) in enumerate(ranked[:5]) if -s >= 3]
+        best = [(other, -negated) for negated, other in ranked[:5] if -negated >= 3]
+        expected += [(member, place, *partner) for place, partner in enumerate(best, start=1)]
     assert rows(top_partners(frame(cluster, PAIRS, pairs), 5, 3, crowd_size=10)) == rows(expected)
 
 
@@ -53,10 +55,16 @@ def test_reach_counts_each_member_once(cluster, crowds):
         (owner, len({member for group, member in members if group in groups}))
         for owner, groups in by_second(owners).items()
     ]
-    reached = reach(frame(cluster, PAIRS, owners), frame(cluster, PAIRS, members), crowd_size=10)
+    reached = reach(frame(cluster, PAIRS, owners), frame(cluster, PAIRS, members))
     assert rows(reached) == rows(expected)
 
 
+def test_reach_through_two_huge_overlapping_groups(spark):
+    everyone = spark.range(200_000).selectExpr("id DIV 100000", "id % 150000")
+    reached = reach(everyone, everyone).groupBy("members").count()
+    assert rows(reached) == [(100_000, 100_000), (150_000, 50_000)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_no_similar_set_is_missed(cluster, threshold):
     rng = random.Random(0)

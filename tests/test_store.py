@@ -47,6 +47,13 @@ def test_a_stale_writer_is_refused(spark, out_dir):
     assert Store(spark, out_dir).read("a").count() == 1
 
 
+def test_rows_of_another_shape_cannot_be_appended(spark, out_dir):
+    store = Store(spark, out_dir)
+    store.commit({"a": spark.range(1)})
+    with pytest.raises(ValueError, match="cannot append"):
+        store.commit({"a": Append(spark.range(1).toDF("other"))})
+
+
 def test_a_schema_recreates_a_table_empty(spark, out_dir):
     store = Store(spark, out_dir)
     store.commit({"genre": spark.range(3)})

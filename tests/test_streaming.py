@@ -35,19 +35,19 @@ def arrive(data_dir: str, table: str, records: list[tuple]) -> None:
     pq.write_table(arrow_table(SCHEMAS[table], records), folder / f"{number}.parquet")
 
 
-def message(number: int, after: timedelta, loan: int | None = 1, returned: str | None = None) -> tuple:
+def message(number: int, after: timedelta, loan: int | None = 1, returned: str | None = None):
     """A made-up desk message."""
     return (number, START.replace(tzinfo=timezone.utc) + after, loan, 1, 1, "2025-01-01", returned)
 
 
 @pytest.mark.parametrize("job", SOURCES)
-def test_shuffled_arrivals_with_stops_give_the_batch_answer(spark, small_dir, out_dir, monkeypatch, job):
+def test_shuffled_arrivals_with_stops(spark, small_dir, out_dir, monkeypatch, job):
     monkeypatch.setattr(runtime, "COMPACT_FROM_FOLDERS", 2)
     tables, source = messy_library(seed=5), SOURCES[job]
     records = random.Random(0).sample(tables[source], len(tables[source]))
     data_dir = small_dir(**tables | {source: None})
     # The second stop comes after a batch is saved but before Spark notes that, so it is replayed.
-    stops = [interrupted(commit_no=2), interrupted(commit_no=2, after_publishing=True), nullcontext()]
+    stops = [interrupted(2), interrupted(2, after_publishing=True), nullcontext()]
     for part, stop in enumerate(stops):
         arrive(data_dir, source, records[part :: len(stops)])
         with stop:
@@ -67,11 +67,13 @@ def test_tables_exist_before_anything_arrives(spark, small_dir, out_dir):
 
 
 def test_quarantine_keeps_the_text_as_sent(spark, small_dir, out_dir):
-    feed = [message(1, timedelta(), returned="2025-01-02 10:00"), message(2, timedelta(), returned="soon")]
+    texts = ["2025-01-02 10:00", "soon"]
+    feed = [message(number, timedelta(), returned=text) for number, text in enumerate(texts)]
     jobs.stream_feed_intake(spark, small_dir(loan_feed=feed), out_dir)
     store = Store(spark, out_dir)
     assert str(desk.ACCEPTED.read(store).first().return_date) == "2025-01-02"
-    assert rows(desk.QUARANTINED.read(store).select("return_date", "status")) == [("soon", "bad_date")]
+    quarantined = desk.QUARANTINED.read(store)
+    assert rows(quarantined.select("return_date", "status")) == [("soon", "bad_date")]
 
 
 def test_loan_falls_due_without_a_message_and_a_late_return_clears_it(spark, small_dir, out_dir):
@@ -93,13 +95,15 @@ def test_late_message_unites_two_visits(spark, small_dir, out_dir):
     arrive(data_dir, "loan_feed", [message(1, timedelta()), message(2, hour, returned="")])
     assert jobs.stream_reader_visits(spark, data_dir, out_dir).count() == 2
     arrive(data_dir, "loan_feed", [message(3, hour / 2), message(1, timedelta())])
-    assert rows(jobs.stream_reader_visits(spark, data_dir, out_dir)) == [(1, START, START + hour, 3, 1)]
+    visits = jobs.stream_reader_visits(spark, data_dir, out_dir)
+    assert rows(visits) == [(1, START, START + hour, 3, 1)]
 
 
 def test_compaction_bounds_the_folders_and_leaves_a_large_one_alone(spark, out_dir, monkeypatch):
     monkeypatch.setattr(runtime, "COMPACT_FROM_FOLDERS", 3)
     store, table = Store(spark, out_dir), runtime.LiveTable("state", key=("id",))
-    store.commit({"state": table.updated(store, spark.range(20_000).selectExpr("id", "id AS value"))})
+    initial = spark.range(20_000).selectExpr("id", "id AS value")
+    store.commit({"state": table.updated(store, initial)})
     large = store.folders("state")[0]
     for value in (1, 2, 3, 4, None):
         change = frame(spark, "id long, value long", [(7, value)])

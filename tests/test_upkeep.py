@@ -58,7 +58,11 @@ def message(number: int, day: int, loan: int | None, book: int, returned: str |
     return (number, moment, loan, book, 1, "2024-03-01", returned)
 
 
-FIRST_FEED = [message(1, 5, 3, 3, "2025-01-05"), message(2, 5, None, 1, None), message(3, 6, 9, 2, None)]
+FIRST_FEED = [
+    message(1, 5, 3, 3, "2025-01-05"),
+    message(2, 5, None, 1, None),
+    message(3, 6, 9, 2, None),
+]
 # The first of these happened before message 1 and must not reopen the loan.
 SECOND_FEED = [message(4, 2, 3, 5, None), message(5, 7, 9, 4, None)]
 
@@ -73,7 +77,7 @@ def test_stale_message_in_a_later_feed_does_not_win(spark, small_dir, out_dir):
         (3, 3, 1, date(2024, 3, 1), date(2025, 1, 5)),
         (9, 4, 1, date(2024, 3, 1), None),
     }
-    assert rows(Store(spark, out_dir).read("quarantined_message").select("message_id")) == [(2,)]
+    assert rows(Store(spark, out_dir).read("message_without_loan").select("message_id")) == [(2,)]
 
 
 def test_counts_follow_one_feed_after_another_and_each_only_once(spark, small_dir, out_dir):
