@@ -51,21 +51,24 @@ def merge_feed(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str) ->
     store.commit(tables, run_id)
 
 
-def refresh_counts(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str) -> None:
+def refresh_counts(
+    store: Store, loans: DataFrame, feed: DataFrame, loans_id: str, feed_id: str
+) -> None:
     """Bring the saved ``loan_count`` table up to date with a feed, once per ``feed_id``.
 
-    The first call counts ``loans`` in full; later calls must pass the same table. After that only
-    the loans that a feed names are touched: their old state is counted out and the new one in.
+    The counts describe ``loans`` as changed by all feeds so far. Loans are counted in full only
+    when ``loans_id`` is new. Otherwise just those that the feed names are touched: their old state
+    is counted out and the new one in.
     """
-    run_id = f"count feed {feed_id}"
-    if store.has_run(run_id):
+    count_run, feed_run = f"count loans {loans_id}", f"count feed {feed_id}"
+    if store.has_run(feed_run):
         return
-    if "loan_count" not in store:
-        store.commit({"loan_count": _total(_tally(loans, +1, before=1))})
-
-    named = select_present(feed, "book_reader_id").distinct()
     if "counted_message" in store:
         loans = upsert(loans, with_dates(store.read("counted_message")), "book_reader_id")
+    if not store.has_run(count_run):
+        store.commit({"loan_count": _total(_tally(loans, +1, before=1))}, count_run)
+
+    named = select_present(feed, "book_reader_id").distinct()
     winners = _winners_so_far(store, "counted_message", feed)
     counts = _total(
         store.read("loan_count")
@@ -73,7 +76,7 @@ def refresh_counts(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str
         .unionByName(_tally(loans.join(named, "book_reader_id", "semi"), -1))
         .unionByName(_tally(with_dates(winners.join(named, "book_reader_id", "semi")), +1))
     ).filter("loans_before > 0 OR loans > 0")
-    store.commit({"loan_count": counts, "counted_message": winners}, run_id)
+    store.commit({"loan_count": counts, "counted_message": winners}, feed_run)
 
 
 def _winners_so_far(store: Store, table: str, feed: DataFrame) -> DataFrame:

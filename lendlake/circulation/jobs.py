@@ -95,9 +95,9 @@ def refresh_loan_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Update the saved loan counts per book from the desk feed, without a recount."""
-    store = open_store(spark, out_dir)
-    tables = read_tables(spark, data_dir, "book_reader", "loan_feed")
-    feed.refresh_counts(store, *tables, batch_id(spark, data_dir, "loan_feed"))
+    store, names = open_store(spark, out_dir), ("book_reader", "loan_feed")
+    ids = (batch_id(spark, data_dir, name) for name in names)
+    feed.refresh_counts(store, *read_tables(spark, data_dir, *names), *ids)
     return store.read("loan_count")
 
 

@@ -11,7 +11,7 @@ from lendlake.integrity.audits import row_address
 from lendlake.operators.grouping import union_all
 from lendlake.operators.joins import is_small, natural_lookup
 from lendlake.operators.lineage import materialize
-from lendlake.schema import FOREIGN_KEYS, STORED_TABLES, primary_key
+from lendlake.schema import FOREIGN_KEYS, STORED_TABLES, parents, primary_key
 
 
 class Deletion(NamedTuple):
@@ -30,8 +30,7 @@ def cascade_delete(tables: Mapping[str, DataFrame], requests: DataFrame) -> Dele
     remaining, logs, deleted_ids = {}, [], {}
     for name in STORED_TABLES:
         table, key = tables[name], primary_key(name)
-        parents = [link.parent for link in FOREIGN_KEYS if link.child == name]
-        causes = {f"lost_{parent}": deleted_ids[parent] for parent in parents}
+        causes = {f"lost_{parent}": deleted_ids[parent] for parent in parents(name)}
         if key in requests.columns:
             causes["requested"] = select_present(requests, key).distinct()
 

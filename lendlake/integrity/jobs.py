@@ -40,18 +40,20 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         tables = {name: store.read_or(name, table) for name, table in given.items()}
         remaining, log = deletion.cascade_delete(tables, read_table(spark, data_dir, "withdrawal"))
         store.commit({**remaining, "deleted_row": log}, run_id)
-    return store.at(store.version_of(run_id)).read("deleted_row")
+    return store.after(run_id).read("deleted_row")
 
 
 def merge_duplicate_editions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge editions that were catalogued twice, moving their stock, loans and credits."""
-    store = open_store(spark, out_dir)
-    tables = read_tables(spark, data_dir, "book", "book_author", "book_reader")
-    merge = duplicates.merge_editions(*tables)
-    store.commit(merge._asdict())
-    return duplicates.describe_merge(duplicates.EditionMerge(*map(store.read, merge._fields)))
+    store, run_id = open_store(spark, out_dir), "merge editions"
+    if not store.is_last_run(run_id):
+        names = ("book", "book_author", "book_reader")
+        tables = map(store.read_or, names, read_tables(spark, data_dir, *names))
+        store.commit(duplicates.merge_editions(*tables)._asdict(), run_id)
+    saved = map(store.read, duplicates.EditionMerge._fields)
+    return duplicates.describe_merge(duplicates.EditionMerge(*saved))
 
 
 def remove_repeated_loans(

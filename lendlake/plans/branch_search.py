@@ -19,7 +19,7 @@ def load_and_search(
     ``batch_id`` picks up after a load that had finished.
     """
     run_id = f"load {batch_id}"
-    if not (store.has_run(run_id) and store.version_of(run_id) == store.version):
+    if not store.is_last_run(run_id):
         sql_dump.save_tables(store, sql_dump.read_rows(lines), run_id)
 
     catalogue = [store.read(name) for name in ("book", "genre", "publisher")]

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake import files
 from lendlake.defaults import AFTER_YEAR, FIRST_GENRE, SECOND_GENRE
 from lendlake.plans import branch_search
 from lendlake.plans.tasks import TASKS, run_tasks
+from lendlake.sources.scripts import dump_path, read_dumps
 from lendlake.sources.store import open_store
 from lendlake.sources.tables import batch_id, read_library, read_table
 
@@ -20,8 +22,8 @@ def load_and_search(
     """Load the dump scripts, list authors and readers, and run two searches in every branch."""
     return branch_search.load_and_search(
         open_store(spark, out_dir),
-        read_table(spark, data_dir, "dump_line"),
-        batch_id(spark, data_dir, "dump_line"),
+        read_dumps(spark, data_dir),
+        files.identity(spark, dump_path(spark, data_dir)),
         (first_genre, second_genre),
         after_year,
     )

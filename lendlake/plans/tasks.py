@@ -28,13 +28,14 @@ class Task(NamedTuple):
     control: str
 
 
+_RESTOCK = 4
 TASKS = {
     1: Task("long_loans", long_loans, ("book_reader", "book", "reader"), "`Количество_дней`"),
     2: Task(
         "author_stockouts", author_stockouts, ("author", "book_author", "book"), "`Количество`"
     ),
     3: Task("most_borrowed", most_borrowed, ("book_reader", "book", "publisher"), "`Количество`"),
-    4: Task("restock_add", None, ("book", "new_book", "publisher"), "available_numbers"),
+    _RESTOCK: Task("restock_add", None, ("book", "new_book", "publisher"), "available_numbers"),
     5: Task(
         "stock_vs_mean",
         stock_vs_mean,
@@ -50,14 +51,18 @@ def run_tasks(
     """Run the chosen tasks in order, and return the size and control total of each saved output.
 
     A run is identified by its delivery. Each task commits its output together with the fact that
-    it finished, so a restart skips it. Every task sees the latest saved catalogue.
+    it finished, so a restart skips it. Tasks before the restock never see its effect, even if
+    they are run after it.
     """
     if not chosen or not set(chosen) <= set(TASKS):
         raise ValueError(f"choose among tasks {sorted(TASKS)}, not {sorted(chosen)}")
     summaries = []
     for number in sorted(set(chosen)):
         task = TASKS[number]
-        current = {**tables, "book": store.read_or("book", tables["book"])}
+        view = store
+        if store.has_run(restocked := restock.run_id(delivery_id)):
+            view = store.after(restocked) if number > _RESTOCK else store.before(restocked)
+        current = {**tables, "book": view.read_or("book", tables["book"])}
         output = _run(store, task, [current[name] for name in task.inputs], delivery_id)
         summaries.append(
             output.agg(
@@ -78,4 +83,4 @@ def _run(store: Store, task: Task, inputs: list[DataFrame], delivery_id: str) ->
     else:
         run_id, table = restock.run_id(delivery_id), "book"
         restock.apply_delivery(store, *inputs, rules.add_by_title_and_year, delivery_id)
-    return store.at(store.version_of(run_id)).read(table)
+    return store.after(run_id).read(table)

@@ -136,15 +136,16 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _apply(store: Store, data_dir: str, rule: rules.Rule, strict: bool = False) -> Store:
+    """Apply the folder's delivery at most once, and return the store as that left it."""
     delivery_id = batch_id(store.spark, data_dir, "new_book")
     restock.apply_delivery(store, *_inputs(store.spark, data_dir), rule, delivery_id, strict)
-    return store
+    return store.after(restock.run_id(delivery_id))
 
 
 def _record(store: Store, data_dir: str, rule: rules.Rule) -> DataFrame:
+    book = read_table(store.spark, data_dir, "book")
     if "book" not in store:
-        store.commit({"book": read_table(store.spark, data_dir, "book")})
-    run_id = restock.run_id(batch_id(store.spark, data_dir, "new_book"))
-    version = _apply(store, data_dir, rule).version_of(run_id)
-    before = store.at(version - 1).read_or("book", read_table(store.spark, data_dir, "book"))
-    return before_after(before, store.at(version).read("book")).drop("book_id")
+        store.commit({"book": book})
+    after = _apply(store, data_dir, rule)
+    before = after.at(after.version - 1)
+    return before_after(before.read_or("book", book), after.read("book")).drop("book_id")

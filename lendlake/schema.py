@@ -87,6 +87,12 @@ FOREIGN_KEYS = (
     ForeignKey("book_reader", "reader"),
 )
 
+
+def parents(table: str) -> list[str]:
+    """The tables that a stored table refers to."""
+    return [key.parent for key in FOREIGN_KEYS if key.child == table]
+
+
 # The text column of each table and its declared length in code points.
 TEXT_LIMITS = {
     "author": ("author_name", 30),

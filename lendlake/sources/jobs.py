@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.schema import SCHEMAS, STORED_TABLES
-from lendlake.sources import bulk_load, sql_dump
+from lendlake.sources import bulk_load, pooling, sql_dump
+from lendlake.sources.scripts import read_dumps
 from lendlake.sources.store import Append, open_store
 from lendlake.sources.tables import read_checked, read_table
 
@@ -41,11 +42,20 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def load_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load SQL dump scripts into seven typed tables, and list every value loaded."""
-    rows = sql_dump.read_rows(read_table(spark, data_dir, "dump_line"))
+    rows = sql_dump.read_rows(read_dumps(spark, data_dir))
     sql_dump.save_tables(open_store(spark, out_dir), rows)
     return sql_dump.loaded_values(rows)
 
 
 def check_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per branch and table what a load would take and lose, without saving anything."""
-    return sql_dump.load_summary(sql_dump.read_rows(read_table(spark, data_dir, "dump_line")))
+    return sql_dump.load_summary(sql_dump.read_rows(read_dumps(spark, data_dir)))
+
+
+def pool_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the dump scripts as one library that all jobs can read, and list each branch's ids."""
+    store, rows = open_store(spark, out_dir), sql_dump.read_rows(read_dumps(spark, data_dir))
+    ranges = store.prepare("branch_ids", pooling.id_ranges(rows))
+    tables = {name: pooling.pooled_table(rows, ranges, name) for name in STORED_TABLES}
+    store.commit({**tables, "branch_ids": ranges, "rejected_dump_line": sql_dump.rejected(rows)})
+    return store.read("branch_ids")

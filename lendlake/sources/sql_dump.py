@@ -109,11 +109,15 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def rejected(rows: DataFrame) -> DataFrame:
+    """The lines to quarantine, with their place in the script and their ``fault``."""
+    return rows.filter(present("fault")).select("dump_id", "line_no", "line_text", "fault")
+
+
 def save_tables(store: Store, rows: DataFrame, run_id: str | None = None) -> None:
     """Replace the seven tables and the quarantine table ``rejected_dump_line`` in one commit."""
-    rejected = rows.filter(present("fault")).select("dump_id", "line_no", "line_text", "fault")
     tables = {name: typed_table(rows, name) for name in STORED_TABLES}
-    store.commit({**tables, "rejected_dump_line": rejected}, run_id)
+    store.commit({**tables, "rejected_dump_line": rejected(rows)}, run_id)
 
 
 def _scan(lines: DataFrame, block_lines: int) -> DataFrame:

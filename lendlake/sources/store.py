@@ -57,14 +57,22 @@ class Store:
         """Whether this step of a run, or a later one, was committed."""
         return run_id in self._runs and self._runs[run_id]["step"] >= step
 
-    def version_of(self, run_id: str) -> int:
-        """The version that a run last committed."""
-        return self._runs[run_id]["version"]
+    def is_last_run(self, run_id: str) -> bool:
+        """Whether a run made the current version, so that nothing has changed since."""
+        return run_id in self._runs and self._runs[run_id]["version"] == self.version
 
     def at(self, version: int) -> "Store":
-        """The same store as it was at an earlier version."""
+        """The store as it was at an earlier version."""
         return Store(self.spark, self.root, version)
 
+    def before(self, run_id: str) -> "Store":
+        """The store as it was just before a run committed."""
+        return self.at(self._runs[run_id]["version"] - 1)
+
+    def after(self, run_id: str) -> "Store":
+        """The store as a run left it."""
+        return self.at(self._runs[run_id]["version"])
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, oldest first."""
         folders = self._tables[name]["folders"] if name in self else []
@@ -84,7 +92,10 @@ class Store:
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """A saved table, or ``default`` if none of that name has been saved yet."""
-        return self.read(name) if name in self else default
+        table = self.read(name) if name in self else default
+        if table.columns != default.columns:
+            raise ValueError(f"the saved {name} has columns {table.columns}, not {default.columns}")
+        return table
 
     def prepare(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table ahead of its commit and read it back, to derive other tables from it.

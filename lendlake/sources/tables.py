@@ -1,37 +1,47 @@
-"""Reading the library's tables from a folder that holds one ``NAME.parquet`` for each."""
+"""Reading the library's tables from a data folder.
+
+Each table is a file or folder called ``NAME.parquet``. If jobs have saved a store in the same
+folder, its current version of the seven stored tables is read instead. Incoming data, such as a
+delivery or the desk feed, always comes from the files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import files
 from lendlake.schema import SCHEMAS, STORED_TABLES
+from lendlake.sources.store import Store
 
 
 class SchemaMismatchError(ValueError):
-    """A file lacks a declared column or holds it with another type."""
+    """A table does not have the declared columns and types."""
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies. It may be one file or a folder of files."""
+    """Where the files of a table lie."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables with their declared schemas, in the order named and as of one moment."""
+    store = Store(spark, data_dir)
+    return [
+        _read_saved(store, name) if _is_saved(store, name) else _read_files(spark, data_dir, name)
+        for name in names
+    ]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table with its declared schema."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_library(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The seven stored tables by name."""
-    return {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
+    return dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but refuse files whose missing columns would be read as nulls."""
+    """The files of a table, refused if a column is mistyped or would be read as all null."""
     found = dict(spark.read.parquet(table_path(data_dir, name), mergeSchema=True).dtypes)
     faults = [
         f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
@@ -40,9 +50,26 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaMismatchError(f"{name}: {'; '.join(faults)}")
-    return read_table(spark, data_dir, name)
+    return _read_files(spark, data_dir, name)
 
 
 def batch_id(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A name for the files of a table, by which a retry is told from a new batch."""
-    return files.identity(spark, table_path(data_dir, name))
+    """A name for the present content of a table, by which a retry is told from a new batch."""
+    store = Store(spark, data_dir)
+    paths = store.folders(name) if _is_saved(store, name) else [table_path(data_dir, name)]
+    return " ".join(files.identity(spark, path) for path in paths)
+
+
+def _is_saved(store: Store, name: str) -> bool:
+    return name in STORED_TABLES and name in store
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _read_saved(store: Store, name: str) -> DataFrame:
+    table = store.read(name)
+    if table.columns != SCHEMAS[name].names:
+        raise SchemaMismatchError(f"{name} has the columns {table.columns}; see pool_branches")
+    return table

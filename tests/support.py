@@ -4,9 +4,11 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
+from datetime import date
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -96,6 +98,35 @@ def rows(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(listed, key=lambda row: [(value is not None, value) for value in row])
 
 
+def load(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one table in a folder."""
+    return in_order(pq.read_table(Path(data_dir, f"{name}.parquet")))
+
+
+def ids(data_dir: str, name: str) -> set[int]:
+    """The primary keys of one table in a folder."""
+    return {row[0] for row in load(data_dir, name)}
+
+
+class Loan(NamedTuple):
+    id: int
+    book: int | None
+    reader: int | None
+    start: date | None
+    end: date | None
+    genre: int | None
+    days: int
+
+
+def load_loans(data_dir: str) -> list[Loan]:
+    """The loans with the genre of their book. ``days`` is below 1 unless both dates are sound."""
+    genres = {book[0]: book[2] for book in load(data_dir, "book")}
+    return [
+        Loan(*row, genres.get(row[1]), (row[4] - row[3]).days + 1 if row[3] and row[4] else 0)
+        for row in load(data_dir, "book_reader")
+    ]
+
+
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:

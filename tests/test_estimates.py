@@ -1,5 +1,6 @@
 """Estimates stay within their stated error of the exact figures."""
 
+from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 
@@ -8,30 +9,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.estimates import jobs, sketches
-from tests.support import frame, rows, run_sql
+from tests.support import frame, ids, load_loans, rows
+
+
+def grouped(pairs) -> list[tuple]:
+    """Each key, spread into columns, with the list of its values; sorted by key."""
+    groups = defaultdict(list)
+    for *key, value in pairs:
+        groups[tuple(key)].append(value)
+    return rows((*key, values) for key, values in groups.items())
 
 
 def test_distinct_readers(spark, any_dir):
-    exact = run_sql(
-        any_dir,
-        """SELECT genre_id, period, count(*), count(DISTINCT reader_id)
-           FROM (SELECT *, borrow_date::TEXT AS iso, unnest([iso[:7], iso[:4], 'all']) AS period
-                 FROM book_reader WHERE reader_id IS NOT NULL AND borrow_date IS NOT NULL)
-           LEFT JOIN book USING (book_id) GROUP BY ALL""",
+    exact = grouped(
+        (loan.genre, period, loan.reader)
+        for loan in load_loans(any_dir)
+        if loan.reader is not None and loan.start
+        for period in (f"{loan.start:%Y-%m}", f"{loan.start:%Y}", "all")
     )
-    expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in rows(exact)]
-    assert rows(jobs.approx_distinct_readers(spark, any_dir)) == expected
+    assert rows(jobs.approx_distinct_readers(spark, any_dir)) == [
+        (genre, period, len(readers), pytest.approx(len(set(readers)), rel=0.05, abs=2))
+        for genre, period, readers in exact
+    ]
 
 
 def test_loan_days_quantiles(spark, any_dir):
-    exact = run_sql(
-        any_dir,
-        """SELECT genre_id, list(return_date - borrow_date + 1)
-           FROM book_reader LEFT JOIN book USING (book_id)
-           WHERE return_date >= borrow_date GROUP BY ALL""",
-    )
+    exact = grouped((loan.genre, loan.days) for loan in load_loans(any_dir) if loan.days >= 1)
     estimates = rows(jobs.approx_loan_days_quantiles(spark, any_dir))
-    for (genre, loans, *found), (exact_genre, lengths) in zip(estimates, rows(exact), strict=True):
+    for (genre, loans, *found), (exact_genre, lengths) in zip(estimates, exact, strict=True):
         assert (genre, loans) == (exact_genre, len(lengths)) and found == sorted(found)
         for quantile, days in zip((0.5, 0.9, 0.99), found):
             assert days in lengths
@@ -49,8 +54,7 @@ def assert_popular(estimates, counts):
 
 
 def test_popular_books(spark, any_dir):
-    exact = "SELECT book_id, count(*) FROM book_reader WHERE book_id IS NOT NULL GROUP BY ALL"
-    counts = dict(rows(run_sql(any_dir, exact)))
+    counts = Counter(loan.book for loan in load_loans(any_dir) if loan.book is not None)
     assert_popular(rows(jobs.approx_popular_books(spark, any_dir)), counts)
 
 
@@ -62,14 +66,14 @@ def test_popular_books_among_far_more_books_than_counters(spark):
 
 
 def test_genre_overlap(spark, any_dir):
-    audiences = run_sql(
-        any_dir,
-        """SELECT genre_id, list(DISTINCT reader_id)
-           FROM book_reader JOIN book USING (book_id) JOIN genre USING (genre_id)
-           WHERE reader_id IS NOT NULL GROUP BY ALL""",
+    genres = ids(any_dir, "genre")
+    audiences = grouped(
+        (loan.genre, loan.reader)
+        for loan in load_loans(any_dir)
+        if loan.genre in genres and loan.reader is not None
     )
     expected = []
-    for (genre, ours), (other, theirs) in combinations(rows(audiences), 2):
+    for (genre, ours), (other, theirs) in combinations(audiences, 2):
         shared, either = len({*ours} & {*theirs}), len({*ours, *theirs})
         near = (pytest.approx(count, abs=max(2, 0.05 * either)) for count in (shared, either))
         expected.append((genre, other, *near))

@@ -6,11 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lendlake.circulation.jobs import long_loans
 from lendlake.schema import SCHEMAS, STORED_TABLES
 from lendlake.sources import jobs, sql_dump
 from lendlake.sources.bulk_load import PrimaryKeyError
+from lendlake.sources.scripts import read_scripts
 from lendlake.sources.store import Store
-from lendlake.sources.tables import SchemaMismatchError
+from lendlake.sources.tables import SchemaMismatchError, read_table
 from tests.messy_library import messy_library
 from tests.small_library import TABLES
 from tests.support import assert_matches_definition, dump_lines, frame, interrupted, rows
@@ -64,6 +66,48 @@ def test_ids_hold_when_lines_are_stored_backwards_and_each_is_a_block(cluster, s
     assert_matches_definition(jobs.load_sql_dump(cluster, data_dir), jobs.load_sql_dump, data_dir)
 
 
+def test_text_files_are_numbered_across_their_splits(spark, tmp_path):
+    scripts = ["\n".join(f"({number}),\r" for number in range(900)), "a\n\nb"]
+    for name, script in zip(("north.sql", "south.sql", "notes.txt"), [*scripts, "skipped"]):
+        (tmp_path / name).write_bytes(script.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = read_scripts(session, str(tmp_path))
+    assert rows(lines) == dump_lines(1, scripts[0]) + dump_lines(2, scripts[1])
+
+
+BRANCH = """\
+INSERT INTO reader (reader_name) VALUES
+('{0} reader');
+INSERT INTO book (title) VALUES
+('cut off
+('{0} book');
+INSERT INTO book_reader (book_id, reader_id, borrow_date, return_date) VALUES
+(2, 1, '2024-01-01', '2024-01-20'),
+(4, 1, '2024-01-01', '2024-01-30');"""
+
+
+def test_reports_run_on_pooled_scripts_without_mixing_branches(spark, tmp_path):
+    library = str(tmp_path)
+    (tmp_path / "scripts").mkdir()
+    for branch in ("North", "South"):
+        (tmp_path / "scripts" / f"{branch}.sql").write_text(BRANCH.format(branch), "utf-8-sig")
+
+    ranges = jobs.pool_branches(spark, library, library)
+    assert rows(ranges.filter("table_name = 'book'")) == [(1, "book", 1, 2), (2, "book", 3, 4)]
+    loans = read_table(spark, library, "book_reader")
+    assert [row[:3] for row in rows(loans)] == [(1, 2, 1), (2, None, 1), (3, 4, 2), (4, None, 2)]
+    expected = [(f"{branch} book", f"{branch} reader", 20.0) for branch in ("North", "South")]
+    assert rows(long_loans(spark, library)) == expected
+
+
+def test_branch_tables_that_were_not_pooled_are_refused(spark, out_dir):
+    per_branch = frame(spark, "dump_id long, genre_id long, genre_name string", [])
+    Store(spark, out_dir).commit({"genre": per_branch})
+    with pytest.raises(SchemaMismatchError, match="pool_branches"):
+        read_table(spark, out_dir, "genre")
+
+
 def test_very_long_text_is_loaded_whole(spark):
     script = "INSERT INTO book (title) VALUES\n('" + "ж''" * 200_000 + "');"
     parsed = sql_dump.read_rows(frame(spark, "dump_line", dump_lines(1, script)))

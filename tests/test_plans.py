@@ -54,6 +54,12 @@ def test_only_the_chosen_tasks_run(spark, small_dir, out_dir):
         jobs.run_all_tasks(spark, small_dir(), out_dir, tasks=(6,))
 
 
+def test_earlier_tasks_ignore_a_restock_that_was_run_ahead_of_them(spark, small_dir, out_dir):
+    data_dir = small_dir()
+    jobs.run_all_tasks(spark, data_dir, out_dir, tasks=(4,))
+    assert rows(jobs.run_all_tasks(spark, data_dir, out_dir, tasks=(2, 5))) == SUMMARY[1::3]
+
+
 def test_branches_are_searched_apart_and_a_restart_skips_the_load(spark, small_dir, out_dir):
     lines = dump_lines(1, BRANCH.format("novel", "poetry", "North"))
     lines += dump_lines(2, BRANCH.format("poetry", "novel", "South"))

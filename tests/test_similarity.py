@@ -10,7 +10,7 @@ from lendlake.operators.cooccurrence import reach, top_partners
 from lendlake.operators.edit_distance import within_two_edits
 from lendlake.operators.set_similarity import similar_sets
 from lendlake.restocking.jobs import delivery_near_matches
-from tests.support import frame, rows, run_sql
+from tests.support import frame, load, rows
 
 PAIRS = "first long, second long"
 
@@ -120,18 +120,14 @@ def test_no_text_within_two_edits_is_missed(cluster, common_from):
 
 
 def test_near_matches_choose_the_closest_then_the_lowest_id(spark, any_dir):
-    # DuckDB counts edits in bytes, at most four for a code point, so it only narrows the field.
-    candidates = run_sql(
-        any_dir,
-        """SELECT DISTINCT line.title, year_publication, book_id, book.title AS book_title
-           FROM (FROM new_book ANTI JOIN book USING (title, year_publication)) line
-           JOIN book USING (year_publication)
-           WHERE abs(length(line.title) - length(book.title)) <= 2
-             AND levenshtein(line.title, book.title) <= 8""",
-    )
-    close = defaultdict(list)
-    for title, year, book_id, other in rows(candidates):
-        if (distance := edits(title, other)) <= 2:
-            close[title, year].append((distance, book_id, other))
-    expected = [(*line, *min(books)[1:], min(books)[0]) for line, books in close.items()]
+    books, close = defaultdict(list), defaultdict(list)
+    for book_id, title, _, _, year, _ in load(any_dir, "book"):
+        if None not in (title, year):
+            books[year].append((book_id, title))
+    for title, year in {(line[0], line[2]) for line in load(any_dir, "new_book")}:
+        for book_id, other in books[year] if title is not None else []:
+            if (distance := edits(title, other)) <= 2:
+                close[title, year].append((distance, book_id, other))
+    best = {line: min(matches) for line, matches in close.items()}
+    expected = [(*line, *match, distance) for line, (distance, *match) in best.items() if distance]
     assert rows(delivery_near_matches(spark, any_dir)) == rows(expected)

@@ -19,7 +19,7 @@ def test_versions_stay_readable_from_another_session(spark, out_dir):
     reopened = Store(spark.newSession(), out_dir)
     assert [rows(reopened.at(n).read("a")) for n in (1, 2, 3)] == [[(0,)], [(0,), (5,)], [(7,)]]
     assert reopened.read("b").count() == 2
-    assert reopened.version_of("last run") == 3 and not reopened.has_run("last run", step=1)
+    assert reopened.is_last_run("last run") and not reopened.has_run("last run", step=1)
 
 
 def test_latest_version_is_found_at_any_count(spark, out_dir):

@@ -3,15 +3,18 @@
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from lendlake.circulation import jobs as circulation
 from lendlake.integrity import audits, deletion, duplicates
 from lendlake.integrity import jobs as integrity
-from lendlake.schema import STORED_TABLES
+from lendlake.schema import SCHEMAS, STORED_TABLES
 from lendlake.sources.store import Store
 from lendlake.sources.tables import read_library, read_table
 from tests.messy_library import messy_library
 from tests.small_library import TABLES
-from tests.support import interrupted, rows
+from tests.support import arrow_table, interrupted, rows
 
 
 def test_cascade_removes_exactly_what_it_logs_and_leaves_no_new_orphans(spark, small_dir, out_dir):
@@ -80,15 +83,23 @@ def test_stale_message_in_a_later_feed_does_not_win(spark, small_dir, out_dir):
     assert rows(Store(spark, out_dir).read("message_without_loan").select("message_id")) == [(2,)]
 
 
-def test_counts_follow_one_feed_after_another_and_each_only_once(spark, small_dir, out_dir):
-    first, second = small_dir(loan_feed=FIRST_FEED), small_dir(loan_feed=SECOND_FEED)
+@pytest.mark.parametrize("merged_in_between", [False, True])
+def test_counts_follow_one_feed_after_another(spark, small_dir, merged_in_between):
+    library = small_dir(loan_feed=FIRST_FEED)
     with interrupted(commit_no=2):
-        circulation.refresh_loan_counts(spark, first, out_dir)
-    stored = Store(spark, out_dir).read("loan_count")
+        circulation.refresh_loan_counts(spark, library, library)
+    stored = Store(spark, library).read("loan_count")
     assert rows(stored) == [(1, 2, 2, 0), (3, 2, 2, 1), (4, 1, 1, 0)]
-    for data_dir in (first, second, second):
-        counts = circulation.refresh_loan_counts(spark, data_dir, out_dir)
-    assert rows(counts) == [(1, 2, 2, 0), (2, 1, 0, 0), (3, 2, 2, 0), (4, 1, 2, 1)]
+    circulation.refresh_loan_counts(spark, library, library)
+
+    pq.write_table(arrow_table(SCHEMAS["loan_feed"], SECOND_FEED), f"{library}/loan_feed.parquet")
+    if merged_in_between:
+        circulation.merge_loan_feed(spark, library, library)
+    for _ in range(2):
+        counts = circulation.refresh_loan_counts(spark, library, library)
+    current = counts.filter("loans > 0").drop("loans_before")
+    assert rows(current) == [(1, 2, 0), (3, 2, 0), (4, 2, 1)]
+    assert Store(spark, library).version == (5 if merged_in_between else 3)
 
 
 def test_archive_has_monthly_folders_and_every_loan_once(spark, small_dir, out_dir):
