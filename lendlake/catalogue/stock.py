@@ -127,7 +127,7 @@ def reorder_list(book: DataFrame, loans: DataFrame, delivery: DataFrame, since:
     match = ["title", "year_publication"]
     replenished = delivery.groupBy(match).agg(F.sum("amount").alias("copies")).filter("copies > 0")
     wanted = (
-        lookup(book.filter(F.col(STOCK) == 0), replenished, match, "anti")
+        lookup(book.filter(F.col(STOCK) == 0).drop("genre_id"), replenished, match, "anti")
         .join(demand, "book_id")
         .select("book_id", "title", "publisher_id", "recent_loans")
     )

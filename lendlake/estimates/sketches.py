@@ -22,8 +22,9 @@ def distinct_readers(loans: DataFrame, book: DataFrame) -> DataFrame:
 
     Loans are sketched once, by month. Longer periods are unions of those sketches.
     """
+    dated = loans.filter(present("reader_id", "borrow_date"))
     monthly = (
-        with_genre(loans.filter(present("reader_id", "borrow_date")), book)
+        with_genre(dated.select("book_id", "reader_id", "borrow_date"), book)
         .groupBy("genre_id", F.trunc("borrow_date", "month").alias("month"))
         .agg(
             F.count("*").alias("loans"),

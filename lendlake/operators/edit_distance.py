@@ -8,6 +8,8 @@ Few segments mean few signatures but weak ones. Texts start with three, and move
 only if one of their signatures is common on both sides, as it is among titles built on one pattern.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ from lendlake.operators.joins import lookup, tiled_join
 from lendlake.operators.lineage import materialize, materialize_counted
 
 MAX_EDITS = 2
-COMMON_FROM = 256
-_SEGMENT_COUNTS = (3, 8, 24)
+# The segments of each cut, and how many texts on both sides make a signature worth the next one.
+# That is about as many as the next cut has signatures for one text.
+CUTS = ((3, 256), (8, 4096), (24, None))
 
 
 def within_two_edits(
-    probes: DataFrame, targets: DataFrame, common_from: int = COMMON_FROM
+    probes: DataFrame, targets: DataFrame, cuts: Sequence[tuple[int, int | None]] = CUTS
 ) -> DataFrame:
     """Pair each probe with all targets of its block that are within two edits of it.
 
@@ -31,11 +34,10 @@ def within_two_edits(
     columns, and ``edits``: the Levenshtein distance in code points.
     """
     compared = []
-    for segments in _SEGMENT_COUNTS:
+    for segments, common_from in cuts:
         ours = _signatures(probes, segments, growth=1)
         theirs = _signatures(targets, segments, growth=0)
-        is_finest = segments == _SEGMENT_COUNTS[-1]
-        common, count = (None, 0) if is_finest else _common(ours, theirs, common_from)
+        common, count = _common(ours, theirs, common_from) if common_from else (None, 0)
         if not count:
             compared.append(_compare(ours, theirs))
             break

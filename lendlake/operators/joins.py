@@ -101,9 +101,7 @@ def not_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return lookup(rows, distinct, column, "anti").filter(passes)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join in which a key may have many distinct rows on both sides.
 
     The rows of a large key are cut into a grid of tiles of about ``tile_rows`` a side, and the

@@ -64,7 +64,7 @@ def compare_rules(book: DataFrame, delivery: DataFrame, publisher: DataFrame) ->
     added = add_by_title_and_year(book.withColumn("stock_before", stock), delivery, publisher).books
     reset = added.withColumns({"stock_added": stock, "available_numbers": F.col("stock_before")})
     return (
-        overwrite_by_title(reset, delivery, publisher)
+        overwrite_by_title(materialize(reset), delivery, publisher)
         .books.filter(~stock.eqNullSafe(F.col("stock_added")))
         .select("book_id", "stock_before", "stock_added", stock.alias("stock_overwritten"))
     )
