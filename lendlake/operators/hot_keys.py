@@ -58,8 +58,8 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add a salt that scatters hot rows. It is not random, so a retried task repeats it."""
-        scatter = F.hash(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(SALT, F.pmod(scatter, self._salts()))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salts())
+        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row under every salt that its key can get."""

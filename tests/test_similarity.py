@@ -1,7 +1,7 @@
 """Co-occurrence, set similarity and edit distance, against brute force on small random data."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -9,6 +9,7 @@ import pytest
 from lendlake.operators.cooccurrence import reach, top_partners
 from lendlake.operators.edit_distance import CUTS, within_two_edits
 from lendlake.operators.set_similarity import similar_sets
+from lendlake.operators.stripes import top_cells
 from lendlake.restocking.jobs import delivery_near_matches
 from tests.support import frame, load, rows
 
@@ -41,6 +42,25 @@ def test_top_partners_are_exact_with_any_number_of_crowds(cluster, crowds):
     assert rows(top_partners(frame(cluster, PAIRS, pairs), 5, 3, crowd_size=10)) == rows(expected)
 
 
+def test_top_cells_are_exact_for_hot_rows_and_rows_cut_by_a_batch(cluster):
+    rng, both = random.Random(0), [-1.0, 2.0]
+    stripes = [
+        (rng.choice([0, rng.randrange(60)]), rng.sample(range(30), n), rng.choices(both, k=n))
+        for n in rng.choices(range(8), k=600)
+    ]
+    totals, expected = defaultdict(Counter), []
+    for row, columns, weights in stripes:
+        totals[row].update(dict(zip(columns, weights)))
+    for row, cells in totals.items():
+        ranked = sorted((-total, column) for column, total in cells.items() if total >= 2)
+        expected += [(row, n + 1, column, -minus) for n, (minus, column) in enumerate(ranked[:3])]
+
+    session = cluster.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    table = frame(session, "row long, columns array<long>, weights array<double>", stripes)
+    assert rows(top_cells(table, table.select("row"), 3, at_least=2)) == rows(expected)
+
+
 def test_crowds_are_never_paired(cluster):
     # Pairing would take fifteen billion rows.
     everyone = cluster.range(300_000).selectExpr("id % 3", "id DIV 3")
