@@ -1,31 +1,31 @@
 """An exact join on texts that are at most two edits apart.
 
-Cut a text into n segments. Two edits touch at most two of them, so the rest of the text survives,
+Cut a text into segments. Two edits touch at most two of them, so the rest of the text survives,
 shifted by at most two places. Every choice of two segments gives a signature: the hash of what is
 left. Close texts always share one, and only texts that share one are compared.
 
-Few segments mean few signatures but weak ones. Texts start with three, and move on to a finer cut
-only if one of their signatures is common on both sides, as it is among titles built on one pattern.
+Three equal segments are enough for most texts. They fail on a series, such as thousands of titles
+that differ only in an issue number. Texts that share a common signature are therefore cut again,
+more finely and at the places where they differ.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.grouping import union_all
 from lendlake.operators.hot_keys import estimate_sizes
 from lendlake.operators.joins import lookup, tiled_join
 from lendlake.operators.lineage import materialize, materialize_counted
 
 MAX_EDITS = 2
-# The segments of each cut, and how many texts on both sides make a signature worth the next one.
-# That is about as many as the next cut has signatures for one text.
-CUTS = ((3, 256), (8, 4096), (24, None))
+# A signature is common if this many probes and this many targets have it.
+COMMON_FROM = 256
+_COARSE, _FINE = 3, 8
 
 
 def within_two_edits(
-    probes: DataFrame, targets: DataFrame, cuts: Sequence[tuple[int, int | None]] = CUTS
+    probes: DataFrame, targets: DataFrame, common_from: int = COMMON_FROM
 ) -> DataFrame:
     """Pair each probe with all targets of its block that are within two edits of it.
 
@@ -33,65 +33,103 @@ def within_two_edits(
     materialized. The result has the probe's columns, the target's text as ``match``, its other
     columns, and ``edits``: the Levenshtein distance in code points.
     """
-    compared = []
-    for segments, common_from in cuts:
-        ours = _signatures(probes, segments, growth=1)
-        theirs = _signatures(targets, segments, growth=0)
-        common, count = _common(ours, theirs, common_from) if common_from else (None, 0)
-        if not count:
-            compared.append(_compare(ours, theirs))
-            break
-        compared.append(_compare(ours, lookup(theirs, common, "signature", "anti")))
-        probes, targets = (
-            materialize(lookup(side, common, "signature", "semi").drop("signature").distinct())
-            for side in (ours, theirs)
-        )
-    return union_all(compared).distinct()
-
-
-def _signatures(texts: DataFrame, segments: int, growth: int) -> DataFrame:
+    ours = _signatures(probes, "block", _COARSE, _equal_cut, growth=1)
+    theirs = _signatures(targets, "block", _COARSE, _equal_cut, growth=0)
+    frequent = [
+        estimate_sizes(side, "signature").filter(F.col("size") >= common_from).drop("size")
+        for side in (ours, theirs)
+    ]
+    common, count = materialize_counted(frequent[0].join(frequent[1], "signature"))
+    if not count:
+        return _compare(ours, theirs).distinct()
+
+    series = (
+        materialize(lookup(side, common, "signature", "semi").distinct()) for side in (ours, theirs)
+    )
+    others = _compare(ours, lookup(theirs, common, "signature", "anti"))
+    return others.unionByName(_compare_series(*series)).distinct()
+
+
+def _compare_series(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Compare texts that share a coarse signature by way of fine ones."""
+    cuts = materialize(_telling_cuts(targets))
+
+    def refined(texts: DataFrame, growth: int) -> DataFrame:
+        texts = lookup(texts, cuts, "signature").withColumnRenamed("signature", "series")
+        signed = _signatures(texts, "series", _FINE, lambda edge, _: F.get("cuts", edge), growth)
+        fits = F.col("target_length") == F.get("cuts", _FINE)
+        return signed.filter(fits).drop("series", "cuts")
+
+    return _compare(refined(probes, growth=1), refined(targets, growth=0))
+
+
+def _telling_cuts(targets: DataFrame) -> DataFrame:
+    """Per signature, the ``cuts`` that give each segment a like share of the texts' variety.
+
+    All texts of a signature have one length, which also bounds the window here.
+    """
+    letters = F.posexplode(F.split("text", "")).alias("position", "letter")
+    collision_entropy = 2 * F.log(F.sum("count")) - F.log(F.sum(F.col("count") ** 2))
+    whole = Window.partitionBy("signature")
+    reached = F.sum("variety").over(whole.orderBy("position")) - F.col("variety") / 2
+    inner = (F.count_if(F.col("share") < edge / _FINE) for edge in range(1, _FINE))
+    cuts = F.array(F.lit(0), *(F.least(cut, "target_length") for cut in inner), "target_length")
+    return (
+        targets.select("signature", "target_length", letters)
+        .groupBy("signature", "target_length", "position", "letter")
+        .count()
+        .groupBy("signature", "target_length", "position")
+        .agg((collision_entropy + 1e-6).alias("variety"))
+        .withColumn("share", reached / F.sum("variety").over(whole))
+        .groupBy("signature", "target_length")
+        .agg(cuts.cast("array<int>").alias("cuts"))
+        .drop("target_length")
+    )
+
+
+def _equal_cut(edge: Column, length: Column) -> Column:
+    return (edge * length / _COARSE).cast("int")
+
+
+def _signatures(
+    texts: DataFrame, scope: str, segments: int, cut: Callable[..., Column], growth: int
+) -> DataFrame:
     """One row per text, pair of left-out segments ``i < j``, and growth of those two segments.
 
-    Segment bounds are those of the target, so a probe has to try each ``growth`` that one edit
-    can cause in a segment. Adjacent segments act as one, which may hold both edits.
+    ``cut`` gives where a segment starts in a target of some length. A probe does not know that
+    length, so it tries each ``growth`` that one edit can cause in a segment. Adjacent segments act
+    as one, which may hold both edits.
     """
 
     def each(first: Column | int, last: Column | int) -> Column:
         return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
-    i, j, grow_i, grow_j = (F.col(name) for name in ("i", "j", "grow_i", "grow_j"))
-    target_length = F.col("length") - grow_i - grow_j
+    i, j, grow_i, grow_j, length = map(F.col, ("i", "j", "grow_i", "grow_j", "target_length"))
 
     def kept(first: Column, end: Column, shift: Column) -> Column:
-        start, stop = ((edge * target_length / segments).cast("int") for edge in (first, end))
+        start, stop = cut(first, length), cut(end, length)
         return F.substring("text", start + shift + 1, stop - start)
 
     head = kept(F.lit(0), i, F.lit(0))
     middle = kept(i + 1, j, grow_i)
     tail = kept(j + 1, F.lit(segments), grow_i + grow_j)
-    signature = F.xxhash64("block", target_length, i, j, head, middle, tail)
     most_i = F.when(j == i + 1, 0).otherwise(growth)
     return (
-        texts.withColumn("length", F.length("text"))
+        texts.withColumn("target_length", F.length("text"))
         .withColumn("i", each(0, segments - 2))
         .withColumn("j", each(i + 1, segments - 1))
         .withColumn("grow_i", each(-most_i, most_i))
         .withColumn("grow_j", each(most_i - 2 * growth, 2 * growth - most_i))
-        .select(*texts.columns, signature.alias("signature"))
+        .withColumn("target_length", length - grow_i - grow_j)
+        .withColumn("signature", F.xxhash64(scope, length, i, j, head, middle, tail))
+        .drop("i", "j", "grow_i", "grow_j")
     )
 
 
-def _common(ours: DataFrame, theirs: DataFrame, common_from: int) -> tuple[DataFrame, int]:
-    frequent = [
-        estimate_sizes(side, "signature").filter(F.col("size") >= common_from).drop("size")
-        for side in (ours, theirs)
-    ]
-    return materialize_counted(frequent[0].join(frequent[1], "signature"))
-
-
 def _compare(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    theirs = theirs.drop("block", "target_length").withColumnRenamed("text", "match")
     return (
-        tiled_join(ours, theirs.drop("block").withColumnRenamed("text", "match"), "signature")
+        tiled_join(ours.drop("target_length"), theirs, "signature")
         .withColumn("edits", F.levenshtein("text", "match", MAX_EDITS))
         .filter("edits >= 0")
         .drop("signature")

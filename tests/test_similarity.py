@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from lendlake.operators.cooccurrence import reach, top_partners
-from lendlake.operators.edit_distance import CUTS, within_two_edits
+from lendlake.operators.edit_distance import within_two_edits
 from lendlake.operators.set_similarity import similar_sets
 from lendlake.operators.stripes import top_cells
 from lendlake.restocking.jobs import delivery_near_matches
@@ -114,8 +114,8 @@ def edits(a: str, b: str, most: int = 2) -> int:
     return 1 + min(edits(x, y, most - 1) for x, y in ((a[:-1], b), (a, b[:-1]), (a[:-1], b[:-1])))
 
 
-@pytest.mark.parametrize("cuts", [CUTS, [(3, 3), (8, 3), (24, None)]], ids=["one cut", "all cuts"])
-def test_no_text_within_two_edits_is_missed(cluster, cuts):
+@pytest.mark.parametrize("common_from", [10_000, 3, 1], ids=["coarse", "mixed", "fine"])
+def test_no_text_within_two_edits_is_missed(cluster, common_from):
     rng = random.Random(0)
 
     def misspelt(text: str) -> str:
@@ -136,7 +136,7 @@ def test_no_text_within_two_edits_is_missed(cluster, cuts):
         if block == other_block and (distance := edits(text, other)) <= 2
     ]
     tables = (frame(cluster, "block int, text string", side) for side in (probes, targets))
-    assert rows(within_two_edits(*tables, cuts)) == rows(expected)
+    assert rows(within_two_edits(*tables, common_from)) == rows(expected)
 
 
 def test_near_matches_choose_the_closest_then_the_lowest_id(spark, any_dir):
