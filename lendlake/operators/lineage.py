@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import files
@@ -20,12 +20,15 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, replacing: DataFrame | None = None, session: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a new scratch table, which lasts until the application ends.
 
     ``replacing`` is the scratch table of the previous iteration, which is then discarded.
+    ``session`` reads the table back, if that is not to be the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = f"{shared_dir(spark)}/lendlake-scratch/{uuid4().hex}"
     rows.write.parquet(folder)
     system, location = files.locate(spark, folder)

@@ -105,9 +105,8 @@ def save_batches(
     def save(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
             # Even a replayed batch is read in full, because that saves its operators' state.
-            written = materialize(batch).inputFiles()
-            # The stream's own session has adaptive execution turned off.
-            batch = store.spark.read.schema(batch.schema).parquet(*written)
+            # It is handed on in the caller's session: the stream's own does not plan adaptively.
+            batch = materialize(batch, session=store.spark)
             saved = Store(store.spark, store.root)
             if not saved.has_run(run_id, batch_no):
                 saved.commit(to_commit(changes_of(batch, saved), saved), run_id, batch_no)

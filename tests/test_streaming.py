@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lendlake.operators import lineage
 from lendlake.schema import SCHEMAS
 from lendlake.sources.store import Store
 from lendlake.streaming import deliveries, desk, jobs, runtime
@@ -66,6 +67,13 @@ def test_tables_exist_before_anything_arrives(spark, small_dir, out_dir):
     assert rows(unmatched) == TABLES["new_book"][2:] * 2
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, small_dir, tmp_path, monkeypatch):
+    shared = tmp_path / "shared folder"
+    monkeypatch.setattr(lineage, "shared_dir", lambda _: str(shared))
+    assert jobs.stream_long_loans(spark, small_dir()).count() == 2
+    assert not any((shared / "lendlake-scratch").iterdir())
+
+
 def test_quarantine_keeps_the_text_as_sent(spark, small_dir, out_dir):
     texts = ["2025-01-02 10:00", "soon"]
     feed = [message(number, timedelta(), returned=text) for number, text in enumerate(texts)]
