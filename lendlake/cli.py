@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from lendlake.registry import Job, all_jobs
@@ -12,9 +12,9 @@ from lendlake.session import build_session
 _SUMMARY = "Catalogue, loan and restocking jobs for lending libraries."
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then show its first rows or save them all."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the library's, then show its first rows or save them all."""
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, master, result_dir, show = map(options.pop, ("job", "master", "result", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)
@@ -26,10 +26,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake", description=_SUMMARY)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with one NAME.parquet for each table")

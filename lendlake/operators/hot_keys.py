@@ -16,12 +16,14 @@ _MIN_SIGHTINGS = 4
 _SALTS_PER_PARTITION = 16
 
 
-def estimate_sizes(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """The approximate ``size`` of each key, from a sample; rare keys may be missing.
+def sampled(rows: DataFrame) -> DataFrame:
+    """A sample that only ever decides how work is spread, never what the result is."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
 
-    These figures only ever decide how work is spread, never what the result is.
-    """
-    sample = rows.select(*key).sample(SAMPLE_FRACTION, seed=0)
+
+def estimate_sizes(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """The approximate ``size`` of each key, from a sample; rare keys may be missing."""
+    sample = sampled(rows.select(*key))
     return sample.groupBy(sample.columns).agg((F.count("*") / SAMPLE_FRACTION).alias("size"))
 
 
@@ -39,15 +41,20 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Look for hot values in a sample of the key columns."""
-        sizes = estimate_sizes(rows, F.xxhash64(*key).alias("hash"))
-        partition = sizes.agg(F.sum("size")).scalar() / shuffle_partitions(rows.sparkSession)
-        limit = F.greatest(partition / 2, F.lit(_MIN_SIGHTINGS / SAMPLE_FRACTION))
-        hot = sizes.filter(F.col("size") > limit).select("hash", F.col("size") / partition)
-        hashes_by_salts = defaultdict(list)
-        for key_hash, partitions_filled in hot.collect():
-            salts = 1 << int(partitions_filled * _SALTS_PER_PARTITION).bit_length()
-            hashes_by_salts[salts].append(key_hash)
-        return cls(dict(rows.select(*key).dtypes), dict(hashes_by_salts))
+        return cls.in_sample(sampled(rows.select(*key)), key)[0]
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, *keys: Sequence[str]) -> list["HotKeys"]:
+        """The hot values of each of several keys, in one pass over rows that are ``sampled``."""
+        hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "hash")
+        seen = sample.select(hashes).groupBy("key", "hash").count()
+        ways = shuffle_partitions(sample.sparkSession)
+        partition = seen.agg(F.sum("count")).scalar() / (len(keys) * ways)
+        hot = seen.filter(F.col("count") > F.greatest(partition / 2, F.lit(_MIN_SIGHTINGS)))
+        found = [defaultdict(list) for _ in keys]
+        for key, key_hash, filled in hot.withColumn("count", F.col("count") / partition).collect():
+            found[key][1 << int(filled * _SALTS_PER_PARTITION).bit_length()].append(key_hash)
+        return [cls(dict(sample.select(*key).dtypes), dict(hot)) for key, hot in zip(keys, found)]
 
     def __bool__(self) -> bool:
         return bool(self.hashes_by_salts)

@@ -4,7 +4,7 @@ A written table survives the loss of any executor. Unlike an RDD checkpoint it a
 size for the planner to check before a broadcast, and lets later steps prune columns.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -58,12 +58,21 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard on exit all that was materialized within, as a long-running application must."""
-    tables = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard on exit all that was materialized within, as a long-running application must.
+
+    It yields a function that spares a table, by handing it on to the enclosing scope.
+    """
+    outer, tables, spared = _scope.get([]), [], set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        spared.add(table)
+        outer.append(table)
+        return table
+
     token = _scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
-        discard(*tables)
+        discard(*(table for table in tables if table not in spared))

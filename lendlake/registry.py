@@ -2,7 +2,9 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +30,11 @@ _MODULES = (
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
-    modules = (import_module(f"lendlake.{name}") for name in _MODULES)
+    return jobs_in(*(import_module(f"lendlake.{name}") for name in _MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules
@@ -39,6 +45,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_definition(job: Job) -> str | None:
     """What a job returns, stated as plain DuckDB SQL; None if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    definition = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    definition = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
