@@ -81,10 +81,11 @@ class _BlockReader(HTMLParser):
         self._runs: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].is_unseen:
-            self._end_block()
-            while (current := self._container().tag) == "p" or tag in _SIBLINGS.get(current, ()):
+        if tag not in _INLINE and tag not in _UNSEEN:
+            while _is_ended_by(current := self._container().tag, tag):
                 self.handle_endtag(current)
+            if not self._open[-1].is_unseen:
+                self._end_block()
         if tag not in _VOID:
             self._open.append(_describe(tag, dict(attrs), self._open[-1], self._container()))
             self._open_tags[tag] += 1
@@ -121,6 +122,10 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, container, links / total, furniture / total))
 
 
+def _is_ended_by(current: str, opening: str) -> bool:
+    return opening != "br" if current == "p" else opening in _SIBLINGS.get(current, ())
+
+
 def _container_of(element: Element) -> Element:
     return element.parent if element.tag in _INLINE else element
 

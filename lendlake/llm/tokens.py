@@ -13,12 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lendlake.llm.arrays import as_lists, objects
+from lendlake.llm.arrays import as_lists
 from lendlake.llm.backtracking import BacktrackingEncoder
 from lendlake.llm.corpus import text_of
 
@@ -27,7 +26,6 @@ _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 _CACHED_WORDS = 1 << 18
 _CACHED_WORD_LENGTH = 32
-_DECODED_ROWS = 256
 # Each byte of broken UTF-8 is decoded as one replacement character.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -75,8 +73,8 @@ class Tokenizer:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             decoder = _decoder(shared.value)
             for lists in batches:
-                starts = range(0, len(lists), _DECODED_ROWS)
-                yield pa.concat_arrays([decoder(lists.slice(at, _DECODED_ROWS)) for at in starts])
+                texts = (decoder(row.values.to_numpy()) if row.is_valid else None for row in lists)
+                yield pa.array(texts, pa.string())
 
         return decode(ids)
 
@@ -130,25 +128,23 @@ def _encoder(vocabulary: dict) -> Callable[[str], bytes]:
     return encode
 
 
-def _decoder(vocabulary: dict) -> Callable[[pa.ListArray], pa.Array]:
-    surfaces = vocabulary["surfaces"]
+def _decoder(vocabulary: dict) -> Callable[[np.ndarray], str]:
+    """A function from ids to their text."""
+    surfaces = np.array(vocabulary["surfaces"], object)
+    is_control = surfaces == b""
     word_starts = {at for piece, at in vocabulary["ids"].items() if piece.startswith(_SPACE)}
-    table = pa.array(surfaces, pa.binary())
 
-    def as_text(data: bytes, ids: pa.Array) -> str:
-        visible = (at for at in ids.to_numpy() if surfaces[at])
-        if next(visible, None) in word_starts:
-            data = data[1:]
+    def decode_run(ids: np.ndarray) -> str:
+        data = b"".join(surfaces[ids].tolist())
         try:
             return data.decode()
         except UnicodeDecodeError:
             return data.decode(errors="surrogateescape").translate(_BROKEN_BYTES)
 
-    def decode(lists: pa.ListArray) -> pa.Array:
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        joined = pc.binary_join(as_lists(table.take(lists.flatten()), sizes), b"")
-        rows = zip(objects(joined), lists)
-        texts = [as_text(data, ids.values) if ids.is_valid else None for data, ids in rows]
-        return pa.array(texts, pa.string())
+    def decode(ids: np.ndarray) -> str:
+        # A control id has no text, but the bytes on its two sides do not make a character.
+        controls = is_control[ids]
+        text = "".join(map(decode_run, np.split(ids, np.flatnonzero(controls))))
+        return text[1:] if text and ids[controls.argmin()] in word_starts else text
 
     return decode
