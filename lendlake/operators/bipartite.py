@@ -1,45 +1,88 @@
 """Iterative algorithms on a graph whose edges join groups to their members.
 
 Inputs have two columns, a group and a member, without nulls or repeated rows, and should be
-materialized. Every step writes only a table of nodes to the shared folder; the edges are never
-rewritten.
+materialized. A step writes only a table of nodes to the shared folder. Edges are written again only
+when half of them no longer matter, so all those writes together are smaller than the graph.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendlake.operators.grouping import union_all
+from lendlake.operators.hot_keys import HotKeys, sampled
 from lendlake.operators.joins import RepeatedLookup, lookup, natural_lookup
-from lendlake.operators.lineage import discard, materialize, materialize_counted
+from lendlake.operators.lineage import discard, materialize, materialize_counted, materialize_with
 
 _SIDES = ("group", "member")
 _LEVELS_PER_TABLE = 32
 
 
+class _Edges:
+    """Edges that are joined with one set of nodes after another. Use it as a context manager."""
+
+    def __init__(self, memberships: DataFrame):
+        self._rows = memberships.toDF(*_SIDES)
+        self._size = self._rows.count()
+        hot = HotKeys.in_sample(sampled(self._rows), *([side] for side in _SIDES))
+        self._hot = dict(zip(_SIDES, hot))
+        self._lookups = {side: RepeatedLookup(self._rows, side, self._hot[side]) for side in _SIDES}
+
+    def __enter__(self) -> "_Edges":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._use(self._rows)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def of(self, nodes: DataFrame) -> DataFrame:
+        """The edges of some distinct nodes, whose one column is named after their side."""
+        return self._lookups[nodes.columns[0]].join(nodes)
+
+    def narrow(self, how: str, *nodes: DataFrame) -> None:
+        """Keep only the edges at these nodes (``semi``), or only the others (``anti``)."""
+        rows = self._rows
+        for table in nodes:
+            rows = lookup(rows, table, table.columns, how, hot=self._hot[table.columns[0]])
+        earlier, (rows, self._size) = self._rows, materialize_counted(rows)
+        self._use(rows)
+        discard(earlier)
+
+    def _use(self, rows: DataFrame) -> None:
+        self._rows = rows
+        for side in self._lookups.values():
+            side.continue_with(rows)
+
+
 def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest shared groups that lead from a source to each reachable ``member``.
 
     Breadth-first search that goes through the groups, so that a large group is crossed once and
     not once per pair of members.
     """
-    memberships = memberships.toDF(*_SIDES)
-    frontier = previous = sources.toDF("member").withColumn("distance", F.lit(0))
-    levels = []
-    for distance in count(1):
-        levels.append(frontier)
-        groups = lookup(memberships, frontier, "member", "semi").select("group").distinct()
-        reached = lookup(memberships, groups, "group", "semi").select("member", F.lit(distance))
-        # Neighbours of a level lie in it or next to it, so older levels need not be checked.
-        nearest = frontier.union(previous).union(reached).groupBy("member").min("distance")
-        unseen = nearest.toDF("member", "distance").filter(F.col("distance") == distance)
-        previous, (frontier, size) = frontier, materialize_counted(unseen)
-        if not size:
-            break
-        if len(levels) == _LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+    frontier = previous = materialize(sources.toDF("member").distinct())
+    levels, spent = [], 0
+    with _Edges(memberships) as edges:
+        for distance in count():
+            levels.append(frontier.select("member", F.lit(distance).alias("distance")))
+            crossed = edges.of(frontier).groupBy("group").count()
+            groups, used = materialize_with(crossed, F.sum("count"))
+            reached = edges.of(groups.select("group")).select("member").distinct()
+            # Neighbours of a level lie in it or next to it, so older levels need not be checked.
+            unseen = reached.join(frontier.union(previous), "member", "anti")
+            previous, (frontier, size) = frontier, materialize_counted(unseen)
+            discard(groups)
+            if not size:
+                return union_all(levels)
+            if len(levels) == _LEVELS_PER_TABLE:
+                levels = [materialize(union_all(levels))]
+            if 2 * (spent := spent + used) > len(edges):
+                edges.narrow("anti", union_all(levels).select("member"))
+                spent = 0
 
 
 def core(memberships: DataFrame, k: int) -> DataFrame:
@@ -48,21 +91,30 @@ def core(memberships: DataFrame, k: int) -> DataFrame:
     Nodes below ``k`` are peeled off and their neighbours' degrees lowered, until none is left.
     Columns: ``side``, ``node``, ``degree``.
     """
-    memberships = memberships.toDF(*_SIDES)
 
     def degrees_of(edges: DataFrame, side: str, sign: int) -> DataFrame:
         nodes = edges.groupBy(F.col(side).alias("node")).agg((sign * F.count("*")).alias("degree"))
         return nodes.select(F.lit(side).alias("side"), "node", "degree")
 
-    nodes = materialize(union_all(degrees_of(memberships, side, +1) for side in _SIDES))
-    while not (weak := nodes.filter(F.col("degree") < k)).isEmpty():
-        changes = [nodes.filter(F.col("degree") >= k)]
-        for side, other in (_SIDES, _SIDES[::-1]):
-            peeled = weak.filter(F.col("side") == side).select(F.col("node").alias(side))
-            changes.append(degrees_of(lookup(memberships, peeled, side, "semi"), other, -1))
-        summed = union_all(changes).groupBy("side", "node").agg(F.sum("degree").alias("degree"))
-        # Peeled nodes come out negative, and a node at zero has no neighbour left to tell.
-        nodes = materialize(summed.filter("degree > 0"), replacing=nodes)
+    def on_side(nodes: DataFrame, side: str) -> DataFrame:
+        return nodes.filter(F.col("side") == side).select(F.col("node").alias(side))
+
+    is_weak = F.col("degree") < k
+    progress = F.count_if(is_weak), F.sum("degree")
+    degrees = union_all(degrees_of(memberships.toDF(*_SIDES), side, +1) for side in _SIDES)
+    nodes, weak, live_ends = materialize_with(degrees, *progress)
+    with _Edges(memberships) as edges:
+        while weak:
+            if live_ends < len(edges):
+                edges.narrow("semi", *(on_side(nodes, side) for side in _SIDES))
+            peeled, changes = materialize(nodes.filter(is_weak)), [nodes.filter(~is_weak)]
+            for side, other in (_SIDES, _SIDES[::-1]):
+                changes.append(degrees_of(edges.of(on_side(peeled, side)), other, -1))
+            summed = union_all(changes).groupBy("side", "node").agg(F.sum("degree").alias("degree"))
+            # Peeled nodes come out negative, and a node at zero has no neighbour left to tell.
+            earlier = nodes
+            nodes, weak, live_ends = materialize_with(summed.filter("degree > 0"), *progress)
+            discard(earlier, peeled)
     return nodes
 
 
@@ -110,15 +162,13 @@ def member_rank(memberships: DataFrame, damping: float, tolerance: float) -> Dat
     return state.select("member", score.alias("score"))
 
 
-def communities(
-    memberships: DataFrame, min_gain: float = 0.02, max_sweeps: int = 20
-) -> tuple[DataFrame, float]:
+def communities(memberships: DataFrame) -> tuple[DataFrame, float]:
     """A ``community`` for every ``member``, and the bipartite modularity reached.
 
     Label propagation (Barber and Clark, 2009). Every group starts as a community. The two sides
     then take turns to join the community that holds most of their neighbours beyond what its size
-    would explain, which keeps a hub from swallowing the graph. Sweeps end when modularity gains
-    less than ``min_gain``.
+    would explain, which keeps a hub from swallowing the graph. Sweeps go on for as long as they
+    raise the modularity, and the best one is returned.
     """
     memberships = memberships.toDF(*_SIDES)
     degrees = [memberships.groupBy(side).count().toDF(side, f"{side}_degree") for side in _SIDES]
@@ -140,13 +190,15 @@ def communities(
         return chosen.select(side, "degree", "best.community", "best.surplus")
 
     groups = degrees[0].toDF("group", "degree").withColumn("community", F.col("group"))
-    members, modularity = None, 0.0
+    best, highest = None, -math.inf
     with RepeatedLookup(edges, "group") as of_groups, RepeatedLookup(edges, "member") as of_members:
-        for _ in range(max_sweeps):
-            members = materialize(choose(groups, of_groups, "member"), replacing=members)
-            groups = materialize(choose(members, of_members, "group"), replacing=groups)
-            before, modularity = modularity, (groups.agg(F.sum("surplus")).first()[0] or 0) / total
-            if modularity - before < min_gain:
+        while True:
+            members, earlier = materialize(choose(groups, of_groups, "member")), groups
+            groups, surplus = materialize_with(choose(members, of_members, "group"), F.sum("surplus"))
+            modularity = (surplus or 0) / total
+            if modularity <= highest or math.isclose(modularity, highest):
                 break
-    discard(edges, groups)
-    return members.select("member", "community"), modularity
+            discard(earlier, *([] if best is None else [best]))
+            best, highest = members, modularity
+    discard(edges, earlier, groups, members)
+    return best.select("member", "community"), highest

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.hot_keys import SALT, HotKeys, estimate_sizes
+from lendlake.operators.hot_keys import SALT, HotKeys, estimate_sizes, sampled
 from lendlake.operators.lineage import materialize_counted
 from lendlake.session import shuffle_partitions
 
@@ -27,18 +27,23 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     A table within the broadcast threshold is broadcast, which makes skew harmless. Beyond it the
     hot keys of ``rows`` are salted. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
-    ``keys_from`` is a cheaper place to look for hot keys, such as the table behind ``rows``.
+    ``keys_from`` is a cheaper place to look for hot keys, such as the table behind ``rows``, and
+    ``hot`` spares the search if they are known.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         table = F.broadcast(table)
-    elif hot := HotKeys.of(rows if keys_from is None else keys_from, keys):
-        rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SALT]
+    else:
+        if hot is None:
+            hot = HotKeys.of(rows if keys_from is None else keys_from, keys)
+        if hot:
+            rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SALT]
     theirs = {key: f"_their_{key}" for key in keys}
     equal = F.equal_null if null_safe else operator.eq
     condition = [equal(F.col(key), F.col(theirs[key])) for key in keys]
@@ -52,16 +57,21 @@ class RepeatedLookup:
     from then on only the tables are shuffled. Use it as a context manager.
     """
 
-    def __init__(self, rows: DataFrame, on: str):
-        self._rows, self._on = rows, on
-        self._hot = self._spread = None
+    def __init__(self, rows: DataFrame, on: str, hot: HotKeys | None = None):
+        self._rows, self._on, self._hot = rows, on, hot
+        self._spread = None
 
     def __enter__(self) -> "RepeatedLookup":
         return self
 
     def __exit__(self, *_) -> None:
+        self.continue_with(self._rows)
+
+    def continue_with(self, rows: DataFrame) -> None:
+        """Let go of the rows, and use a subset of them from now on."""
         if self._spread is not None:
             self._spread.unpersist()
+        self._rows, self._spread = rows, None
 
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join of the rows with a table that has one row per key."""
@@ -69,7 +79,8 @@ class RepeatedLookup:
             return self._rows.join(F.broadcast(table), self._on)
         keys = [self._on, SALT]
         if self._spread is None:
-            self._hot = HotKeys.of(self._rows, [self._on])
+            if self._hot is None:
+                self._hot = HotKeys.of(self._rows, [self._on])
             ways = shuffle_partitions(table.sparkSession)
             spread = self._hot.spread(self._rows).repartition(ways, *keys)
             self._spread = spread.sortWithinPartitions(keys).persist()
@@ -79,14 +90,20 @@ class RepeatedLookup:
 
 
 def natural_lookup(rows: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up each table in turn by all the column names that it shares with ``rows``."""
-    joined = rows
-    for table in tables:
-        shared = [name for name in table.columns if name in rows.columns]
-        if not shared:
-            raise ValueError(f"{table.columns} and {rows.columns} have no column in common")
-        joined = lookup(joined, table, shared, how, keys_from=rows)
-    return joined
+    """Look up each table in turn by all the column names that it shares with ``rows``.
+
+    The hot keys for all the tables that are too large to broadcast are found in one pass.
+    """
+    keys = [tuple(name for name in table.columns if name in rows.columns) for table in tables]
+    if not all(keys):
+        raise ValueError(f"a table has no column in common with {rows.columns}")
+    hot = {}
+    if salted := sorted({key for key, table in zip(keys, tables) if not is_small(table)}):
+        sample = sampled(rows.select(sorted(set().union(*salted))))
+        hot = dict(zip(salted, HotKeys.in_sample(sample, *salted)))
+    for key, table in zip(keys, tables):
+        rows = lookup(rows, table, key, how, hot=hot.get(key))
+    return rows
 
 
 def not_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import files
@@ -41,11 +41,17 @@ def materialize(
     return table
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted on their way out."""
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """``materialize``, followed by some aggregates of the rows, taken on their way out."""
     seen = Observation()
-    table = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return table, seen.get["rows"]
+    named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
+    table = materialize(rows.observe(seen, *named))
+    return table, *(seen.get[f"value_{number}"] for number in range(len(named)))
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    return materialize_with(rows, F.count("*"))
 
 
 def discard(*tables: DataFrame) -> None:
