@@ -17,8 +17,6 @@ from lendlake.operators.lineage import materialize
 _DECAY = 0.5
 # A genre's season is smoothed with this many loans that follow the library's season.
 _SEASON_SMOOTHING = 500.0
-# The trend may at most halve or double the last year's total.
-_MAX_GROWTH = 2.0
 
 
 def forecast_demand(loans: DataFrame, book: DataFrame, genre: DataFrame, year: int) -> Outcome:
@@ -76,10 +74,9 @@ def _expected_total(monthly: DataFrame) -> DataFrame:
     year_before = F.sum("loans").over(Window.partitionBy("month").orderBy("age").rangeBetween(1, 1))
     comparable = F.when(present("before"), F.col("loans"))
     growth = F.coalesce(F.sum(comparable) / F.sum("before"), F.lit(1.0))
-    bounded = F.least(F.greatest(growth, F.lit(1 / _MAX_GROWTH)), F.lit(_MAX_GROWTH))
     return (
         totals.withColumn("before", year_before)
         .groupBy("age")
-        .agg((F.sum("loans") * bounded).alias("expected"))
+        .agg((F.sum("loans") * growth).alias("expected"))
         .agg(F.min_by("expected", "age"))
     )

@@ -22,7 +22,6 @@ from lendlake.operators.running import with_cumulative_sum
 
 # The precision of each effect's normal prior: the higher, the more evidence an effect needs.
 _GENRE_PENALTY, _BOOK_PENALTY, _READER_PENALTY = 4.0, 100.0, 1.0
-_PROBABILITY_BINS = 10_000
 
 
 def predict_long_loans(
@@ -89,18 +88,18 @@ def _examples(loans: DataFrame, cutoff: date, limit: int) -> DataFrame:
 
 
 def _assess(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve and the Brier score, from a histogram of the probabilities."""
+    """The exact area under the ROC curve and the Brier score, from counts per probability."""
     error = F.col("probability") - F.col("is_long").cast("int")
     histogram = (
         predictions.filter(present("is_long"))
-        .groupBy(F.floor(F.col("probability") * _PROBABILITY_BINS).alias("bin"))
+        .groupBy("probability")
         .agg(
             F.count_if("is_long").cast("double").alias("longs"),
             F.count_if(~F.col("is_long")).cast("double").alias("others"),
             F.sum(error**2).alias("error"),
         )
     )
-    ranked = with_cumulative_sum(histogram, "others_so_far", F.col("others"), ["bin"])
+    ranked = with_cumulative_sum(histogram, "others_so_far", F.col("others"), ["probability"])
     return ranked.selectExpr(
         "CAST(coalesce(sum(longs + others), 0) AS BIGINT) AS scored_loans",
         "try_divide(sum(longs * (others_so_far - others / 2)), sum(longs) * sum(others)) AS auc",

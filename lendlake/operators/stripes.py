@@ -23,8 +23,8 @@ def top_cells(stripes: DataFrame, row_ids: DataFrame, top: int, at_least: float)
     """Each row's ``top`` cells with a ``total`` of ``at_least``; ties go to the lower column.
 
     A stripe has a ``row`` and an array of ``columns``. It adds its array of ``weights`` to those
-    cells, or 1 each without it. If it has a ``mask`` for the row and ``masks`` for the columns, a
-    cell also gains, once, the number of bits that the two share.
+    cells, or 1 each without it, times its ``factor`` if it has one. If it has a ``mask`` for the
+    row and ``masks`` for the columns, a cell also gains, once, the number of bits that the two share.
 
     ``row_ids`` is a cheap one-column stand-in for the stripes, in which to look for hot rows.
     Columns of the result: ``row``, ``place``, ``column``, ``total``.
@@ -37,6 +37,8 @@ def top_cells(stripes: DataFrame, row_ids: DataFrame, top: int, at_least: float)
             return batch[name].flatten().to_numpy()
 
         weight = flat("weights") if "weights" in batch.column_names else np.ones(len(stripe))
+        if "factor" in batch.column_names:
+            weight = weight * batch["factor"].to_numpy()[stripe]
         bonus = np.zeros(len(stripe), np.int64)
         if "masks" in batch.column_names:
             bonus += np.bitwise_count(batch["mask"].to_numpy()[stripe] & flat("masks"))

@@ -31,7 +31,7 @@ def by_second(pairs) -> dict[int, set[int]]:
     return sets
 
 
-@pytest.mark.parametrize("crowds", [1, 6, 70])
+@pytest.mark.parametrize("crowds", [1, 6, 16, 70])
 def test_top_partners_are_exact_with_any_number_of_crowds(cluster, crowds):
     pairs = memberships(crowds, crowds)
     groups, expected = by_second(pairs), []
