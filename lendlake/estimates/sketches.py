@@ -1,11 +1,14 @@
 """Estimates whose partial results have a fixed size, however many loans a task has seen."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.circulation.loans import with_genre, with_listed_genre
 from lendlake.functions.dates import loan_days
 from lendlake.functions.nulls import present, select_present
+from lendlake.operators.lineage import materialize_counted
 from lendlake.session import shuffle_partitions
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
@@ -15,6 +18,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with n counters miscounts by at most 3.5 / n of all rows.
 _COUNTERS_PER_FREQUENT_ITEM = 10
+_SKETCHES_PER_BLOCK = 8
 
 
 def distinct_readers(loans: DataFrame, book: DataFrame) -> DataFrame:
@@ -61,13 +65,19 @@ def popular_books(loans: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are never too low, and too high by less than half of ``share`` of all loans. So no such
     book is missed, and none with under half that share is listed.
     """
-    most = int(2 / share)
-    top = F.expr(f"approx_top_k(book_id, {most}, {int(_COUNTERS_PER_FREQUENT_ITEM / share)})")
+    most, counters = int(2 / share), int(_COUNTERS_PER_FREQUENT_ITEM / share)
+    # Sketches are merged in two levels, so that no task takes in those of all the others.
+    mergers = math.isqrt(shuffle_partitions(loans.sparkSession))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(seen, {counters}), {most})")
+    sketch = F.expr(f"approx_top_k_accumulate(book_id, {counters}) AS seen"), F.expr("count(*) AS n")
+    books = select_present(loans, "book_id")
     return (
-        loans.filter(present("book_id"))
-        .select("book_id")
-        .coalesce(shuffle_partitions(loans.sparkSession))
-        .agg(top.alias("top"), F.count("*").alias("total_loans"))
+        books.groupBy(F.spark_partition_id() % mergers)
+        .agg(*sketch)
+        .select("seen", "n")
+        # Merging needs at least one sketch, also if there are no loans.
+        .union(books.limit(0).agg(*sketch))
+        .agg(top.alias("top"), F.sum("n").alias("total_loans"))
         .select(F.inline("top").alias("book_id", "loans"), "total_loans")
         .filter(F.col("loans") / F.col("total_loans") >= share)
     )
@@ -76,20 +86,29 @@ def popular_books(loans: DataFrame, share: float = 0.001) -> DataFrame:
 def genre_overlap(loans: DataFrame, book: DataFrame, genre: DataFrame) -> DataFrame:
     """For every two genres, the estimated readers of both and of either.
 
-    Genres are a short code list and each is reduced to one sketch, so pairing them up costs the
-    same at any number of loans.
+    Each genre is reduced to one sketch, so pairing them up costs the same at any number of loans.
+    The sketches travel in blocks of a few, and every two blocks meet in a task of their own.
     """
-    audiences = (
+    audiences, genres = materialize_counted(
         with_listed_genre(select_present(loans, "book_id", "reader_id"), book, genre)
         .groupBy("genre_id")
         .agg(F.theta_sketch_agg("reader_id", _REGISTER_BITS).alias("seen"))
-        .agg(F.collect_list(F.struct("genre_id", "seen")).alias("all"))
     )
+    count = genres // _SKETCHES_PER_BLOCK + 1
+    blocks = (
+        audiences.groupBy(F.pmod(F.hash("genre_id"), count).alias("block"))
+        .agg(F.collect_list(F.struct("genre_id", "seen")))
+        .withColumn("meets", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    )
+    tile, ways = ["left", "right"], shuffle_partitions(loans.sparkSession)
+    ours = blocks.toDF("left", "ours", "right").repartition(ways, *tile)
+    theirs = blocks.toDF("right", "theirs", "left").repartition(ways, *tile)
     shared = F.theta_sketch_estimate(F.theta_intersection("seen", "other_seen"))
     either = F.theta_sketch_estimate(F.theta_union("seen", "other_seen", _REGISTER_BITS))
     return (
-        audiences.select(F.inline("all"), "all")
-        .select("genre_id", "seen", F.inline("all").alias("other_genre_id", "other_seen"))
+        ours.join(theirs.hint("merge"), tile)
+        .select(F.inline("ours"), "theirs")
+        .select("genre_id", "seen", F.inline("theirs").alias("other_genre_id", "other_seen"))
         .filter("genre_id < other_genre_id")
         .select(
             "genre_id",
