@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 _SCIENTIFIC_FROM = 1e7
 
 
+def round_half_away(value: Column) -> Column:
+    """A number rounded to a whole double, halves away from zero: 2.5 gives 3.0 and -2.5 gives -3.0."""
+    return F.round(value.cast("double"))
+
+
 def rounded_mean(values: Column | str) -> Column:
     """Aggregate: the mean of whole numbers, rounded to a whole number with halves away from zero.
 

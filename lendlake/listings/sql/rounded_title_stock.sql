@@ -1 +1 @@
-SELECT title, round(avg(available_numbers))::BIGINT AS mean_stock FROM book GROUP BY title
+SELECT title, round(avg(available_numbers)) AS mean_stock FROM book GROUP BY title

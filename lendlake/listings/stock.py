@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlake import wording
 from lendlake.catalogue.stock import STOCK
 from lendlake.defaults import AFTER_YEAR, YEAR_END
-from lendlake.functions.numbers import rounded_mean
+from lendlake.functions.numbers import round_half_away, rounded_mean
 from lendlake.operators.grouping import top_with_ties, with_aggregates
 from lendlake.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def stock_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 def copies_or_none(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the different stock figures of each title as text, with a word in place of zero."""
     book = read_table(spark, data_dir, "book")
-    stocked = book.filter(F.col(STOCK) > 0).select("title", F.col(STOCK).cast("string"))
+    stocked = book.filter(F.col(STOCK) != 0).select("title", F.col(STOCK).cast("string"))
     sold_out = book.filter(F.col(STOCK) == 0).select("title", F.lit(wording.NONE))
     return stocked.union(sold_out).distinct().toDF("title", "copies")
 
@@ -60,7 +60,8 @@ def mean_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounded_title_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each title's mean stock per edition in whole copies, halves rounded away from zero."""
-    return _stock(spark, data_dir).groupBy("title").agg(rounded_mean(STOCK).alias("mean_stock"))
+    mean = round_half_away(F.avg(STOCK))
+    return _stock(spark, data_dir).groupBy("title").agg(mean.alias("mean_stock"))
 
 
 def stock_beside_mean(spark: SparkSession, data_dir: str) -> DataFrame:
