@@ -1,5 +1,7 @@
 """Finding books in the catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,15 @@ from lendlake.operators.lineage import materialize
 
 
 def genre_hits(
-    book: DataFrame, genre: DataFrame, publisher: DataFrame, genre_name: str, after_year: int
+    book: DataFrame, genre: DataFrame, publisher: DataFrame, names: Sequence[str], after_year: int
 ) -> DataFrame:
-    """Books of the named genre from strictly after a year, joined to their genre and publisher.
+    """Books of the named genres from strictly after a year, joined to their genre and publisher.
 
     The tables are joined on all the columns they share, so several libraries can be searched at
     once when every table has a column that tells them apart.
     """
     recent = book.filter(F.col("year_publication") > after_year)
-    return natural_lookup(recent, genre.filter(F.col("genre_name") == genre_name), publisher)
+    return natural_lookup(recent, genre.filter(F.col("genre_name").isin(*names)), publisher)
 
 
 def in_search_order(hits: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def books_by_genre(
     book: DataFrame, genre: DataFrame, publisher: DataFrame, genre_name: str, after_year: int
 ) -> DataFrame:
     """Title, publisher and year of the books of one genre from strictly after a year."""
-    hits = in_search_order(genre_hits(book, genre, publisher, genre_name, after_year))
+    hits = in_search_order(genre_hits(book, genre, publisher, [genre_name], after_year))
     return hits.select("title", "publisher_name", "year_publication")
 
 

@@ -5,33 +5,46 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.sources.saved_tables import files_without
 from lendlake.sources.store import Append, Store
+from lendlake.sources.tables import current_tables
 
 
-def archive_loans(store: Store, loans: DataFrame, cutoff: date) -> None:
+def archive_loans(store: Store, data_dir: str, cutoff: date, *run_ids: str) -> None:
     """Move loans returned before ``cutoff`` to ``archived_loan``, one folder per month of return.
 
-    ``loans`` is the starting point if the store has no ``book_reader`` yet. Both tables change in
-    one commit, so a loan is always in exactly one of them and a rerun finds nothing to move.
+    The loans are the store's, or else the data folder's. Both tables change in one commit, so a
+    loan is always in exactly one of them and a rerun finds nothing to move.
     """
-    live = store.read_or("book_reader", loans)
+    (live,) = current_tables(store, data_dir, "book_reader")
     is_old = F.col("return_date") < cutoff
     old = live.filter(is_old).withColumn("return_month", F.date_format("return_date", "yyyy-MM"))
-    store.commit(
-        {
-            "book_reader": live.filter(F.col("return_date").isNull() | ~is_old),
-            # Rebalancing gives each month few files, yet splits a month too large for one task.
-            "archived_loan": Append(old.hint("rebalance", "return_month"), "return_month"),
-        }
-    )
+    tables = {
+        "book_reader": live.filter(F.col("return_date").isNull() | ~is_old),
+        # Rebalancing gives each month few files, yet splits a month too large for one task.
+        "archived_loan": Append(old.hint("rebalance", "return_month"), "return_month"),
+    }
+    store.commit({} if "archived_loan" in store and old.isEmpty() else tables, *run_ids)
+
+
+def without_archived(store: Store, loans: DataFrame) -> dict[str, Append]:
+    """What to commit along with loans that become live, so that none stays in the archive too."""
+    if "archived_loan" not in store:
+        return {}
+    others, touched = files_without(store, "archived_loan", loans, "book_reader_id")
+    return {"archived_loan": Append(others, "return_month", without_files=touched)} if touched else {}
+
+
+def with_destination(store: Store) -> DataFrame:
+    """All loans, with ``live`` or their month in the archive as their ``destination``."""
+    archived = store.read("archived_loan").withColumnRenamed("return_month", "destination")
+    return archived.unionByName(store.read("book_reader").withColumn("destination", F.lit("live")))
 
 
 def destinations(store: Store) -> DataFrame:
     """How many loans, and which ids, the live table and each archive month hold."""
-    archived = store.read("archived_loan").withColumnRenamed("return_month", "destination")
-    live = store.read("book_reader").withColumn("destination", F.lit("live"))
     return (
-        archived.unionByName(live)
+        with_destination(store)
         .groupBy("destination")
         .agg(
             F.count("*").alias("loans"),

@@ -7,13 +7,20 @@ the one that happened last wins, and the higher message id settles a tie.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.circulation.archive import without_archived
 from lendlake.functions.dates import is_open, parse_date
-from lendlake.functions.nulls import present, select_present
-from lendlake.operators.changes import upsert
+from lendlake.functions.nulls import present
+from lendlake.operators.changes import conform, upsert
+from lendlake.operators.lineage import materialize, scratch_scope
+from lendlake.operators.pruning import clustered, within_ranges_of
+from lendlake.sources.batches import Batch
+from lendlake.sources.saved_tables import upserted
 from lendlake.sources.store import Append, Store
+from lendlake.sources.tables import current_tables, version_of
 
+_KEY = "book_reader_id"
 _PRECEDENCE = ("changed_at", "message_id")
-_STATE = ("book_id", "reader_id", "borrow_date", "return_date")
+STATE = ("book_id", "reader_id", "borrow_date", "return_date")
 
 
 def winning_messages(feed: DataFrame) -> DataFrame:
@@ -21,7 +28,7 @@ def winning_messages(feed: DataFrame) -> DataFrame:
     return (
         feed.filter(present("book_reader_id"))
         .groupBy("book_reader_id")
-        .agg(F.max(F.struct(*_PRECEDENCE, *_STATE)).alias("winner"))
+        .agg(F.max(F.struct(*_PRECEDENCE, *STATE)).alias("winner"))
         .select("book_reader_id", "winner.*")
     )
 
@@ -31,57 +38,85 @@ def with_dates(messages: DataFrame) -> DataFrame:
     return messages.withColumns({name: parse_date(name) for name in ("borrow_date", "return_date")})
 
 
-def merge_feed(store: Store, loans: DataFrame, feed: DataFrame, feed_id: str) -> None:
-    """Save the loans with a feed merged in as ``book_reader``, once per ``feed_id``.
+def merge_feed(store: Store, data_dir: str, feed: Batch) -> None:
+    """Merge the part of a feed that is new into the store's loans, or else the data folder's.
 
-    ``loans`` is the starting point if the store has no loans yet. The winners are kept in
-    ``merged_message``, so that a stale message in a later feed cannot undo them. Messages without
-    a loan id go to ``message_without_loan``.
+    The winners are kept in ``merged_message``, and only a loan that gets a new winner is touched.
+    So a stale message undoes nothing, and a deleted or archived loan comes back only if a desk
+    reports on it again. Messages without a loan id go to ``message_without_loan``.
     """
-    run_id = f"merge feed {feed_id}"
-    if store.has_run(run_id):
+    (loans,) = current_tables(store, data_dir, "book_reader")
+    if not (new := feed.unseen(store, "merge")):
         return
-    winners = _winners_so_far(store, "merged_message", feed)
-    loans = store.read_or("book_reader", loans)
-    tables = {
-        "book_reader": upsert(loans, with_dates(winners), "book_reader_id"),
-        "merged_message": winners,
-        "message_without_loan": Append(feed.filter("book_reader_id IS NULL").distinct()),
-    }
-    store.commit(tables, run_id)
-
-
-def refresh_counts(
-    store: Store, loans: DataFrame, feed: DataFrame, loans_id: str, feed_id: str
-) -> None:
-    """Bring the saved ``loan_count`` table up to date with a feed, once per ``feed_id``.
-
-    The counts describe ``loans`` as changed by all feeds so far. Loans are counted in full only
-    when ``loans_id`` is new. Otherwise just those that the feed names are touched: their old state
-    is counted out and the new one in.
+    with scratch_scope():
+        winners = _newer_than(store, "merged_message", materialize(winning_messages(new.read())))
+        changed = conform(with_dates(winners), loans.schema)
+        if "book_reader" in store:
+            merged = upserted(store, "book_reader", changed, _KEY)
+        else:
+            merged = clustered(upsert(loans, changed, _KEY), _KEY)
+
+        strays = new.read().filter(F.col(_KEY).isNull()).distinct()
+        if "message_without_loan" in store:
+            strays = strays.join(store.read("message_without_loan"), "message_id", "anti")
+        tables = {
+            "book_reader": merged,
+            "merged_message": upserted(store, "merged_message", winners, _KEY),
+            "message_without_loan": Append(strays),
+        }
+        store.commit(tables | without_archived(store, changed), *new.run_ids("merge"))
+
+
+def count_loans(store: Store, data_dir: str) -> DataFrame:
+    """Count the loans in full as ``loan_count``, unless that was done since they last changed."""
+    (loans,) = current_tables(store, data_dir, "book_reader")
+    version = version_of(store, "book_reader")
+    if store.notes.get("counted loans") != version:
+        store.notes |= {"counted loans": version, "counted in version": store.version + 1}
+        store.commit({"loan_count": _total(_tally(loans, +1, before=1))})
+    return loans
+
+
+def refresh_counts(store: Store, data_dir: str, feed: Batch) -> None:
+    """Make ``loan_count`` describe the loans as changed by this feed and all counted before it.
+
+    Only the loans that get a new winning message are touched: their old state is counted out and
+    the new one in. A message that was merged into the loans is already part of their count.
     """
-    count_run, feed_run = f"count loans {loans_id}", f"count feed {feed_id}"
-    if store.has_run(feed_run):
+    loans = count_loans(store, data_dir)
+    purpose = f"count since version {store.notes['counted in version']}"
+    if not (new := feed.unseen(store, purpose)):
         return
-    if "counted_message" in store:
-        loans = upsert(loans, with_dates(store.read("counted_message")), "book_reader_id")
-    if not store.has_run(count_run):
-        store.commit({"loan_count": _total(_tally(loans, +1, before=1))}, count_run)
-
-    named = select_present(feed, "book_reader_id").distinct()
-    winners = _winners_so_far(store, "counted_message", feed)
-    counts = _total(
-        store.read("loan_count")
-        .withColumn("loans_before", F.col("loans"))
-        .unionByName(_tally(loans.join(named, "book_reader_id", "semi"), -1))
-        .unionByName(_tally(with_dates(winners.join(named, "book_reader_id", "semi")), +1))
-    ).filter("loans_before > 0 OR loans > 0")
-    store.commit({"loan_count": counts, "counted_message": winners}, feed_run)
-
-
-def _winners_so_far(store: Store, table: str, feed: DataFrame) -> DataFrame:
-    known = feed.unionByName(store.read(table)) if table in store else feed
-    return store.prepare(table, winning_messages(known))
+    with scratch_scope():
+        messages, has_counted = new.read(), store.has_run(purpose)
+        if "counted_message" in store and not has_counted:
+            messages = messages.unionByName(store.read("counted_message"))
+        winners = _newer_than(store, "merged_message", materialize(winning_messages(messages)))
+        if has_counted:
+            winners = _newer_than(store, "counted_message", winners)
+        is_near = within_ranges_of(winners, _KEY)
+        old = loans.filter(is_near)
+        if has_counted:
+            old = upsert(old, with_dates(store.read("counted_message").filter(is_near)), _KEY)
+
+        counts = _total(
+            store.read("loan_count")
+            .unionByName(_tally(old.join(winners, _KEY, "semi"), -1))
+            .unionByName(_tally(with_dates(winners), +1))
+        ).filter("loans_before > 0 OR loans > 0")
+        counted = upserted(store, "counted_message", winners, _KEY) if has_counted else winners
+        tables = {"loan_count": counts, "counted_message": counted}
+        store.commit(tables, purpose, *new.run_ids(purpose))
+
+
+def _newer_than(store: Store, table: str, winners: DataFrame) -> DataFrame:
+    """The winners that also beat what a saved table of messages holds for their loan."""
+    if table not in store:
+        return winners
+    saved = store.read(table).filter(within_ranges_of(winners, _KEY))
+    standing = saved.select(_KEY, F.struct(*_PRECEDENCE).alias("standing"))
+    is_newer = F.col("standing").isNull() | (F.struct(*_PRECEDENCE) > F.col("standing"))
+    return materialize(winners.join(standing, _KEY, "left").filter(is_newer).drop("standing"))
 
 
 def _tally(loans: DataFrame, sign: int, before: int = 0) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.circulation import archive, feed, loans, popularity, readers, timelines
+from lendlake.circulation import archive, feed, history, loans, popularity, readers, timelines
 from lendlake.defaults import LOAN_LIMIT_DAYS, YEAR_END, YEAR_START
+from lendlake.sources.batches import Batch
 from lendlake.sources.store import open_store
-from lendlake.sources.tables import batch_id, read_table, read_tables
+from lendlake.sources.tables import read_table, read_tables
 
 
 def long_loans(spark: SparkSession, data_dir: str, limit: int = LOAN_LIMIT_DAYS) -> DataFrame:
@@ -86,8 +87,7 @@ def loan_return_curve(spark: SparkSession, data_dir: str, report_day: date = YEA
 def merge_loan_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the desks' lendings, returns and corrections into the loan table."""
     store = open_store(spark, out_dir)
-    tables = read_tables(spark, data_dir, "book_reader", "loan_feed")
-    feed.merge_feed(store, *tables, batch_id(spark, data_dir, "loan_feed"))
+    feed.merge_feed(store, data_dir, Batch.of(spark, data_dir, "loan_feed"))
     return store.read("book_reader")
 
 
@@ -95,9 +95,8 @@ def refresh_loan_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Update the saved loan counts per book from the desk feed, without a recount."""
-    store, names = open_store(spark, out_dir), ("book_reader", "loan_feed")
-    ids = (batch_id(spark, data_dir, name) for name in names)
-    feed.refresh_counts(store, *read_tables(spark, data_dir, *names), *ids)
+    store = open_store(spark, out_dir)
+    feed.refresh_counts(store, data_dir, Batch.of(spark, data_dir, "loan_feed"))
     return store.read("loan_count")
 
 
@@ -106,5 +105,12 @@ def archive_returned_loans(
 ) -> DataFrame:
     """Move old returned loans into monthly archives, and show where every loan now is."""
     store = open_store(spark, out_dir)
-    archive.archive_loans(store, read_table(spark, data_dir, "book_reader"), cutoff)
+    archive.archive_loans(store, data_dir, cutoff)
     return archive.destinations(store)
+
+
+def loan_state_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save every version of every loan as ``loan_history``, with the period in which it held."""
+    store, tables = open_store(spark, out_dir), ("book_reader", "loan_feed")
+    store.commit({"loan_history": history.state_history(*read_tables(spark, data_dir, *tables))})
+    return store.read("loan_history")

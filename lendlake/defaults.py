@@ -11,5 +11,8 @@ AFTER_YEAR = 2016
 YEAR_START = date(2024, 1, 1)
 YEAR_END = date(2024, 12, 31)
 
+# The first day after the month that is being closed.
+CLOSING_DAY = date(2025, 2, 1)
+
 # A loan held for more days than this is long; its first and last day both count.
 LOAN_LIMIT_DAYS = 14

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that any URI that Spark can write to also works here."""
 
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def identity(spark: SparkSession, path: str) -> str:
-    """Text that stays the same for as long as a file or folder is left untouched."""
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark reads at ``path``, each by a name that changes when the file does."""
     system, location = locate(spark, path)
-    status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()}@{status.getModificationTime()}+{size}"
+    found = {}
+    for status in system.listStatus(location):
+        entry = status.getPath().toString()
+        if entry.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found |= data_files(spark, entry)
+        else:
+            found[f"{entry}@{status.getModificationTime()}+{status.getLen()}"] = entry
+    return dict(sorted(found.items()))
+
+
+def identity(spark: SparkSession, path: str) -> str:
+    """Text that stays the same for as long as the data files at ``path`` are left untouched."""
+    return sha256("\n".join(data_files(spark, path)).encode()).hexdigest()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

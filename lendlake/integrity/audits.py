@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.nulls import present, select_present
 from lendlake.functions.nulls import present, select_present
 from lendlake.operators.grouping import union_all
 from lendlake.operators.joins import lookup

@@ -12,6 +12,9 @@ from lendlake.operators.grouping import union_all
 from lendlake.operators.joins import is_small, natural_lookup
 from lendlake.operators.lineage import materialize
 from lendlake.schema import FOREIGN_KEYS, STORED_TABLES, parents, primary_key
+from lendlake.sources.batches import Batch
+from lendlake.sources.store import Store
+from lendlake.sources.tables import current_tables
 
 
 class Deletion(NamedTuple):
@@ -48,3 +51,19 @@ def cascade_delete(tables: Mapping[str, DataFrame], requests: DataFrame) -> Dele
         logs.append(log)
         remaining[name] = marked.filter(~is_deleted).select(table.columns)
     return Deletion(remaining, union_all(logs))
+
+
+def apply_withdrawals(store: Store, data_dir: str, requests: Batch) -> DataFrame:
+    """Carry out the requests that are new in one commit, and return its log, ``deleted_row``.
+
+    A saved table that loses nothing keeps its files.
+    """
+    tables = dict(zip(STORED_TABLES, current_tables(store, data_dir, *STORED_TABLES)))
+    if new := requests.unseen(store, "withdraw"):
+        remaining, log = cascade_delete(tables, new.read())
+        if saved := {name for name in remaining if name in store}:
+            log = store.prepare("deleted_row", log)
+            for name in saved - {name for name, in log.select("table_name").distinct().collect()}:
+                del remaining[name]
+        store.commit({**remaining, "deleted_row": log}, *new.run_ids("withdraw"))
+    return requests.outcome(store, "withdraw").read("deleted_row")

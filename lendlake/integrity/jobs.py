@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.integrity import audits, deletion, duplicates
 from lendlake.schema import STORED_TABLES, primary_key
-from lendlake.sources.store import open_store
-from lendlake.sources.tables import batch_id, read_library, read_table, read_tables
+from lendlake.sources.batches import Batch
+from lendlake.sources.store import Append, open_store
+from lendlake.sources.tables import current_tables, read_library, read_table
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +34,8 @@ def unreferenced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry out the withdrawal requests in all seven tables at once, and list what was deleted."""
-    store = open_store(spark, out_dir)
-    run_id = f"withdraw {batch_id(spark, data_dir, 'withdrawal')}"
-    if not store.has_run(run_id):
-        given = read_library(spark, data_dir)
-        tables = {name: store.read_or(name, table) for name, table in given.items()}
-        remaining, log = deletion.cascade_delete(tables, read_table(spark, data_dir, "withdrawal"))
-        store.commit({**remaining, "deleted_row": log}, run_id)
-    return store.after(run_id).read("deleted_row")
+    requests = Batch.of(spark, data_dir, "withdrawal")
+    return deletion.apply_withdrawals(open_store(spark, out_dir), data_dir, requests)
 
 
 def merge_duplicate_editions(
@@ -49,8 +44,7 @@ def merge_duplicate_editions(
     """Merge editions that were catalogued twice, moving their stock, loans and credits."""
     store, run_id = open_store(spark, out_dir), "merge editions"
     if not store.is_last_run(run_id):
-        names = ("book", "book_author", "book_reader")
-        tables = map(store.read_or, names, read_tables(spark, data_dir, *names))
+        tables = current_tables(store, data_dir, "book", "book_author", "book_reader")
         store.commit(duplicates.merge_editions(*tables)._asdict(), run_id)
     saved = map(store.read, duplicates.EditionMerge._fields)
     return duplicates.describe_merge(duplicates.EditionMerge(*saved))
@@ -59,8 +53,15 @@ def merge_duplicate_editions(
 def remove_repeated_loans(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save a loan history in which each loan counts once, and set the repeats aside."""
-    store, loans = open_store(spark, out_dir), read_table(spark, data_dir, "book_reader")
-    kept = store.prepare("distinct_loan", duplicates.distinct_loans(loans))
-    store.commit({"distinct_loan": kept, "repeated_loan": duplicates.repeated_loans(loans, kept)})
+    """Save the loans with each counted once, and set the repeats aside as ``repeated_loan``."""
+    store, run_id = open_store(spark, out_dir), "remove repeated loans"
+    (loans,) = current_tables(store, data_dir, "book_reader")
+    if not store.is_last_run(run_id):
+        kept = store.prepare("distinct_loan", duplicates.distinct_loans(loans))
+        tables = {
+            "book_reader": kept.select(loans.columns),
+            "distinct_loan": kept,
+            "repeated_loan": Append(duplicates.repeated_loans(loans, kept)),
+        }
+        store.commit(tables, run_id)
     return store.read("distinct_loan")

@@ -1,9 +1,10 @@
 """Load the branches' dump scripts, list their people, and search their catalogues."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendlake.catalogue.search import books_by_genre, genre_hits, in_search_order
-from lendlake.operators.grouping import union_all
+from lendlake.catalogue.search import genre_hits, in_search_order
+from lendlake.operators.lineage import materialize
 from lendlake.sources import sql_dump
 from lendlake.sources.store import Store
 from lendlake.wording import with_headings
@@ -23,7 +24,11 @@ def load_and_search(
         sql_dump.save_tables(store, sql_dump.read_rows(lines), run_id)
 
     catalogue = [store.read(name) for name in ("book", "genre", "publisher")]
-    first, second = (books_by_genre(*catalogue, genre, after_year) for genre in genres)
+    hits = materialize(genre_hits(*catalogue, genres, after_year))
+    shown = ("title", "publisher_name", "year_publication")
+    first, second = (
+        in_search_order(hits.filter(F.col("genre_name") == genre)).select(*shown) for genre in genres
+    )
     store.commit(
         {
             "author_listing": store.read("author").orderBy("dump_id", "author_id"),
@@ -32,7 +37,4 @@ def load_and_search(
             "second_search": with_headings(second, "books_by_genre"),
         }
     )
-    hits = union_all(genre_hits(*catalogue, genre, after_year) for genre in sorted(set(genres)))
-    return in_search_order(hits).select(
-        "dump_id", "book_id", "genre_name", "title", "publisher_name", "year_publication"
-    )
+    return in_search_order(hits).select("dump_id", "book_id", "genre_name", *shown)

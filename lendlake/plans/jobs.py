@@ -1,14 +1,16 @@
-"""The two main entry points."""
+"""The main entry points, each of which runs several jobs on one store."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import files
-from lendlake.defaults import AFTER_YEAR, FIRST_GENRE, SECOND_GENRE
-from lendlake.plans import branch_search
-from lendlake.plans.tasks import TASKS, run_tasks
+from lendlake.defaults import AFTER_YEAR, CLOSING_DAY, FIRST_GENRE, SECOND_GENRE
+from lendlake.plans import branch_search, upkeep
+from lendlake.plans.tasks import TASK_NUMBERS, Routine
+from lendlake.sources.batches import Batch
 from lendlake.sources.scripts import dump_path, read_dumps
 from lendlake.sources.store import open_store
-from lendlake.sources.tables import batch_id, read_library, read_table
 
 
 def load_and_search(
@@ -33,9 +35,33 @@ def run_all_tasks(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    tasks: tuple[int, ...] = tuple(TASKS),
+    tasks: tuple[int, ...] = TASK_NUMBERS,
+    restock: str = "restock_add",
+    stock_report: str = "stock_vs_mean",
+    delivery_id: str = "",
 ) -> DataFrame:
     """Run the four reports and the restock in order, resuming where an earlier run stopped."""
-    tables = read_library(spark, data_dir) | {"new_book": read_table(spark, data_dir, "new_book")}
-    delivery_id = batch_id(spark, data_dir, "new_book")
-    return run_tasks(open_store(spark, out_dir), tables, delivery_id, tasks)
+    store, delivery = open_store(spark, out_dir), Batch.of(spark, data_dir, "new_book", delivery_id)
+    return Routine(store, data_dir, delivery, restock, stock_report).run(tasks)
+
+
+def publish_task_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    restock: str = "restock_overwrite",
+    stock_report: str = "stock_vs_mean_by_title",
+    delivery_id: str = "",
+) -> DataFrame:
+    """Save all that the five tasks show, the catalogue before and after too, and number its lines."""
+    store, delivery = open_store(spark, out_dir), Batch.of(spark, data_dir, "new_book", delivery_id)
+    return Routine(store, data_dir, delivery, restock, stock_report).publish()
+
+
+def run_loan_upkeep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, closing_day: date = CLOSING_DAY
+) -> DataFrame:
+    """Carry a library through a month's closing, and list every loan that it then holds."""
+    store = open_store(spark, out_dir)
+    upkeep.close_month(store, data_dir, closing_day)
+    return upkeep.loans_held(store)

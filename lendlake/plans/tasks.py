@@ -1,86 +1,149 @@
 """The routine run: three reports, the restock, and the stock report on the new catalogue."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendlake import wording
-from lendlake.catalogue.stock import author_stockouts, stock_vs_mean
+from lendlake.catalogue.stock import author_stockouts, stock_vs_mean, stock_vs_mean_by_title
 from lendlake.circulation.loans import long_loans
 from lendlake.circulation.popularity import most_borrowed
 from lendlake.functions.numbers import sum_or_zero
+from lendlake.operators.changes import conform
 from lendlake.operators.grouping import union_all
 from lendlake.restocking import restock, rules
+from lendlake.schema import SCHEMAS, STORED_TABLES
+from lendlake.sources.batches import Batch
+from lendlake.sources.saved_tables import read_in_order
 from lendlake.sources.store import Store
+from lendlake.sources.tables import current_tables, version_of
 
 
-class Task(NamedTuple):
-    """A report on the ``inputs``, or the restock if there is no ``report``.
+class Section(NamedTuple):
+    """Something that a task shows: a sorted ``report`` on the ``inputs``, with these ``columns``."""
 
-    ``control`` is a SQL expression over the output; its sum lets two runs be compared at a glance.
-    """
-
-    name: str
-    report: Callable[..., DataFrame] | None
+    report: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    control: str
+    columns: tuple[str, ...]
+    follows_restock: bool = False
+
+
+def _catalogue(book: DataFrame) -> DataFrame:
+    return book.orderBy("book_id")
+
 
+def _stock_by_title(*tables: DataFrame) -> DataFrame:
+    return stock_vs_mean_by_title(*tables).orderBy(*_STOCK_COLUMNS)
 
-_RESTOCK = 4
-TASKS = {
-    1: Task("long_loans", long_loans, ("book_reader", "book", "reader"), "`Количество_дней`"),
-    2: Task(
-        "author_stockouts", author_stockouts, ("author", "book_author", "book"), "`Количество`"
+
+_BOOK_COLUMNS = tuple(SCHEMAS["book"].names)
+_STOCK_INPUTS = ("book", "genre", "publisher")
+_STOCK_COLUMNS = ("title", "genre_name", "publisher_name", "deviation")
+SECTIONS = {
+    "long_loans": Section(
+        long_loans, ("book_reader", "book", "reader"), ("title", "reader_name", "days")
+    ),
+    "author_stockouts": Section(
+        author_stockouts, ("author", "book_author", "book"), ("author_name", "out_of_stock")
     ),
-    3: Task("most_borrowed", most_borrowed, ("book_reader", "book", "publisher"), "`Количество`"),
-    _RESTOCK: Task("restock_add", None, ("book", "new_book", "publisher"), "available_numbers"),
-    5: Task(
-        "stock_vs_mean",
-        stock_vs_mean,
-        ("book", "genre", "publisher"),
-        f"startswith(`Отклонение`, '{wording.ABOVE_MEAN}')",
+    "most_borrowed": Section(
+        most_borrowed,
+        ("book_reader", "book", "publisher"),
+        ("title", "publisher_name", "year_publication", "loans"),
     ),
+    "catalogue_before": Section(_catalogue, ("book",), _BOOK_COLUMNS),
+    "catalogue_after": Section(_catalogue, ("book",), _BOOK_COLUMNS, follows_restock=True),
+    "stock_vs_mean": Section(stock_vs_mean, _STOCK_INPUTS, _STOCK_COLUMNS, follows_restock=True),
+    "stock_vs_mean_by_title": Section(
+        _stock_by_title, _STOCK_INPUTS, _STOCK_COLUMNS, follows_restock=True
+    ),
+}
+TASK_NUMBERS = (1, 2, 3, 4, 5)
+RESTOCKS = {
+    "restock_add": rules.add_by_title_and_year,
+    "restock_overwrite": rules.overwrite_by_title,
 }
+STOCK_REPORTS = ("stock_vs_mean", "stock_vs_mean_by_title")
+
+# For each task an expression over its output, whose sum lets two runs be compared at a glance.
+_CONTROLS = {
+    1: "days",
+    2: "out_of_stock",
+    3: "loans",
+    4: "available_numbers",
+    5: f"startswith(deviation, '{wording.ABOVE_MEAN}')",
+}
+_LINES = """
+    section string, line_no bigint, book_id bigint, title string, reader_name string, days double,
+    author_name string, out_of_stock string, genre_id bigint, genre_name string,
+    publisher_id bigint, publisher_name string, year_publication int, loans bigint,
+    available_numbers bigint, deviation string
+"""
 
 
-def run_tasks(
-    store: Store, tables: Mapping[str, DataFrame], delivery_id: str, chosen: Collection[int]
-) -> DataFrame:
-    """Run the chosen tasks in order, and return the size and control total of each saved output.
+class Routine:
+    """The five tasks around one delivery, with a choice of restock and of stock report.
 
-    A run is identified by its delivery. Each task commits its output together with the fact that
-    it finished, so a restart skips it. Tasks before the restock never see its effect, even if
-    they are run after it.
+    A section is committed together with the versions of the tables that it was made from, so a
+    restart skips it, and a change to any of them renews it. Tasks before the restock never see its
+    effect, even if they are run after it.
     """
-    if not chosen or not set(chosen) <= set(TASKS):
-        raise ValueError(f"choose among tasks {sorted(TASKS)}, not {sorted(chosen)}")
-    summaries = []
-    for number in sorted(set(chosen)):
-        task = TASKS[number]
-        view = store
-        if store.has_run(restocked := restock.run_id(delivery_id)):
-            view = store.after(restocked) if number > _RESTOCK else store.before(restocked)
-        current = {**tables, "book": view.read_or("book", tables["book"])}
-        output = _run(store, task, [current[name] for name in task.inputs], delivery_id)
-        summaries.append(
-            output.agg(
+
+    def __init__(
+        self, store: Store, data_dir: str, delivery: Batch, restock_job: str, stock_report: str
+    ):
+        for choice, choices in ((restock_job, RESTOCKS), (stock_report, STOCK_REPORTS)):
+            if choice not in choices:
+                raise ValueError(f"choose among {', '.join(choices)}, not {choice}")
+        self._store, self._data_dir, self._delivery = store, data_dir, delivery
+        self._tables = dict(zip(STORED_TABLES, current_tables(store, data_dir, *STORED_TABLES)))
+        names = ("long_loans", "author_stockouts", "most_borrowed", restock_job, stock_report)
+        self._names = dict(zip(TASK_NUMBERS, names))
+
+    def run(self, chosen: Collection[int]) -> DataFrame:
+        """Run the chosen tasks in order, and give the size and control total of each output."""
+        if not chosen or not set(chosen) <= set(TASK_NUMBERS):
+            raise ValueError(f"choose among tasks {TASK_NUMBERS}, not {sorted(chosen)}")
+        return union_all(
+            self._output(self._names[number]).agg(
                 F.lit(number).alias("task_no"),
-                F.lit(task.name).alias("task_name"),
+                F.lit(self._names[number]).alias("task_name"),
                 F.count("*").alias("row_count"),
-                sum_or_zero(F.expr(task.control).try_cast("long")).alias("control_total"),
+                sum_or_zero(F.expr(_CONTROLS[number]).try_cast("long")).alias("control_total"),
             )
+            for number in sorted(set(chosen))
         )
-    return union_all(summaries)
-
-
-def _run(store: Store, task: Task, inputs: list[DataFrame], delivery_id: str) -> DataFrame:
-    if task.report:
-        run_id, table = f"{task.name} {delivery_id}", task.name
-        if not store.has_run(run_id):
-            store.commit({table: wording.with_headings(task.report(*inputs), task.name)}, run_id)
-    else:
-        run_id, table = restock.run_id(delivery_id), "book"
-        restock.apply_delivery(store, *inputs, rules.add_by_title_and_year, delivery_id)
-    return store.after(run_id).read(table)
+
+    def publish(self) -> DataFrame:
+        """Run all tasks, save the catalogue on both sides of the restock, and read it all back."""
+        *reports, restock_job, stock_report = self._names.values()
+        steps = [*reports, "catalogue_before", restock_job, "catalogue_after", stock_report]
+        for name in steps:
+            self._output(name)
+        sections = (read_section(self._store, name) for name in steps if name in SECTIONS)
+        return union_all(conform(lines, StructType.fromDDL(_LINES)) for lines in sections)
+
+    def _output(self, name: str) -> DataFrame:
+        store = self._store
+        if name in RESTOCKS:
+            after = restock.apply_delivery(store, self._data_dir, self._delivery, RESTOCKS[name])
+            return after.read("book")
+
+        section = SECTIONS[name]
+        view = restock.around_delivery(store, self._delivery)[section.follows_restock]
+        versions = (version_of(view if table == "book" else store, table) for table in section.inputs)
+        run_id = " ".join((name, *versions))
+        if not store.has_run(run_id) or store.after(run_id).folders(name) != store.folders(name):
+            tables = self._tables | {"book": view.read_or("book", self._tables["book"])}
+            report = section.report(*(tables[table] for table in section.inputs))
+            store.commit({name: report.toDF(*wording.HEADINGS.get(name, section.columns))}, run_id)
+        return store.read(name).toDF(*section.columns)
+
+
+def read_section(store: Store, name: str) -> DataFrame:
+    """The lines of a saved section under their plain column names, with ``line_no`` from 1."""
+    lines = read_in_order(store, name).toDF("line_no", *SECTIONS[name].columns)
+    return lines.select(F.lit(name).alias("section"), "*")

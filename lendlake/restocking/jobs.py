@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.nulls import select_present
 from lendlake.operators.changes import before_after, insert, with_new_ids
 from lendlake.restocking import delivery, restock, rules
+from lendlake.sources.batches import Batch
 from lendlake.sources.store import Store, open_store
-from lendlake.sources.tables import batch_id, read_checked, read_table, read_tables
+from lendlake.sources.tables import read_checked, read_tables
 
 
 def stage_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,64 +89,82 @@ def register_new_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restock_add(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    delivery_id: str = "",
 ) -> DataFrame:
     """Add copies to the books with each line's title and year, and catalogue the other lines."""
-    store = open_store(spark, out_dir)
-    return _apply(store, data_dir, rules.add_by_title_and_year, strict).read("book")
+    rule = rules.add_by_title_and_year
+    return _apply(spark, data_dir, out_dir, rule, delivery_id, strict).read("book")
 
 
 def restock_by_edition(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    delivery_id: str = "",
 ) -> DataFrame:
     """Add copies only to the very edition delivered, and catalogue the other lines."""
-    return _apply(open_store(spark, out_dir), data_dir, rules.add_by_edition, strict).read("book")
+    return _apply(spark, data_dir, out_dir, rules.add_by_edition, delivery_id, strict).read("book")
 
 
 def restock_overwrite(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    delivery_id: str = "",
 ) -> DataFrame:
     """Overwrite the stock of known titles, and catalogue all lines of new titles."""
-    store = open_store(spark, out_dir)
-    return _apply(store, data_dir, rules.overwrite_by_title, strict).read("book")
+    rule = rules.overwrite_by_title
+    return _apply(spark, data_dir, out_dir, rule, delivery_id, strict).read("book")
 
 
 def append_returning_ids(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    delivery_id: str = "",
 ) -> DataFrame:
     """Catalogue every delivery line as a new book, and return the books with their ids."""
-    return _apply(open_store(spark, out_dir), data_dir, rules.append_all, strict).read("added_book")
+    after = _apply(spark, data_dir, out_dir, rules.append_all, delivery_id, strict)
+    return after.read("added_book")
 
 
 def restock_before_after(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_id: str = ""
 ) -> DataFrame:
     """Run the adding restock, and show the catalogue before and after it."""
-    return _record(open_store(spark, out_dir), data_dir, rules.add_by_title_and_year)
+    return _record(_apply(spark, data_dir, out_dir, rules.add_by_title_and_year, delivery_id))
 
 
 def overwrite_before_after(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_id: str = ""
 ) -> DataFrame:
     """Run the overwriting restock, and show the catalogue before and after it."""
-    return _record(open_store(spark, out_dir), data_dir, rules.overwrite_by_title)
+    return _record(_apply(spark, data_dir, out_dir, rules.overwrite_by_title, delivery_id))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "book", "new_book", "publisher")
 
 
-def _apply(store: Store, data_dir: str, rule: rules.Rule, strict: bool = False) -> Store:
-    """Apply the folder's delivery at most once, and return the store as that left it."""
-    delivery_id = batch_id(store.spark, data_dir, "new_book")
-    restock.apply_delivery(store, *_inputs(store.spark, data_dir), rule, delivery_id, strict)
-    return store.after(restock.run_id(delivery_id))
+def _apply(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    rule: rules.Rule,
+    delivery_id: str,
+    strict: bool = False,
+) -> Store:
+    lines = Batch.of(spark, data_dir, "new_book", delivery_id)
+    return restock.apply_delivery(open_store(spark, out_dir), data_dir, lines, rule, strict)
 
 
-def _record(store: Store, data_dir: str, rule: rules.Rule) -> DataFrame:
-    book = read_table(store.spark, data_dir, "book")
-    if "book" not in store:
-        store.commit({"book": book})
-    after = _apply(store, data_dir, rule)
+def _record(after: Store) -> DataFrame:
     before = after.at(after.version - 1)
-    return before_after(before.read_or("book", book), after.read("book")).drop("book_id")
+    return before_after(before.read("book"), after.read("book")).drop("book_id")

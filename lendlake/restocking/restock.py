@@ -9,16 +9,23 @@ from lendlake.operators.changes import conform, insert, with_new_ids
 from lendlake.restocking.delivery import unmatched_lines, with_publisher_id
 from lendlake.restocking.rules import Rule
 from lendlake.schema import SCHEMAS
+from lendlake.sources.batches import Batch
 from lendlake.sources.store import Store
+from lendlake.sources.tables import copy_run_id, current_tables
 
 # New books are numbered in this order, so that ids do not depend on how the delivery is split.
 LINE_ORDER = ["title", "publisher_name", "year_publication", "amount"]
+_PURPOSE = "restock"
 
 
 class UnknownPublisherError(ValueError):
     """A strict restock met a line to be catalogued whose publisher is not known."""
 
 
+class OtherRuleError(ValueError):
+    """The delivery is already in the catalogue, by another rule than the one asked for."""
+
+
 class Restock(NamedTuple):
     """The whole ``catalogue`` afterwards, the books ``added``, and the lines ``rejected``."""
 
@@ -46,32 +53,37 @@ def stage_delivery(store: Store, delivery: DataFrame) -> DataFrame:
 
 
 def apply_delivery(
-    store: Store,
-    book: DataFrame,
-    delivery: DataFrame,
-    publisher: DataFrame,
-    rule: Rule,
-    delivery_id: str,
-    strict: bool = False,
-) -> None:
-    """Stage a delivery and save the restocked catalogue, once per ``delivery_id``.
-
-    ``book`` is the starting point if the store has no catalogue yet. The tables ``book``,
-    ``added_book`` and ``rejected_line`` are published together. With ``strict``, a line that
-    would be rejected raises an error before the store is touched.
+    store: Store, data_dir: str, delivery: Batch, rule: Rule, strict: bool = False
+) -> Store:
+    """Stage and apply the part of a delivery that is new, and return the store as that left it.
+
+    The catalogue is the store's, or if it has none the data folder's, which is saved first. Then
+    ``book``, ``added_book`` and ``rejected_line`` are published together. With ``strict``, a line
+    that would be rejected raises an error before the store is touched.
     """
-    if store.has_run(run_id(delivery_id)):
-        return
-    book = store.read_or("book", book)
-    if strict:
-        lines = rule(book, delivery, publisher).lines
-        if line := unmatched_lines(lines, publisher, ["publisher_name"]).first():
-            raise UnknownPublisherError(f"unknown publisher in delivery line {line.asDict()}")
-    catalogue, added, rejected = restock(book, stage_delivery(store, delivery), publisher, rule)
-    tables = {"book": catalogue, "added_book": added, "rejected_line": rejected}
-    store.commit(tables, run_id(delivery_id))
-
-
-def run_id(delivery_id: str) -> str:
-    """The name under which a store remembers that a delivery was applied, by whichever rule."""
-    return f"restock {delivery_id}"
+    book, publisher = current_tables(store, data_dir, "book", "publisher")
+    if new := delivery.unseen(store, _PURPOSE):
+        if strict:
+            lines = rule(book, new.read(), publisher).lines
+            if line := unmatched_lines(lines, publisher, ["publisher_name"]).first():
+                raise UnknownPublisherError(f"unknown publisher in delivery line {line.asDict()}")
+        if "book" in store:
+            store.commit({"new_book": new.read()})
+        else:
+            store.commit({"new_book": new.read(), "book": book}, copy_run_id("book"))
+        catalogue, added, rejected = restock(book, store.read("new_book"), publisher, rule)
+        tables = {"book": catalogue, "added_book": added, "rejected_line": rejected}
+        store.notes["restock rule"] = rule.__name__
+        store.commit(tables, *new.run_ids(_PURPOSE))
+    after = delivery.outcome(store, _PURPOSE)
+    if (applied := after.notes["restock rule"]) != rule.__name__:
+        raise OtherRuleError(f"the delivery was applied by {applied}, not by {rule.__name__}")
+    return after
+
+
+def around_delivery(store: Store, delivery: Batch) -> tuple[Store, Store]:
+    """The store just before and just after a delivery; both as it is now if that is yet to come."""
+    if delivery.unseen(store, _PURPOSE):
+        return store, store
+    after = delivery.outcome(store, _PURPOSE)
+    return after.at(after.version - 1), after

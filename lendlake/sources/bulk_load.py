@@ -1,27 +1,34 @@
 """Loading whole tables into a store, and describing what arrived there."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.integrity.audits import key_violations
 from lendlake.operators.grouping import union_all
-from lendlake.schema import primary_key
+from lendlake.schema import STORED_TABLES, primary_key
 from lendlake.sources.store import Store
+from lendlake.sources.tables import take_files
 
 
 class PrimaryKeyError(ValueError):
     """A table to be loaded has a null or repeated primary key."""
 
 
-def load(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Replace the tables in one commit, unless any of them has a faulty primary key."""
+def load(store: Store, data_dir: str, *run_ids: str) -> None:
+    """Start the store afresh from a folder's files, unless a table has a faulty primary key.
+
+    Whatever was derived from earlier tables, and the record of batches applied to them, stays
+    behind in the earlier versions.
+    """
+    store.start_afresh()
+    tables = {name: take_files(store, data_dir, name) for name in STORED_TABLES}
     if fault := key_violations(tables, [(name, primary_key(name)) for name in tables]).first():
         raise PrimaryKeyError(
             f"{fault.table_name}.{fault.key_column} is {fault.key_value} in {fault.row_count} rows"
         )
-    store.commit(tables)
+    store.commit(tables, *run_ids)
 
 
 def profile(store: Store, names: Iterable[str]) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.schema import SCHEMAS, STORED_TABLES
-from lendlake.sources import bulk_load, pooling, sql_dump
+from lendlake.sources import bulk_load, dump_export, pooling, sql_dump
 from lendlake.sources.scripts import read_dumps
-from lendlake.sources.store import Append, open_store
-from lendlake.sources.tables import read_checked, read_table
+from lendlake.sources.store import Append, Store, open_store
+from lendlake.sources.tables import current_tables, read_checked, read_table
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str = "book_reader") -> DataFrame:
@@ -19,7 +19,7 @@ def save_table(
 ) -> DataFrame:
     """Save one table as a new version of the store, and read it back."""
     store = open_store(spark, out_dir)
-    store.commit({table: read_checked(spark, data_dir, table)})
+    store.commit({table: _checked(store, data_dir, table)})
     return store.read(table)
 
 
@@ -27,8 +27,12 @@ def recreate_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "book_author"
 ) -> DataFrame:
     """Drop a saved table, create it empty with its declared schema, and fill it again."""
-    store, rows = open_store(spark, out_dir), read_checked(spark, data_dir, table)
-    store.commit({table: SCHEMAS[table]})
+    store, emptied = open_store(spark, out_dir), f"empty {table}"
+    # After a stop between the two commits, the rows are in the version before.
+    source = store.at(store.version - 1) if store.is_last_run(emptied) else store
+    rows = _checked(source, data_dir, table)
+    if source is store:
+        store.commit({table: SCHEMAS[table]}, emptied)
     store.commit({table: Append(rows)})
     return store.read(table)
 
@@ -36,7 +40,7 @@ def recreate_table(
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check and load the seven tables, and profile their columns as stored."""
     store = open_store(spark, out_dir)
-    bulk_load.load(store, {name: read_checked(spark, data_dir, name) for name in STORED_TABLES})
+    bulk_load.load(store, data_dir)
     return bulk_load.profile(store, STORED_TABLES)
 
 
@@ -55,7 +59,22 @@ def check_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the dump scripts as one library that all jobs can read, and list each branch's ids."""
     store, rows = open_store(spark, out_dir), sql_dump.read_rows(read_dumps(spark, data_dir))
-    ranges = store.prepare("branch_ids", pooling.id_ranges(rows))
-    tables = {name: pooling.pooled_table(rows, ranges, name) for name in STORED_TABLES}
-    store.commit({**tables, "branch_ids": ranges, "rejected_dump_line": sql_dump.rejected(rows)})
+    pooling.save_pooled(store, rows)
     return store.read("branch_ids")
+
+
+def export_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven tables as a dump script that the load accepts, and list its rows."""
+    store = open_store(spark, out_dir)
+    tables = current_tables(store, data_dir, *STORED_TABLES)
+    dump_export.export(store, dict(zip(STORED_TABLES, tables)))
+    return store.read("exported_row")
+
+
+def _checked(store: Store, data_dir: str, table: str) -> DataFrame:
+    """A table with the changes saved so far. If it still comes from files, those are checked."""
+    if table not in STORED_TABLES:
+        return read_checked(store.spark, data_dir, table)
+    if table not in store and table not in Store(store.spark, data_dir):
+        read_checked(store.spark, data_dir, table)
+    return current_tables(store, data_dir, table)[0]

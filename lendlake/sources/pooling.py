@@ -1,19 +1,46 @@
 """Making one library out of the branches' dumps, so that every other job can run on them.
 
 Each script numbers its rows from 1. Pooling gives each branch its own range of ids in every table,
-and shifts keys and references into it. Nothing is merged: a genre that two branches list stays two
-rows. A single script keeps its ids.
+and shifts keys and references into it. Genres and publishers are code lists, so those with exactly
+the same name then become the one with the lowest id. Books and people are never merged.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.nulls import present
-from lendlake.operators.joins import lookup
+from lendlake.operators.changes import update_from
+from lendlake.operators.grouping import union_all, with_aggregates
+from lendlake.operators.joins import natural_lookup
 from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_running
 from lendlake.schema import STORED_TABLES, parents, primary_key
-from lendlake.sources.sql_dump import typed_table
+from lendlake.sources.sql_dump import rejected, typed_table
+from lendlake.sources.store import Store
+
+_CODE_LISTS = ("genre", "publisher")
+
+
+def save_pooled(store: Store, rows: DataFrame) -> None:
+    """Start the store afresh with the pooled tables, ``branch_ids`` and two quarantine tables.
+
+    ``broken_reference`` lists the references that point outside their own branch's rows. They are
+    null in the pooled tables, where they would otherwise point into another branch.
+    """
+    store.start_afresh()
+    ranges = store.prepare("branch_ids", id_ranges(rows))
+    tables, broken = {}, []
+    for name in STORED_TABLES:
+        tables[name], references = _shifted(rows, ranges, name)
+        broken += [references] if parents(name) else []
+    for name in _CODE_LISTS:
+        key, label = primary_key(name), f"{name}_name"
+        first = with_aggregates(tables[name].filter(present(label)), [label], merged_id=F.min(key))
+        repeats = materialize(first.filter(f"{key} <> merged_id").select(key, "merged_id"))
+        tables[name] = tables[name].join(repeats, key, "anti")
+        tables["book"] = update_from(tables["book"], repeats, key, **{key: F.col("merged_id")})
+    quarantine = {"rejected_dump_line": rejected(rows), "broken_reference": union_all(broken)}
+    store.commit({**tables, "branch_ids": ranges, **quarantine})
 
 
 def id_ranges(rows: DataFrame) -> DataFrame:
@@ -27,16 +54,22 @@ def id_ranges(rows: DataFrame) -> DataFrame:
     return ends.selectExpr("dump_id", "table_name", "last_id - ids + 1 AS first_id", "last_id")
 
 
-def pooled_table(rows: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
-    """One stored table of all branches.
-
-    A reference beyond its own branch's range becomes null rather than point into another branch.
-    """
-    table = typed = typed_table(rows, name)
+def _shifted(rows: DataFrame, ranges: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """One stored table of all branches with its ids in their ranges, and the broken references."""
+    typed, bounds, shifted, broken = typed_table(rows, name), [], {}, []
     for target in (name, *parents(name)):
-        key, offset = primary_key(target), F.col("first_id") - 1
-        own_range = ranges.filter(F.col("table_name") == target).drop("table_name")
-        shifted = F.when(F.col(key).between(1, F.col("last_id") - offset), F.col(key) + offset)
-        located = lookup(table, own_range, "dump_id", "left", keys_from=typed)
-        table = located.withColumn(key, shifted).select(typed.columns)
-    return table.drop("dump_id")
+        key, offset, last = primary_key(target), f"{target}_offset", f"{target}_last"
+        own = ranges.filter(F.col("table_name") == target)
+        bounds.append(own.selectExpr("dump_id", f"first_id - 1 AS {offset}", f"last_id AS {last}"))
+        is_within = F.col(key).between(1, F.col(last) - F.col(offset))
+        shifted[key] = F.when(is_within, F.col(key) + F.col(offset))
+        written = F.struct(F.lit(key).alias("column_name"), F.col(key).alias("written_value"))
+        broken.append(F.when(present(key) & shifted[key].isNull(), written))
+    located = natural_lookup(typed, *bounds, how="left")
+    references = located.select(
+        "dump_id",
+        F.lit(name).alias("table_name"),
+        shifted[primary_key(name)].alias("row_id"),
+        F.inline(F.array_compact(F.array(*broken))),
+    )
+    return located.withColumns(shifted).select(typed.columns).drop("dump_id"), references

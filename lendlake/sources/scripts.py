@@ -12,13 +12,15 @@ from lendlake.sources.tables import read_table, table_path
 
 
 def read_scripts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.sql`` files of a folder as ``dump_line`` rows, numbered from 1 in order of name.
+    """The ``*.sql`` entries of a folder as ``dump_line`` rows, numbered from 1 in order of name.
 
-    A large file is read in splits, whose lines are numbered on from the splits before them.
+    An entry is a file, or a folder with the parts of one script in order of name, as an export
+    writes them. A large file is read in splits, whose lines are numbered on from those before them.
     """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.sql").select(
-        F.col("_metadata.file_path").alias("script"),
-        F.col("_metadata.file_block_start").alias("split"),
+    path = F.col("_metadata.file_path")
+    lines = spark.read.text(f"{folder}/*.sql", lineSep="\n").select(
+        F.regexp_replace(path, r"(?<=\.sql)/[^/]*$", "").alias("script"),
+        F.struct(path, "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )

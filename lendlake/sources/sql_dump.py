@@ -45,7 +45,7 @@ def read_rows(lines: DataFrame) -> DataFrame:
     """Every row line with its ``table_name``, ``row_id``, ``columns`` and SQL ``literals``.
 
     ``fault`` says why a line is rejected. ``row_id`` is null for rejected lines and for rows
-    discarded by a later DROP.
+    discarded by a later DROP. A sound line has a ``name_fault`` if its table or a column is unknown.
     """
     blocks = shuffle_partitions(lines.sparkSession) * _BLOCKS_PER_PARTITION
     block_lines = lines.count() // blocks + 1
@@ -70,7 +70,8 @@ def read_rows(lines: DataFrame) -> DataFrame:
         "columns",
         "literals",
         "fault",
-        F.when(present("fault"), F.col("line_text")).alias("line_text"),
+        "name_fault",
+        F.when(present("fault") | present("name_fault"), F.col("line_text")).alias("line_text"),
     )
     # Sorted files let the reader of one table skip the rows of the others.
     return materialize(rows.sortWithinPartitions("table_name"))
@@ -84,12 +85,20 @@ def loaded_values(rows: DataFrame) -> DataFrame:
 
 
 def load_summary(rows: DataFrame) -> DataFrame:
-    """Per script and table, how many row lines were loaded, discarded by a DROP, or rejected."""
+    """Per script and table, how many row lines were loaded, discarded by a DROP, or rejected.
+
+    Rows of a table that the library does not have are rejected. ``incomplete`` counts the loaded
+    rows that lose a value, because its column is unknown.
+    """
+    rows = _with_name_faults(rows)
+    is_incomplete = F.equal_null("fault", F.lit("unknown_column"))
+    is_rejected = present("fault") & ~is_incomplete
     return rows.groupBy("dump_id", "table_name").agg(
-        F.count("row_id").alias("loaded"),
-        F.count_if(F.isnull("row_id") & F.isnull("fault")).alias("discarded"),
-        F.count("fault").alias("rejected"),
-        F.min(F.when(present("fault"), F.col("line_no"))).alias("first_rejected_line"),
+        F.count_if(present("row_id") & ~is_rejected).alias("loaded"),
+        F.count_if(F.isnull("row_id") & ~is_rejected).alias("discarded"),
+        F.count_if(is_rejected).alias("rejected"),
+        F.min(F.when(is_rejected, F.col("line_no"))).alias("first_rejected_line"),
+        F.count_if(is_incomplete).alias("incomplete"),
     )
 
 
@@ -111,13 +120,27 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The lines to quarantine, with their place in the script and their ``fault``."""
-    return rows.filter(present("fault")).select("dump_id", "line_no", "line_text", "fault")
+    faulty = _with_name_faults(rows).filter(present("fault"))
+    return faulty.select("dump_id", "line_no", "line_text", "fault")
 
 
-def save_tables(store: Store, rows: DataFrame, run_id: str | None = None) -> None:
-    """Replace the seven tables and the quarantine table ``rejected_dump_line`` in one commit."""
+def save_tables(store: Store, rows: DataFrame, *run_ids: str) -> None:
+    """Start the store afresh with the seven tables and the quarantine ``rejected_dump_line``."""
     tables = {name: typed_table(rows, name) for name in STORED_TABLES}
-    store.commit({**tables, "rejected_dump_line": rejected(rows)}, run_id)
+    store.start_afresh()
+    store.commit({**tables, "rejected_dump_line": rejected(rows)}, *run_ids)
+
+
+def _with_name_faults(rows: DataFrame) -> DataFrame:
+    surviving = F.when(present("row_id"), F.col("name_fault"))
+    return rows.withColumn("fault", F.coalesce("fault", surviving))
+
+
+def _name_fault(columns: Column) -> Column:
+    """Why the typed tables cannot take all the values of a statement, if they cannot."""
+    known = F.create_map(*(F.lit(x) for t in STORED_TABLES for x in (t, SCHEMAS[t].names[1:])))
+    strangers = F.array_except(columns, F.try_element_at(known, "table_name"))
+    return F.when(strangers.isNull(), "unknown_table").when(F.size(strangers) > 0, "unknown_column")
 
 
 def _scan(lines: DataFrame, block_lines: int) -> DataFrame:
@@ -161,6 +184,7 @@ def _statements(scanned: DataFrame, block_lines: int) -> DataFrame:
         .fillna(0, "dropped_through")
     )
     surviving = F.col("ends_at") - F.greatest("starts_after", "dropped_through")
+    columns = F.regexp_extract_all("column_list", F.lit(_NAME), 0)
     return with_running(
         statements,
         {"last_id": (F.sum, F.greatest(surviving, F.lit(0)))},
@@ -171,7 +195,8 @@ def _statements(scanned: DataFrame, block_lines: int) -> DataFrame:
         "dump_id",
         "header_no",
         "table_name",
-        F.regexp_extract_all("column_list", F.lit(_NAME), 0).alias("columns"),
+        columns.alias("columns"),
+        _name_fault(columns).alias("name_fault"),
         "dropped_through",
         (F.col("last_id") - F.col("ends_at")).alias("id_shift"),
     )

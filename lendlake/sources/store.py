@@ -11,9 +11,11 @@ Nothing is ever deleted, so earlier versions stay readable.
 """
 
 import json
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -24,14 +26,30 @@ from lendlake import files
 from lendlake.operators.grouping import union_all
 from lendlake.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table, optionally ``in_place_of`` that many of its newest folders."""
+    """Rows to add to a table, optionally in place of some that it has.
+
+    They replace its ``in_place_of`` newest folders, and the data files named in ``without_files``.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
     in_place_of: int = 0
+    without_files: Collection[str] = ()
+
+
+@dataclass(frozen=True)
+class Text:
+    """One column of lines, to be saved as UTF-8 text files and not as Parquet."""
+
+    lines: DataFrame
+
+
+Content = DataFrame | Append | Text | StructType
 
 
 class Store:
@@ -39,16 +57,18 @@ class Store:
 
     The view moves forward only with its own commits. If another writer has committed in the
     meantime, ``commit`` raises ``FileExistsError`` rather than lose that writer's change.
+    ``notes`` holds small facts that jobs leave for each other; every commit saves them.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root
         self.version = self._latest_version() if version is None else version
-        self._tables, self._runs, self._prepared = {}, {}, {}
+        self._tables, self._runs, self.notes, self._prepared = {}, {}, {}, {}
         if self.version:
             listing = json.loads(files.read_text(spark, self._version_path(self.version)))
             self._tables, self._runs = listing["tables"], listing["runs"]
+            self.notes = listing.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -65,30 +85,30 @@ class Store:
         """The store as it was at an earlier version."""
         return Store(self.spark, self.root, version)
 
-    def before(self, run_id: str) -> "Store":
-        """The store as it was just before a run committed."""
-        return self.at(self._runs[run_id]["version"] - 1)
-
-    def after(self, run_id: str) -> "Store":
-        """The store as a run left it."""
-        return self.at(self._runs[run_id]["version"])
+    def after(self, *run_ids: str) -> "Store":
+        """The store as the last of these runs left it."""
+        return self.at(max(self._runs[run_id]["version"] for run_id in run_ids))
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, oldest first."""
+        """The folders that make up a table, oldest first; of one partly replaced, its files."""
         folders = self._tables[name]["folders"] if name in self else []
         return [f"{self.root}/{folder}" for folder in folders]
 
     def read(self, name: str, newest: int | None = None) -> DataFrame:
         """A saved table, or only the rows in its ``newest`` folders."""
-        schema, folders = self._schema(name), self.folders(name)
-        if newest:
-            folders = folders[-newest:]
-        if not folders:
+        schema, entry = self._schema(name), self._tables[name]
+        paths = entry["folders"][-newest:] if newest else entry["folders"]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        if self._tables[name]["partition_by"]:
-            return union_all(reader.parquet(folder) for folder in folders)
-        return reader.parquet(*folders)
+
+        def load(group: Collection[str], **options: str) -> DataFrame:
+            full_paths = [f"{self.root}/{path}" for path in group]
+            return self.spark.read.load(full_paths, entry.get("format", "parquet"), schema, **options)
+
+        if not entry["partition_by"]:
+            return load(paths)
+        by_folder = groupby(paths, lambda path: "/".join(path.split("/")[:3]))
+        return union_all(load(group, basePath=f"{self.root}/{base}") for base, group in by_folder)
 
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         """A saved table, or ``default`` if none of that name has been saved yet."""
@@ -107,16 +127,15 @@ class Store:
         self._prepared[table] = folder
         return table
 
-    def commit(
-        self,
-        tables: Mapping[str, DataFrame | Append | StructType],
-        run_id: str | None = None,
-        step: int = 0,
-    ) -> None:
+    def start_afresh(self) -> None:
+        """Leave all tables, runs and notes so far out of the next commit, as a new load must."""
+        self._tables, self._runs, self.notes = {}, {}, {"started_in_version": self.version + 1}
+
+    def commit(self, tables: Mapping[str, Content], *run_ids: str, step: int = 0) -> None:
         """Write the tables side by side and publish them as one new version.
 
         A DataFrame replaces the table of its name, and a bare schema recreates it empty. Tables
-        that are not named stay as they are. ``run_id`` and ``step`` are recorded for ``has_run``.
+        that are not named stay as they are. ``run_ids`` and ``step`` are recorded for ``has_run``.
         """
         with ThreadPoolExecutor() as pool:
             writes = {
@@ -126,32 +145,46 @@ class Store:
         run = {"step": step, "version": self.version + 1}
         listing = {
             "tables": self._tables | {name: done.result() for name, done in writes.items()},
-            "runs": self._runs | ({run_id: run} if run_id else {}),
+            "runs": self._runs | dict.fromkeys(run_ids, run),
+            "notes": self.notes,
         }
         files.publish_text(self.spark, self._version_path(self.version + 1), json.dumps(listing))
         self._tables, self._runs = listing["tables"], listing["runs"]
         self.version += 1
 
-    def _write(self, name: str, content: DataFrame | Append | StructType) -> dict:
-        folders, partition_by = [], None
+    def _write(self, name: str, content: Content) -> dict:
+        folders, partition_by, form = [], None, "parquet"
+        if isinstance(content, Text):
+            content, form = content.lines, "text"
         if isinstance(content, Append):
             earlier = self._tables[name]["folders"] if name in self else []
             if earlier and content.rows.schema.toNullable() != self._schema(name).toNullable():
                 raise ValueError(f"cannot append {content.rows.dtypes} to table {name}")
-            folders = earlier[: len(earlier) - content.in_place_of]
+            for folder in earlier[: len(earlier) - content.in_place_of]:
+                folders += self._without(folder, content.without_files)
             content, partition_by = content.rows, content.partition_by
         if isinstance(content, DataFrame):
             prepared = self._prepared.get(content)
-            folders.append(prepared or self._new_folder(name, content, partition_by))
+            folders.append(prepared or self._new_folder(name, content, partition_by, form))
             content = content.schema
-        return {"folders": folders, "schema": content.jsonValue(), "partition_by": partition_by}
+        schema = content.jsonValue()
+        return {"folders": folders, "schema": schema, "partition_by": partition_by, "format": form}
+
+    def _without(self, folder: str, unwanted: Collection[str]) -> list[str]:
+        """The folder, or if it holds unwanted files then its others."""
+        if not any(path.startswith(folder) for path in unwanted):
+            return [folder]
+        paths = map(path_in_store, files.data_files(self.spark, f"{self.root}/{folder}").values())
+        return [path for path in paths if path not in unwanted]
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _new_folder(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _new_folder(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, form: str = "parquet"
+    ) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        rows.write.save(f"{self.root}/{folder}", form, partitionBy=partition_by)
         return folder
 
     def _version_path(self, version: int) -> str:
@@ -168,6 +201,14 @@ class Store:
         return version
 
 
+def path_in_store(uri: str) -> str:
+    """The path of a saved file from the root of its store."""
+    return "".join(uri.rpartition("/tables/")[1:]).lstrip("/")
+
+
 def open_store(spark: SparkSession, out_dir: str | None) -> Store:
     """The store in ``out_dir``, or a new one in the cluster's shared folder."""
-    return Store(spark, out_dir or f"{shared_dir(spark)}/lendlake-output/{uuid4().hex}")
+    if not out_dir:
+        out_dir = f"{shared_dir(spark)}/lendlake-output/{uuid4().hex}"
+        log.info("saving to a new store in %s", out_dir)
+    return Store(spark, out_dir)

@@ -5,6 +5,8 @@ folder, its current version of the seven stored tables is read instead. Incoming
 delivery or the desk feed, always comes from the files.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import files
@@ -16,6 +18,10 @@ class SchemaMismatchError(ValueError):
     """A table does not have the declared columns and types."""
 
 
+class ChangedInputError(ValueError):
+    """A table in the data folder is no longer the one that a store started from."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the files of a table lie."""
     return f"{data_dir}/{name}.parquet"
@@ -23,11 +29,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables with their declared schemas, in the order named and as of one moment."""
-    store = Store(spark, data_dir)
-    return [
-        _read_saved(store, name) if _is_saved(store, name) else _read_files(spark, data_dir, name)
-        for name in names
-    ]
+    saved = Store(spark, data_dir)
+    return [_read(saved, name) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,11 +56,69 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_files(spark, data_dir, name)
 
 
-def batch_id(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A name for the present content of a table, by which a retry is told from a new batch."""
-    store = Store(spark, data_dir)
-    paths = store.folders(name) if _is_saved(store, name) else [table_path(data_dir, name)]
-    return " ".join(files.identity(spark, path) for path in paths)
+def current_tables(store: Store, data_dir: str, *names: str) -> list[DataFrame]:
+    """The tables that a job works on when it saves to ``store``: its own, else the data folder's.
+
+    The store notes what each table started from. Other rows in their place would be ignored
+    without a word, so they are refused.
+    """
+    saved, tables = Store(store.spark, data_dir), []
+    for name in names:
+        if name in store:
+            _check_origin(store, saved, name)
+            tables.append(_read_saved(store, name))
+        else:
+            store.notes[f"origin of {name}"] = _origin(saved, name)
+            tables.append(_read(saved, name))
+    return tables
+
+
+def take_files(store: Store, data_dir: str, name: str) -> DataFrame:
+    """``read_checked``, noting these files as what the store's table starts from."""
+    table, path = read_checked(store.spark, data_dir, name), table_path(data_dir, name)
+    store.notes[f"origin of {name}"] = {path: files.identity(store.spark, path)}
+    return table
+
+
+def version_of(store: Store, name: str) -> str:
+    """A name for what ``current_tables`` gave, which changes whenever that table does."""
+    folders, copied = store.folders(name), copy_run_id(name)
+    is_copy = store.has_run(copied) and store.after(copied).folders(name) == folders
+    parts = store.notes[f"origin of {name}"].values() if is_copy or name not in store else folders
+    return sha256(" ".join(part.removeprefix(store.root) for part in parts).encode()).hexdigest()
+
+
+def copy_run_id(name: str) -> str:
+    """What to commit along with a table that is saved just as it was given."""
+    return f"copy {name}"
+
+
+def _origin(saved: Store, name: str) -> dict[str, str]:
+    paths = saved.folders(name) if _is_saved(saved, name) else [table_path(saved.root, name)]
+    return {path: files.identity(saved.spark, path) for path in paths}
+
+
+def _check_origin(store: Store, saved: Store, name: str) -> None:
+    spark, origin = store.spark, store.notes.get(f"origin of {name}")
+    if not origin or _is_saved(saved, name) or not files.exists(spark, table_path(saved.root, name)):
+        return
+    if set(_origin(saved, name).values()) == set(origin.values()):
+        return
+    # The same rows in another folder are fine, which can be told while the first files last.
+    if all(files.exists(spark, at) and files.identity(spark, at) == origin[at] for at in origin):
+        first, given = spark.read.schema(SCHEMAS[name]).parquet(*origin), _read(saved, name)
+        if first.exceptAll(given).union(given.exceptAll(first)).isEmpty():
+            return
+    raise ChangedInputError(
+        f"{name} in {saved.root} is not what {store.root} started from: run load_tables to start "
+        "afresh, or take the table out of the data folder to go on with the saved one"
+    )
+
+
+def _read(saved: Store, name: str) -> DataFrame:
+    if _is_saved(saved, name):
+        return _read_saved(saved, name)
+    return _read_files(saved.spark, saved.root, name)
 
 
 def _is_saved(store: Store, name: str) -> bool:

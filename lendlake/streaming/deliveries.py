@@ -5,30 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake.operators.joins import lookup
+from lendlake.operators.lineage import materialize
+from lendlake.operators.pruning import clustered, within_ranges_of
 from lendlake.restocking.delivery import TITLE_AND_YEAR, unmatched_lines
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import Changes, LiveTable, save_batches
 
 STOCK_LEDGER = LiveTable("stock_ledger", key=("book_id",), summed=True)
+TITLE_INDEX = LiveTable("title_index")
 UNMATCHED_LINES = LiveTable("unmatched_line")
 
 
 def add_deliveries(lines: DataFrame, book: DataFrame, store: Store) -> DataStreamWriter:
-    """Credit each line to all books with its title and year, or set it aside for cataloguing."""
-    unknown = F.lit(None).cast("long")
+    """Credit each line to all books with its title and year, or set it aside for cataloguing.
 
-    def changes_of(batch: DataFrame, _: Store) -> Changes:
+    The catalogue is read once, when the stream first starts, and saved in the order of a hash of
+    title and year. A batch reads that index only near its own hashes.
+    """
+    unknown, title_hash = F.lit(None).cast("long"), F.xxhash64(*TITLE_AND_YEAR).alias("title_hash")
+    index = book.select(title_hash, "book_id", *TITLE_AND_YEAR)
+
+    def changes_of(batch: DataFrame, saved: Store) -> Changes:
         totals = batch.groupBy(TITLE_AND_YEAR).agg(
             F.sum("amount").alias("amount"), F.count("*").alias("lines")
         )
-        matched = lookup(book.select("book_id", *TITLE_AND_YEAR), totals, TITLE_AND_YEAR)
+        books = TITLE_INDEX.read(saved) if TITLE_INDEX.name in saved else index
+        nearby = books.filter(within_ranges_of(batch.select(title_hash), "title_hash"))
+        matched = materialize(lookup(nearby, totals, TITLE_AND_YEAR))
         return {
             STOCK_LEDGER: _entries(matched, unknown, F.col("amount"), F.col("lines")),
             UNMATCHED_LINES: unmatched_lines(batch, matched, TITLE_AND_YEAR),
         }
 
     opening = _entries(book, F.col("available_numbers"), unknown, F.lit(0).cast("long"))
-    return save_batches("restock", lines, store, changes_of, initial={STOCK_LEDGER: opening})
+    initial = {STOCK_LEDGER: opening, TITLE_INDEX: clustered(index, "title_hash", "book_id")}
+    return save_batches("restock", lines, store, changes_of, initial)
 
 
 def current_stock(store: Store) -> DataFrame:

@@ -4,8 +4,11 @@ Messages can arrive days late and any number of times, and every one must count
 therefore set no watermark: a watermark bounds state by dropping what comes after it.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,18 +27,17 @@ HOURLY_ACTIVITY = LiveTable("hourly_activity", key=("hour_start", "genre_id"), s
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
-    """The stream without resent messages.
+    """The stream without resent messages. Its state is the ``message_id`` of those seen.
 
-    Unlike ``dropDuplicates``, an aggregation folds copies before the shuffle, so a desk stuck
-    resending one message cannot swamp a task. The time stamp is that of the micro-batch.
+    Copies within a batch of rows are folded before the shuffle, so that a desk stuck resending one
+    message cannot swamp a task.
     """
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .filter("is_new")
-        .drop("is_new")
-    )
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["message_id"].unique(), batch["message_id"]))
+
+    return feed.mapInArrow(folded, feed.schema).dropDuplicates(["message_id"])
 
 
 def with_status(messages: DataFrame, book: DataFrame, reader: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A late lending moves a loan's start and its deadline, and can bring an earlier return into play. So
 all lendings and returns are saved, and a batch settles afresh the loans that it mentions, along
-with those whose deadline it carries the feed past.
+with those whose deadline it carries the feed past. Events are saved in the order of their loans, so
+a batch reads only those near its own loans and those of the days that fall due.
 """
 
 from datetime import timedelta
@@ -16,6 +17,7 @@ from lendlake.functions.dates import floor_time, is_open, shift_time
 from lendlake.functions.nulls import present
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
+from lendlake.operators.pruning import clustered, within_ranges_of
 from lendlake.sources.store import Store
 from lendlake.streaming.runtime import Changes, LiveTable, save_batches
 
@@ -55,7 +57,7 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
     """Keep ``STATUSES`` current. Time is the latest ``changed_at`` seen in any message."""
 
     def changes_of(batch: DataFrame, saved: Store) -> Changes:
-        arrived = (
+        arrived = materialize(
             batch.filter(present("book_reader_id"))
             .select("book_reader_id", "changed_at", is_open().alias("is_lending"))
             .distinct()
@@ -63,26 +65,28 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
         tick = batch.agg(F.max("changed_at").alias("changed_at"))
         events, now = arrived, _latest(tick)
         if saved.folders(EVENTS.name):
-            earlier, ticks = EVENTS.read(saved), CLOCK.read(saved)
-            now = _latest(ticks.union(tick))
+            earlier, then = EVENTS.read(saved), _latest(CLOCK.read(saved))
+            now = F.greatest(then, now)
             due_then, due_now = (
-                shift_time(_day_of(moment), timedelta(days=1 - limit))
-                for moment in (_latest(ticks), now)
+                shift_time(_day_of(moment), timedelta(days=1 - limit)) for moment in (then, now)
             )
             happened = F.col("changed_at")
             newly_due = earlier.filter("is_lending").filter(
-                (happened >= due_then) & (happened < due_now)
+                (due_then < due_now) & (happened >= due_then) & (happened < due_now)
             )
-            unsettled = arrived.union(newly_due).select("book_reader_id").distinct()
-            their_past = lookup(earlier, materialize(unsettled), "book_reader_id", "semi")
-            events = materialize(arrived.union(their_past))
-        return {EVENTS: arrived, CLOCK: tick, STATUSES: settle(events, now, limit)}
+            unsettled = materialize(arrived.union(newly_due).select("book_reader_id").distinct())
+            nearby = earlier.filter(within_ranges_of(unsettled, "book_reader_id"))
+            events = materialize(arrived.union(lookup(nearby, unsettled, "book_reader_id", "semi")))
+        in_order = clustered(arrived, "book_reader_id", "changed_at")
+        return {EVENTS: in_order, CLOCK: tick, STATUSES: settle(events, now, limit)}
 
     return save_batches("returns", feed, store, changes_of)
 
 
 def _latest(ticks: DataFrame) -> Column:
-    return ticks.agg(F.max("changed_at")).scalar()
+    """The latest time as a constant, which a scan can compare with the bounds of its files."""
+    micros = ticks.agg(F.unix_micros(F.max("changed_at"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def _day_of(moment: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendlake import files
 from lendlake.operators.lineage import materialize, scratch_scope
-from lendlake.schema import SCHEMAS
+from lendlake.schema import SCHEMAS, STORED_TABLES
 from lendlake.sources.store import Append, Store
 from lendlake.sources.tables import table_path
 
@@ -77,6 +77,11 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 1 << 40
 ) -> DataFrame:
     """A table as a stream with its declared schema. Files added to its folder are new data."""
+    if name in STORED_TABLES and name in Store(spark, data_dir):
+        raise ValueError(
+            f"{name} is held by the store in {data_dir}, whose rows change and cannot be streamed; "
+            "use the batch report, or name the folder in which new files arrive"
+        )
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # Spark would skip a file that is over a week older than the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
@@ -109,15 +114,17 @@ def save_batches(
             batch = materialize(batch, session=store.spark)
             saved = Store(store.spark, store.root)
             if not saved.has_run(run_id, batch_no):
-                saved.commit(to_commit(changes_of(batch, saved), saved), run_id, batch_no)
+                saved.commit(to_commit(changes_of(batch, saved), saved), run_id, step=batch_no)
 
     if not store.has_run(run_id, _BEFORE_FIRST_BATCH):
         no_rows = store.spark.createDataFrame([], stream.schema).limit(0)
         shapes = to_commit(changes_of(no_rows, store), store)
         empty = {table: append.rows.schema for table, append in shapes.items()}
-        store.commit(empty | to_commit(initial or {}, store), run_id, _BEFORE_FIRST_BATCH)
+        store.commit(empty | to_commit(initial or {}, store), run_id, step=_BEFORE_FIRST_BATCH)
     writer = stream.writeStream.outputMode("update").foreachBatch(save)
-    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+    # A load starts the store afresh, and its streams with it.
+    start = store.notes.get("started_in_version", 0)
+    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{start}/{name}")
 
 
 def catch_up(writer: DataStreamWriter, store: Store) -> Store:

@@ -16,6 +16,7 @@ HEADINGS = {
     "author_stockouts": ("Автор", "Количество"),
     "most_borrowed": ("Название", "Издательсво", "Год", "Количество"),
     "stock_vs_mean": ("Название", "Жанр", "Издатель", "Отклонение"),
+    "stock_vs_mean_by_title": ("Название", "Жанр", "Издатель", "Отклонение"),
 }
 
 

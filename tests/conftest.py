@@ -74,6 +74,12 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture(params=["store apart", "store in the data folder"])
+def store_for(request, out_dir):
+    """A function from a data folder to where its store lies, for both layouts in turn."""
+    return lambda data_dir: out_dir if request.param == "store apart" else data_dir
+
+
 @pytest.fixture(params=["sample", "messy", "empty"])
 def any_dir(request, tmp_path) -> str:
     """Each kind of input in turn, for jobs whose rules must hold on all of them."""

@@ -86,6 +86,13 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple] | None]) ->
     return str(folder)
 
 
+def arrive(data_dir: str, table: str, records: Iterable[tuple]) -> None:
+    """Add a file to a table's folder."""
+    folder = Path(data_dir, f"{table}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], records), folder / f"{number}.parquet")
+
+
 def in_order(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
     table = _naive(result.toArrow() if isinstance(result, DataFrame) else result)

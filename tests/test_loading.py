@@ -1,6 +1,9 @@
 """Loading files and dump scripts. The scripts are made up, and broken on purpose in places."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -54,9 +57,21 @@ def test_script_fills_typed_tables_and_the_quarantine(spark, small_dir, out_dir)
 def test_check_accounts_for_every_row_line(spark, small_dir):
     summary = jobs.check_sql_dump(spark, small_dir(dump_line=dump_lines(7, SCRIPT)))
     assert rows(summary) == [
-        (7, None, 0, 0, 1, 1),
-        (7, "book", 2, 1, 2, 7),
-        (7, "book_reader", 1, 0, 0, None),
+        (7, None, 0, 0, 1, 1, 0),
+        (7, "book", 2, 1, 2, 7, 0),
+        (7, "book_reader", 1, 0, 0, None, 0),
+    ]
+
+
+def test_unknown_table_and_column_names_are_reported_and_set_aside(spark, small_dir, out_dir):
+    script = "INSERT INTO Book (title) VALUES\n('a');\nINSERT INTO book (title, isbn) VALUES\n('b', 1);"
+    data_dir = small_dir(dump_line=dump_lines(1, script))
+    summary = jobs.check_sql_dump(spark, data_dir)
+    assert rows(summary) == [(1, "Book", 0, 0, 1, 2, 0), (1, "book", 1, 0, 0, None, 1)]
+    assert jobs.load_sql_dump(spark, data_dir, out_dir).count() == 3
+    assert rows(Store(spark, out_dir).read("rejected_dump_line")) == [
+        (1, 2, "('a');", "unknown_table"),
+        (1, 4, "('b', 1);", "unknown_column"),
     ]
 
 
@@ -79,9 +94,12 @@ def test_text_files_are_numbered_across_their_splits(spark, tmp_path):
 BRANCH = """\
 INSERT INTO reader (reader_name) VALUES
 ('{0} reader');
-INSERT INTO book (title) VALUES
+INSERT INTO genre (genre_name) VALUES
+('{0} tales'),
+('novel');
+INSERT INTO book (title, genre_id) VALUES
 ('cut off
-('{0} book');
+('{0} book', 2);
 INSERT INTO book_reader (book_id, reader_id, borrow_date, return_date) VALUES
 (2, 1, '2024-01-01', '2024-01-20'),
 (4, 1, '2024-01-01', '2024-01-30');"""
@@ -100,6 +118,53 @@ def test_reports_run_on_pooled_scripts_without_mixing_branches(spark, tmp_path):
     expected = [(f"{branch} book", f"{branch} reader", 20.0) for branch in ("North", "South")]
     assert rows(long_loans(spark, library)) == expected
 
+    store = Store(spark, library)
+    assert rows(store.read("genre")) == [(1, "North tales"), (2, "novel"), (3, "South tales")]
+    assert rows(store.read("book").select("genre_id")) == [(2,), (2,)]
+    assert rows(store.read("broken_reference")) == [
+        (1, "book_reader", 2, "book_id", 4),
+        (2, "book_reader", 4, "book_id", 4),
+    ]
+
+
+def test_an_export_in_several_parts_loads_as_the_same_library(cluster, small_dir, tmp_path):
+    books = [(40, "It's\r\n(b\\", 2, 9, -5, None), (-7, "", None, 2, None, 3)]
+    loans = [(8, 40, 2, date(2024, 1, 2), None)]
+    out_dir = str(tmp_path / "export")
+    jobs.export_sql_dump(cluster, small_dir(book=books, book_reader=loans, book_author=[]), out_dir)
+    store = Store(cluster, out_dir)
+    assert rows(store.read("altered_value")) == [
+        ("book", 2, 40, "publisher_id", "9"),
+        ("book", 2, 40, "title", books[0][1]),
+    ]
+    expected = TABLES | {
+        "book": [(1, "", None, 2, None, 3), (2, "It's  (b\\", 2, None, -5, None)],
+        "book_reader": [(1, 2, 2, date(2024, 1, 2), None)],
+        "book_author": [],
+    }
+
+    (folder,) = map(Path, store.folders("sql_dump"))
+    parts = sorted(folder.glob("part-*"))
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript("".join(part.read_text("utf-8") for part in parts))
+        assert len(parts) > 1 and list(database.execute("SELECT * FROM book")) == expected["book"]
+
+    (tmp_path / "scripts").mkdir()
+    (tmp_path / "scripts" / "main.sql").symlink_to(folder)
+    jobs.load_sql_dump(cluster, str(tmp_path), str(tmp_path))
+    loaded = Store(cluster, str(tmp_path))
+    assert loaded.read("rejected_dump_line").isEmpty()
+    assert all(rows(loaded.read(name).drop("dump_id")) == expected[name] for name in STORED_TABLES)
+
+
+def test_saving_or_recreating_a_table_keeps_the_saved_changes(spark, small_dir):
+    library = small_dir()
+    Store(spark, library).commit({"book": frame(spark, "book", TABLES["book"][:2])})
+    assert jobs.save_table(spark, library, library, "book").count() == 2
+    with interrupted(commit_no=2):
+        jobs.recreate_table(spark, library, library, "book")
+    assert jobs.recreate_table(spark, library, library, "book").count() == 2
+
 
 def test_branch_tables_that_were_not_pooled_are_refused(spark, out_dir):
     per_branch = frame(spark, "dump_id long, genre_id long, genre_name string", [])

@@ -1,12 +1,15 @@
-"""The two entry points, and the command line."""
+"""The entry points, and the command line."""
 
 import pytest
 
 from lendlake import cli
+from lendlake.circulation.jobs import long_loans
+from lendlake.integrity.jobs import cascade_delete
 from lendlake.plans import jobs
+from lendlake.plans.tasks import read_section
 from lendlake.registry import all_jobs
 from lendlake.sources.store import Store
-from tests.support import dump_lines, interrupted, rows
+from tests.support import dump_lines, in_order, interrupted, rows
 
 SUMMARY = [
     (1, "long_loans", 2, 46),
@@ -54,10 +57,47 @@ def test_only_the_chosen_tasks_run(spark, small_dir, out_dir):
         jobs.run_all_tasks(spark, small_dir(), out_dir, tasks=(6,))
 
 
-def test_earlier_tasks_ignore_a_restock_that_was_run_ahead_of_them(spark, small_dir, out_dir):
+def test_earlier_tasks_ignore_a_restock_that_was_run_ahead_of_them(spark, small_dir, store_for):
     data_dir = small_dir()
-    jobs.run_all_tasks(spark, data_dir, out_dir, tasks=(4,))
-    assert rows(jobs.run_all_tasks(spark, data_dir, out_dir, tasks=(2, 5))) == SUMMARY[1::3]
+    arguments = (spark, data_dir, store_for(data_dir))
+    jobs.run_all_tasks(*arguments, tasks=(4,))
+    assert rows(jobs.run_all_tasks(*arguments, tasks=(2, 5))) == SUMMARY[1::3]
+
+
+def test_a_report_is_renewed_when_a_table_behind_it_has_changed(spark, small_dir, store_for):
+    data_dir = small_dir(withdrawal=[(1, None, None, None, 2, None)])
+    arguments = (spark, data_dir, store_for(data_dir))
+    jobs.run_all_tasks(*arguments, tasks=(5,))
+    assert rows(jobs.run_all_tasks(*arguments)) == SUMMARY
+    cascade_delete(*arguments)
+    assert rows(jobs.run_all_tasks(*arguments, tasks=(1,))) == [(1, "long_loans", 1, 31)]
+
+
+def test_published_sections_survive_a_stop_and_are_read_by_a_later_session(spark, small_dir):
+    library = small_dir()
+    with interrupted(commit_no=6, after_publishing=True):
+        jobs.publish_task_reports(spark, library, library)
+    lines = jobs.publish_task_reports(spark, library, library)
+    stock = rows(lines.filter("book_id IS NOT NULL").select("section", "line_no", "available_numbers"))
+    assert [row[2] for row in stock] == [2, 2, 3, 6, 15, 4, 5] + [0, 1, 3, 6, 15]
+
+    store = Store(spark.newSession(), library)
+    assert store.read("stock_vs_mean_by_title").columns[-1] == "Отклонение"
+    assert rows(read_section(store, "long_loans").drop("section")) == [
+        (1, "Alpha", "Sam", 15.0),
+        (2, "Gamma", "Rae", 31.0),
+    ]
+
+
+def test_a_report_in_many_files_is_read_back_in_order(cluster, sample_dir, out_dir):
+    session = cluster.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "700")
+    jobs.run_all_tasks(session, sample_dir, out_dir, tasks=(1,))
+    store = Store(cluster, out_dir)
+    assert len(store.read("long_loans").inputFiles()) > 16
+    expected = enumerate(in_order(long_loans(session, sample_dir)), start=1)
+    assert rows(read_section(store, "long_loans")) == [("long_loans", n, *row) for n, row in expected]
 
 
 def test_branches_are_searched_apart_and_a_restart_skips_the_load(spark, small_dir, out_dir):

@@ -1,13 +1,16 @@
 """Restocks: their rules, their side tables, and that a delivery is applied exactly once."""
 
+from pathlib import Path
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lendlake.restocking import delivery, jobs, restock, rules
+from lendlake.sources.jobs import load_tables
 from lendlake.sources.store import Store
 from tests.small_library import TABLES
-from tests.support import frame, interrupted, rows
+from tests.support import arrive, frame, interrupted, rows
 
 STRANGER = ("Zeta", "Nobody", 2020, 1)
 
@@ -50,6 +53,40 @@ def test_next_delivery_builds_on_the_saved_catalogue(spark, small_dir, out_dir):
     assert rows(record.groupBy("phase").sum("available_numbers")) == [("after", 47), ("before", 36)]
 
 
+def test_each_file_of_a_delivery_folder_is_applied_once(spark, small_dir, store_for):
+    data_dir = small_dir(new_book=None)
+    arguments = (spark, data_dir, store_for(data_dir))
+    arrive(data_dir, "new_book", TABLES["new_book"])
+    jobs.restock_add(*arguments)
+    Path(data_dir, "new_book.parquet", "_SUCCESS").touch()
+    assert stock(jobs.restock_add(*arguments)) == [2, 1, 7, 6, 15, 5]
+    totals = jobs.restock_before_after(*arguments).groupBy("phase").sum("available_numbers")
+    assert rows(totals) == [("after", 36), ("before", 25)]
+
+    arrive(data_dir, "new_book", [("Gamma", "South", 2020, 100)])
+    for _ in range(2):
+        assert stock(jobs.restock_add(*arguments)) == [2, 1, 7, 106, 15, 5]
+
+
+def test_a_named_delivery_is_known_in_any_folder(spark, small_dir, out_dir):
+    for name, alphas in (("May", 2), ("May", 2), ("June", 4)):
+        assert stock(jobs.restock_add(spark, small_dir(), out_dir, delivery_id=name))[0] == alphas
+
+
+def test_another_rule_is_refused_until_a_load_starts_afresh(spark, small_dir, store_for):
+    data_dir = small_dir()
+    arguments = (spark, data_dir, store_for(data_dir))
+    jobs.restock_add(*arguments)
+    for other in (jobs.restock_overwrite, jobs.append_returning_ids):
+        with pytest.raises(restock.OtherRuleError):
+            other(*arguments)
+
+    load_tables(*arguments)
+    assert "added_book" not in Store(spark, store_for(data_dir))
+    jobs.restock_overwrite(*arguments)
+    assert stock(Store(spark, store_for(data_dir)).read("book")) == [2, 2, 3, 6, 15, 4, 5]
+
+
 def test_strict_restock_fails_before_anything_is_written(spark, small_dir, tmp_path):
     with pytest.raises(restock.UnknownPublisherError, match="Nobody"):
         jobs.restock_overwrite(spark, small_dir(new_book=[STRANGER]), str(tmp_path), strict=True)

@@ -3,18 +3,16 @@
 import random
 from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from lendlake.operators import lineage
-from lendlake.schema import SCHEMAS
+from lendlake.sources.jobs import load_tables
 from lendlake.sources.store import Store
 from lendlake.streaming import deliveries, desk, jobs, runtime
 from tests.messy_library import messy_library
 from tests.small_library import TABLES
-from tests.support import arrow_table, assert_matches_definition, frame, interrupted, rows
+from tests.support import arrive, assert_matches_definition, frame, interrupted, rows
 
 SOURCES = {
     jobs.stream_long_loans: "book_reader",
@@ -29,13 +27,6 @@ SOURCES = {
 START = datetime(2025, 1, 1)
 
 
-def arrive(data_dir: str, table: str, records: list[tuple]) -> None:
-    """Add a file to a table's folder."""
-    folder = Path(data_dir, f"{table}.parquet")
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], records), folder / f"{number}.parquet")
-
-
 def message(number: int, after: timedelta, loan: int | None = 1, returned: str | None = None):
     """A made-up desk message."""
     return (number, START.replace(tzinfo=timezone.utc) + after, loan, 1, 1, "2025-01-01", returned)
@@ -118,3 +109,24 @@ def test_compaction_bounds_the_folders_and_leaves_a_large_one_alone(spark, out_d
         store.commit({"state": table.updated(store, change)})
         assert store.folders("state")[0] == large and len(store.folders("state")) <= 3
     assert rows(table.read(store).filter("id IN (7, 8)")) == [(7, None), (8, 8)]
+
+
+def test_loans_held_by_a_store_are_refused_rather_than_missed(spark, small_dir):
+    library = small_dir()
+    load_tables(spark, library, library)
+    for job in (jobs.stream_long_loans, jobs.stream_most_borrowed):
+        with pytest.raises(ValueError, match="held by the store"):
+            job(spark, library)
+
+
+def test_a_load_starts_a_stream_afresh(spark, small_dir, out_dir):
+    data_dir = small_dir()
+    first = rows(jobs.stream_restock(spark, data_dir, out_dir))
+    load_tables(spark, data_dir, out_dir)
+    assert rows(jobs.stream_restock(spark, data_dir, out_dir)) == first
+
+
+def test_resent_messages_are_known_by_their_id_alone(spark, small_dir, out_dir):
+    jobs.stream_feed_intake(spark, small_dir(loan_feed=[message(7, timedelta())] * 3), out_dir)
+    state = spark.read.format("statestore").load(f"{out_dir}/checkpoints/0/intake")
+    assert rows(state.select("key.*")) == [(7,)]

@@ -1,5 +1,6 @@
 """What deletions, merges and archiving leave in the store, also after a stop or a second run."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -7,14 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendlake.circulation import jobs as circulation
+from lendlake.circulation.history import loans_as_of
 from lendlake.integrity import audits, deletion, duplicates
 from lendlake.integrity import jobs as integrity
+from lendlake.plans.jobs import run_loan_upkeep
 from lendlake.schema import SCHEMAS, STORED_TABLES
+from lendlake.sources.jobs import load_tables
 from lendlake.sources.store import Store
-from lendlake.sources.tables import read_library, read_table
+from lendlake.sources.tables import ChangedInputError, read_library, read_table
 from tests.messy_library import messy_library
 from tests.small_library import TABLES
-from tests.support import arrow_table, interrupted, rows
+from tests.support import arrive, arrow_table, interrupted, rows
 
 
 def test_cascade_removes_exactly_what_it_logs_and_leaves_no_new_orphans(spark, small_dir, out_dir):
@@ -112,3 +116,117 @@ def test_archive_has_monthly_folders_and_every_loan_once(spark, small_dir, out_d
     first_run = Path(Store(spark, out_dir).folders("archived_loan")[0])
     months = sorted(path.name for path in first_run.iterdir() if path.is_dir())
     assert months == ["return_month=2024-01", "return_month=2024-03"]
+
+
+def test_changed_loans_in_the_data_folder_are_counted_or_refused(spark, small_dir, out_dir):
+    data_dir = small_dir(book_reader=None, loan_feed=FIRST_FEED)
+    arguments = (spark, data_dir, out_dir)
+    arrive(data_dir, "book_reader", TABLES["book_reader"])
+    circulation.refresh_loan_counts(*arguments)
+    arrive(data_dir, "book_reader", [(6, 4, 1, None, None)])
+    counts = circulation.refresh_loan_counts(*arguments)
+    assert rows(counts) == [(1, 2, 2, 0), (2, 0, 1, 1), (3, 2, 2, 0), (4, 2, 2, 1)]
+
+    circulation.archive_returned_loans(*arguments, date(2024, 3, 2))
+    arrive(data_dir, "book_reader", [(7, 4, 1, None, None)])
+    with pytest.raises(ChangedInputError):
+        circulation.archive_returned_loans(*arguments, date(2024, 3, 2))
+    load_tables(*arguments)
+    places = circulation.archive_returned_loans(*arguments, date(2024, 3, 2))
+    assert rows(places) == [("2024-01", 1, 5, 5), ("2024-03", 1, 4, 4), ("live", 5, 1, 7)]
+
+
+class PlainLibrary:
+    """The loans of the small library in dictionaries, changed as the jobs should change them."""
+
+    def __init__(self):
+        self.live = {loan[0]: loan for loan in TABLES["book_reader"]}
+        self.archived, self.latest = {}, {}
+
+    def merge(self, messages: list[tuple]) -> None:
+        for number, moment, loan, book, reader, *days in messages:
+            if loan and (loan not in self.latest or (moment, number) > self.latest[loan]):
+                self.latest[loan] = (moment, number)
+                self.live[loan] = (loan, book, reader, *(d and date.fromisoformat(d) for d in days))
+                self.archived.pop(loan, None)
+
+    def take_out(self, is_chosen) -> dict:
+        return {key: self.live.pop(key) for key, loan in list(self.live.items()) if is_chosen(loan)}
+
+
+def test_upkeep_jobs_agree_with_a_plain_model_after_every_step(spark, small_dir, store_for):
+    data_dir = small_dir(loan_feed=None, withdrawal=[(1, None, None, None, None, 2)])
+    arguments, model, cutoff = (spark, data_dir, store_for(data_dir)), PlainLibrary(), date(2024, 3, 5)
+
+    def step(job, *options):
+        result = job(*arguments, *options)
+        store = Store(spark, store_for(data_dir))
+        assert rows(store.read("book_reader")) == rows(model.live.values())
+        archived = rows(store.read("archived_loan")) if "archived_loan" in store else []
+        assert [row[:5] for row in archived] == rows(model.archived.values())
+        return result
+
+    def merge(messages):
+        arrive(data_dir, "loan_feed", messages)
+        model.merge(messages)
+        step(circulation.merge_loan_feed)
+
+    step(load_tables)
+    merge(FIRST_FEED)
+    model.take_out(lambda loan: loan[1] == 2)
+    step(integrity.cascade_delete)
+    model.archived = model.take_out(lambda loan: loan[4] and loan[4] < cutoff)
+    step(circulation.archive_returned_loans, cutoff)
+    # Resent messages must not bring loan 9 back, but a new one reopens the archived loan 4.
+    later = [*FIRST_FEED, message(6, 8, 10, 1, None), message(7, 8, 4, 3, None)]
+    merge(later)
+    assert 9 not in model.live and list(model.archived) == [1, 5]
+    counts = step(circulation.refresh_loan_counts).select("book_id", "loans")
+    assert dict(rows(counts)) == Counter(loan[1] for loan in model.live.values())
+
+    model = PlainLibrary()
+    step(load_tables)
+    model.merge(later)
+    step(circulation.merge_loan_feed)
+
+
+def test_a_small_feed_rewrites_only_the_files_that_it_touches(cluster, small_dir, out_dir):
+    loans = [(loan, 1, 1, None, None) for loan in range(1000)]
+    data_dir = small_dir(book_reader=loans, loan_feed=None)
+    arrive(data_dir, "loan_feed", [message(loan, 1, loan, 2, None) for loan in range(0, 1000, 5)])
+    circulation.merge_loan_feed(cluster, data_dir, out_dir)
+    before = Store(cluster, out_dir)
+    arrive(data_dir, "loan_feed", [message(loan, 2, loan, 3, None) for loan in (995, 1001)])
+    merged = circulation.merge_loan_feed(cluster, data_dir, out_dir)
+    assert rows(merged.groupBy("book_id").count()) == [(1, 800), (2, 199), (3, 2)]
+    for name in ("book_reader", "merged_message"):
+        old, new = (set(store.read(name).inputFiles()) for store in (before, Store(cluster, out_dir)))
+        assert len(old) == 5 and len(old - new) == 1
+
+
+def test_a_closing_stopped_after_every_stage_ends_like_an_unbroken_one(spark, small_dir):
+    feed = [*FIRST_FEED, message(6, 20, 4, 3, "2024-03-02")]
+    library = small_dir(loan_feed=feed, withdrawal=[(1, None, None, None, None, 1)])
+    arguments = (spark, library, library, date(2025, 1, 20))
+    for _ in range(6):
+        with interrupted(commit_no=1, after_publishing=True):
+            run_loan_upkeep(*arguments)
+    held = run_loan_upkeep(*arguments).select("book_reader_id", "destination", "live_book_loans")
+    assert rows(held) == [(3, "2025-01", 1), (4, "live", 1), (5, "2024-01", 0), (9, "live", 1)]
+    assert Store(spark, library).version == 6
+
+
+def test_history_gives_the_loans_at_any_moment(spark, small_dir):
+    unchanged, tied = message(6, 8, 9, 4, None), message(0, 7, 9, 1, None)
+    data_dir = small_dir(loan_feed=[*FIRST_FEED, *SECOND_FEED, unchanged, tied])
+    history = circulation.loan_state_history(spark, data_dir)
+    assert rows(history.filter("book_reader_id = 9").select("version_no", "book_id", "valid_to")) == [
+        (1, 2, datetime(2025, 1, 7)),
+        (2, 4, None),
+    ]
+
+    def on(day: int) -> list[tuple]:
+        return rows(loans_as_of(history, datetime(2025, 1, day, tzinfo=timezone.utc)))
+
+    assert on(1) == TABLES["book_reader"] and on(2)[2][:2] == (3, 5)
+    assert on(31) == rows(circulation.merge_loan_feed(spark, data_dir))
