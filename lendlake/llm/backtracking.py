@@ -7,13 +7,14 @@ position, so a position that has failed is never tried again, and the time is li
 (van Antwerpen and Neubeck, "So many tokens, so little time", 2024).
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
+from sys import intern
 
 import ahocorasick
 
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 19
 _NO_PIECE = float("-inf")
 
 
@@ -22,36 +23,38 @@ class BacktrackingEncoder:
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._compatible: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._checked_pairs = 0
+        # The longest match at a place implies all the others there: they are its prefixes.
         self._automaton = ahocorasick.Automaton()
-        self._next_shorter = {}
         for piece in scores:
-            self._automaton.add_word(piece, (len(piece) - 1, piece))
-            shorter = piece[:-1]
-            while len(shorter) > 1 and shorter not in scores:
-                shorter = shorter[:-1]
-            self._next_shorter[piece] = shorter
+            prefixes = (piece[:length] for length in range(len(piece), 1, -1))
+            if options := [prefix for prefix in prefixes if prefix in scores]:
+                self._automaton.add_word(piece, (len(piece) - 1, (*map(intern, options), piece[0])))
         self._automaton.make_automaton()
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``. A character that the vocabulary lacks stands for itself."""
-        longest = list(text)
-        for last, (reach, piece) in self._automaton.iter(text):
-            longest[last - reach] = piece
+        size, options = len(text), [*text, ""]
+        for last, (reach, longest_first) in self._automaton.iter(text):
+            options[last - reach] = longest_first
 
-        failed = bytearray(len(text) // 8 + 1)
-        pieces, start, piece = [""], 0, longest[0] if text else ""
-        while start < len(text):
-            end = start + len(piece)
-            if not piece:
-                failed[start >> 3] |= 1 << (start & 7)
-                piece = pieces.pop()
-                start -= len(piece)
-            elif failed[end >> 3] >> (end & 7) & 1 or not self._compatible(pieces[-1], piece):
-                piece = self._next_shorter.get(piece, "")
+        failed = bytearray(size // 8 + 1)
+        pieces, untried, start = [""], [iter(options[0])], 0
+        while start < size:
+            known = self._compatible[pieces[-1]]
+            for piece in untried[-1]:
+                if known[piece] if piece in known else self._stay_apart(pieces[-1], piece):
+                    end = start + len(piece)
+                    if not failed[end >> 3] >> (end & 7) & 1:
+                        pieces.append(piece)
+                        untried.append(iter(options[end]))
+                        start = end
+                        break
             else:
-                pieces.append(piece)
-                start, piece = end, longest[end] if end < len(text) else ""
+                failed[start >> 3] |= 1 << (start & 7)
+                untried.pop()
+                start -= len(pieces.pop())
         return pieces[1:]
 
     def merge(self, text: str) -> list[str]:
@@ -69,4 +72,10 @@ class BacktrackingEncoder:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == ([left, right] if left else [right])
+        """Whether two neighbours are compatible. The answer is remembered, up to a bound."""
+        self._checked_pairs += 1
+        if not self._checked_pairs % _CACHED_PAIRS:
+            self._compatible.clear()
+        answer = self.merge(left + right) == ([left, right] if left else [right])
+        self._compatible[left][right] = answer
+        return answer

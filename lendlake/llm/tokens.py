@@ -5,29 +5,17 @@ vocabulary, whose size the model fixes, is broadcast; nothing is shuffled.
 """
 
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from pathlib import Path
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from lendlake.llm.arrays import as_lists
-from lendlake.llm.backtracking import BacktrackingEncoder
+from lendlake.llm.arrays import sliced, slices
 from lendlake.llm.corpus import text_of
+from lendlake.llm.pieces import Codec, read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-_SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
-_CACHED_WORDS = 1 << 18
-_CACHED_WORD_LENGTH = 32
-# Each byte of broken UTF-8 is decoded as one replacement character.
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -39,112 +27,45 @@ def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     tokenizer = Tokenizer(docs.sparkSession, path)
-    encoded = docs.select("doc_id", tokenizer.encode(text_of()).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            ids = tokenizer.codec().encode(batch["text"])
+            decoded = tokenizer.codec().decode(ids)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded})
+
+    texts = docs.select("doc_id", text_of())
+    schema = f"doc_id {texts.dtypes[0][1]}, ids array<int>, decoded string"
+    return texts.mapInArrow(round_trip, schema)
 
 
 class Tokenizer:
     """Column functions for a BPE model with byte fallback that leaves its text unnormalised."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self._vocabulary = spark.sparkContext.broadcast(_read_vocabulary(model_path))
+        self._shared = spark.sparkContext.broadcast({"vocabulary": read_vocabulary(model_path)})
 
     def encode(self, text: Column) -> Column:
         """The ids of a text that is not null."""
-        shared = self._vocabulary
 
         @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # A worker keeps a broadcast between tasks, and with it the encoder's caches.
-            if "encoder" not in shared.value:
-                shared.value["encoder"] = _encoder(shared.value)
-            for texts in batches:
-                packed = [shared.value["encoder"](text.as_py()) for text in texts]
-                ids = np.frombuffer(b"".join(packed), np.int32)
-                yield as_lists(ids, np.array([len(row) // ids.itemsize for row in packed]))
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self.codec().encode(texts[part]) for part in slices(texts)])
 
         return encode(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of any ids, also such as no encoding gives; null for null."""
-        shared = self._vocabulary
 
         @F.arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = _decoder(shared.value)
-            for lists in batches:
-                texts = (decoder(row.values.to_numpy()) if row.is_valid else None for row in lists)
-                yield pa.array(texts, pa.string())
+        def decode(lists: pa.Array) -> pa.Array:
+            return self.codec().decode(lists)
 
         return decode(ids)
 
-
-def _read_vocabulary(model_path: str) -> dict:
-    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
-    ids, byte_ids, surfaces = {}, {}, []
-    for piece_id in range(model.get_piece_size()):
-        piece = model.id_to_piece(piece_id)
-        if model.is_byte(piece_id):
-            surfaces.append(bytes.fromhex(piece[3:5]))
-            byte_ids[surfaces[-1][0]] = piece_id
-        elif model.is_control(piece_id) or model.is_unknown(piece_id):
-            surfaces.append(model.decode([piece_id]).encode())
-        else:
-            surfaces.append(piece.replace(_SPACE, " ").encode())
-            ids[piece] = piece_id
-    scores = {piece: model.get_score(piece_id) for piece, piece_id in ids.items()}
-
-    probe = " Ａ\t ﬁ  "
-    needs = {
-        "merge ranks as scores": all(score.is_integer() for score in scores.values()),
-        "byte fallback": len(byte_ids) == 256,
-        "no normalisation": model.normalize(probe) == _SPACE + probe.replace(" ", _SPACE),
-        "pieces within words": all(_SPACE not in piece.lstrip(_SPACE) for piece in ids),
-    }
-    if unmet := [need for need, is_met in needs.items() if not is_met]:
-        raise ValueError(f"{model_path} is not a model with {' and '.join(unmet)}")
-    return {"ids": ids, "byte_ids": byte_ids, "scores": scores, "surfaces": surfaces}
-
-
-def _encoder(vocabulary: dict) -> Callable[[str], bytes]:
-    """A function from a text to its packed ids. No piece spans words, so words can be cached."""
-    ids, byte_ids = vocabulary["ids"], vocabulary["byte_ids"]
-    splitter = BacktrackingEncoder(vocabulary["scores"])
-
-    def encode_word(word: str) -> bytes:
-        found = array("i")
-        for piece in splitter.split(word):
-            found.extend([ids[piece]] if piece in ids else map(byte_ids.get, piece.encode()))
-        return found.tobytes()
-
-    cached = lru_cache(_CACHED_WORDS)(encode_word)
-
-    def encode(text: str) -> bytes:
-        words = _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
-        return b"".join(
-            [(cached if len(word) <= _CACHED_WORD_LENGTH else encode_word)(word) for word in words]
-        )
-
-    return encode
-
-
-def _decoder(vocabulary: dict) -> Callable[[np.ndarray], str]:
-    """A function from ids to their text."""
-    surfaces = np.array(vocabulary["surfaces"], object)
-    is_control = surfaces == b""
-    word_starts = {at for piece, at in vocabulary["ids"].items() if piece.startswith(_SPACE)}
-
-    def decode_run(ids: np.ndarray) -> str:
-        data = b"".join(surfaces[ids].tolist())
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return data.decode(errors="surrogateescape").translate(_BROKEN_BYTES)
-
-    def decode(ids: np.ndarray) -> str:
-        # A control id has no text, but the bytes on its two sides do not make a character.
-        controls = is_control[ids]
-        text = "".join(map(decode_run, np.split(ids, np.flatnonzero(controls))))
-        return text[1:] if text and ids[controls.argmin()] in word_starts else text
-
-    return decode
+    def codec(self) -> Codec:
+        """This process's codec. A worker keeps a broadcast between tasks, and so the caches too."""
+        held = self._shared.value
+        if "codec" not in held:
+            held["codec"] = Codec(**held["vocabulary"])
+        return held["codec"]
