@@ -1,6 +1,7 @@
 """Reading a web page, however broken, as blocks of text that know their place in the document."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -43,24 +44,33 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it and its ancestors say about the text within."""
+    """An element, with what it and its ancestors say about the text within.
+
+    ``furniture`` is the nearest of them that is marked as a menu, an advert or the like. The blocks
+    within are those from number ``start`` up to ``stop``, or to the end if it was never closed.
+    """
 
     tag: str
     parent: "Element | None" = None
+    furniture: "Element | None" = None
     in_content: bool = False
-    in_furniture: bool = False
     in_link: bool = False
     is_unseen: bool = False
+    start: int = 0
+    stop: int = sys.maxsize
 
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block boundaries, in the nearest ``element`` that is not inline."""
+    """Text between two block boundaries, in the nearest ``element`` that is not inline.
+
+    ``furniture`` is that of the greater part of the text.
+    """
 
     text: str
     element: Element
     link_share: float
-    furniture_share: float
+    furniture: Element | None
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -88,6 +98,7 @@ class _BlockReader(HTMLParser):
                 self._end_block()
         if tag not in _VOID:
             self._open.append(_describe(tag, dict(attrs), self._open[-1], self._container()))
+            self._open[-1].start = len(self.blocks)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -97,6 +108,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
         closed = None
         while closed != tag:
+            self._open[-1].stop = len(self.blocks)
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
@@ -117,9 +129,10 @@ class _BlockReader(HTMLParser):
         if total := sum(size for size, _ in sizes):
             words = "".join(data for data, _ in runs).encode().split()
             links = sum(size for size, element in sizes if element.in_link)
-            furniture = sum(size for size, element in sizes if element.in_furniture)
+            marked = [(size, element.furniture) for size, element in sizes if element.furniture]
+            furniture = marked[0][1] if 2 * sum(size for size, _ in marked) > total else None
             text, container = b" ".join(words).decode(), _container_of(runs[0][1])
-            self.blocks.append(Block(text, container, links / total, furniture / total))
+            self.blocks.append(Block(text, container, links / total, furniture))
 
 
 def _is_ended_by(current: str, opening: str) -> bool:
@@ -149,11 +162,13 @@ def _describe(tag: str, attrs: dict, outer: Element, container: Element) -> Elem
         or attrs.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
     )
-    return Element(
+    element = Element(
         tag,
         container,
         in_content=outer.in_content or is_content,
-        in_furniture=bool(furniture) or (outer.in_furniture and tag != "main"),
         in_link=outer.in_link or (tag == "a" and "href" in attrs),
         is_unseen=outer.is_unseen or is_hidden or tag in _UNSEEN,
     )
+    if tag != "main":
+        element.furniture = element if furniture else outer.furniture
+    return element

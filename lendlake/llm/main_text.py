@@ -6,7 +6,6 @@ cheapest labelling keeps a short line within an article and drops a long one wit
 threshold on single blocks can do. Pages are independent, so nothing is shuffled.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.block_features import block_features
 from lendlake.llm.corpus import text_of
 from lendlake.llm.html_blocks import Block, Element, read_blocks
 from lendlake.llm.min_cut import cheapest_labels
@@ -27,10 +27,12 @@ WEIGHTS = {
     "is_heading": 1.2,
     "is_title": 1.8,
     "link_share": -5.0,
-    "furniture_share": -14.0,
-    "has_copyright": -3.5,
-    "in_content": 3.0,
-    "outside_content": -6.0,
+    "is_notice": -3.5,
+    "is_furniture": -14.0,
+    "follows_article": -10.0,
+    "in_content": 1.0,
+    "in_body": 2.0,
+    "outside_body": -6.0,
 }
 _NEIGHBOUR_COST = 0.3
 # What two blocks pay for differing if they share an element, a parent or a grandparent.
@@ -63,36 +65,15 @@ def main_text(html: Column, weights: Mapping[str, float] = WEIGHTS) -> Column:
 def content_blocks(html: str, weights: Mapping[str, float] = WEIGHTS) -> list[str]:
     """The texts of the blocks on the content side of one page's minimum cut."""
     blocks = read_blocks(html)
-    marks_content = any(block.element.in_content and not block.furniture_share for block in blocks)
     odds = (
-        sum(weights[name] * value for name, value in block_features(block, marks_content).items())
-        for block in blocks
+        sum(weights[name] * value for name, value in features.items())
+        for features in block_features(blocks)
     )
     edges = ((a, b, _capacity(cost)) for a, b, cost in _smoothness(blocks))
     labels = cheapest_labels([_capacity(value) for value in odds], edges)
     return [block.text for block, is_content in zip(blocks, labels) if is_content]
 
 
-def block_features(block: Block, marks_content: bool) -> dict[str, float]:
-    """What the classifier sees. ``marks_content`` tells if the page says where its content is."""
-    text, element = block.text, block.element
-    # Scripts without spaces have about one word in as many characters as this allows for.
-    words = max(text.count(" ") + 1, len(text) / 12)
-    return {
-        "bias": 1,
-        "log_words": math.log(min(words, 100)),
-        "ends_sentence": text.rstrip("\"'”’»)").endswith((".", "!", "?", "。")),
-        "is_paragraph": element.tag in ("p", "blockquote", "pre"),
-        "is_heading": element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
-        "is_title": element.tag == "h1",
-        "link_share": block.link_share,
-        "furniture_share": block.furniture_share,
-        "has_copyright": not element.in_content and ("©" in text or "rights reserved" in text),
-        "in_content": element.in_content,
-        "outside_content": marks_content and not element.in_content,
-    }
-
-
 def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Tie each block to the one before it, and to the last one under each of its near ancestors."""
     for before, index in pairwise(range(len(blocks))):

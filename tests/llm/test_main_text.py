@@ -59,15 +59,20 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         {FIRST}<br><br>{SECOND}</div><div class="comment"><p>{CHATTER}</p></div>""",
         f"""<table><tr><td><ul>{MENU}</ul><td><h1>Flood</h1><p>{FIRST}<p>{SECOND}
         <tr><td>&copy; 2020 The Courier. All rights reserved.</table>""",
+        f"""<div class=a><div class=b><p>{CHATTER}</div><div class=c><ul>{MENU}</ul></div>
+        <div class=d><h1>Flood</h1><div class=e><p>{FIRST}</div><div class=e><p>{SECOND}</div></div>
+        <div class=f>{f"<div class=g><b>Sam</b><p>{CHATTER}</div>" * 4}</div></div>""",
+        f"""<form><p>We use cookies to count our readers.<h1>Flood</h1><p>{FIRST}<p>{SECOND}
+        <h2>2 Comments</h2><p>{CHATTER}<p>{CHATTER}</form>""",
     ],
-    ids=["semantic tags", "class names", "no hints"],
+    ids=["semantic tags", "class names", "table", "meaningless names", "flat within a form"],
 )
 def test_furniture_is_dropped_in_any_style_of_markup(page):
     assert content_blocks(page) == ["Flood", FIRST, SECOND]
 
 
 def test_neighbours_carry_a_block_that_would_be_dropped_alone(monkeypatch):
-    page = f"<div><p>{FIRST}<p>And then<p>{SECOND}</div>"
+    page = f"<body><p>{FIRST}<p>And then<p>{SECOND}</body>"
     assert content_blocks(page) == [FIRST, "And then", SECOND]
     monkeypatch.setattr(main_text, "_smoothness", lambda blocks: [])
     assert content_blocks(page) == [FIRST, SECOND]
