@@ -46,7 +46,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS
     if min_words <= EDGE_WORDS:
         raise ValueError(f"min_words must be above {EDGE_WORDS}")
     texts = identified(docs).select(F.col("doc_id").cast("long"), text_of())
-    digests = texts.mapInArrow(partial(_digests, min_words - EDGE_WORDS), _DIGESTS)
+    # In a fixed order, a task that is run again cuts the same slices and sends the same rows.
+    in_order = texts.sortWithinPartitions("doc_id")
+    digests = in_order.mapInArrow(partial(_digests, min_words - EDGE_WORDS), _DIGESTS)
     keeper = F.min("doc_id").over(Window.partitionBy("digest", "digest_tail"))
     repeats = digests.withColumn("keeper", keeper).filter("digest_tail IS NULL OR doc_id > keeper")
     spans = materialize(repeats.groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
