@@ -1,6 +1,7 @@
 """Jobs on the small library, against results that were worked out by hand."""
 
 from datetime import date
+from itertools import combinations, product
 
 import pytest
 
@@ -8,6 +9,7 @@ from lendlake.catalogue import jobs as catalogue
 from lendlake.circulation import jobs as circulation
 from lendlake.integrity import jobs as integrity
 from lendlake.listings import stock
+from lendlake.networks import jobs as networks
 from lendlake.restocking import jobs as restocking
 from lendlake.sources.store import Store
 from tests.small_library import TABLES
@@ -23,6 +25,133 @@ def loans_of_one_book(*periods: tuple) -> list[tuple]:
     return [(n, 1, 1, may(start), may(end)) for n, (start, end) in enumerate(periods, start=1)]
 
 
+JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
+ALPHA, BETA, OMEGA = TABLES["new_book"]
+FIVE = range(1, 6)
+# Bo wrote one book with Ada and another with Cy.
+CHAIN = {"book_author": [*TABLES["book_author"], (6, 3, 2)]}
+# Five readers had the same five books. A sixth had four of them, and one that nobody else had.
+PAIRS = [*product(FIVE, FIVE), *product((1, 2, 3, 4, 6), [6])]
+CIRCLE = {"book_reader": [(n, *pair, None, None) for n, pair in enumerate(PAIRS)]}
+
+# Each job with the tables that differ from the small library, and its result.
+EXAMPLES = {
+    catalogue.idle_stock: ({}, [(2, "Alpha", 1, 0, None), (5, "Kappa", 15, 0, None)]),
+    catalogue.reorder_list: ({"new_book": [ALPHA, (*ALPHA[:3], -2)]}, [(1, "Alpha", 1, 2, 1)]),
+    catalogue.search_hit_counts: (
+        {"genre": [(1, "novel"), (2, "novel"), (3, None)]},
+        [("novel", 2016, 3, 3), ("novel", 2018, 1, 1), ("novel", 2019, 1, 1), ("novel", 2020, 0, 0)],
+    ),
+    catalogue.stock_totals: (
+        {"book": TABLES["book"][:2]},
+        [
+            ("all", None, None, 2, 1, 1, 0.5, 1),
+            ("genre", 1, None, 2, 1, 1, 0.5, 1),
+            ("genre_publisher", 1, 1, 1, 1, 0, 0.0, 1),
+            ("genre_publisher", 1, 2, 1, 1, 1, 1.0, 0),
+            ("publisher", None, 1, 1, 1, 0, 0.0, 1),
+            ("publisher", None, 2, 1, 1, 1, 1.0, 0),
+        ],
+    ),
+    catalogue.stock_vs_genre_mean: (
+        {},
+        [(1, 1, 0, 1, -1), (2, 1, 1, 1, 0), (3, 1, 3, 1, 2), (4, 2, 6, 6, 0)],
+    ),
+    circulation.author_loan_ranking: (
+        {},
+        [(1, "Ada", 2, 2, 2, 2), (2, "Bo", 1, 2, 2, 2), (3, "Cy", 2, 3, 2, 1), (4, "Di", 0, 0, 0, 4)],
+    ),
+    circulation.daily_loans_outstanding: (
+        {"book_reader": loans_of_one_book((1, 2), (2, None), (4, 4), (3, 1))},
+        [(may(1), 1, 0, 1), (may(2), 1, 1, 2), (may(3), 0, 0, 1), (may(4), 1, 1, 2)],
+    ),
+    circulation.monthly_genre_circulation: (
+        {},
+        [(1, FEB, 2, 2, 1, 2), (1, MAR, 2, 2, 0, 0), (2, JAN, 1, 1, 1, 1)],
+    ),
+    circulation.most_borrowed_by_genre_year: (
+        {},
+        [(1, 2024, 1, "Alpha", 2), (1, 2024, 3, "Beta", 2), (2, 2024, 4, "Gamma", 1)],
+    ),
+    circulation.reader_cohort_retention: (
+        {"book_reader": TABLES["book_reader"][:3]},
+        [(FEB, 0, 2, 2, 1.0), (FEB, 1, 1, 2, 0.5)],
+    ),
+    circulation.reader_loan_summary: (
+        {},
+        [(1, 3, 3, 1, 1, 22.5, MAR, 1), (2, 2, 2, 0, 1, 8.0, MAR, 1)],
+    ),
+    integrity.check_column_values: (
+        {"reader": [(1, "я" * 31), (2, " ")], "book_reader": loans_of_one_book((None, 1), (2, 1))},
+        [
+            ("book_reader", 1, "no_borrow_date"),
+            ("book_reader", 2, "return_before_borrow"),
+            ("reader", 1, "too_long"),
+            ("reader", 2, "blank_text"),
+        ],
+    ),
+    integrity.check_foreign_keys: (
+        {"genre": [(1, "novel")], "author": TABLES["author"][::2]},
+        [("book", 4, "genre_id", 2), ("book_author", 3, "author_id", 2)],
+    ),
+    integrity.check_primary_keys: (
+        {"reader": [(1, "Rae"), (1, "Rae"), (None, "Sam")]},
+        [("reader", "reader_id", None, 1), ("reader", "reader_id", 1, 2)],
+    ),
+    integrity.unreferenced_rows: (
+        {},
+        [
+            ("author", 4, "book_author"),
+            ("book", 2, "book_reader"),
+            ("book", 5, "book_author"),
+            ("book", 5, "book_reader"),
+            ("genre", 3, "book"),
+        ],
+    ),
+    networks.also_borrowed: (
+        CIRCLE,
+        [
+            (book, place, other, 5 if 5 in (book, other) else 6)
+            for book in FIVE
+            for place, other in enumerate(sorted(set(FIVE) - {book}), start=1)
+        ],
+    ),
+    networks.coauthor_distance: (CHAIN, [(1, 2, 1), (2, 2, 0), (3, 2, 1), (4, 2, None)]),
+    networks.coauthor_groups: (CHAIN, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]),
+    networks.coauthor_pairs: (CHAIN, [(1, 2, 1, 2), (2, 3, 1, 2)]),
+    networks.core_collection: (CIRCLE, list(product(("book", "reader"), FIVE, [5]))),
+    networks.group_editions_into_works: (
+        {},
+        [(1, 1, 2, 1), (2, 1, 2, 1), (3, 3, 1, 3), (4, 4, 1, 6), (5, 5, 1, 15)],
+    ),
+    networks.similar_readers: (
+        CIRCLE,
+        [(a, b, *((4, 4 / 6) if b == 6 else (5, 1.0))) for a, b in combinations(range(1, 7), 2)],
+    ),
+    restocking.delivery_known: ({"new_book": TABLES["new_book"] * 2}, [ALPHA]),
+    restocking.delivery_new: ({"new_book": TABLES["new_book"] * 2}, [BETA, BETA, OMEGA, OMEGA]),
+    restocking.delivery_reconciliation: (
+        {"new_book": [ALPHA, BETA, OMEGA, ("Zeta", None, 2020, None)]},
+        [
+            (None, "rejected", 1, 0),
+            ("North", "same_edition", 1, 2),
+            ("South", "inserted", 1, 5),
+            ("South", "other_publisher", 1, 4),
+        ],
+    ),
+    restocking.lookup_publisher_id: (
+        {"publisher": [(7, "North"), (3, "North"), (2, "south")]},
+        [(*ALPHA, 3), (*BETA, None), (*OMEGA, None)],
+    ),
+}
+
+
+@pytest.mark.parametrize("job", EXAMPLES)
+def test_worked_example(spark, small_dir, job):
+    tables, expected = EXAMPLES[job]
+    assert rows(job(spark, small_dir(**tables))) == expected
+
+
 def test_a_renewal_on_the_day_of_return_is_no_overlap(spark, small_dir):
     loans = loans_of_one_book((1, 10), (10, 20), (15, None), (15, 16), (25, 26), (12, 11), (None, 9))
     found = circulation.overlapping_loans(spark, small_dir(book_reader=loans))
