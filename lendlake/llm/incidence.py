@@ -58,7 +58,9 @@ def incidence_rows(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
       empty if that is too little to reach the threshold with anyone.
     - ``reaches`` has, for each column that can be the first one shared with a similar document,
       the largest size which that document can then have.
-    - ``anchor`` is a min-hash of the shared n-grams, which similar documents mostly agree on.
+    - ``anchor`` is a min-hash of the shared n-grams, which similar documents mostly agree on. It
+      favours columns about as frequent as the last with a reach. Rarer ones would splinter a large
+      family of copies, and commoner ones would bring together strangers that quote one passage.
     """
     count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     blocks = max(shuffle_partitions(texts.sparkSession), (text_bytes or 0) // TEXT_BYTES_PER_BLOCK)
@@ -148,7 +150,8 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
         return
     order = np.lexsort((columns, frequencies, docs))
     merged = run_starts(docs[order], frequencies[order], columns[order])
-    docs, columns = docs[order[merged]], columns[order[merged]].view(np.int64)
+    docs, columns, frequencies = (field[order[merged]] for field in (docs, columns, frequencies))
+    columns = columns.view(np.int64)
     weights = np.add.reduceat(weights[order], merged, dtype=np.int64)
 
     # Each document's entries begin with the one that holds its size.
@@ -169,7 +172,9 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
     kept_lengths = np.bincount(owners[is_kept], minlength=len(heads))
 
     # The winner of a race with exponential times is a min-hash that respects the weights.
-    speeds = weights / -np.log(((mixed(columns) >> 12) + 0.5) / (1 << 52))
+    ratios = np.maximum(frequencies, 1) / np.maximum(frequencies[heads + prefix_lengths], 1)[owners]
+    favour = weights * np.minimum(ratios, 1 / ratios) ** 2
+    speeds = favour / -np.log(((mixed(columns) >> 12) + 0.5) / (1 << 52))
     anchors = columns[np.lexsort((-speeds, owners))[heads]]
     yield pa.record_batch(
         {

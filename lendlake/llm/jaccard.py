@@ -8,7 +8,9 @@ connected to whom, so pairs of documents never leave it.
 
 Documents with the same size and the same shared n-grams are *twins* and take up one row. That
 covers exact copies, and copies of a template that differ in words of their own, however many there
-are. Other near copies cost arithmetic in the square of their number, spread over many tasks.
+are. Counting the links among other near copies takes arithmetic in the square of their number,
+spread over many tasks. Without the counts, a large family is first connected through one of its
+blocks, and blocks that are connected are not multiplied at all.
 """
 
 from collections.abc import Iterator
@@ -28,22 +30,25 @@ from lendlake.llm.incidence import incidence_rows
 from lendlake.operators.components import connected_components
 from lendlake.operators.grouping import with_aggregates
 from lendlake.operators.joins import lookup, tiled_join
-from lendlake.operators.lineage import materialize
+from lendlake.operators.lineage import materialize, materialize_counted
 from lendlake.session import shuffle_partitions
 
 NGRAM_WORDS = 5
 THRESHOLD = 0.75
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
-# A column that fills more than this share of a tile is cheaper to multiply as part of a dense panel.
+# A column that fills more than this share of a tile is cheaper to multiply in a dense panel.
 _DENSE_SHARE = 1 / 512
 _PANEL_COLUMNS = 512
 
 
 def similar_documents(
-    docs: DataFrame, width: int = NGRAM_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    width: int = NGRAM_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = True,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and if wanted ``n_links`` for every document.
 
     A document is the set of its runs of ``width`` words, split at ASCII white space and with A-Z
     in lower case; a shorter text is a single run. Two documents link if their Jaccard similarity is
@@ -53,7 +58,7 @@ def similar_documents(
     whole. Rows without an id are left out and rows that share one count once, see ``identified``.
     Other columns are ignored; no documents give no rows.
     """
-    return _similar(identified(docs), width, threshold)
+    return _similar(identified(docs), width, threshold, count_links)
 
 
 def drop_near_copies(
@@ -61,10 +66,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row with the smallest id in each component of ``similar_documents``, with all columns."""
     docs = identified(docs)
-    return without(docs, _similar(docs, width, threshold).filter("doc_id <> component_id"))
+    groups = _similar(docs, width, threshold, count_links=False)
+    return without(docs, groups.filter("doc_id <> component_id"))
 
 
-def _similar(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+def _similar(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -75,14 +81,14 @@ def _similar(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     candidates = matrix.filter(F.col("profile").isNotNull())
 
     twins = materialize(_twins(candidates))
-    linked = _linked_twins(twins, materialize(_multiply(_in_blocks(twins), least)), least)
+    linked = _linked_twins(twins, _links(twins, least, count_links), least)
     judged = lookup(candidates.select("doc_id", "size", "profile"), linked, "profile", "left")
     alone = matrix.filter(F.col("profile").isNull()).select("doc_id", "size")
     return judged.unionByName(alone, allowMissingColumns=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -96,47 +102,84 @@ def _twins(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(twins: DataFrame) -> DataFrame:
-    """Add the ``block``: the rows of one anchor, or a part of them if they are too many."""
+def _links(twins: DataFrame, threshold: Fraction, finds_all: bool) -> DataFrame:
+    """The results of all tiles that can hold a link, or of enough of them to connect the same."""
+    rows, is_crowded = _in_blocks(twins.withColumn("component", F.lit(None).cast("long")))
+    if finds_all or not is_crowded:
+        return _multiply(rows, _tiles(_prefixes(rows)), threshold)
+    first = _multiply(rows, _hub_tiles(_prefixes(rows)), threshold)
+    labelled = twins.join(_components(first), "node", "left")
+    rows, _ = _in_blocks(materialize(labelled.withColumn("anchor", F.nvl("component", "anchor"))))
+    return first.union(_multiply(rows, _tiles(_prefixes(rows), has_components=True), threshold))
+
+
+def _in_blocks(twins: DataFrame) -> tuple[DataFrame, bool]:
+    """Add the ``block``: the rows of one anchor, or a part of them. Also tell if any was parted."""
     load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.size("weights")) / BLOCK_ENTRIES)
-    crowded = twins.groupBy("anchor").agg(F.ceil(load).alias("parts")).filter("parts > 1")
+    parts = twins.groupBy("anchor").agg(F.ceil(load).alias("parts"))
+    crowded, count = materialize_counted(parts.filter("parts > 1"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(twins, materialize(crowded), "anchor", "left").withColumn("block", block)
+    return lookup(twins, crowded, "anchor", "left").withColumn("block", block), count > 0
 
 
-def _tiles(rows: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``low`` <= ``high``, whose product can hold a link."""
-    entries = rows.select("block", "size", F.inline(F.arrays_zip("columns", "reaches")))
-    prefixes = materialize(
-        entries.filter(F.col("reaches").isNotNull())
-        .groupBy(F.col("columns").alias("column"), "block")
-        .agg(F.min("size").alias("size"), F.max("reaches").alias("reach"), F.count("*").alias("n"))
+def _prefixes(rows: DataFrame) -> DataFrame:
+    """Per block, the columns that can be the first of a link, with its rows' loosest bounds."""
+    entry = F.inline(F.arrays_zip("columns", "reaches")).alias("column", "reach")
+    return materialize(
+        rows.select("block", "component", "size", entry)
+        .filter(F.col("reach").isNotNull())
+        .groupBy("column", "block", "component")
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n"))
     )
-    low = prefixes.drop("n").toDF("column", "low", "low_size", "low_reach")
-    high = prefixes.drop("n").toDF("column", "high", "high_size", "high_reach")
-    between = tiled_join(low, high, "column").filter(
-        "low < high AND low_size <= high_reach AND high_size <= low_reach"
+
+
+def _tiles(prefixes: DataFrame, has_components: bool = False) -> DataFrame:
+    """The pairs of blocks that are not known to be connected, and whose product can hold a link."""
+    ours = prefixes
+    if has_components:
+        # The blocks of a column's main component are met by the others, and so never by each other.
+        ours = with_aggregates(prefixes, ["column"], main=F.max_by("component", "n"))
+        ours = materialize(ours.filter("(component = main) IS NOT TRUE"))
+    theirs = prefixes.select("column", F.struct("*").alias("other"))
+    between = tiled_join(ours, theirs, "column").filter(
+        "block <> other.block AND (component = other.component) IS NOT TRUE"
+        " AND size <= other.reach AND other.size <= reach"
     )
-    within = prefixes.filter("n > 1 AND size <= reach").select("block", "block")
-    return between.select("low", "high").union(within).distinct()
+    within = prefixes.filter("component IS NULL AND n > 1 AND size <= reach")
+    return between.select("block", "other.block").union(within.select("block", "block"))
 
 
-def _multiply(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _hub_tiles(prefixes: DataFrame) -> DataFrame:
+    """Each block with itself, and with the fullest block that it has a column in common with."""
+    fullest = with_aggregates(prefixes, ["column"], hub=F.max(F.struct("n", "block")))
+    hubs = fullest.groupBy("block").agg(F.max("hub")["block"].alias("hub"))
+    return hubs.select("block", F.explode(F.array("block", "hub")))
+
+
+def _multiply(rows: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """For each tile and linked ``node``, its ``links`` there and a ``root`` that they lead to."""
-    needs = _tiles(rows).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    return (
-        rows.join(needs, "block")
+    tiles = tiles.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+    blocks = F.array_distinct(F.array("low", "high"))
+    needs = tiles.distinct().withColumn("block", F.explode(blocks))
+    # A block is copied for each of its tiles, so partitions must not be merged by their input.
+    ways = shuffle_partitions(rows.sparkSession)
+    return materialize(
+        rows.repartition(ways, "block")
+        .join(needs, "block")
         .select(*_Row._fields)
-        .repartition(shuffle_partitions(rows.sparkSession), "low", "high")
+        .repartition(ways, "low", "high")
         .sortWithinPartitions("low", "high", "block", "node")
         .mapInArrow(partial(_link_tiles, threshold), "node long, root long, links long")
     )
 
 
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.filter("node <> root").select("node", "root"))
+
+
 def _linked_twins(twins: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
     """``component_id`` and ``n_links`` for the profiles whose documents have any link."""
-    components = connected_components(found.filter("node <> root").select("node", "root"))
-    components = with_aggregates(components, ["component"], component_id=F.min("node"))
+    components = with_aggregates(_components(found), ["component"], component_id=F.min("node"))
     outward = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 
     overlap = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)

@@ -24,9 +24,11 @@ def jaccard_join(
     data_dir: str,
     width: int = jaccard.NGRAM_WORDS,
     threshold: float = jaccard.THRESHOLD,
+    groups_only: bool = False,
 ) -> DataFrame:
     """Group the documents whose word n-grams are nearly the same, and count each one's links."""
-    return jaccard.similar_documents(read_corpus(spark, data_dir), width, threshold)
+    docs = read_corpus(spark, data_dir)
+    return jaccard.similar_documents(docs, width, threshold, count_links=not groups_only)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

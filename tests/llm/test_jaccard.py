@@ -42,22 +42,44 @@ def edited_families(seed: int) -> list[tuple]:
             versions.append(words)
         texts += versions
     texts += [passage + prose(200 + n, n % 9) for n in range(40)]
-    return list(zip(choose.sample(range(-500, 500), len(texts)), map(text, texts)))
+    ids = [-(2**63), 2**63 - 1, *choose.sample(range(-500, 500), len(texts))]
+    return list(zip(ids, map(text, texts)))
 
 
 def test_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_matches_sql(spark, jobs.jaccard_join, sample_dir)
 
 
-@pytest.mark.parametrize("width, threshold", [(5, Fraction(3, 4)), (2, Fraction(9, 10))])
+@pytest.mark.parametrize(
+    ("width", "threshold", "count_links"),
+    [(5, Fraction(3, 4), True), (2, Fraction(9, 10), True), (4, Fraction(17, 20), False)],
+)
 def test_all_links_are_found_across_small_blocks_and_hot_columns(
-    cluster, monkeypatch, width, threshold
+    cluster, monkeypatch, width, threshold, count_links
 ):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 32)
     monkeypatch.setattr(incidence, "HOT_COLUMN_DOCUMENTS", 128)
     records = edited_families(width)
-    result = similar_documents(documents(cluster, records), width, float(threshold))
-    assert rows(result) == by_comparing_all_pairs(records, width, threshold)
+    result = similar_documents(documents(cluster, records), width, float(threshold), count_links)
+    expected = by_comparing_all_pairs(records, width, threshold)
+    assert rows(result) == [row if count_links else row[:3] for row in expected]
+
+
+def test_grouping_a_large_family_takes_a_few_tiles_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 50)
+    choose, base, multiply, tiles = random.Random(0), prose(1, 300), jaccard._multiply, []
+
+    def spy(blocked, pairs, threshold):
+        tiles.extend({frozenset(pair) for pair in rows(pairs.toDF("a", "b"))})
+        return multiply(blocked, pairs, threshold)
+
+    def edited() -> str:
+        changes = {choose.randrange(300): choose.choice("abc") for _ in range(2)}
+        return text(changes.get(at, word) for at, word in enumerate(base))
+
+    monkeypatch.setattr(jaccard, "_multiply", spy)
+    assert ids_of(drop_near_copies(documents(spark, [(n, edited()) for n in range(3000)]))) == [0]
+    assert 60 < len(tiles) < 3 * 60
 
 
 def test_copies_of_a_template_take_up_one_row_of_the_product(spark):
@@ -65,7 +87,8 @@ def test_copies_of_a_template_take_up_one_row_of_the_product(spark):
     records = [(n, text(template[:40], [f"serial{n}"], template[40:])) for n in range(3000)]
     texts = documents(spark, records).select("doc_id", "text")
     matrix = incidence.incidence_rows(texts, 5, Fraction(3, 4))
-    assert rows(matrix.select("size", "columns", "weights").distinct().drop("columns")) == [(77, [72])]
+    profiles = matrix.select("size", "columns", "weights").distinct()
+    assert rows(profiles.drop("columns")) == [(77, [72])]
 
 
 def test_odd_rows_have_their_stated_results(spark):
