@@ -40,8 +40,8 @@ _HOT_SIGHTINGS = 16
 _HOT_FREQUENCY = np.iinfo(np.int32).max
 
 # The packed arrays of a cell. The last two are null while it is on its way to its columns.
-_FIELDS = {"doc": np.int64, "column": np.uint64, "frequency": np.int32, "weight": np.int32}
-_CELLS = "block int, " + ", ".join(f"`{name}` binary" for name in _FIELDS)
+_FIELDS = ("doc", "column", "frequency", "weight")
+_CELLS = "block int, first_doc long, " + ", ".join(f"`{name}` binary" for name in _FIELDS)
 _ROWS = (
     "doc_id long, size long, anchor long, "
     "columns array<long>, weights array<int>, reaches array<long>"
@@ -117,7 +117,7 @@ def _deal_entries(width: int, hot: np.ndarray, blocks: int, batches: Batches) ->
                 blocks, docs[is_hot], column=columns[is_hot], frequency=_HOT_FREQUENCY, weight=1
             )
             docs, columns = docs[~is_hot], columns[~is_hot]
-        yield _pack(columns, blocks, doc=docs, column=columns)
+        yield _pack(columns, blocks, docs, column=columns)
 
 
 def _reduce_columns(blocks: int, batches: Batches) -> Batches:
@@ -151,8 +151,7 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
     order = np.lexsort((columns, frequencies, docs))
     merged = run_starts(docs[order], frequencies[order], columns[order])
     docs, columns, frequencies = (field[order[merged]] for field in (docs, columns, frequencies))
-    columns = columns.view(np.int64)
-    weights = np.add.reduceat(weights[order], merged, dtype=np.int64)
+    weights = np.add.reduceat(weights[order], merged)
 
     # Each document's entries begin with the one that holds its size.
     heads = run_starts(docs)
@@ -189,28 +188,42 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
 
 
 def _to_rows(blocks: int, docs: np.ndarray, **fields: np.ndarray | int) -> pa.RecordBatch:
-    return _pack(mixed(docs), blocks, doc=docs, **fields)
+    return _pack(mixed(docs), blocks, docs, **fields)
 
 
-def _pack(hashes: np.ndarray, blocks: int, **fields: np.ndarray | int) -> pa.RecordBatch:
-    """One cell for each block to which ``hashes`` sends an entry."""
+def _pack(
+    hashes: np.ndarray, blocks: int, docs: np.ndarray, **fields: np.ndarray | int
+) -> pa.RecordBatch:
+    """One cell for each block to which ``hashes`` sends an entry.
+
+    Columns take eight bytes. All else takes as few as it needs, with ids counted from the lowest.
+    """
     targets = (hashes % blocks).astype(np.min_scalar_type(blocks))
     order = np.argsort(targets, kind="stable")
     bounds = np.append(run_starts(targets[order]), len(order))
-    count = len(bounds) - 1
+    count, first_doc = len(bounds) - 1, docs.min(initial=np.iinfo(np.int64).max)
     cells = {"block": targets[order[bounds[:-1]]].astype(np.int32)}
+    cells |= {"first_doc": np.full(count, first_doc)}
     cells |= dict.fromkeys(_FIELDS, pa.nulls(count, pa.binary()))
-    for name, values in fields.items():
-        values = np.broadcast_to(np.asarray(values, _FIELDS[name]), len(order))[order]
+    for name, values in {"doc": (docs - first_doc).view(np.uint64), **fields}.items():
+        kind = np.uint64 if name == "column" else np.min_scalar_type(np.max(values, initial=0))
+        values = np.broadcast_to(np.asarray(values, kind), len(order))[order]
         ends = (bounds * values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
         cells[name] = pa.Array.from_buffers(pa.binary(), count, buffers)
     return pa.record_batch(cells)
 
 
-def _unpack(cells: list[pa.RecordBatch], *names: str) -> list[np.ndarray]:
-    """The named fields of all the entries. ``cells`` is emptied to free its memory."""
-    packed = (b"".join(cell for batch in cells for cell in objects(batch[name])) for name in names)
-    fields = [np.frombuffer(data, _FIELDS[name]) for name, data in zip(names, packed)]
-    cells.clear()
+def _unpack(cells: list[pa.RecordBatch], *names: str) -> np.ndarray:
+    """The named fields of all entries, ``doc`` first. ``cells`` is emptied to free its memory."""
+    sizes = [pc.binary_length(batch["column"]).to_numpy() // 8 for batch in cells]
+    fields, start = np.empty((len(names), sum(map(np.sum, sizes))), np.int64), 0
+    while cells:
+        batch, counts = cells.pop(), sizes.pop().tolist()
+        parts = (objects(batch[name]) for name in ("first_doc", *names))
+        for count, first_doc, *packed in zip(counts, *parts):
+            for field, data in zip(fields, packed):
+                field[start : start + count] = np.frombuffer(data, f"u{len(data) // count}")
+            fields[0, start : start + count] += first_doc
+            start += count
     return fields
