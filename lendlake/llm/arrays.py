@@ -23,7 +23,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. Work on the ``vocabulary`` is done once for each distinct word."""
+    """Split at ASCII white space. The ``vocabulary`` lets work be done once per distinct word."""
     lists = pc.ascii_split_whitespace(texts)
     pieces = lists.flatten()
     is_word = pc.not_equal(pc.binary_length(pieces), 0)

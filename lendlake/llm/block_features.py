@@ -76,7 +76,7 @@ class _Layout:
         return not (any(_holds(marked, at) for at in titles) and self._share(marked) > 0.8)
 
     def _around_title(self) -> Element | None:
-        """The closest element around the title that is an article or has a good part of the text."""
+        """The closest element around the title that is an article or has much of the text."""
         element = None if self.title is None else self._blocks[self.title].element
         while not _is_page(element):
             has_more = min(element.stop, len(self._blocks)) > self.title + 1

@@ -28,14 +28,14 @@ class BlockedBloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> "BlockedBloomFilter":
-        """The filter for the only column of ``keys``. Each task merges its bits before the shuffle."""
+        """The filter for the only column of ``keys``. Tasks merge their bits before the shuffle."""
         size = min(math.ceil(keys.count() * BITS_PER_KEY / (64 * len(_WORDS))) or 1, max_blocks)
         key = F.col(keys.columns[0])
         words = (F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
         return cls(materialize(keys.groupBy(_block(key, size).alias("block")).agg(*words)), size)
 
     def probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Add the column ``name``, which is false only if ``key`` is certainly not in the filter."""
+        """Add the column ``name``, which is false only if ``key`` is certainly not listed."""
         blocks = self.blocks
         found = rows.join(F.broadcast(blocks), _block(rows[key], self.size) == blocks.block, "left")
         are_set = (blocks[word].bitwiseAND(bit) != 0 for word, bit in _bits(rows[key]).items())

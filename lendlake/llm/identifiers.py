@@ -27,7 +27,7 @@ class Identifier(NamedTuple):
 
 
 def find_identifiers(text: str) -> list[Identifier]:
-    """The valid ones among each kind's leftmost matches, by start and then in order of ``KINDS``."""
+    """The valid ones among each kind's leftmost matches, by start and then as in ``KINDS``."""
     found = [
         Identifier(kind, *match.span(), value)
         for kind in KINDS

@@ -73,7 +73,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        spaced = [(text and f" {text}").replace(_SPACE_MARK, " ").encode() for text in objects(texts)]
+        prefixed = (text and f" {text}" for text in objects(texts))
+        spaced = [text.replace(_SPACE_MARK, " ").encode() for text in prefixed]
         data = np.frombuffer(b"".join(spaced), np.uint8)
         bounds = offsets(np.array([len(text) for text in spaced]))
         is_cut = np.zeros(len(data) + 1, bool)
@@ -84,7 +85,7 @@ class Codec:
         segments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
 
         coded = segments.dictionary_encode()
-        packed = [self._cache.get(text) or self._segment(text) for text in objects(coded.dictionary)]
+        packed = [self._cache.get(one) or self._segment(one) for one in objects(coded.dictionary)]
         flat = np.frombuffer(b"".join(packed), np.int32)
         sizes = np.fromiter(map(len, packed), np.int64) // flat.itemsize
         ids = as_lists(flat, sizes).take(coded.indices)

@@ -1,8 +1,8 @@
 """Removing passages that repeat across documents, by the digests of content-defined chunks.
 
 Chunks are a few words long, so that a passage is found to within a few words. As any few words may
-recur by chance, a chunk's digest runs on over the chunks after it, until they are a passage's worth.
-Of each digest, the document with the smallest id keeps its chunks and all others lose them.
+recur by chance, a chunk's digest runs on over the chunks after it, until they are a passage's
+worth. Of each digest, the document with the smallest id keeps its chunks and all others lose them.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans`` of every document.
+    """``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed_spans`` per document.
 
     Every passage of ``min_words`` that a document with a smaller id has too, byte for byte, is
     removed but for at most ``EDGE_WORDS`` at its ends. Nothing is removed unless it is part of such

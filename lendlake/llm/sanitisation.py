@@ -44,7 +44,8 @@ def sanitise(
 
     A span's kind is that of an identifier, ``GENERALISED`` or ``REMOVED``; spans are in code
     points and sorted by start. A term goes if it reveals over ``max_disclosure`` of an identifier
-    in the same document, and if the two meet in ``min_support`` documents, as fewer are no evidence.
+    in the same document, and if the two meet in ``min_support`` documents, as fewer are no
+    evidence.
 
     A null text comes back empty, and long ones are taken whole. Every row is a document, also a
     repeated one or one without an id. Other columns are ignored; no documents give no rows.

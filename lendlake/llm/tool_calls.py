@@ -1,8 +1,8 @@
 """Turning logs of chats with tool calls into canonical JSON, in DataFrame operations alone.
 
 A log has one row for each message: ``conv_id``, ``turn``, ``role`` and ``text``. A call also has a
-``call_id``, the ``tool`` and its ``arguments`` as JSON, in which ``{"$ref": "<call_id>"}`` stands for
-the result of another call. A result has the role ``tool`` and the ``call_id`` that it answers.
+``call_id``, the ``tool`` and its ``arguments`` as JSON, in which ``{"$ref": "<call_id>"}`` stands
+for the result of another call. A result has the role ``tool`` and the ``call_id`` that it answers.
 
 Logs arrive out of order, so calls and results are joined by identifier and then sorted
 topologically: a result comes right after its call, and a call after the results that it uses.
@@ -162,7 +162,7 @@ def _schedule(calls: DataFrame, needs: DataFrame) -> DataFrame:
         }
         state = state.join(earliest, _CALL, "left").withColumns(changes)
         state = previous = materialize(state.drop("earliest", "closes_cycle"), replacing=previous)
-        moved = state.filter("is_delayed").select("conv_id", F.col("call_id").alias("needed"), "slot")
+        moved = state.filter("is_delayed").selectExpr("conv_id", "call_id AS needed", "slot")
         delayed, count = materialize_counted(moved)
         if not count:
             return state.drop("turn", "is_delayed")
@@ -170,7 +170,7 @@ def _schedule(calls: DataFrame, needs: DataFrame) -> DataFrame:
 
 
 def _sort_key() -> Column:
-    """Within a turn: what was said, then each call with its results, those that wait coming last."""
+    """Within a turn: what was said, then each call with its results, delayed calls last."""
     is_linked = F.col("slot").isNotNull()
     role = F.array_position(F.lit(list(ROLES)), F.col("role"))
     return F.struct(

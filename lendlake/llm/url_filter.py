@@ -46,8 +46,8 @@ def judge_urls(
     blocked if ``blocklist`` has a ``url`` with the same ``canonical_url``.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; on the list it
-    is ignored, and so are repeats. URLs are compared at any length. Repeated pages and null ids come
-    back as they are. Other columns are ignored. An empty list blocks nothing.
+    is ignored, and so are repeats. URLs are compared at any length. Repeated pages and null ids
+    come back as they are. Other columns are ignored. An empty list blocks nothing.
     """
     listed = blocklist.select(canonical_url(F.col("url")).alias("canonical")).dropna().distinct()
     listed = materialize(listed)

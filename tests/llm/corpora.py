@@ -53,5 +53,6 @@ def assert_matches_sql(spark: SparkSession, job, data_dir: str) -> None:
         connection.read_parquet(f"{data_dir}/documents.parquet").to_view("documents")
         expected = pa.table(connection.sql(sql_definition(job)))
     actual = job(spark, data_dir).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert rows(actual) == rows(expected)

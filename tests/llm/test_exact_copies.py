@@ -24,7 +24,7 @@ def test_sample_corpus_matches_its_sql(spark, sample_dir):
     assert_matches_sql(spark, jobs.exact_dedup, sample_dir)
 
 
-def test_names_stay_exact_with_a_hot_text_and_with_all_hashes_in_three_buckets(cluster, monkeypatch):
+def test_names_stay_exact_with_a_hot_text_and_only_three_buckets(cluster, monkeypatch):
     monkeypatch.setattr(module, "_BUCKETS", 3)
     choose = random.Random(1)
     texts = ["".join(choose.choices("aé \n", k=choose.randint(0, 8))) for _ in range(400)]

@@ -54,7 +54,8 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
         <main><article><header><h1>Flood</h1></header><p>{FIRST}<div class="ad-slot">{CHATTER}</div>
         <p hidden>{CHATTER}<p>{SECOND}<footer>Filed under weather.</footer></article>
         <section id="comments"><article><p>{CHATTER}</p></article></section></main>
-        <aside><p>{CHATTER}</p></aside><form><label>{CHATTER}</label><button>Send</button></form>""",
+        <aside><p>{CHATTER}</p></aside>
+        <form><label>{CHATTER}</label><button>Send</button></form>""",
         f"""<div class="menu"><ul>{MENU}</ul></div><div class="post-content"><h1>Flood</h1>
         {FIRST}<br><br>{SECOND}</div><div class="comment"><p>{CHATTER}</p></div>""",
         f"""<table><tr><td><ul>{MENU}</ul><td><h1>Flood</h1><p>{FIRST}<p>{SECOND}
@@ -79,7 +80,8 @@ def test_neighbours_carry_a_block_that_would_be_dropped_alone(monkeypatch):
 
 
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
-    page = "<article><p> Fish &amp;amp; ch<b>ip</b>s,\n\t<a href=x>caf&eacute;</a> &#x1F41F; 1 < 2 &amp"
+    page = "<article><p> Fish &amp;amp; ch<b>ip</b>s,\n\t<a href=x>caf&eacute;</a>"
+    page += " &#x1F41F; 1 < 2 &amp"
     assert content_blocks(page) == ["Fish &amp; chips, café 🐟 1 < 2 &"]
 
 

@@ -30,7 +30,8 @@ def test_each_stage_drops_its_own_cases_and_passes_on_all_columns(spark, tmp_pat
         (None, text(prose(205, 120))),
     ]
     labels = [(n, int(not 60 <= n < 100)) for n in range(110)]
-    folder = write_corpus(spark, tmp_path, clean + junk + blank + planted, labels, [(1, text(QUESTION))])
+    records = clean + junk + blank + planted
+    folder = write_corpus(spark, tmp_path, records, labels, [(1, text(QUESTION))])
 
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     losses = [set(range(60, 100)), {None, 200, *range(101, 110)}, {201}, {202}]

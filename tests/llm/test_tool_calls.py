@@ -11,7 +11,9 @@ from lendlake.llm.tool_calls import format_conversations, format_messages
 from tests.llm.corpora import with_clashes
 from tests.support import frame, load, rows
 
-LOG = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string"
+LOG = """
+    conv_id long, turn long, role string, text string, call_id string, tool string, arguments string
+"""
 TRIP = {
     "type": "object",
     "required": ["city"],
@@ -26,7 +28,7 @@ TRIP = {
 
 
 def tools(spark):
-    known = [("trip", json.dumps(TRIP)), ("any", None), ("any", None), ("broken", "{"), (None, "{}")]
+    known = [("trip", json.dumps(TRIP)), *[("any", None)] * 2, ("broken", "{"), (None, "{}")]
     return frame(spark, "name string, parameters string", known)
 
 
@@ -64,9 +66,9 @@ def test_arguments_are_checked_against_their_schema(spark):
         ({"city": "", "by": "2"}, TRIP, ["$.by: not among the choices"]),
         ({"city": "", "x": None}, TRIP, ["$.x: not allowed"]),
         ({"city": "", "stops": [{"name": 1}, {}]}, TRIP, ["$.stops[1].name: missing"]),
-        ([[[[1]]]], {"items": {"items": {"items": {}}}}, ["$[0][0][0]: nested too deeply to check"]),
+        ([[[1]]], {"items": {"items": {"items": {}}}}, ["$[0][0][0]: nested too deeply to check"]),
     ]
-    texts = [(n, json.dumps(value), json.dumps(schema)) for n, (value, schema, _) in enumerate(cases)]
+    texts = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
     table = frame(spark, "n int, value string, schema string", texts)
     found = table.select("n", schema_faults(F.parse_json("value"), F.parse_json("schema"), 2))
     assert rows(found) == [(n, faults) for n, (_, _, faults) in enumerate(cases)]

@@ -21,7 +21,7 @@ def blocklist(spark, urls):
 
 
 def test_the_filter_has_no_false_negatives_and_few_false_positives(spark):
-    keys = spark.range(60_000).select(F.col("id").cast("string"), (F.col("id") < 10_000).alias("on"))
+    keys = spark.range(60_000).selectExpr("string(id) AS id", "id < 10000 AS `on`")
     bloom = BlockedBloomFilter.of(keys.filter("on").select("id"))
     shares = bloom.probe(keys, "id", "passes").groupBy("on").agg(F.avg(F.col("passes").cast("int")))
     (_, false_positives), (_, true_positives) = rows(shares)
@@ -39,7 +39,7 @@ def test_the_exact_join_corrects_a_filter_that_passes_everything(cluster):
 def test_the_longest_rule_decides_and_then_the_list(spark):
     long_path = "/" + "a/" * 200_000
     cases = {
-        "HTTP://WWW.Example.ORG/es/1?x=/y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "HTTP://M.Example.ORG/es/1?x=/y": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/17#top": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
