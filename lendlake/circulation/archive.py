@@ -32,7 +32,8 @@ def without_archived(store: Store, loans: DataFrame) -> dict[str, Append]:
     if "archived_loan" not in store:
         return {}
     others, touched = files_without(store, "archived_loan", loans, "book_reader_id")
-    return {"archived_loan": Append(others, "return_month", without_files=touched)} if touched else {}
+    rewritten = Append(others, "return_month", without_files=touched)
+    return {"archived_loan": rewritten} if touched else {}
 
 
 def with_destination(store: Store) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every version of every loan with the period in which it held, so that corrections can be traced."""
+"""Every version of every loan with the period in which it held, to trace corrections by."""
 
 from datetime import datetime
 
@@ -31,7 +31,7 @@ def state_history(loans: DataFrame, feed: DataFrame) -> DataFrame:
     named = materialize(reported.select(_KEY).distinct())
     states = reported.unionByName(loans.join(named, _KEY, "semi"), allowMissingColumns=True)
     states = _numbered(states, "step")
-    before = states.select(_KEY, (F.col("step") + 1).alias("step"), F.struct(*STATE).alias("before"))
+    before = states.select(_KEY, F.col("step") + 1, F.struct(*STATE)).toDF(_KEY, "step", "before")
     is_change = ~F.equal_null(F.struct(*STATE), "before")
     changes = states.join(before, [_KEY, "step"], "left").filter(is_change).drop("step", "before")
 

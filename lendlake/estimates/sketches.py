@@ -69,7 +69,8 @@ def popular_books(loans: DataFrame, share: float = 0.001) -> DataFrame:
     # Sketches are merged in two levels, so that no task takes in those of all the others.
     mergers = math.isqrt(shuffle_partitions(loans.sparkSession))
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(seen, {counters}), {most})")
-    sketch = F.expr(f"approx_top_k_accumulate(book_id, {counters}) AS seen"), F.expr("count(*) AS n")
+    seen = F.expr(f"approx_top_k_accumulate(book_id, {counters})")
+    sketch = seen.alias("seen"), F.count("*").alias("n")
     books = select_present(loans, "book_id")
     return (
         books.groupBy(F.spark_partition_id() % mergers)

@@ -8,7 +8,7 @@ _SCIENTIFIC_FROM = 1e7
 
 
 def round_half_away(value: Column) -> Column:
-    """A number rounded to a whole double, halves away from zero: 2.5 gives 3.0 and -2.5 gives -3.0."""
+    """A number rounded to a whole double, halves away from zero: -2.5 gives -3.0."""
     return F.round(value.cast("double"))
 
 

@@ -194,7 +194,8 @@ def communities(memberships: DataFrame) -> tuple[DataFrame, float]:
     with RepeatedLookup(edges, "group") as of_groups, RepeatedLookup(edges, "member") as of_members:
         while True:
             members, earlier = materialize(choose(groups, of_groups, "member")), groups
-            groups, surplus = materialize_with(choose(members, of_members, "group"), F.sum("surplus"))
+            moved = choose(members, of_members, "group")
+            groups, surplus = materialize_with(moved, F.sum("surplus"))
             modularity = (surplus or 0) / total
             if modularity <= highest or math.isclose(modularity, highest):
                 break

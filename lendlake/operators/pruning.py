@@ -21,5 +21,5 @@ def within_ranges_of(keys: DataFrame, column: str) -> Column:
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` arranged so that the files written from them cover separate ranges of ``columns``."""
+    """``rows`` arranged so that their files will cover separate ranges of ``columns``."""
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)

@@ -24,7 +24,8 @@ def top_cells(stripes: DataFrame, row_ids: DataFrame, top: int, at_least: float)
 
     A stripe has a ``row`` and an array of ``columns``. It adds its array of ``weights`` to those
     cells, or 1 each without it, times its ``factor`` if it has one. If it has a ``mask`` for the
-    row and ``masks`` for the columns, a cell also gains, once, the number of bits that the two share.
+    row and ``masks`` for the columns, a cell also gains, once, the number of bits that the two
+    share.
 
     ``row_ids`` is a cheap one-column stand-in for the stripes, in which to look for hot rows.
     Columns of the result: ``row``, ``place``, ``column``, ``total``.

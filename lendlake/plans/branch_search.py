@@ -27,7 +27,7 @@ def load_and_search(
     hits = materialize(genre_hits(*catalogue, genres, after_year))
     shown = ("title", "publisher_name", "year_publication")
     first, second = (
-        in_search_order(hits.filter(F.col("genre_name") == genre)).select(*shown) for genre in genres
+        in_search_order(hits.filter(F.col("genre_name") == name)).select(*shown) for name in genres
     )
     store.commit(
         {

@@ -53,7 +53,7 @@ def publish_task_reports(
     stock_report: str = "stock_vs_mean_by_title",
     delivery_id: str = "",
 ) -> DataFrame:
-    """Save all that the five tasks show, the catalogue before and after too, and number its lines."""
+    """Save all that the five tasks show, with the catalogue before and after, and number it."""
     store, delivery = open_store(spark, out_dir), Batch.of(spark, data_dir, "new_book", delivery_id)
     return Routine(store, data_dir, delivery, restock, stock_report).publish()
 

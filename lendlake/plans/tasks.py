@@ -23,7 +23,7 @@ from lendlake.sources.tables import current_tables, version_of
 
 
 class Section(NamedTuple):
-    """Something that a task shows: a sorted ``report`` on the ``inputs``, with these ``columns``."""
+    """What a task shows: a sorted ``report`` on the ``inputs``, with these ``columns``."""
 
     report: Callable[..., DataFrame]
     inputs: tuple[str, ...]
@@ -134,7 +134,7 @@ class Routine:
 
         section = SECTIONS[name]
         view = restock.around_delivery(store, self._delivery)[section.follows_restock]
-        versions = (version_of(view if table == "book" else store, table) for table in section.inputs)
+        versions = (version_of(view if t == "book" else store, t) for t in section.inputs)
         run_id = " ".join((name, *versions))
         if not store.has_run(run_id) or store.after(run_id).folders(name) != store.folders(name):
             tables = self._tables | {"book": view.read_or("book", self._tables["book"])}

@@ -31,7 +31,8 @@ def upserted(store: Store, name: str, rows: DataFrame, key: str) -> Append:
     """What to commit so that ``rows`` replace or join the saved ones by their primary ``key``.
 
     Only the files that hold one of the keys are written again. They are kept in the order of the
-    key, so recent keys share few files. ``rows`` is read several times, and should be cheap to read.
+    key, so recent keys share few files. ``rows`` is read several times, and should be cheap to
+    read.
     """
     if name not in store:
         return Append(clustered(rows, key))

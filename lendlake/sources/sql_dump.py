@@ -45,7 +45,8 @@ def read_rows(lines: DataFrame) -> DataFrame:
     """Every row line with its ``table_name``, ``row_id``, ``columns`` and SQL ``literals``.
 
     ``fault`` says why a line is rejected. ``row_id`` is null for rejected lines and for rows
-    discarded by a later DROP. A sound line has a ``name_fault`` if its table or a column is unknown.
+    discarded by a later DROP. A sound line has a ``name_fault`` if its table or a column is
+    unknown.
     """
     blocks = shuffle_partitions(lines.sparkSession) * _BLOCKS_PER_PARTITION
     block_lines = lines.count() // blocks + 1

@@ -103,7 +103,8 @@ class Store:
 
         def load(group: Collection[str], **options: str) -> DataFrame:
             full_paths = [f"{self.root}/{path}" for path in group]
-            return self.spark.read.load(full_paths, entry.get("format", "parquet"), schema, **options)
+            form = entry.get("format", "parquet")
+            return self.spark.read.load(full_paths, form, schema, **options)
 
         if not entry["partition_by"]:
             return load(paths)

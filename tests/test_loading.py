@@ -64,7 +64,8 @@ def test_check_accounts_for_every_row_line(spark, small_dir):
 
 
 def test_unknown_table_and_column_names_are_reported_and_set_aside(spark, small_dir, out_dir):
-    script = "INSERT INTO Book (title) VALUES\n('a');\nINSERT INTO book (title, isbn) VALUES\n('b', 1);"
+    script = "INSERT INTO Book (title) VALUES\n('a');\n"
+    script += "INSERT INTO book (title, isbn) VALUES\n('b', 1);"
     data_dir = small_dir(dump_line=dump_lines(1, script))
     summary = jobs.check_sql_dump(spark, data_dir)
     assert rows(summary) == [(1, "Book", 0, 0, 1, 2, 0), (1, "book", 1, 0, 0, None, 1)]

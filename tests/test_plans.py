@@ -78,7 +78,8 @@ def test_published_sections_survive_a_stop_and_are_read_by_a_later_session(spark
     with interrupted(commit_no=6, after_publishing=True):
         jobs.publish_task_reports(spark, library, library)
     lines = jobs.publish_task_reports(spark, library, library)
-    stock = rows(lines.filter("book_id IS NOT NULL").select("section", "line_no", "available_numbers"))
+    books = lines.filter("book_id IS NOT NULL")
+    stock = rows(books.select("section", "line_no", "available_numbers"))
     assert [row[2] for row in stock] == [2, 2, 3, 6, 15, 4, 5] + [0, 1, 3, 6, 15]
 
     store = Store(spark.newSession(), library)
@@ -97,7 +98,8 @@ def test_a_report_in_many_files_is_read_back_in_order(cluster, sample_dir, out_d
     store = Store(cluster, out_dir)
     assert len(store.read("long_loans").inputFiles()) > 16
     expected = enumerate(in_order(long_loans(session, sample_dir)), start=1)
-    assert rows(read_section(store, "long_loans")) == [("long_loans", n, *row) for n, row in expected]
+    saved = read_section(store, "long_loans").drop("section")
+    assert rows(saved) == [(number, *row) for number, row in expected]
 
 
 def test_branches_are_searched_apart_and_a_restart_skips_the_load(spark, small_dir, out_dir):

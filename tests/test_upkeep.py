@@ -156,7 +156,8 @@ class PlainLibrary:
 
 def test_upkeep_jobs_agree_with_a_plain_model_after_every_step(spark, small_dir, store_for):
     data_dir = small_dir(loan_feed=None, withdrawal=[(1, None, None, None, None, 2)])
-    arguments, model, cutoff = (spark, data_dir, store_for(data_dir)), PlainLibrary(), date(2024, 3, 5)
+    arguments = (spark, data_dir, store_for(data_dir))
+    model, cutoff = PlainLibrary(), date(2024, 3, 5)
 
     def step(job, *options):
         result = job(*arguments, *options)
@@ -200,7 +201,7 @@ def test_a_small_feed_rewrites_only_the_files_that_it_touches(cluster, small_dir
     merged = circulation.merge_loan_feed(cluster, data_dir, out_dir)
     assert rows(merged.groupBy("book_id").count()) == [(1, 800), (2, 199), (3, 2)]
     for name in ("book_reader", "merged_message"):
-        old, new = (set(store.read(name).inputFiles()) for store in (before, Store(cluster, out_dir)))
+        old, new = (set(view.read(name).inputFiles()) for view in (before, Store(cluster, out_dir)))
         assert len(old) == 5 and len(old - new) == 1
 
 
@@ -220,10 +221,8 @@ def test_history_gives_the_loans_at_any_moment(spark, small_dir):
     unchanged, tied = message(6, 8, 9, 4, None), message(0, 7, 9, 1, None)
     data_dir = small_dir(loan_feed=[*FIRST_FEED, *SECOND_FEED, unchanged, tied])
     history = circulation.loan_state_history(spark, data_dir)
-    assert rows(history.filter("book_reader_id = 9").select("version_no", "book_id", "valid_to")) == [
-        (1, 2, datetime(2025, 1, 7)),
-        (2, 4, None),
-    ]
+    versions = history.filter("book_reader_id = 9").select("version_no", "book_id", "valid_to")
+    assert rows(versions) == [(1, 2, datetime(2025, 1, 7)), (2, 4, None)]
 
     def on(day: int) -> list[tuple]:
         return rows(loans_as_of(history, datetime(2025, 1, day, tzinfo=timezone.utc)))

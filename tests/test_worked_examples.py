@@ -40,7 +40,7 @@ EXAMPLES = {
     catalogue.reorder_list: ({"new_book": [ALPHA, (*ALPHA[:3], -2)]}, [(1, "Alpha", 1, 2, 1)]),
     catalogue.search_hit_counts: (
         {"genre": [(1, "novel"), (2, "novel"), (3, None)]},
-        [("novel", 2016, 3, 3), ("novel", 2018, 1, 1), ("novel", 2019, 1, 1), ("novel", 2020, 0, 0)],
+        [("novel", year, n, n) for year, n in ((2016, 3), (2018, 1), (2019, 1), (2020, 0))],
     ),
     catalogue.stock_totals: (
         {"book": TABLES["book"][:2]},
@@ -59,7 +59,12 @@ EXAMPLES = {
     ),
     circulation.author_loan_ranking: (
         {},
-        [(1, "Ada", 2, 2, 2, 2), (2, "Bo", 1, 2, 2, 2), (3, "Cy", 2, 3, 2, 1), (4, "Di", 0, 0, 0, 4)],
+        [
+            (1, "Ada", 2, 2, 2, 2),
+            (2, "Bo", 1, 2, 2, 2),
+            (3, "Cy", 2, 3, 2, 1),
+            (4, "Di", 0, 0, 0, 4),
+        ],
     ),
     circulation.daily_loans_outstanding: (
         {"book_reader": loans_of_one_book((1, 2), (2, None), (4, 4), (3, 1))},
@@ -153,7 +158,8 @@ def test_worked_example(spark, small_dir, job):
 
 
 def test_a_renewal_on_the_day_of_return_is_no_overlap(spark, small_dir):
-    loans = loans_of_one_book((1, 10), (10, 20), (15, None), (15, 16), (25, 26), (12, 11), (None, 9))
+    periods = [(1, 10), (10, 20), (15, None), (15, 16), (25, 26), (12, 11), (None, 9)]
+    loans = loans_of_one_book(*periods)
     found = circulation.overlapping_loans(spark, small_dir(book_reader=loans))
     assert rows(found.select("book_reader_id", "copies_held")) == [(3, 1), (4, 2), (5, 1)]
 
@@ -172,7 +178,8 @@ def test_open_loans_stay_at_risk_only_for_as_long_as_they_were_seen(spark, small
 
 def test_a_substitute_shares_title_and_author_and_the_newest_wins_a_tie(spark, small_dir):
     editions = [("A", 2000, 0), ("A", 2001, 3), ("A", 2005, 3), ("A", 2009, 9), ("a", 2009, 9)]
-    books = [(n, title, 1, 1, *rest) for n, (title, *rest) in enumerate([*editions, ("B", 1, 0)], 1)]
+    editions += [("B", 2000, 0)]
+    books = [(n, title, 1, 1, *rest) for n, (title, *rest) in enumerate(editions, start=1)]
     credits = [(n, n, 2 if n == 4 else 1) for n in range(1, 7)]
     found = catalogue.substitute_editions(spark, small_dir(book=books, book_author=credits))
     assert rows(found) == [(1, "A", 3, 3), (6, "B", None, None)]
