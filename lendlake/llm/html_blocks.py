@@ -39,6 +39,7 @@ _FURNITURE_WORDS = set(
     widget""".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -76,8 +77,8 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    # Browsers read "<![" as the start of a comment, where older parsers raise.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser can raise on "<![", which browsers take for a comment, and on endless numbers.
+    reader.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     return reader.blocks
 

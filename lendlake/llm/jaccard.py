@@ -138,11 +138,13 @@ def _tiles(prefixes: DataFrame, has_components: bool = False) -> DataFrame:
     ours = prefixes
     if has_components:
         # The blocks of a column's main component are met by the others, and so never by each other.
-        ours = with_aggregates(prefixes, ["column"], main=F.max_by("component", "n"))
+        main = F.max_by("component", F.struct("n", "component"))
+        ours = with_aggregates(prefixes, ["column"], main=main)
         ours = materialize(ours.filter("(component = main) IS NOT TRUE"))
     theirs = prefixes.select("column", F.struct("*").alias("other"))
     between = tiled_join(ours, theirs, "column").filter(
-        "block <> other.block AND (component = other.component) IS NOT TRUE"
+        "(block <> other.block OR component IS DISTINCT FROM other.component)"
+        " AND (component = other.component) IS NOT TRUE"
         " AND size <= other.reach AND other.size <= reach"
     )
     within = prefixes.filter("component IS NULL AND n > 1 AND size <= reach")

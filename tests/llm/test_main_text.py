@@ -85,6 +85,16 @@ def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     assert content_blocks(page) == ["Fish &amp; chips, café 🐟 1 < 2 &"]
 
 
+def test_no_tag_soup_raises():
+    choose = random.Random(0)
+    tags = "a article b body br div form h1 h2 header li main nav p script section svg td".split()
+    parts = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=post>")]
+    parts += [FIRST, "Comments", "<![x", "<!--", "-->", "<", "&#xD800;", "&#" + "9" * 5000, "\0"]
+    for _ in range(3000):
+        page = "".join(choose.choices(parts + [FIRST] * 15, k=choose.randint(0, 40)))
+        assert all(block == block.strip(" ") != "" for block in content_blocks(page))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     page = f"<p>{FIRST}"
     records = [(1, None, None), (2, "u", ""), (3, "u", "</p><![x <<a <!-- "), (None, "u", page)]
