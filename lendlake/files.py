@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are spellings of the same one."""
+    places = (locate(spark, spelling) for spelling in (path, other))
+    return len({system.makeQualified(location).toString() for system, location in places}) == 1
+
+
 def data_files(spark: SparkSession, path: str) -> dict[str, str]:
     """The files that Spark reads at ``path``, each by a name that changes when the file does."""
     system, location = locate(spark, path)

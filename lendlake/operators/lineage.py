@@ -21,16 +21,20 @@ _scope: ContextVar[list[DataFrame]] = ContextVar("scope")
 
 
 def materialize(
-    rows: DataFrame, replacing: DataFrame | None = None, session: SparkSession | None = None
+    rows: DataFrame,
+    replacing: DataFrame | None = None,
+    session: SparkSession | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Compute ``rows`` once into a new scratch table, which lasts until the application ends.
 
     ``replacing`` is the scratch table of the previous iteration, which is then discarded.
     ``session`` reads the table back, if that is not to be the session of ``rows``.
+    ``partition_by`` names a last column with few values, by which readers can skip files.
     """
     spark = session or rows.sparkSession
     folder = f"{shared_dir(spark)}/lendlake-scratch/{uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
     table = spark.read.schema(rows.schema).parquet(folder)

@@ -19,12 +19,12 @@ def read_in_order(store: Store, name: str) -> DataFrame:
     Only the number of rows in each file is gathered, so no row is sorted to get its number.
     """
     numbers = (F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group) for group in (1, 2))
-    table, file = store.read(name), F.array(*(number.cast("int") for number in numbers))
-    rows = table.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    file = F.array(*(number.cast("int") for number in numbers)).alias("_file")
+    rows = store.read(name, extra=[file, F.col("_metadata.row_index").alias("_index")])
     earlier = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     starts = materialize(rows.groupBy("_file").count().select("_file", earlier.alias("_earlier")))
     line_no = (F.col("_earlier") + F.col("_index") + 1).alias("line_no")
-    return lookup(rows, starts, "_file").select(line_no, *table.columns)
+    return lookup(rows, starts, "_file").select(line_no, *rows.columns[:-2])
 
 
 def upserted(store: Store, name: str, rows: DataFrame, key: str) -> Append:
@@ -34,7 +34,7 @@ def upserted(store: Store, name: str, rows: DataFrame, key: str) -> Append:
     key, so recent keys share few files. ``rows`` is read several times, and should be cheap to
     read.
     """
-    if name not in store:
+    if not store.folders(name):
         return Append(clustered(rows, key))
     others, touched = files_without(store, name, rows, key)
     return Append(clustered(insert(others, rows), key), without_files=touched)
@@ -42,8 +42,9 @@ def upserted(store: Store, name: str, rows: DataFrame, key: str) -> Append:
 
 def files_without(store: Store, name: str, rows: DataFrame, key: str) -> tuple[DataFrame, set[str]]:
     """The other rows in the saved files that hold a key of ``rows``, and those files."""
-    table, file, keys = store.read(name), F.col("_metadata.file_path"), rows.select(key)
-    nearby = table.filter(within_ranges_of(keys, key)).select(key, file)
-    touched = [path for path, in nearby.join(keys, key, "semi").drop(key).distinct().collect()]
-    others = table.filter(file.isin(touched)).join(keys, key, "anti").select(table.columns)
-    return others, set(map(path_in_store, touched))
+    table = store.read(name, extra=[F.col("_metadata.file_path").alias("_file")])
+    keys = rows.select(key)
+    holding = table.filter(within_ranges_of(keys, key)).join(keys, key, "semi")
+    touched = [path for path, in holding.select("_file").distinct().collect()]
+    others = table.filter(F.col("_file").isin(touched)).join(keys, key, "anti")
+    return others.select(table.columns).drop("_file"), set(map(path_in_store, touched))

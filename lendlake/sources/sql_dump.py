@@ -25,6 +25,7 @@ from lendlake.session import shuffle_partitions
 from lendlake.sources.store import Store
 
 _BLOCKS_PER_PARTITION = 16
+_FAULTY = "faulty"
 
 # Repeats are possessive: backtracking would overflow the stack on long quoted text.
 _SPACE = r"[\p{IsWhite_Space}\x{FEFF}]"
@@ -39,6 +40,7 @@ _HEADER = (
 )
 _ROW_START = rf"^{_GAP}\("
 _WHOLE_ROW = rf"{_ROW_START}{_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\){_GAP}[,;]{_GAP}$"
+_LINE_KINDS = {"row": _ROW_START, "header": _HEADER, "drop": _DROP}
 
 
 def read_rows(lines: DataFrame) -> DataFrame:
@@ -74,8 +76,9 @@ def read_rows(lines: DataFrame) -> DataFrame:
         "name_fault",
         F.when(present("fault") | present("name_fault"), F.col("line_text")).alias("line_text"),
     )
-    # Sorted files let the reader of one table skip the rows of the others.
-    return materialize(rows.sortWithinPartitions("table_name"))
+    # Each table's sound rows get a folder of their own, so that writing it reads no others.
+    part = F.when(present("line_text"), _FAULTY).otherwise(F.col("table_name"))
+    return materialize(rows.withColumn("part", part), partition_by="part")
 
 
 def loaded_values(rows: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
         return (parse_date(text) if is_date else text.try_cast(field.dataType)).alias(field.name)
 
     key = primary_key(name)
-    return rows.filter((F.col("table_name") == name) & present("row_id")).select(
+    nearby = rows.filter(F.col("part").isin(name, _FAULTY))
+    return nearby.filter((F.col("table_name") == name) & present("row_id")).select(
         "dump_id",
         F.col("row_id").alias(key),
         *(typed(field) for field in SCHEMAS[name] if field.name != key),
@@ -121,7 +125,7 @@ def typed_table(rows: DataFrame, name: str) -> DataFrame:
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The lines to quarantine, with their place in the script and their ``fault``."""
-    faulty = _with_name_faults(rows).filter(present("fault"))
+    faulty = _with_name_faults(rows.filter(F.col("part") == _FAULTY)).filter(present("fault"))
     return faulty.select("dump_id", "line_no", "line_text", "fault")
 
 
@@ -147,14 +151,17 @@ def _name_fault(columns: Column) -> Column:
 def _scan(lines: DataFrame, block_lines: int) -> DataFrame:
     """The lines that matter, with the last header and the number of row lines so far."""
     text = F.col("line_text")
-    marked = lines.withColumns({"is_row": text.rlike(_ROW_START), "is_header": text.rlike(_HEADER)})
+    kind = F.coalesce(*(F.when(text.rlike(form), name) for name, form in _LINE_KINDS.items()))
+    # Exploding drops the other lines, where a filter would make Spark match the patterns again.
+    kinds = lines.withColumn("kind", F.explode(F.split(kind, " ")))
+    marked = kinds.withColumns({f"is_{name}": F.col("kind") == name for name in ("row", "header")})
     totals = {
         "header_no": (F.max, F.when(F.col("is_header"), F.col("line_no"))),
         "ordinal": (F.sum, F.col("is_row").cast("long")),
     }
     return materialize(
         with_running(
-            marked.filter(F.col("is_row") | F.col("is_header") | text.rlike(_DROP)),
+            marked.drop("kind"),
             totals,
             order=["line_no"],
             group=["dump_id"],

@@ -12,14 +12,14 @@ Nothing is ever deleted, so earlier versions stay readable.
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import groupby
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake import files
@@ -94,8 +94,11 @@ class Store:
         folders = self._tables[name]["folders"] if name in self else []
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def read(self, name: str, newest: int | None = None) -> DataFrame:
-        """A saved table, or only the rows in its ``newest`` folders."""
+    def read(self, name: str, newest: int | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+        """A saved table, or only the rows in its ``newest`` folders.
+
+        ``extra`` are columns to add at the scan, where they can use Spark's ``_metadata``.
+        """
         schema, entry = self._schema(name), self._tables[name]
         paths = entry["folders"][-newest:] if newest else entry["folders"]
         if not paths:
@@ -104,7 +107,7 @@ class Store:
         def load(group: Collection[str], **options: str) -> DataFrame:
             full_paths = [f"{self.root}/{path}" for path in group]
             form = entry.get("format", "parquet")
-            return self.spark.read.load(full_paths, form, schema, **options)
+            return self.spark.read.load(full_paths, form, schema, **options).select("*", *extra)
 
         if not entry["partition_by"]:
             return load(paths)

@@ -100,8 +100,8 @@ def _origin(saved: Store, name: str) -> dict[str, str]:
 
 def _check_origin(store: Store, saved: Store, name: str) -> None:
     spark, origin = store.spark, store.notes.get(f"origin of {name}")
-    has_files = not _is_saved(saved, name) and files.exists(spark, table_path(saved.root, name))
-    if not origin or not has_files:
+    is_given = _is_saved(saved, name) or files.exists(spark, table_path(saved.root, name))
+    if not origin or not is_given or files.is_same(spark, saved.root, store.root):
         return
     if set(_origin(saved, name).values()) == set(origin.values()):
         return

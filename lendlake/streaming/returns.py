@@ -61,6 +61,8 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
             batch.filter(present("book_reader_id"))
             .select("book_reader_id", "changed_at", is_open().alias("is_lending"))
             .distinct()
+            # Parquet keeps no bounds for Spark's usual timestamps, but it does for numbers.
+            .withColumn("day", F.unix_micros(_day_of("changed_at")))
         )
         tick = batch.agg(F.max("changed_at").alias("changed_at"))
         events, now = arrived, _latest(tick)
@@ -68,9 +70,10 @@ def match_returns(feed: DataFrame, store: Store, limit: int = LOAN_LIMIT_DAYS) -
             earlier, then = EVENTS.read(saved), _latest(CLOCK.read(saved))
             now = F.greatest(then, now)
             due_then, due_now = (
-                shift_time(_day_of(moment), timedelta(days=1 - limit)) for moment in (then, now)
+                F.unix_micros(shift_time(_day_of(moment), timedelta(days=1 - limit)))
+                for moment in (then, now)
             )
-            happened = F.col("changed_at")
+            happened = F.col("day")
             newly_due = earlier.filter("is_lending").filter(
                 (due_then < due_now) & (happened >= due_then) & (happened < due_now)
             )

@@ -191,6 +191,18 @@ def test_upkeep_jobs_agree_with_a_plain_model_after_every_step(spark, small_dir,
     step(circulation.merge_loan_feed)
 
 
+def test_loans_leave_an_archive_that_several_runs_have_written(spark, small_dir, tmp_path):
+    data_dir = small_dir(loan_feed=None)
+    arguments = (spark, data_dir, str(tmp_path / "a store"))
+    for cutoff in (date(2024, 3, 2), date(2024, 4, 1)):
+        circulation.archive_returned_loans(*arguments, cutoff)
+    for loan in (1, 5, 1):
+        arrive(data_dir, "loan_feed", [message(loan, 1, loan, 1, None)])
+        circulation.merge_loan_feed(*arguments)
+    places = circulation.archive_returned_loans(*arguments, cutoff)
+    assert rows(places) == [("2024-03", 2, 2, 4), ("live", 3, 1, 5)]
+
+
 def test_a_small_feed_rewrites_only_the_files_that_it_touches(cluster, small_dir, out_dir):
     loans = [(loan, 1, 1, None, None) for loan in range(1000)]
     data_dir = small_dir(book_reader=loans, loan_feed=None)
