@@ -31,35 +31,47 @@ def top_cells(stripes: DataFrame, row_ids: DataFrame, top: int, at_least: float)
     Columns of the result: ``row``, ``place``, ``column``, ``total``.
     """
 
-    def add_up(batch: pa.RecordBatch) -> pa.Table:
-        stripe = batch["columns"].value_parent_indices().to_numpy()
-
-        def flat(name: str) -> np.ndarray:
-            return batch[name].flatten().to_numpy()
-
-        weight = flat("weights") if "weights" in batch.column_names else np.ones(len(stripe))
-        if "factor" in batch.column_names:
-            weight = weight * batch["factor"].to_numpy()[stripe]
-        bonus = np.zeros(len(stripe), np.int64)
-        if "masks" in batch.column_names:
-            bonus += np.bitwise_count(batch["mask"].to_numpy()[stripe] & flat("masks"))
-        row = batch["row"].to_numpy()[stripe]
-        cells = pa.table({"row": row, "column": flat("columns"), "weight": weight, "bonus": bonus})
-        by_cell = cells.group_by(["row", "column"], use_threads=False)
-        summed = by_cell.aggregate([("weight", "sum"), ("bonus", "max")])
-        return summed.rename_columns({"weight_sum": "weight", "bonus_max": "bonus"})
+    def add_up(column: np.ndarray, weight: np.ndarray, bonus: np.ndarray, is_whole: bool) -> tuple:
+        """One row's cells; only its top if all its stripes are at hand."""
+        order = column.argsort()
+        is_new = np.ones(len(order), bool)
+        is_new[1:] = np.diff(column[order])
+        starts = np.flatnonzero(is_new)
+        weight = np.add.reduceat(weight[order], starts)
+        column, bonus = column[order[starts]], bonus[order[starts]]
+        if not is_whole:
+            return column, weight, bonus
+        total = weight + bonus
+        floor = max(at_least, np.partition(total, -top)[-top]) if len(total) > top else at_least
+        kept = np.flatnonzero(total >= floor)
+        kept = kept[np.argsort(-total[kept], kind="stable")[:top]]
+        return column[kept], weight[kept], bonus[kept]
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, rows = add_up(batch), batch["row"].to_numpy()
+            given = {
+                name: np.asarray(values.flatten() if pa.types.is_list(values.type) else values)
+                for name, values in zip(batch.column_names, batch.columns)
+            }
+            rows, column = given["row"], given["columns"]
+            lengths = batch["columns"].value_lengths().to_numpy()
+            weight = given["weights"] if "weights" in given else np.ones(len(column))
+            if "factor" in given:
+                weight = weight * given["factor"].repeat(lengths)
+            bonus = np.zeros(len(column), np.int64)
+            if "masks" in given:
+                bonus += np.bitwise_count(given["mask"].repeat(lengths) & given["masks"])
+
+            firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+            cuts = (lengths.cumsum() - lengths)[firsts[1:]]
             # A hot row, or one at either end of the batch, has more stripes elsewhere.
-            unfinished = [*rows[[0, -1]], *np.unique(batch["row"].filter(batch["is_hot"]))]
-            frame = cells.to_pandas().assign(total=lambda cell: cell.weight + cell.bonus)
-            is_partial = frame["row"].isin(unfinished)
-            finished = frame[~is_partial & (frame["total"] >= at_least)]
-            ranked = finished.sort_values(["total", "column"], ascending=[False, True])
-            kept = ranked.groupby("row").head(top).index.append(frame.index[is_partial])
-            yield from cells.take(kept.to_numpy()).to_batches()
+            is_whole = ~given["is_hot"][firsts]
+            is_whole[[0, -1]] = False
+            by_row = (np.split(values, cuts) for values in (column, weight, bonus))
+            cells = list(map(add_up, *by_row, is_whole))
+            row = rows[firsts].repeat([len(columns) for columns, _, _ in cells])
+            arrays = [row, *map(np.concatenate, zip(*cells))]
+            yield pa.record_batch(arrays, ["row", "column", "weight", "bonus"])
 
     hot = HotKeys.of(row_ids.toDF("row"), ["row"])
     totals = (

@@ -3,9 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date
-from io import StringIO
 from itertools import count
 from pathlib import Path
 from typing import NamedTuple
@@ -47,10 +46,9 @@ def interrupted(commit_no: int, after_publishing: bool = False):
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would mix up threads."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def largest_share(result: DataFrame) -> float:

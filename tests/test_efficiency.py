@@ -6,9 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from lendlake.catalogue.jobs import books_by_genre
-from lendlake.circulation.jobs import most_borrowed, overdue_open_loans
+from lendlake.circulation.jobs import long_loans, most_borrowed, overdue_open_loans
+from lendlake.estimates.sketches import genre_overlap
+from lendlake.operators import bipartite
+from lendlake.operators.hot_keys import HotKeys
+from lendlake.operators.pruning import within_ranges_of
 from lendlake.session import shared_dir
-from tests.support import plan_of
+from tests.support import frame, largest_share, plan_of, rows
 
 
 def test_filters_reach_the_scans(spark, sample_dir):
@@ -28,6 +32,46 @@ def test_most_borrowed_scans_one_column_of_the_loans_once(cluster, sample_dir):
     assert "ReusedExchange" in plan
 
 
+@pytest.fixture
+def hot_key_searches(monkeypatch) -> list:
+    """The keys of every pass that has looked for hot values."""
+    search, passes = HotKeys.in_sample, []
+
+    def spy(sample, *keys):
+        passes.append([list(key) for key in keys])
+        return search(sample, *keys)
+
+    monkeypatch.setattr(HotKeys, "in_sample", spy)
+    return passes
+
+
+def test_one_pass_finds_the_hot_books_and_the_hot_readers(cluster, small_dir, hot_key_searches):
+    long_loans(cluster, small_dir())
+    assert hot_key_searches == [[["book_id"], ["reader_id"]]]
+
+
+def test_graph_loops_look_for_hot_keys_only_before_their_first_step(cluster, hot_key_searches):
+    chain = frame(cluster, "first long, second long", [(n // 2, (n + 1) // 2) for n in range(6)])
+    assert rows(bipartite.core(chain, 2)) == []
+    assert rows(bipartite.distances(chain, cluster.range(1))) == [(n, n) for n in range(4)]
+    assert len(hot_key_searches) == 2
+
+
+def test_many_genres_are_paired_in_many_tasks(cluster):
+    ids = cluster.range(60).selectExpr("id AS book_id", "id AS genre_id", "id % 2 AS reader_id")
+    pairs = genre_overlap(ids.drop("genre_id"), ids.drop("reader_id"), ids.select("genre_id"))
+    assert rows(pairs.groupBy("shared_readers").count()) == [(0, 900), (1, 870)]
+    assert largest_share(pairs) < 0.4
+
+
+def test_key_ranges_reach_the_scan_and_leave_out_the_gaps(spark, tmp_path):
+    spark.range(-5000, 5000).write.parquet(str(tmp_path / "ids"))
+    keys = frame(spark, "id long", [(-4999,), (7,), (9,), (4000,)])
+    nearby = spark.read.parquet(str(tmp_path / "ids")).filter(within_ranges_of(keys, "id"))
+    assert rows(nearby) == [(-4999,), (7,), (8,), (9,), (4000,)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id", plan_of(nearby))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
