@@ -30,7 +30,8 @@ from lendlake.llm.incidence import incidence_rows
 from lendlake.operators.components import connected_components
 from lendlake.operators.grouping import with_aggregates
 from lendlake.operators.joins import lookup, tiled_join
-from lendlake.operators.lineage import materialize, materialize_counted
+from lendlake.operators.lineage import materialize, materialize_with
+from lendlake.operators.running import with_running
 from lendlake.session import shuffle_partitions
 
 NGRAM_WORDS = 5
@@ -114,12 +115,18 @@ def _links(twins: DataFrame, threshold: Fraction, finds_all: bool) -> DataFrame:
 
 
 def _in_blocks(twins: DataFrame) -> tuple[DataFrame, bool]:
-    """Add the ``block``: the rows of one anchor, or a part of them. Also tell if any was parted."""
-    load = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.size("weights")) / BLOCK_ENTRIES)
-    parts = twins.groupBy("anchor").agg(F.ceil(load).alias("parts"))
-    crowded, count = materialize_counted(parts.filter("parts > 1"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(twins, crowded, "anchor", "left").withColumn("block", block), count > 0
+    """Add the ``block``: the rows of one anchor, or a part of them. Also tell if any was parted.
+
+    A block's id begins with its ``load``: its number of rows, where long rows count as several.
+    """
+    load = F.greatest(F.count("*"), F.sum(F.size("weights")) * BLOCK_ROWS / BLOCK_ENTRIES)
+    parts = F.ceil(F.col("load") / BLOCK_ROWS)
+    block = F.struct(
+        F.ceil(F.col("load") / parts).alias("load"),
+        F.xxhash64("anchor", F.pmod(F.xxhash64("node"), parts)).alias("hash"),
+    )
+    rows = with_aggregates(twins, ["anchor"], load=load).withColumn("block", block)
+    return materialize_with(rows, F.bool_or(parts > 1))
 
 
 def _prefixes(rows: DataFrame) -> DataFrame:
@@ -160,21 +167,40 @@ def _hub_tiles(prefixes: DataFrame) -> DataFrame:
 
 def _multiply(rows: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """For each tile and linked ``node``, its ``links`` there and a ``root`` that they lead to."""
-    tiles = tiles.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
-    blocks = F.array_distinct(F.array("low", "high"))
-    needs = tiles.distinct().withColumn("block", F.explode(blocks))
     # A block is copied for each of its tiles, so partitions must not be merged by their input.
     ways = shuffle_partitions(rows.sparkSession)
     return materialize(
         rows.repartition(ways, "block")
-        .join(needs, "block")
+        .join(_packed(tiles), "block")
         .select(*_Row._fields)
-        .repartition(ways, "low", "high")
-        .sortWithinPartitions("low", "high", "block", "node")
+        .repartition(ways, "host", "pack")
+        .sortWithinPartitions("host", "pack", "is_guest", "node")
         .mapInArrow(partial(_link_tiles, threshold), "node long, root long, links long")
     )
 
 
+def _packed(tiles: DataFrame) -> DataFrame:
+    """Where each ``block`` is needed. Of two blocks the larger is the ``host``.
+
+    A host's guests are gathered in packs of about one full block, so that it is not copied for
+    every small one. Pack -1 is the host against itself.
+    """
+    pairs = tiles.toDF("a", "b").selectExpr("greatest(a, b) AS host", "least(a, b) AS guest")
+    filled = {"filled": (F.sum, F.col("guest.load"))}
+    pairs = with_running(materialize(pairs.distinct()), filled, ["guest"], ["host"])
+    pack = F.when(F.col("guest") != F.col("host"), F.floor((F.col("filled") - 1) / BLOCK_ROWS))
+    return (
+        pairs.withColumn("block", F.explode(F.array("host", "guest")))
+        .select(
+            "block",
+            F.col("host.hash").alias("host"),
+            pack.otherwise(-1).alias("pack"),
+            (F.col("block") != F.col("host")).cast("int").alias("is_guest"),
+        )
+        .distinct()
+    )
+
+
 def _components(found: DataFrame) -> DataFrame:
     return connected_components(found.filter("node <> root").select("node", "root"))
 
@@ -201,9 +227,9 @@ def _is_link(overlap, both_sizes, threshold: Fraction):
 
 
 class _Row(NamedTuple):
-    low: int
-    high: int
-    block: int
+    host: int
+    pack: int
+    is_guest: int
     node: int
     size: int
     members: int
@@ -239,8 +265,8 @@ class _Block:
 
 
 def _link_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, tile in groupby(_rows(batches), lambda row: (row.low, row.high)):
-        blocks = [_Block(list(rows)) for _, rows in groupby(tile, lambda row: row.block)]
+    for _, tile in groupby(_rows(batches), lambda row: (row.host, row.pack)):
+        blocks = [_Block(list(rows)) for _, rows in groupby(tile, lambda row: row.is_guest)]
         left, right = blocks[0], blocks[-1]
         is_link = _is_link(_overlaps(left, right), left.sizes[:, None] + right.sizes, threshold)
         if left is right:

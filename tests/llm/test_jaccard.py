@@ -70,7 +70,8 @@ def test_grouping_a_large_family_takes_a_few_tiles_for_each_block(spark, monkeyp
     choose, base, multiply, tiles = random.Random(0), prose(1, 300), jaccard._multiply, []
 
     def spy(blocked, pairs, threshold):
-        tiles.extend({frozenset(pair) for pair in rows(pairs.toDF("a", "b"))})
+        hashes = pairs.toDF("a", "b").selectExpr("a.hash AS a", "b.hash AS b")
+        tiles.extend(set(map(frozenset, rows(hashes))))
         return multiply(blocked, pairs, threshold)
 
     def edited() -> str:
