@@ -25,7 +25,7 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
 
 MAX_DISCLOSURE = 0.9
-MIN_SUPPORT = 3
+MIN_SUPPORT = 2
 GENERALISED, REMOVED = "generalised", "removed"
 
 _STEM_LETTERS = 3
