@@ -114,8 +114,9 @@ def test_odd_rows_have_their_stated_results(spark):
         (2, ""),
         (3, f"{long} [IP]"),
         (4, "[PHONE]"),
-        (5, "at [IP]"),
-        (5, "at [IP]"),
+        # The repeated row is two documents, and its word occurs nowhere else.
+        (5, "[REMOVED] [IP]"),
+        (5, "[REMOVED] [IP]"),
         (5, "other"),
     ]
     assert in_order(result.filter("doc_id = 4").select("spans.kind")) == [(["phone", "card"],)]
