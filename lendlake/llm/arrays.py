@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # Working arrays are many times the size of their text, so a batch is taken in slices.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):

@@ -13,7 +13,7 @@ from lendlake.llm.backtracking import BacktrackingEncoder
 
 # SentencePiece writes a space as this character. Here a space stands for both.
 _SPACE_MARK = "▁"
-_CACHED_SEGMENTS = 1 << 19
+_CACHED_SEGMENTS = 1 << 18
 _CACHED_SEGMENT_LENGTH = 32
 # Each byte of broken UTF-8 is decoded as one replacement character.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
