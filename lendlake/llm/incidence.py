@@ -9,7 +9,7 @@ N-grams and sets of documents are known by 64-bit hashes. A collision matters on
 documents that are compared, so its chance does not grow with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -24,12 +24,12 @@ from lendlake.llm.arrays import (
     distinct,
     hashed,
     mixed,
-    objects,
     offsets,
     run_starts,
     sliced,
     split_words,
 )
+from lendlake.llm.cells import CELLS, Batches, Layout, by_block
 from lendlake.session import shuffle_partitions
 
 TEXT_BYTES_PER_BLOCK = 1 << 23
@@ -39,16 +39,11 @@ MAX_HOT_COLUMNS = 1 << 20
 _HOT_SIGHTINGS = 16
 _HOT_FREQUENCY = np.iinfo(np.int32).max
 
-# The packed arrays of a cell. The last two are null while it is on its way to its columns.
-_FIELDS = ("doc", "column", "frequency", "weight")
-_CELLS = "block int, first_doc long, " + ", ".join(f"`{name}` binary" for name in _FIELDS)
 _ROWS = (
     "doc_id long, size long, anchor long, "
     "columns array<long>, weights array<int>, reaches array<long>"
 )
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def incidence_rows(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One matrix row for each ``doc_id`` and ``text``; ids must be unique and neither null.
@@ -63,15 +58,15 @@ def incidence_rows(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
       family of copies, and commoner ones would bring together strangers that quote one passage.
     """
     count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    blocks = max(shuffle_partitions(texts.sparkSession), (text_bytes or 0) // TEXT_BYTES_PER_BLOCK)
+    blocks = (text_bytes or 0) // TEXT_BYTES_PER_BLOCK
+    layout = Layout.of(blocks, shuffle_partitions(texts.sparkSession))
     hot = _hot_columns(texts, count, width)
-    return (
-        texts.mapInArrow(partial(_deal_entries, width, hot, blocks), _CELLS)
-        .repartitionById(blocks, "block")
-        .mapInArrow(partial(_reduce_columns, blocks), _CELLS)
-        .repartitionById(blocks, "block")
-        .mapInArrow(partial(_assemble_rows, threshold), _ROWS)
-    )
+
+    def sent(rows: DataFrame, entries_of: Callable[[Batches], Iterator[np.ndarray]]) -> DataFrame:
+        return layout.deliver(rows.mapInArrow(lambda held: layout.pack(entries_of(held)), CELLS))
+
+    at_columns = sent(texts, partial(_deal_entries, width, hot))
+    return sent(at_columns, _reduce_columns).mapInArrow(partial(_assemble_rows, threshold), _ROWS)
 
 
 def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -104,29 +99,28 @@ def _hot_columns(texts: DataFrame, count: int, width: int) -> np.ndarray:
     return np.sort(hot.limit(MAX_HOT_COLUMNS).toArrow()["ngram"].to_numpy().view(np.uint64))
 
 
-def _deal_entries(width: int, hot: np.ndarray, blocks: int, batches: Batches) -> Batches:
+def _deal_entries(width: int, hot: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
     """Send entries to their columns. Sizes, as frequency 0, and hot entries go to their rows."""
     for batch in sliced(batches):
         sets, ids = ngram_sets(batch["text"], width), batch["doc_id"].to_numpy()
         sizes = np.array([len(ngrams) for ngrams in sets])
         docs, columns = np.repeat(ids, sizes), np.concatenate(sets)
-        yield _to_rows(blocks, ids, column=0, frequency=0, weight=sizes)
+        yield _entries(ids, 0, 0, sizes)
         if len(hot):
             is_hot = hot.take(np.searchsorted(hot, columns), mode="clip") == columns
-            yield _to_rows(
-                blocks, docs[is_hot], column=columns[is_hot], frequency=_HOT_FREQUENCY, weight=1
-            )
+            yield _entries(docs[is_hot], columns[is_hot], _HOT_FREQUENCY, 1)
             docs, columns = docs[~is_hot], columns[~is_hot]
-        yield _pack(columns, blocks, docs, column=columns)
+        yield _entries(docs, columns)
+
 
+def _reduce_columns(batches: Batches) -> Iterator[np.ndarray]:
+    for gathered, passing in by_block(batches):
+        yield passing
+        yield _shared_columns(*gathered)
 
-def _reduce_columns(blocks: int, batches: Batches) -> Batches:
+
+def _shared_columns(docs: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Drop the columns with one document, and name the others after their set of documents."""
-    waiting = []
-    for batch in batches:
-        yield batch.filter(batch["weight"].is_valid())
-        waiting.append(batch.filter(batch["weight"].is_null()))
-    docs, columns = _unpack(waiting, "doc", "column")
     order = np.argsort(columns)
     frequencies = np.diff(run_starts(columns[order]), append=len(order))
     docs = docs[order[np.repeat(frequencies > 1, frequencies)]]
@@ -138,16 +132,26 @@ def _reduce_columns(blocks: int, batches: Batches) -> Batches:
     weights[firsts] = repeats
     owners = np.repeat(np.arange(len(names)), frequencies)
     docs, owners = docs[weights[owners] > 0], owners[weights[owners] > 0]
-    yield _to_rows(
-        blocks, docs, column=names[owners], frequency=frequencies[owners], weight=weights[owners]
-    )
+    return _entries(docs, names[owners], frequencies[owners], weights[owners])
+
+
+def _entries(*fields: np.ndarray | int) -> np.ndarray:
+    """Documents and columns, and perhaps frequencies and weights, in the form that is packed."""
+    return np.stack(np.broadcast_arrays(*fields), dtype=np.int64, casting="unsafe")
 
 
 def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
+    return (_rows(threshold, *entries) for _, entries in by_block(batches))
+
+
+def _rows(
+    threshold: Fraction,
+    docs: np.ndarray,
+    columns: np.ndarray,
+    frequencies: np.ndarray,
+    weights: np.ndarray,
+) -> pa.RecordBatch:
     """Merge what the column blocks sent for each document, and apply the bounds on its size."""
-    docs, columns, frequencies, weights = _unpack(list(batches), *_FIELDS)
-    if not len(docs):
-        return
     order = np.lexsort((columns, frequencies, docs))
     merged = run_starts(docs[order], frequencies[order], columns[order])
     docs, columns, frequencies = (field[order[merged]] for field in (docs, columns, frequencies))
@@ -175,7 +179,7 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
     favour = weights * np.minimum(ratios, 1 / ratios) ** 2
     speeds = favour / -np.log(((mixed(columns) >> 12) + 0.5) / (1 << 52))
     anchors = columns[np.lexsort((-speeds, owners))[heads]]
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": docs[heads],
             "size": sizes,
@@ -185,45 +189,3 @@ def _assemble_rows(threshold: Fraction, batches: Batches) -> Batches:
             "reaches": as_lists(reaches[in_prefix], prefix_lengths),
         }
     )
-
-
-def _to_rows(blocks: int, docs: np.ndarray, **fields: np.ndarray | int) -> pa.RecordBatch:
-    return _pack(mixed(docs), blocks, docs, **fields)
-
-
-def _pack(
-    hashes: np.ndarray, blocks: int, docs: np.ndarray, **fields: np.ndarray | int
-) -> pa.RecordBatch:
-    """One cell for each block to which ``hashes`` sends an entry.
-
-    Columns take eight bytes. All else takes as few as it needs, with ids counted from the lowest.
-    """
-    targets = (hashes % blocks).astype(np.min_scalar_type(blocks))
-    order = np.argsort(targets, kind="stable")
-    bounds = np.append(run_starts(targets[order]), len(order))
-    count, first_doc = len(bounds) - 1, docs.min(initial=np.iinfo(np.int64).max)
-    cells = {"block": targets[order[bounds[:-1]]].astype(np.int32)}
-    cells |= {"first_doc": np.full(count, first_doc)}
-    cells |= dict.fromkeys(_FIELDS, pa.nulls(count, pa.binary()))
-    for name, values in {"doc": (docs - first_doc).view(np.uint64), **fields}.items():
-        kind = np.uint64 if name == "column" else np.min_scalar_type(np.max(values, initial=0))
-        values = np.broadcast_to(np.asarray(values, kind), len(order))[order]
-        ends = (bounds * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
-        cells[name] = pa.Array.from_buffers(pa.binary(), count, buffers)
-    return pa.record_batch(cells)
-
-
-def _unpack(cells: list[pa.RecordBatch], *names: str) -> np.ndarray:
-    """The named fields of all entries, ``doc`` first. ``cells`` is emptied to free its memory."""
-    sizes = [pc.binary_length(batch["column"]).to_numpy() // 8 for batch in cells]
-    fields, start = np.empty((len(names), sum(map(np.sum, sizes))), np.int64), 0
-    while cells:
-        batch, counts = cells.pop(), sizes.pop().tolist()
-        parts = (objects(batch[name]) for name in ("first_doc", *names))
-        for count, first_doc, *packed in zip(counts, *parts):
-            for field, data in zip(fields, packed):
-                field[start : start + count] = np.frombuffer(data, f"u{len(data) // count}")
-            fields[0, start : start + count] += first_doc
-            start += count
-    return fields

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendlake.llm import incidence, jaccard, jobs
+from lendlake.llm import cells, incidence, jaccard, jobs
 from lendlake.llm.jaccard import drop_near_copies, similar_documents
 from tests.llm.corpora import assert_matches_sql, documents, ids_of, prose, text
 from tests.support import rows
@@ -65,6 +65,15 @@ def test_all_links_are_found_across_small_blocks_and_hot_columns(
     assert rows(result) == [row if count_links else row[:3] for row in expected]
 
 
+def test_all_links_are_found_with_many_blocks_in_a_partition(cluster, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_OWN_PARTITIONS", 1)
+    monkeypatch.setattr(incidence, "TEXT_BYTES_PER_BLOCK", 4096)
+    monkeypatch.setattr(incidence, "HOT_COLUMN_DOCUMENTS", 128)
+    records = edited_families(7)
+    result = similar_documents(documents(cluster, records))
+    assert rows(result) == by_comparing_all_pairs(records, 5, Fraction(3, 4))
+
+
 def test_grouping_a_large_family_takes_a_few_tiles_for_each_block(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 50)
     choose, base, multiply, tiles = random.Random(0), prose(1, 300), jaccard._multiply, []
