@@ -50,8 +50,14 @@ def cut_points(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunk_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of each chunk with as few of its successors as make ``min_words``."""
+    """The byte ranges of each chunk with as few of its successors as make ``min_words``.
+
+    One more run goes on to the last word if none does, so that a whole copy leaves no stub.
+    """
     cuts, words = cut_points(text)
     ends = words.searchsorted(words + min_words)
-    ends = ends[ends < len(cuts)]
-    return cuts[: len(ends)], cuts[ends]
+    ends = cuts[ends[ends < len(cuts)]]
+    starts = cuts[: len(ends)]
+    if len(ends) and ends[-1] < cuts[-1]:
+        return np.append(starts, starts[-1]), np.append(ends, cuts[-1])
+    return starts, ends

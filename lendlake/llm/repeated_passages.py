@@ -20,6 +20,7 @@ from lendlake.llm.corpus import identified, text_of
 from lendlake.operators.lineage import materialize
 
 MIN_PASSAGE_WORDS = 50
+_REMEMBERED_DIGESTS = 1 << 20
 
 # A digest has 96 bits in two columns. A span has the first byte in its high half, the end below.
 _DIGESTS = "digest long, digest_tail int, doc_id long, span long"
@@ -56,11 +57,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS
 
 
 def _digests(run_words: int, batches: Batches) -> Batches:
-    """The digest of each run of chunks.
+    """The digest of each run of chunks, for texts in the order of their ids.
 
-    A run that a smaller id in the same slice also has is already known to be a repeat. It is sent
-    under its own ``doc_id`` and a null tail, so a hot digest gets only one document of each slice.
+    A run that the task has seen under a smaller id is already known to be a repeat. It is merged
+    with its neighbours and sent under its own ``doc_id`` and a null tail. The task remembers the
+    recent digests in a table of fixed size, so a hot digest gets one document of each task.
     """
+    recent = np.zeros(_REMEMBERED_DIGESTS, _DIGEST_FIELDS)
     for batch in sliced(batches):
         packed, spans = [], []
         for text in objects(batch["text"].cast(pa.large_binary())):
@@ -68,21 +71,36 @@ def _digests(run_words: int, batches: Batches) -> Batches:
             packed += [xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
             spans.append(starts << 32 | ends)
         docs = np.repeat(batch["doc_id"].to_numpy(), [len(runs) for runs in spans])
-        digests = np.frombuffer(b"".join(packed), _DIGEST_FIELDS)
+        digests, spans = np.frombuffer(b"".join(packed), _DIGEST_FIELDS), np.concatenate(spans)
 
-        order = np.argsort(digests["head"])
-        groups = run_starts(digests["head"][order], digests["tail"][order])
-        lowest = np.minimum.reduceat(docs[order], groups)
-        is_repeat = np.empty(len(docs), bool)
-        is_repeat[order] = docs[order] > np.repeat(lowest, np.diff(groups, append=len(docs)))
-        yield pa.record_batch(
-            {
-                "digest": np.where(is_repeat, docs, digests["head"]),
-                "digest_tail": pa.array(digests["tail"].copy(), mask=is_repeat),
-                "doc_id": docs,
-                "span": np.concatenate(spans),
-            }
-        )
+        slots = digests["head"] % _REMEMBERED_DIGESTS
+        is_new = _is_first(digests, docs) & (recent[slots] != digests)
+        recent[slots] = digests
+        yield _batch(digests["head"][is_new], digests["tail"][is_new], docs[is_new], spans[is_new])
+        owners, repeats = _merged(docs[~is_new], spans[~is_new])
+        yield _batch(owners, pa.nulls(len(owners), pa.int32()), owners, repeats)
+
+
+def _batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["digest", "digest_tail", "doc_id", "span"])
+
+
+def _is_first(digests: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each run is in the document with the smallest id that has its digest."""
+    order = np.argsort(digests["head"])
+    groups = run_starts(digests["head"][order], digests["tail"][order])
+    lowest = np.minimum.reduceat(docs[order], groups)
+    is_first = np.empty(len(docs), bool)
+    is_first[order] = docs[order] == np.repeat(lowest, np.diff(groups, append=len(docs)))
+    return is_first
+
+
+def _merged(docs: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite each document's spans that touch. Their starts and their ends must be in order."""
+    starts, ends = np.divmod(spans, 1 << 32)
+    opens = np.ones(len(spans), bool)
+    opens[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1])
+    return docs[opens], starts[opens] << 32 | ends[np.roll(opens, -1)]
 
 
 def _cut_out(batches: Batches) -> Batches:

@@ -2,8 +2,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from lendlake.llm import chunking, jobs
+from lendlake.llm import chunking, jobs, repeated_passages
 from lendlake.llm.chunking import EDGE_WORDS, MAX_CHUNK_WORDS, cut_points
 from lendlake.llm.repeated_passages import MIN_PASSAGE_WORDS, remove_repeated_passages
 from tests.llm.corpora import documents, prose, text
@@ -74,6 +75,15 @@ def test_passages_of_just_the_least_length_are_always_caught(cluster):
     assert assert_keeps_both_promises(records, result) == 600
 
 
+def test_a_task_sends_a_hot_digest_once_and_each_later_copy_as_one_span():
+    passage = text(prose(1, 400))
+    batches = [pa.record_batch({"doc_id": [n, n + 1], "text": [passage] * 2}) for n in (0, 2, 4)]
+    sent = pa.Table.from_batches(repeated_passages._digests(31, batches)).to_pylist()
+    assert {row["doc_id"] for row in sent if row["digest_tail"] is not None} == {0}
+    repeats = [(row["doc_id"], row["span"]) for row in sent if row["digest_tail"] is None]
+    assert repeats == [(n, len(passage.encode())) for n in range(1, 6)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, passage = text(prose(1, 150_000)), prose(2, 80)
     twice = text(passage, passage)
