@@ -38,6 +38,8 @@ _FURNITURE_WORDS = set(
     replies reply search share sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+MARKING_TAGS = _CONTENT_TAGS | _FURNITURE_TAGS
+MARKING_ATTRIBUTES = ("class", "id", "role")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -146,7 +148,7 @@ def _container_of(element: Element) -> Element:
 
 def _describe(tag: str, attrs: dict, outer: Element, container: Element) -> Element:
     """A new element within ``outer``. Its parent is the nearest ancestor that is not inline."""
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    names = " ".join(attrs.get(name) or "" for name in MARKING_ATTRIBUTES)
     # The classes of the body and the article describe the whole layout, as in "has-sidebar".
     is_layout = tag in ("html", "body", "main") or (tag == "article" and "comment" not in names)
     words = set() if is_layout else {part.lower() for part in _NAME_PART.findall(names)}

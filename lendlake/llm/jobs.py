@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import (
+    block_training,
     decontamination,
     exact_copies,
     jaccard,
@@ -33,7 +34,8 @@ def jaccard_join(
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without menus, adverts and other furniture."""
-    texts = main_text.extract_main_text(read_corpus(spark, data_dir, "pages"))
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = main_text.extract_main_text(pages, block_training.fit_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -18,7 +18,7 @@ from lendlake.llm.corpus import text_of
 from lendlake.llm.html_blocks import Block, Element, read_blocks
 from lendlake.llm.min_cut import cheapest_labels
 
-# The log-odds of content that each of ``block_features`` adds.
+# The log-odds of content that each of ``block_features`` adds; ``fit_weights`` starts from these.
 WEIGHTS = {
     "bias": -2.5,
     "log_words": 1.0,

@@ -8,9 +8,11 @@ from itertools import combinations, product
 import pytest
 
 from lendlake.llm import jobs, main_text
-from lendlake.llm.main_text import content_blocks, extract_main_text
+from lendlake.llm.block_training import fit_weights, without_marks
+from lendlake.llm.corpus import read_corpus
+from lendlake.llm.main_text import WEIGHTS, content_blocks, extract_main_text
 from lendlake.llm.min_cut import cheapest_labels
-from tests.llm.corpora import with_clashes
+from tests.llm.corpora import prose, text, with_clashes
 from tests.support import frame, load, rows
 
 FIRST = "The river rose in the night, and by morning the lower town stood in water up to its sills."
@@ -19,6 +21,12 @@ CHATTER = "I was there that morning and I can tell you that it was much worse th
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport"))
 
 
+@pytest.fixture(scope="module")
+def sample_weights(spark, sample_dir) -> dict[str, float]:
+    """Weights fitted on the sample pages with even ids."""
+    return fit_weights(read_corpus(spark, sample_dir, "pages").filter("page_id % 2 = 0"))
+
+
 def test_the_cut_is_the_cheapest_of_all_labellings():
     choose = random.Random(0)
     for _ in range(500):
@@ -68,8 +76,50 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     ],
     ids=["semantic tags", "class names", "table", "meaningless names", "flat within a form"],
 )
-def test_furniture_is_dropped_in_any_style_of_markup(page):
+def test_furniture_is_dropped_in_any_style_of_markup(page, sample_weights):
     assert content_blocks(page) == ["Flood", FIRST, SECOND]
+    assert content_blocks(page, sample_weights) == ["Flood", FIRST, SECOND]
+
+
+def test_fitted_weights_find_the_articles_of_held_out_pages_without_marks(
+    sample_dir, sample_weights
+):
+    pages = [page for page_id, _, page in load(sample_dir, "pages") if page_id % 2]
+
+    def exact(weights: dict[str, float]) -> int:
+        found = (content_blocks(without_marks(page), weights) for page in pages)
+        return sum(blocks == content_blocks(page) for blocks, page in zip(found, pages))
+
+    assert sample_weights != WEIGHTS
+    assert exact(sample_weights) >= max(exact(WEIGHTS), 0.99 * len(pages))
+
+
+def test_known_main_texts_teach_what_the_prior_gets_wrong(spark):
+    def verses(seed: int) -> tuple[str, str]:
+        lines = [text(prose(10 * seed + line, 2)) for line in range(6)]
+        return f"<ul>{MENU}</ul>" + "<br>".join(lines), "\n".join(lines)
+
+    known = frame(spark, "html string, poem string", [verses(seed) for seed in range(60)])
+    weights = fit_weights(known, truth="poem", max_pages=20, prior_strength=0.002)
+    page, poem = verses(60)
+    assert content_blocks(page) == []
+    assert "\n".join(content_blocks(page, weights)) == poem
+
+
+def test_odd_rows_change_no_fit(spark):
+    def fitted(*pages: str | None) -> dict[str, float]:
+        table = frame(spark, "html string, truth string", [(page, "mine") for page in pages])
+        return fit_weights(with_clashes(table))
+
+    page = f"<nav><ul>{MENU}</ul></nav><article>" + f"<p>{FIRST}<div>And then</div>" * 5000
+    assert fitted() == fitted(None, "", f"<p>{FIRST}") == WEIGHTS
+    assert fitted(page) == fitted(None, page, "", page) != WEIGHTS
+
+
+def test_only_the_marks_are_taken_from_a_page():
+    page = '<NAV id=a>x</NAV><main-menu><p title="b" class="post">the class="post" stays'
+    plain = '<div data-id=a>x</div><main-menu><p title="b" data-class="post">the class="post" stays'
+    assert without_marks(page) == plain
 
 
 def test_neighbours_carry_a_block_that_would_be_dropped_alone(monkeypatch):
