@@ -11,15 +11,15 @@ topologically: a result comes right after its call, and a call after the results
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.call_order import CALL, earliest_slots
 from lendlake.llm.corpus import text_of
 from lendlake.llm.json_schema import MAX_DEPTH, schema_faults
 from lendlake.operators.joins import lookup
-from lendlake.operators.lineage import materialize, materialize_counted
+from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_row_number
 
 MESSAGES_PER_PART = 256
 ROLES = ("system", "user", "assistant", "tool")
-_CALL = ["conv_id", "call_id"]
 _REFERENCE = r'\{"\$ref":"([^"\\]*+)"\}'
 
 
@@ -45,8 +45,8 @@ def format_messages(log: DataFrame, tools: DataFrame, max_depth: int = MAX_DEPTH
 
     uses_tool = _is_call() | _is_result()
     linked = lookup(messages.filter(uses_tool), materialize(schemas), "tool", "left")
-    keys = messages.filter(uses_tool).select(_CALL)
-    linked = lookup(linked, schedule.hint("shuffle_hash"), _CALL, "left", keys_from=keys)
+    keys = messages.filter(uses_tool).select(CALL)
+    linked = lookup(linked, schedule.hint("shuffle_hash"), CALL, "left", keys_from=keys)
     placed = linked.unionByName(messages.filter(~uses_tool), allowMissingColumns=True).select(
         "conv_id",
         _sort_key().alias("sort_key"),
@@ -113,60 +113,31 @@ def _linked_calls(messages: DataFrame) -> DataFrame:
     identified = messages.filter(F.col("call_id").isNotNull())
     content = F.xxhash64("turn", "text", "tool", "arguments")
     is_reused = F.min(content) != F.max(content)
-    calls = identified.filter(_is_call()).groupBy(_CALL)
-    results = identified.filter(_is_result()).groupBy(_CALL).agg(is_reused.alias("many_results"))
+    calls = identified.filter(_is_call()).groupBy(CALL)
+    results = identified.filter(_is_result()).groupBy(CALL).agg(is_reused.alias("many_results"))
     return calls.agg(F.min("turn").alias("turn"), is_reused.alias("many_calls")).join(
-        results.hint("shuffle_hash"), _CALL, "left"
+        results.hint("shuffle_hash"), CALL, "left"
     )
 
 
 def _needs(messages: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each call with one that is ``needed`` before it, and that one's turn if it exists."""
+    """Each call with one that is ``needed`` before it, and the ``needed_turn`` if it exists."""
     references = F.regexp_extract_all(F.to_json(_arguments()), F.lit(_REFERENCE))
     asking = messages.filter(_is_call() & F.col("call_id").isNotNull())
-    needs = materialize(asking.select(*_CALL, F.explode(references).alias("needed")).distinct())
-    targets = calls.select("conv_id", F.col("call_id").alias("needed"), "turn")
+    needs = materialize(asking.select(*CALL, F.explode(references).alias("needed")).distinct())
+    targets = calls.selectExpr("conv_id", "call_id AS needed", "turn AS needed_turn")
     return materialize(lookup(needs, targets, ["conv_id", "needed"], "left"))
 
 
 def _schedule(calls: DataFrame, needs: DataFrame) -> DataFrame:
-    """Give each call the earliest ``slot`` that is after the slots of all that it needs.
-
-    Calls start at their own turn, and only those that were just delayed can delay others. So the
-    passes follow the longest chain of calls that is out of order, not the length of a chat. A slot
-    holds the chain that led to it; a call that would follow itself is in a cycle, and stays put.
-    """
-
-    def slot(turn: Column, chain: Column) -> Column:
-        return F.struct(turn.alias("turn"), F.size(chain).alias("depth"), chain.alias("chain"))
-
-    unmoved = slot(F.col("turn"), F.array().cast("array<string>"))
-    unknown = needs.groupBy(_CALL).agg(F.bool_or(F.col("turn").isNull()).alias("needs_unknown"))
-    state = calls.join(unknown, _CALL, "left").withColumns(
-        {"slot": unmoved, "in_cycle": F.lit(False)}
-    )
-    pushes = needs.filter(F.col("turn").isNotNull()).withColumn("slot", unmoved)
-    previous = None
-    while True:
-        chain = F.array_append("slot.chain", F.col("needed"))
-        closes_cycle = F.array_contains(chain, F.col("call_id"))
-        earliest = pushes.groupBy(_CALL).agg(
-            F.max(F.when(~closes_cycle, slot(F.col("slot.turn"), chain))).alias("earliest"),
-            F.bool_or(closes_cycle).alias("closes_cycle"),
-        )
-        is_later = F.struct("earliest.turn", "earliest.depth") > F.struct("slot.turn", "slot.depth")
-        changes = {
-            "is_delayed": is_later,
-            "slot": F.when(is_later, F.col("earliest")).otherwise(F.col("slot")),
-            "in_cycle": F.col("in_cycle") | F.equal_null("closes_cycle", F.lit(True)),
-        }
-        state = state.join(earliest, _CALL, "left").withColumns(changes)
-        state = previous = materialize(state.drop("earliest", "closes_cycle"), replacing=previous)
-        moved = state.filter("is_delayed").selectExpr("conv_id", "call_id AS needed", "slot")
-        delayed, count = materialize_counted(moved)
-        if not count:
-            return state.drop("turn", "is_delayed")
-        pushes = lookup(needs, delayed, ["conv_id", "needed"])
+    """Give each call the earliest ``slot`` after all that it needs; one in a cycle stays put."""
+    is_unknown = F.col("needed_turn").isNull()
+    unknown = needs.groupBy(CALL).agg(F.bool_or(is_unknown).alias("needs_unknown"))
+    links = materialize(lookup(needs.filter(~is_unknown), calls.select(*CALL, "turn"), CALL))
+    turn, depth = F.coalesce("slot.turn", "turn"), F.coalesce("slot.depth", F.lit(0))
+    slot = F.struct(turn.alias("turn"), depth.alias("depth"))
+    placed = calls.join(unknown, CALL, "left").join(earliest_slots(links), CALL, "left")
+    return placed.withColumns({"in_cycle": F.col("slot.in_cycle"), "slot": slot}).drop("turn")
 
 
 def _sort_key() -> Column:
