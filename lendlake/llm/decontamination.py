@@ -6,13 +6,15 @@ slots are filled consistently: what is one value in the item must be one value i
 different names must stay different. All of it is done in DataFrame operations, in one scan.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import identified, text_of, without
 from lendlake.llm.templates import NAME, folded, is_slot, with_template
 from lendlake.operators.hot_keys import SALT, HotKeys, sampled
+from lendlake.operators.joins import tiled_join
 from lendlake.operators.lineage import materialize
+from lendlake.session import shuffle_partitions
 
 WINDOW_WORDS = 8
 MIN_MATCHED_WORDS = 13
@@ -75,7 +77,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.when(F.col("is_verbatim"), place))).alias("verbatim_words"),
         F.collect_set(F.when(is_slot(F.col("word.tokens")), F.col("word"))).alias("slots"),
     )
-    enough = F.least(F.lit(MIN_MATCHED_WORDS), "item.length")
+    enough = _enough_words()
     is_refilled = (F.col("matched_words") >= enough) & _is_consistent(F.col("slots"))
     leaks = alignments.filter((F.col("verbatim_words") >= enough) | is_refilled)
     return leaks.groupBy("doc_id", "item.item_id", "offset").agg(
@@ -116,23 +118,48 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _matching_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Join the windows. The items are broadcast if they are small enough, and salted if not."""
+    """Join the windows. The items are broadcast if they are small enough, and salted if not.
+
+    Documents first meet each key once. Only where they match at length do they meet its items, so
+    a stock phrase of many documents and many items multiplies nothing.
+    """
     row_bytes = F.octet_length(F.array_join("theirs", "")) + F.col("width") * _BYTES_PER_WORD
-    bytes_by_width = dict(items.groupBy("width").agg(F.sum(row_bytes)).collect())
-    widths = sorted(bytes_by_width) or [WINDOW_WORDS]
+    facts = items.agg(F.collect_set("width"), F.sum(row_bytes), F.max("item.length")).first()
+    widths, size, longest = sorted(facts[0]) or [WINDOW_WORDS], facts[1] or 0, facts[2] or 0
 
     def windows_of(rows: DataFrame) -> DataFrame:
         texts = with_template(rows.select("doc_id", text_of()))
         windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), widths)
-        return windows.select("key", "width", "doc_id", "start", _window_of("words").alias("ours"))
-
-    windows, keys = windows_of(docs), ["key", "width"]
-    if sum(bytes_by_width.values()) <= MAX_BROADCAST_BYTES:
-        matches = windows.join(F.broadcast(items), keys)
-    else:
-        (hot,) = HotKeys.in_sample(windows_of(sampled(docs)), keys)
-        matches = hot.spread(windows).join(hot.replicate(items), [*keys, SALT])
-    return matches.withColumn("ours", folded("ours"))
+        return windows.select("key", "doc_id", "start", _window_of("words").alias("ours"))
+
+    keys = items.groupBy("key").agg(F.min(_enough_words()).alias("enough"))
+    if size <= MAX_BROADCAST_BYTES:
+        hits = windows_of(docs).join(F.broadcast(keys), "key")
+        return _in_long_stretches(hits, longest).join(F.broadcast(items), "key")
+    (hot,) = HotKeys.in_sample(windows_of(sampled(docs)), ["key"])
+    hits = hot.spread(windows_of(docs)).join(hot.replicate(keys), ["key", SALT])
+    return tiled_join(materialize(_in_long_stretches(hits, longest)), items, "key")
+
+
+def _in_long_stretches(hits: DataFrame, longest_item: int) -> DataFrame:
+    """The hits that, with all others in reach of one item, could cover ``enough`` words."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    gap = F.col("start") - F.lag("start").over(in_order)
+    opens = F.col("gap") > longest_item
+    added = F.when(~opens, F.least("gap", F.lit(WINDOW_WORDS))).otherwise(WINDOW_WORDS)
+    # The hits multiply in the next join, so partitions must not be merged by their input.
+    return (
+        hits.repartition(shuffle_partitions(hits.sparkSession), "doc_id")
+        .withColumn("gap", gap)
+        .withColumn("stretch", F.count_if(opens).over(in_order))
+        .withColumn("covered", F.sum(added).over(Window.partitionBy("doc_id", "stretch")))
+        .filter("covered >= enough")
+        .select("key", "doc_id", "start", folded("ours").alias("ours"))
+    )
+
+
+def _enough_words() -> Column:
+    return F.least(F.lit(MIN_MATCHED_WORDS), "item.length")
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:

@@ -67,6 +67,18 @@ def test_sample_corpus_is_flagged_exactly_where_it_quotes_an_item(spark, sample_
     assert rows(flags) == rows((doc_id, bool(found), found) for doc_id, found in quoted)
 
 
+def test_a_stock_phrase_is_not_paired_with_the_items_that_have_it(spark):
+    phrase = "which one of the following statements best describes the outcome".split()
+    items = benchmark(spark, [(n, text(phrase, prose(n, 20))) for n in range(200)])
+    records = [(n, text(phrase, prose(1000 + n, 40), phrase)) for n in range(200)]
+    windows = decontamination._item_windows(items)
+    assert rows(decontamination._matching_windows(documents(spark, records), windows)) == []
+
+    # The two ends of an item make a leak together, though its middle was rewritten.
+    records.append((200, text(phrase, prose(2000, 12), prose(7, 20)[12:])))
+    assert rows(find_leaks(documents(spark, records), items)) == [(200, 7, 0, 18, False)]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, unnamed = prose(3, 200_000), text(prose(4, 15))
     records = [
