@@ -1,8 +1,9 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date
 from itertools import count
@@ -57,6 +58,43 @@ def largest_share(result: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+class Cost(NamedTuple):
+    result: list[tuple]
+    shuffled_bytes: int
+    shuffled_rows: int
+    written_rows: int
+    most_rows_in_a_task: int
+
+
+def cost_of(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> Cost:
+    """Run a job, and add up what its tasks did from an event log in ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        result = rows(job())
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        ends = (line for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"'))
+        tasks = [task for line in ends if (task := json.loads(line).get("Task Metrics"))]
+    return Cost(
+        result,
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+    )
+
+
 def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
