@@ -11,10 +11,18 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lendlake.operators.block_graph import BlockGraph
 from lendlake.operators.grouping import union_all
 from lendlake.operators.hot_keys import HotKeys, sampled
-from lendlake.operators.joins import RepeatedLookup, lookup, natural_lookup
-from lendlake.operators.lineage import discard, materialize, materialize_counted, materialize_with
+from lendlake.operators.joins import RepeatedLookup, lookup
+from lendlake.operators.label_propagation import Labels
+from lendlake.operators.lineage import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_with,
+    scratch_scope,
+)
 
 _SIDES = ("group", "member")
 _LEVELS_PER_TABLE = 32
@@ -171,35 +179,15 @@ def communities(memberships: DataFrame) -> tuple[DataFrame, float]:
     raise the modularity, and the best one is returned.
     """
     memberships = memberships.toDF(*_SIDES)
-    degrees = [memberships.groupBy(side).count().toDF(side, f"{side}_degree") for side in _SIDES]
-    edges = materialize(natural_lookup(memberships, *degrees))
-    total = max(edges.count(), 1)
-
-    def choose(labels: DataFrame, neighbours: RepeatedLookup, side: str) -> DataFrame:
-        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        sized = lookup(labels.drop("degree", "surplus"), volumes, "community")
-        degree = F.col(f"{side}_degree")
-        options = (
-            neighbours.join(sized)
-            .groupBy(side, degree, "community", "volume")
-            .agg((F.count("*") - degree / total * F.col("volume")).alias("surplus"))
-        )
-        # Near ties go to the larger community; otherwise the smallest would always win them.
-        best = F.max(F.struct(F.rint("surplus"), "volume", "community", "surplus")).alias("best")
-        chosen = options.groupBy(side, degree.alias("degree")).agg(best)
-        return chosen.select(side, "degree", "best.community", "best.surplus")
-
-    groups = degrees[0].toDF("group", "degree").withColumn("community", F.col("group"))
+    if memberships.isEmpty():
+        return memberships.select("member", F.col("group").alias("community")), 0.0
     best, highest = None, -math.inf
-    with RepeatedLookup(edges, "group") as of_groups, RepeatedLookup(edges, "member") as of_members:
+    with scratch_scope() as keep, BlockGraph(memberships) as graph:
+        groups, members = (Labels(graph, side) for side in _SIDES)
+        groups.start_apart()
         while True:
-            members, earlier = materialize(choose(groups, of_groups, "member")), groups
-            moved = choose(members, of_members, "group")
-            groups, surplus = materialize_with(moved, F.sum("surplus"))
-            modularity = (surplus or 0) / total
+            members.follow(groups)
+            modularity = groups.follow(members)
             if modularity <= highest or math.isclose(modularity, highest):
-                break
-            discard(earlier, *([] if best is None else [best]))
-            best, highest = members, modularity
-    discard(edges, earlier, groups, members)
-    return best.select("member", "community"), highest
+                return keep(materialize(members.as_rows(best))), highest
+            best, highest = members.saved, modularity
