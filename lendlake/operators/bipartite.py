@@ -8,9 +8,10 @@ when half of them no longer matter, so all those writes together are smaller tha
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators import walk_rank
 from lendlake.operators.block_graph import BlockGraph
 from lendlake.operators.grouping import union_all
 from lendlake.operators.hot_keys import HotKeys, sampled
@@ -136,37 +137,14 @@ def member_rank(memberships: DataFrame, damping: float, tolerance: float) -> Dat
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     memberships = memberships.toDF(*_SIDES)
-    degree, residual, direction = F.col("degree"), F.col("residual"), F.col("direction")
-    start = {"score": F.lit(0.0), "residual": F.lit(1 - damping), "direction": F.lit(0.0)}
-    saved = materialize(memberships.groupBy("member").agg(F.count("*").alias("degree")))
-    state, previous_norm = saved.withColumns(start), 1.0
-
-    with RepeatedLookup(memberships, "member") as out, RepeatedLookup(memberships, "group") as back:
-        while True:
-            worst, norm = state.agg(F.max(F.abs(residual)), F.sum(residual**2 / degree)).first()
-            # A residual within this share of the constant term bounds every relative error.
-            if worst is None or worst <= tolerance * (1 - damping):
-                break
-            state = state.withColumn("direction", residual + norm / previous_norm * direction)
-            shares = state.select("member", (direction / degree).alias("share"))
-            passed_on = out.join(shares).groupBy("group").agg(F.avg("share").alias("share"))
-            received = back.join(passed_on).groupBy("member").agg(F.sum("share").alias("effect"))
-            state = state.join(received, "member").withColumn(
-                "effect", direction - damping * F.col("effect")
-            )
-            seen = Observation()
-            curvature = F.sum(direction * F.col("effect") / degree).alias("curvature")
-            saved = materialize(state.observe(seen, curvature), replacing=saved)
-            step, previous_norm = norm / seen.get["curvature"], norm
-            state = saved.withColumns(
-                {
-                    "score": F.col("score") + step * direction,
-                    "residual": residual - step * F.col("effect"),
-                }
-            ).drop("effect")
+    if memberships.isEmpty():
+        return memberships.select("member", F.lit(1.0).alias("score"))
+    with BlockGraph(memberships) as graph:
+        # A residual within this share of the constant term bounds every relative error.
+        state = walk_rank.solve(graph, damping, tolerance * (1 - damping))
 
     # Adding the residual is one more power step, for free.
-    score = F.greatest(F.col("score") + residual, F.lit(1 - damping))
+    score = F.greatest(F.col("score") + F.col("residual"), F.lit(1 - damping))
     return state.select("member", score.alias("score"))
 
 
