@@ -5,7 +5,8 @@ consecutive blocks instead: blocks are scanned in parallel, each starting from a
 blocks before it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,6 +60,20 @@ def with_row_number(
     return blocked.withColumn(name, _before_block(blocked, F.count("*")) + F.col(name)).drop(_BLOCK)
 
 
+@contextmanager
+def numbered_in_order(rows: DataFrame, name: str, order: Order) -> Iterator[DataFrame]:
+    """The rows numbered from 1 and cached in that order, so that they can be written unsorted."""
+    ways = max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(ways, *order).sortWithinPartitions(*order)
+    cached = ordered.withColumn(name, F.monotonically_increasing_id()).persist()
+    try:
+        blocked = cached.withColumn(_BLOCK, F.expr(f"int({name} DIV {_ROWS_PER_PARTITION})"))
+        number = _before_block(blocked, F.count("*")) + F.col(name) % _ROWS_PER_PARTITION + 1
+        yield blocked.withColumn(name, number).drop(_BLOCK)
+    finally:
+        cached.unpersist()
+
+
 def with_cumulative_sum(rows: DataFrame, name: str, value: Column, order: Order) -> DataFrame:
     """Add the sum of a non-null ``value`` over the whole table up to and including each row."""
     blocked = materialize(_in_ranges(rows, order))

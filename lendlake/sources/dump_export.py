@@ -5,6 +5,8 @@ numbered in the order of its key, and references are translated into those numbe
 """
 
 from collections.abc import Mapping
+from contextlib import ExitStack
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField
 
 from lendlake.functions.nulls import present
 from lendlake.operators.grouping import union_all
-from lendlake.operators.joins import natural_lookup
-from lendlake.operators.lineage import materialize, scratch_scope
-from lendlake.operators.running import with_row_number
+from lendlake.operators.joins import lookup
+from lendlake.operators.running import numbered_in_order
 from lendlake.schema import SCHEMAS, STORED_TABLES, TEXT_LIMITS, parents, primary_key
 from lendlake.sources.store import Store, Text
 
@@ -26,25 +27,37 @@ def export(store: Store, tables: Mapping[str, DataFrame]) -> None:
     row's id, position and text. ``altered_value`` keeps what a script cannot carry: references to
     missing rows, and text with line breaks.
     """
-    with scratch_scope():
-        numbered = {
-            name: with_row_number(table, "row_id", [primary_key(name)])
-            for name, table in tables.items()
-        }
-        rows = materialize(union_all(_rows(name, numbered) for name in STORED_TABLES))
+    with ExitStack() as caches:
+        numbered = {}
+        for name in TopologicalSorter({name: parents(name) for name in tables}).static_order():
+            translated = _with_positions(name, tables[name], numbered)
+            in_order = numbered_in_order(translated, "row_id", [primary_key(name)])
+            numbered[name] = caches.enter_context(in_order)
+        rendered = {name: _rows(name, numbered[name]) for name in STORED_TABLES}
+        rows = union_all(rendered.values())
         altered = rows.select("table_name", "row_id", "source_id", F.inline("altered"))
-        script = Text(_script(rows))
         store.commit(
-            {"sql_dump": script, "exported_row": rows.drop("altered"), "altered_value": altered}
+            {
+                "sql_dump": Text(union_all(_script(*table) for table in rendered.items())),
+                "exported_row": store.prepare("exported_row", rows.drop("altered"), "zstd"),
+                "altered_value": altered.filter(present("column_name")),
+            }
         )
 
 
-def _rows(name: str, numbered: Mapping[str, DataFrame]) -> DataFrame:
-    references = {primary_key(parent): parent for parent in parents(name)}
-    positions = (
-        numbered[parent].select(key, F.col("row_id").alias(f"position_of_{key}"))
-        for key, parent in references.items()
-    )
+def _with_positions(name: str, table: DataFrame, numbered: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the position of each parent. A reference itself stays only if its parent is missing."""
+    rows = table
+    for parent in parents(name):
+        key = primary_key(parent)
+        positions = numbered[parent].select(key, F.col("row_id").alias(f"position_of_{key}"))
+        rows = lookup(rows, positions, key, "left", keys_from=table)
+        rows = rows.withColumn(key, F.when(F.isnull(f"position_of_{key}"), F.col(key)))
+    return rows
+
+
+def _rows(name: str, numbered: DataFrame) -> DataFrame:
+    references = [primary_key(parent) for parent in parents(name)]
     literals, altered = [], []
     for field in SCHEMAS[name][1:]:
         written = given = F.col(field.name)
@@ -59,12 +72,12 @@ def _rows(name: str, numbered: Mapping[str, DataFrame]) -> DataFrame:
         original = (F.lit(field.name).alias("column_name"), given.cast("string").alias("original"))
         altered.append(F.when(is_altered, F.struct(*original)))
         literals.append(_literal(written, field))
-    return natural_lookup(numbered[name], *positions, how="left").select(
+    return numbered.select(
         F.lit(name).alias("table_name"),
         "row_id",
         F.col(primary_key(name)).alias("source_id"),
         F.concat(F.lit("("), F.concat_ws(", ", *literals), F.lit(")")).alias("row_text"),
-        F.array_compact(F.array(*altered)).alias("altered"),
+        F.array(*altered).alias("altered"),
     )
 
 
@@ -75,23 +88,12 @@ def _literal(value: Column, field: StructField) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
-def _script(rows: DataFrame) -> DataFrame:
-    """The lines in order. A table's statements get the positions before its first row."""
-    sizes = dict(rows.groupBy("table_name").count().collect())
-    statements = [
-        F.struct(F.lit(number), F.lit(position), F.lit(line))
-        for number, name in enumerate(STORED_TABLES, start=1)
-        for position, line in enumerate(_statements(name, name in sizes), start=-3)
-    ]
-    number = F.array_position(F.lit(list(STORED_TABLES)), F.col("table_name")).cast("int")
-    size = F.element_at(F.lit([sizes.get(name, 0) for name in STORED_TABLES]), number)
+def _script(name: str, rows: DataFrame) -> DataFrame:
+    """The lines for one table. Its rows lie in order, and a union keeps that of its parts."""
+    size = rows.count()
+    statements = rows.sparkSession.tvf.explode(F.lit(_statements(name, size > 0))).toDF("line")
     line = F.concat("row_text", F.when(F.col("row_id") == size, ";").otherwise(","))
-    return (
-        rows.select(number.alias("number"), "row_id", line.alias("line"))
-        .union(rows.sparkSession.tvf.inline(F.array(*statements)))
-        .orderBy("number", "row_id")
-        .select("line")
-    )
+    return statements.union(rows.select(line))
 
 
 def _statements(name: str, has_rows: bool) -> list[str]:

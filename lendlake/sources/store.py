@@ -121,12 +121,12 @@ class Store:
             raise ValueError(f"the saved {name} has columns {table.columns}, not {default.columns}")
         return table
 
-    def prepare(self, name: str, rows: DataFrame) -> DataFrame:
+    def prepare(self, name: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write a table ahead of its commit and read it back, to derive other tables from it.
 
         Committing the returned DataFrame publishes these files without writing them again.
         """
-        folder = self._new_folder(name, rows)
+        folder = self._new_folder(name, rows, compression=compression)
         table = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
         self._prepared[table] = folder
         return table
@@ -185,10 +185,16 @@ class Store:
         return StructType.fromJson(self._tables[name]["schema"])
 
     def _new_folder(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, form: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        form: str = "parquet",
+        compression: str | None = None,
     ) -> str:
         folder = f"tables/{name}/{uuid4().hex}"
-        rows.write.save(f"{self.root}/{folder}", form, partitionBy=partition_by)
+        writer = rows.write.option("compression", compression) if compression else rows.write
+        writer.save(f"{self.root}/{folder}", form, partitionBy=partition_by)
         return folder
 
     def _version_path(self, version: int) -> str:

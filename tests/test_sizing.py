@@ -7,6 +7,7 @@ import pytest
 
 from lendlake.networks.jobs import similar_readers
 from lendlake.operators import sizing
+from lendlake.sources.jobs import export_sql_dump
 from tests.support import assert_matches_definition, cost_of, write_tables
 
 LOANS = 30_000
@@ -49,3 +50,10 @@ def assert_right_in_small_tasks(cluster, tmp_path, job, library, *more) -> None:
 
 def test_similar_readers_are_found_in_small_tasks(cluster, tmp_path, library):
     assert_right_in_small_tasks(cluster, tmp_path, similar_readers, library)
+
+
+def test_an_export_writes_nothing_but_its_script_and_its_list(cluster, tmp_path, library):
+    cost = cost_of(cluster, tmp_path, lambda: export_sql_dump(cluster, library))
+    numbers = [row[1:3] for row in cost.result if row[0] == "book_reader"]
+    assert numbers == [(number + 1, number) for number in range(LOANS)]
+    assert cost.written_rows < 2.1 * len(cost.result)
