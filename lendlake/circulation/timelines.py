@@ -13,6 +13,7 @@ from lendlake.circulation.loans import with_genre, with_listed_genre
 from lendlake.defaults import LOAN_LIMIT_DAYS
 from lendlake.functions.dates import days_inclusive, has_usable_dates, loan_days
 from lendlake.functions.nulls import present
+from lendlake.operators.grouping import totals_by
 from lendlake.operators.lineage import materialize
 from lendlake.operators.running import with_cumulative_sum
 
@@ -27,14 +28,16 @@ def monthly_genre_circulation(
         F.trunc("borrow_date", "month").alias("borrow_month"),
         (loan_days() > limit).alias("is_long"),
     )
-    monthly = (
-        with_genre(dated, book)
-        .groupBy("genre_id", "borrow_month")
-        .agg(
-            F.count("*").alias("loans"),
-            F.count_distinct("reader_id").alias("readers"),
-            F.count_if("is_long").alias("long_loans"),
-        )
+    by_reader = totals_by(
+        with_genre(dated, book).drop("book_id"),
+        ["genre_id", "borrow_month", "reader_id"],
+        {"loans": (F.sum, F.lit(1)), "long_loans": (F.sum, F.expr("if(is_long, 1, 0)"))},
+        keys_from=dated,
+    )
+    monthly = by_reader.groupBy("genre_id", "borrow_month").agg(
+        F.sum("loans").alias("loans"),
+        F.count("reader_id").alias("readers"),
+        F.sum("long_loans").alias("long_loans"),
     )
     month_before = (
         Window.partitionBy("genre_id")

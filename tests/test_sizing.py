@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from lendlake.circulation.jobs import monthly_genre_circulation
 from lendlake.networks.jobs import similar_readers
 from lendlake.operators import sizing
 from lendlake.sources.jobs import export_sql_dump
@@ -57,3 +58,7 @@ def test_an_export_writes_nothing_but_its_script_and_its_list(cluster, tmp_path,
     numbers = [row[1:3] for row in cost.result if row[0] == "book_reader"]
     assert numbers == [(number + 1, number) for number in range(LOANS)]
     assert cost.written_rows < 2.1 * len(cost.result)
+
+
+def test_monthly_circulation_is_counted_in_small_tasks(cluster, tmp_path, library):
+    assert_right_in_small_tasks(cluster, tmp_path, monthly_genre_circulation, library)
