@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from lendlake.circulation.jobs import monthly_genre_circulation
+from lendlake.integrity import jobs as integrity
 from lendlake.networks.jobs import similar_readers
 from lendlake.operators import sizing
 from lendlake.sources.jobs import export_sql_dump
@@ -62,3 +63,7 @@ def test_an_export_writes_nothing_but_its_script_and_its_list(cluster, tmp_path,
 
 def test_monthly_circulation_is_counted_in_small_tasks(cluster, tmp_path, library):
     assert_right_in_small_tasks(cluster, tmp_path, monthly_genre_circulation, library)
+
+
+def test_foreign_keys_are_checked_in_small_tasks(cluster, tmp_path, library):
+    assert_right_in_small_tasks(cluster, tmp_path, integrity.check_foreign_keys, library)
