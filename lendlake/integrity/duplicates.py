@@ -9,6 +9,7 @@ from lendlake.circulation.popularity import loans_per_book
 from lendlake.functions.nulls import present
 from lendlake.functions.text import clean_title
 from lendlake.operators.changes import update_from
+from lendlake.operators.grouping import totals_by
 from lendlake.operators.joins import lookup
 from lendlake.operators.lineage import materialize
 
@@ -84,11 +85,9 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     be recognised again and always stands alone.
     """
     alone = F.when(~present("book_id", "reader_id", "borrow_date"), F.col("book_reader_id"))
-    return (
-        loans.groupBy(*_LOAN_CONTENT, alone.alias("alone"))
-        .agg(F.min("book_reader_id").alias("book_reader_id"), F.count("*").alias("entries"))
-        .select("book_reader_id", *_LOAN_CONTENT, "entries")
-    )
+    totals = {"book_reader_id": (F.min, F.col("book_reader_id")), "entries": (F.sum, F.lit(1))}
+    sets = totals_by(loans.withColumn("alone", alone), [*_LOAN_CONTENT, "alone"], totals)
+    return sets.select("book_reader_id", *_LOAN_CONTENT, "entries")
 
 
 def repeated_loans(loans: DataFrame, distinct: DataFrame) -> DataFrame:

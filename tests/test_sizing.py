@@ -10,7 +10,8 @@ from lendlake.integrity import jobs as integrity
 from lendlake.networks.jobs import similar_readers
 from lendlake.operators import sizing
 from lendlake.sources.jobs import export_sql_dump
-from tests.support import assert_matches_definition, cost_of, write_tables
+from lendlake.sources.store import Store
+from tests.support import assert_matches_definition, cost_of, load, rows, write_tables
 
 LOANS = 30_000
 
@@ -67,3 +68,10 @@ def test_monthly_circulation_is_counted_in_small_tasks(cluster, tmp_path, librar
 
 def test_foreign_keys_are_checked_in_small_tasks(cluster, tmp_path, library):
     assert_right_in_small_tasks(cluster, tmp_path, integrity.check_foreign_keys, library)
+
+
+def test_repeated_loans_are_removed_in_small_tasks(cluster, tmp_path, library, out_dir):
+    job = integrity.remove_repeated_loans
+    assert_right_in_small_tasks(cluster, tmp_path, job, library, out_dir)
+    kept, removed = map(Store(cluster, out_dir).read, ["book_reader", "repeated_loan"])
+    assert rows(kept.union(removed.drop("kept_id"))) == load(library, "book_reader")
