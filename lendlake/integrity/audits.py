@@ -27,10 +27,12 @@ def key_violations(tables: Tables, keys: Iterable[tuple[str, str]]) -> DataFrame
 
 def orphans(tables: Tables) -> DataFrame:
     """Every non-null reference to a parent row that does not exist."""
+    counts = _row_counts({key.parent: tables[key.parent] for key in FOREIGN_KEYS})
     found = []
     for key in FOREIGN_KEYS:
         references = select_present(tables[key.child], primary_key(key.child), key.column)
-        missing = lookup(references, tables[key.parent].select(key.column), key.column, "anti")
+        known = tables[key.parent].select(key.column)
+        missing = lookup(references, known, key.column, "anti", key_count=counts[key.parent])
         found.append(
             missing.select(
                 *row_address(key.child),
@@ -65,6 +67,11 @@ def row_address(table: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.col(primary_key(table)).alias("row_id")]
 
 
+def _row_counts(tables: Tables) -> dict[str, int]:
+    counts = (table.agg(F.lit(name).alias("name"), F.count("*")) for name, table in tables.items())
+    return dict(union_all(counts).collect())
+
+
 def _value_rules() -> dict[str, dict[str, Column]]:
     rules = {
         table: {

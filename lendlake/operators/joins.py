@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.hot_keys import SALT, HotKeys, estimate_sizes, sampled
 from lendlake.operators.lineage import materialize_counted
-from lendlake.operators.sizing import is_large, partitions_for, split, tasks_for
+from lendlake.operators.sizing import is_large, partitions_for, split, tasks_for, tasks_for_keys
 from lendlake.session import shuffle_partitions
 
 TILE_ROWS = 2048
@@ -29,6 +29,7 @@ def lookup(
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
     hot: HotKeys | None = None,
+    key_count: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
@@ -37,16 +38,22 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     ``keys_from`` is a cheaper place to look for hot keys, such as the table behind ``rows``, and
     ``hot`` spares the search if they are known.
+    ``key_count`` is the number of rows of a ``table`` of bare keys. With it, a task hashes a
+    bounded share of those keys and holds nothing else: ``rows`` stream past unsorted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    key_tasks = tasks_for_keys(key_count or 0)
+    if is_small(table) and not is_large(key_tasks):
         table, tasks = F.broadcast(table), 0
     else:
-        tasks = tasks_for(rows, table)
+        tasks = max(tasks_for(rows, table), key_tasks)
         if hot is None:
             hot = HotKeys.of(rows if keys_from is None else keys_from, keys)
         if hot:
             rows, table, keys = hot.spread(rows), hot.replicate(table), [*keys, SALT]
+        if key_count is not None:
+            # A join's hash table cannot spill, so it is only asked for when its size is known.
+            table = table.hint("shuffle_hash")
     theirs = {key: f"_their_{key}" for key in keys}
     sides = [[F.col(name) for name in names] for names in (keys, theirs.values())]
     if null_safe and is_large(tasks):

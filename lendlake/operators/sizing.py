@@ -13,6 +13,8 @@ from lendlake.session import shuffle_partitions
 # How much of a table's files one task takes on. Text grows far less in memory than numbers do.
 TASK_BYTES = 4 << 20
 _TEXT_FACTOR = 32
+# How many keys one task holds in a hash table, where they have been counted.
+TASK_KEYS = 250_000
 # Up to this many tasks' worth is left to the session's settings.
 _FEW_TASKS = 6
 
@@ -31,6 +33,11 @@ def tasks_for(*tables: DataFrame) -> int:
     return math.ceil(sum(shares))
 
 
+def tasks_for_keys(count: int) -> int:
+    """How many tasks this many keys fill, however well their files are compressed."""
+    return math.ceil(count / TASK_KEYS)
+
+
 def is_large(tasks: int) -> bool:
     """Whether work for this many tasks is split by its size."""
     return tasks > _FEW_TASKS

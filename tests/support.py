@@ -64,6 +64,7 @@ class Cost(NamedTuple):
     shuffled_rows: int
     written_rows: int
     most_rows_in_a_task: int
+    most_memory_in_a_task: int
 
 
 def cost_of(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> Cost:
@@ -92,6 +93,7 @@ def cost_of(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) ->
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Output Metrics"]["Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        max(task["Peak Execution Memory"] for task in tasks),
     )
 
 

@@ -9,9 +9,10 @@ from lendlake.circulation.jobs import monthly_genre_circulation
 from lendlake.integrity import jobs as integrity
 from lendlake.networks.jobs import similar_readers
 from lendlake.operators import sizing
+from lendlake.registry import sql_definition
 from lendlake.sources.jobs import export_sql_dump
 from lendlake.sources.store import Store
-from tests.support import assert_matches_definition, cost_of, load, rows, write_tables
+from tests.support import assert_matches_definition, cost_of, load, rows, run_sql, write_tables
 
 LOANS = 30_000
 
@@ -70,6 +71,38 @@ def test_foreign_keys_are_checked_in_small_tasks(cluster, tmp_path, library):
     assert_right_in_small_tasks(cluster, tmp_path, integrity.check_foreign_keys, library)
 
 
+def audit_memory(session, folder, loans: int, readers: int) -> int:
+    """What the fullest task of the key audit holds. Every thousandth reader is missing."""
+    cards = [number for number in range(readers) if number % 1000]
+    tables = {
+        "book_reader": [(n, n % 100 or None, n % readers, None, None) for n in range(loans)],
+        "book": [(number, "Title", None, None, 2020, 1) for number in range(99)],
+        "reader": [(number, "Name") for number in [*cards, *cards[:10], None]],
+    }
+    job, data_dir = integrity.check_foreign_keys, write_tables(folder, tables)
+    cost = cost_of(session, folder, lambda: job(session, data_dir))
+    assert cost.result == rows(run_sql(data_dir, sql_definition(job)))
+    return cost.most_memory_in_a_task
+
+
+def test_more_loans_take_no_more_memory_in_the_key_audit(cluster, tmp_path):
+    few = audit_memory(cluster, tmp_path / "few", loans=10_000, readers=2000)
+    many = audit_memory(cluster, tmp_path / "many", loans=500_000, readers=2000)
+    assert many < 1.2 * few
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_more_readers_take_no_more_memory_in_the_key_audit(
+    spark, tmp_path, monkeypatch, broadcast_threshold
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    monkeypatch.setattr(sizing, "TASK_KEYS", 10_000)
+    few = audit_memory(session, tmp_path / "few", loans=5000, readers=80_000)
+    many = audit_memory(session, tmp_path / "many", loans=5000, readers=400_000)
+    assert many < 1.2 * few
+
+
 def test_repeated_loans_are_removed_in_small_tasks(cluster, tmp_path, library, out_dir):
     job = integrity.remove_repeated_loans
     assert_right_in_small_tasks(cluster, tmp_path, job, library, out_dir)
